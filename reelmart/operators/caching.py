@@ -1,0 +1,30 @@
+"""Sharing one computation between several outputs."""
+
+from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import DataFrame, SparkSession
+
+
+@contextmanager
+def cached(rows: DataFrame, eager: bool = True) -> Iterator[DataFrame]:
+    """Cache rows for the length of a block; they keep their lineage and survive executor loss.
+
+    An eager cache is filled at once, so that joins with it are planned on its real size.
+    """
+    rows.persist()
+    try:
+        if eager:
+            rows.write.format("noop").mode("append").save()
+        yield rows
+    finally:
+        rows.unpersist()
+
+
+def run_together(spark: SparkSession, *jobs: Callable[[], object]) -> list:
+    """Run independent Spark jobs side by side; wait for all, then raise the first failure."""
+    with ThreadPoolExecutor(len(jobs)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+    return [job.result() for job in running]

@@ -1,0 +1,48 @@
+"""Cutting a large table down to what one batch touches, before anything is shuffled."""
+
+from collections.abc import Sequence
+from datetime import date
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+# Keys are broadcast as 8-byte hashes, so this bounds the broadcast whatever the keys' width.
+MAX_BROADCAST_KEYS = 4_000_000
+MAX_MONTH_RANGES = 32
+
+
+def key_footprint(keys: DataFrame, date_column: str | None) -> tuple[int, list[date] | None]:
+    """How many keys there are and, if they are dated, in which calendar months they fall."""
+    if date_column is None:
+        return keys.count(), None
+    count, months = keys.agg(F.count("*"), F.collect_set(F.trunc(date_column, "month"))).first()
+    return count, sorted(months)
+
+
+def in_months(date_column: str, months: Sequence[date]) -> Column:
+    """A few date ranges that cover the sorted ``months``, in a form that scans can skip by.
+
+    Ranges break at the widest gaps between the months.
+    """
+    if not months:
+        return F.lit(False)
+    gaps = [((months[i] - months[i - 1]).days, i) for i in range(1, len(months))]
+    widest = sorted(gaps, reverse=True)[: MAX_MONTH_RANGES - 1]
+    breaks = sorted(index for days, index in widest if days > 31)
+    ranges = [
+        f"`{date_column}` BETWEEN DATE'{months[start]}' AND last_day(DATE'{months[end - 1]}')"
+        for start, end in zip([0, *breaks], [*breaks, len(months)])
+    ]
+    return F.expr(" OR ".join(ranges))
+
+
+def narrow_to_keys(rows: DataFrame, keys: DataFrame, key_count: int) -> DataFrame:
+    """Drop the rows that match none of the ``key_count`` keys; a hash collision may stay.
+
+    Few keys are broadcast and filter the scan. Many keys are joined through a shuffle.
+    """
+    if key_count > MAX_BROADCAST_KEYS:
+        return rows.join(keys, keys.columns, "left_semi")
+    key_hash = F.xxhash64(*keys.columns)
+    hashes = keys.select(key_hash.alias("_key_hash"))
+    return rows.join(F.broadcast(hashes), key_hash == F.col("_key_hash"), "left_semi")

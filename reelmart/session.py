@@ -1,0 +1,55 @@
+"""Spark session settings."""
+
+from pyspark.sql import SparkSession
+
+RUNTIME_DEFAULTS = {
+    # JSON allows a key twice. Without this, one such document makes its whole file unreadable.
+    "spark.sql.variant.allowDuplicateKeys": "true",
+    # Split a skewed join partition even when the next step then needs a shuffle of its own.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Size cached micro-batches by their data, so that a small batch is written as few files.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # Revenue rows compress to a few bytes each, so half a megabyte is already worth a task.
+    "spark.sql.files.openCostInBytes": "512k",
+}
+
+MIN_LISTING_TASKS = 8
+
+
+def configure(spark: SparkSession) -> SparkSession:
+    """Apply the library's runtime defaults, leaving alone whatever the user has set."""
+    # Spark would list a micro-batch with one task per file, which dwarfs reading small files.
+    listing_tasks = max(spark.sparkContext.defaultParallelism, MIN_LISTING_TASKS)
+    defaults = {
+        **RUNTIME_DEFAULTS,
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(listing_tasks),
+    }
+    for key, value in defaults.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+    return spark
+
+
+def build_session(
+    master: str | None = None, settings: dict[str, str] | None = None
+) -> SparkSession:
+    """Start a session for warehouse jobs. Without ``master``, ``spark-submit`` decides."""
+    builder = SparkSession.builder.appName("reelmart").config(
+        map={
+            "spark.sql.session.timeZone": "UTC",
+            "spark.ui.enabled": "false",
+            "spark.ui.showConsoleProgress": "false",
+            # Every micro-batch builds and compiles the same few hundred plan fragments again.
+            "spark.python.sql.dataFrameDebugging.enabled": "false",
+            "spark.sql.codegen.cache.maxEntries": "4000",
+            **(settings or {}),
+        }
+    )
+    if master:
+        builder = builder.master(master)
+    return configure(builder.getOrCreate())
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that the session shuffles into."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -1,0 +1,100 @@
+"""Folder operations on whatever file system Spark is configured for."""
+
+import uuid
+from collections.abc import Callable
+
+from pyspark.sql import SparkSession
+
+# By default a file stream ignores files modified a week before the newest one that it has seen.
+ANY_FILE_AGE = "36500d"
+
+
+class Folder:
+    """A folder on a Hadoop-compatible file system, which need not exist yet."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path.rstrip("/")
+
+    def __truediv__(self, name: str) -> "Folder":
+        return Folder(self.spark, f"{self.path}/{name}")
+
+    def _locate(self):
+        path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
+
+    def absolute_path(self) -> str:
+        """The path from the root of its file system, without scheme or host."""
+        system, path = self._locate()
+        return system.makeQualified(path).toUri().getPath()
+
+    def exists(self) -> bool:
+        system, path = self._locate()
+        return system.exists(path)
+
+    def make(self) -> "Folder":
+        system, path = self._locate()
+        system.mkdirs(path)
+        return self
+
+    def names(self) -> list[str]:
+        """The sorted names of the folder's entries."""
+        system, path = self._locate()
+        if not system.exists(path):
+            return []
+        entries = system.listStatus(path)
+        return sorted(entries[index].getPath().getName() for index in range(len(entries)))
+
+    def write_note(self, name: str, text: str) -> None:
+        """Write a small text file that must not exist yet."""
+        system, path = (self / name)._locate()
+        stream = system.create(path, False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+
+    def read_note(self, name: str) -> str | None:
+        """The text of a small file, or None if there is no such file."""
+        system, path = (self / name)._locate()
+        if not system.exists(path):
+            return None
+        stream = system.open(path)
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def temporary_child(self, prefix: str) -> "Folder":
+        """Make a uniquely named subfolder that goes away when the application ends."""
+        child = (self / f"{prefix}-{uuid.uuid4().hex}").make()
+        system, path = child._locate()
+        system.deleteOnExit(path)
+        return child
+
+    def publish(self, name: str, write: Callable[[str], None]) -> "PublishedFolder | None":
+        """Make the subfolder ``name`` appear complete or not at all, and only once.
+
+        ``write`` fills a hidden folder, which is then renamed into place. If ``name`` is there
+        already, nothing is written and None is returned.
+        """
+        if (self / name).exists():
+            return None
+        draft = self / f"_draft-{uuid.uuid4().hex}"
+        system, draft_path = draft._locate()
+        try:
+            write(draft.path)
+            if (self / name).exists() or not system.rename(draft_path, (self / name)._locate()[1]):
+                raise OSError(f"could not publish {name} in {self.path}: is another job writing?")
+        except Exception:
+            system.delete(draft_path, True)
+            raise
+        return PublishedFolder(self.spark, f"{self.path}/{name}")
+
+
+class PublishedFolder(Folder):
+    """A folder that this run has published itself, and may therefore take away again."""
+
+    def withdraw(self) -> None:
+        system, path = self._locate()
+        system.delete(path, True)

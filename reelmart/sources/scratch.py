@@ -1,0 +1,34 @@
+"""Working space that every executor can reach and that outlives any one of them."""
+
+import tempfile
+
+from pyspark.sql import DataFrame, SparkSession
+
+from reelmart.sources.files import Folder
+
+
+def _shared_root(spark: SparkSession) -> str:
+    context = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if root:
+        return root
+    if not context.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="reelmart-"))
+    return context.getCheckpointDir()
+
+
+def scratch_folder(spark: SparkSession, purpose: str) -> Folder:
+    """A new folder under ``spark.checkpoint.dir`` that lasts as long as the application."""
+    return Folder(spark, _shared_root(spark)).temporary_child(purpose)
+
+
+def materialize(rows: DataFrame, purpose: str, path: str | None = None) -> DataFrame:
+    """Write rows as a new Parquet table, in scratch space unless ``path`` is given, and read it.
+
+    This cuts lineage, fixes the rows against recomputation and tells the planner their size.
+    """
+    spark = rows.sparkSession
+    path = path or (scratch_folder(spark, purpose) / "rows").path
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
