@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.ml.feature import CountVectorizer, VectorAssembler
+from pyspark.ml.feature import CountVectorizer, HashingTF
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,7 +14,10 @@ from reelmart.sources.scratch import materialize
 INTERCEPT = "intercept"
 EFFECT_PENALTY = 1.0
 PREDICTION_PENALTY = 8.0
-_WHOLE_VOCABULARY = 2**30
+WHOLE_VOCABULARY = 2**30
+# Traits are hashed into weights, which bounds the predictor however many names there are.
+WEIGHTS_PER_FILM = 16
+MIN_WEIGHTS, MAX_WEIGHTS = 2**13, 2**18
 
 # The traits of a film, as SQL for each factor's array of labels.
 EXPLAINING_TRAITS = {
@@ -29,7 +32,8 @@ PREDICTING_TRAITS = {
     "actor": "actors",
     "director": "directors",
     "writer": "writers",
-    "is_reviewed": "array(string(mean_score IS NOT NULL))",
+    "is_reviewed": "array(mean_score IS NOT NULL)",
+    "score_above": "filter(sequence(30, 90, 5), level -> mean_score > level)",
 }
 
 
@@ -63,7 +67,7 @@ def factor_effects(facts: DataFrame, movies: DataFrame) -> DataFrame:
     if films.isEmpty():
         return traits.drop("traits").withColumn("effect", F.lit(0.0))
 
-    encoder = CountVectorizer(inputCol="traits", outputCol="features", vocabSize=_WHOLE_VOCABULARY)
+    encoder = CountVectorizer(inputCol="traits", outputCol="features", vocabSize=WHOLE_VOCABULARY)
     encoding = encoder.fit(films)
     model = fit_ridge(
         encoding.transform(films), "log_revenue", EFFECT_PENALTY, maxIter=1000, tol=1e-10
@@ -78,27 +82,26 @@ def predicted_revenue(
 ) -> DataFrame:
     """Learn from films released before a day, and predict the log revenue of the later ones.
 
-    The model is a ridge regression on genres, people, rating, release month and mean review
-    score. Names that no training film has add nothing.
+    The model is a ridge regression on genres, people, rating, release month and review scores.
     """
-    acclaim = F.zeroifnull((F.col("mean_score") - 50) / 25).alias("acclaim")
     films = (
         _earning_films(facts, movies.where("release_date_id IS NOT NULL"))
         .join(mean_scores(scores), "movie_id", "left")
-        .select("title", "release_date_id", "log_revenue", _traits(PREDICTING_TRAITS), acclaim)
+        .select("title", "release_date_id", "log_revenue", _traits(PREDICTING_TRAITS))
     )
     films = materialize(films, "film-traits")
     is_earlier = F.col("release_date_id") < F.lit(train_before)
     training, later = films.where(is_earlier), films.where(~is_earlier)
 
-    if training.isEmpty():
+    training_films = training.count()
+    if training_films == 0:
         predicted = later.withColumn("prediction", F.lit(None).cast("double"))
     else:
-        encoding = CountVectorizer(inputCol="traits", outputCol="indicators").fit(training)
-        assembly = VectorAssembler(inputCols=["indicators", "acclaim"], outputCol="features")
-        training, later = (assembly.transform(encoding.transform(f)) for f in (training, later))
-        model = fit_ridge(training, "log_revenue", PREDICTION_PENALTY, solver="l-bfgs", maxIter=30)
-        predicted = model.transform(later)
+        weights = min(max(training_films * WEIGHTS_PER_FILM, MIN_WEIGHTS), MAX_WEIGHTS)
+        hashing = HashingTF(inputCol="traits", outputCol="features", numFeatures=weights)
+        examples = hashing.transform(training)
+        model = fit_ridge(examples, "log_revenue", PREDICTION_PENALTY, maxIter=30)
+        predicted = model.transform(hashing.transform(later))
     return predicted.selectExpr(
         "title", "log_revenue AS actual_log_revenue", "prediction AS predicted_log_revenue"
     )

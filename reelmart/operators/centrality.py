@@ -30,30 +30,37 @@ def page_rank(
 ) -> DataFrame:
     """Each ``member``'s weighted PageRank ``score``, starting from 1 and averaging 1.
 
-    A member offers every partner in a group the same share of its score. So it receives from a
-    group the sum of all shares there, less its own. A member of very many groups is split into
-    lanes that are joined separately.
+    A member gives every partner the same share of its score per common group. So it can pay one
+    share into a pool for each group and draw the whole pool, if it hands its own shares back.
+    That is one more pool, of which it is the only member and which it draws negatively.
     """
-    weight = F.sum(F.col("size") - 1).alias("weight")
-    lanes = F.ceil(F.count("*") / per_lane).alias("lanes")
-    scores = members.groupBy("member").agg(F.lit(1.0).alias("score"), weight, lanes)
-
-    busy = materialize(scores.where("lanes > 1").select("member", "lanes"), "busy-members")
-    lane = F.pmod(F.xxhash64("group"), F.coalesce("lanes", F.lit(1))).alias("lane")
-    laned = members.join(busy, "member", "left").select("member", lane, "group", "size")
-    laned = materialize(laned, "memberships")
+    nodes = members.groupBy("member").agg(
+        F.count("*").alias("groups"), (1 / F.sum(F.col("size") - 1)).alias("paid")
+    )
+    # A member of very many groups is split into lanes, which are joined in different tasks.
+    nodes = nodes.withColumns(
+        {"node": F.monotonically_increasing_id(), "lanes": F.ceil(F.col("groups") / per_lane)}
+    )
+    nodes = materialize(nodes, "nodes")
+    shared = members.join(nodes, "member").selectExpr(
+        "node", "lanes", "paid", "false AS is_own", "group AS pool", "1D AS drawn"
+    )
+    own = nodes.selectExpr("node", "lanes", "paid", "true", "node", "double(-groups)")
+    links = shared.union(own).withColumn("lane", F.pmod(F.xxhash64("pool"), "lanes"))
+    links = materialize(links, "links")
 
     each_lane = F.explode(F.sequence(F.lit(0), F.col("lanes") - 1)).alias("lane")
-    share = (F.col("score") / F.col("weight")).alias("share")
-    from_others = F.sum("share").over(Window.partitionBy("group")) - F.col("share")
-    score = (1 - DAMPING + DAMPING * F.sum("received")).alias("score")
-    for iteration in range(iterations):
-        if iteration and iteration % ITERATIONS_PER_WRITE == 0:
+    pooled = F.sum(F.col("score") * F.col("paid")).alias("pooled")
+    score = (1 - DAMPING + DAMPING * F.sum(F.col("pooled") * F.col("drawn"))).alias("score")
+    lanes = F.max("lanes").alias("lanes")
+    scores = nodes.withColumn("score", F.lit(1.0))
+    for iteration in range(1, iterations + 1):
+        payments = scores.select("node", each_lane, "score").join(links, ["node", "lane"])
+        pools = payments.groupBy("is_own", "pool").agg(pooled)
+        scores = pools.join(links, ["is_own", "pool"]).groupBy("node").agg(score, lanes)
+        if iteration % ITERATIONS_PER_WRITE == 0:
             scores = materialize(scores, "scores")
-        offers = scores.select("member", each_lane, share).join(laned, ["member", "lane"])
-        received = offers.withColumn("received", from_others)
-        scores = received.groupBy("member").agg(score, weight, lanes)
-    return scores.select("member", "score")
+    return scores.select("node", "score").join(nodes, "node").select("member", "score")
 
 
 def partner_counts(members: DataFrame, large: int = LARGE_GROUP) -> DataFrame:

@@ -1,6 +1,7 @@
-"""K-means with a start that depends on no random seed and no partitioning."""
+"""K-means with a start that depends on no random seed."""
 
 from collections.abc import Sequence
+from statistics import fmean
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,6 +10,7 @@ Centre = tuple[float, ...]
 
 SETTLED_SHARE = 0.002
 MAX_ITERATIONS = 100
+START_QUANTILES = 200
 
 
 def fit_clusters(points: DataFrame, columns: Sequence[str], k: int) -> Column:
@@ -18,7 +20,7 @@ def fit_clusters(points: DataFrame, columns: Sequence[str], k: int) -> Column:
     there are fewer distinct points. Each iteration is one aggregate over ``points``, which should
     be cached or stored. Iterating stops when hardly a point is nearer to another cluster's mean.
     """
-    bounds = points.approxQuantile(columns[0], [step / k for step in range(1, k)], 0.001)
+    bounds = _natural_breaks(points, columns[0], k)
     assignment = sum(((F.col(columns[0]) > bound).cast("int") for bound in bounds), F.lit(0))
     means, _ = _cluster_means(points, columns, assignment, assignment)
 
@@ -36,6 +38,21 @@ def fit_clusters(points: DataFrame, columns: Sequence[str], k: int) -> Column:
     return F.array_position(F.lit(order).cast("array<int>"), assignment).cast("int")
 
 
+def _natural_breaks(points: DataFrame, column: str, k: int) -> list[float]:
+    """Where to cut one column into ``k`` tight groups: Ward's merging, run on its quantiles."""
+    levels = [(step + 0.5) / START_QUANTILES for step in range(START_QUANTILES)]
+    groups = [[value] for value in points.approxQuantile(column, levels, 0.001)]
+
+    def merge_cost(index: int) -> float:
+        left, right = groups[index], groups[index + 1]
+        return (fmean(left) - fmean(right)) ** 2 / (1 / len(left) + 1 / len(right))
+
+    while len(groups) > k:
+        cheapest = min(range(len(groups) - 1), key=merge_cost)
+        groups[cheapest] += groups.pop(cheapest + 1)
+    return [group[-1] for group in groups[:-1]]
+
+
 def _nearest(columns: Sequence[str], centres: dict[int, Centre]) -> Column:
     def option(cluster: int, centre: Centre) -> str:
         gaps = (f"(`{column}` - double('{value!r}'))" for column, value in zip(columns, centre))

@@ -1,6 +1,7 @@
 """Merges into tables with a surrogate ``id``, a ``created_date`` and an ``updated_date``.
 
 A merge returns only the rows to write, so its output grows with the source, not the target.
+New ids lie above ``ids_after``, which is by default the ``last_id`` of the target.
 """
 
 from collections.abc import Sequence
@@ -21,6 +22,11 @@ def last_id(target: DataFrame) -> Column:
     return target.agg(F.zeroifnull(F.max("id"))).scalar()
 
 
+def greatest_id(target: DataFrame) -> int:
+    """The greatest id in use, or 0, computed at once."""
+    return target.agg(F.zeroifnull(F.max("id"))).first()[0]
+
+
 def assign_ids(rows: DataFrame, keys: Sequence[str], after: Column) -> DataFrame:
     """Fill the null ``id`` of new rows with unique values above ``after``.
 
@@ -41,7 +47,11 @@ def assign_ids(rows: DataFrame, keys: Sequence[str], after: Column) -> DataFrame
 
 
 def insert_missing(
-    target: DataFrame, source: DataFrame, on: Sequence[str], run_at: datetime
+    target: DataFrame,
+    source: DataFrame,
+    on: Sequence[str],
+    run_at: datetime,
+    ids_after: Column | None = None,
 ) -> DataFrame:
     """One new row for each distinct non-null key of ``source`` that ``target`` lacks."""
     missing = source.select(*on).dropna().distinct().join(target, list(on), "left_anti")
@@ -49,7 +59,7 @@ def insert_missing(
     audited = missing.withColumns(
         {"id": F.lit(None).cast("long"), "created_date": now, "updated_date": now}
     )
-    return assign_ids(audited, on, last_id(target))
+    return assign_ids(audited, on, last_id(target) if ids_after is None else ids_after)
 
 
 def upsert(
@@ -65,8 +75,7 @@ def upsert(
 
     A source row overwrites every match, nulls included, if ``update_when`` holds for it. The
     match keeps its id and creation time, and the former values of the ``remember`` columns come
-    back as ``former_<column>``. If ``target`` is only part of a table, pass the ``last_id`` of
-    the whole as ``ids_after``.
+    back as ``former_<column>``.
     """
     former = [F.col(column).alias(f"former_{column}") for column in remember]
     merged = source.join(target.select(*on, "id", "created_date", *former), list(on), "left")

@@ -7,23 +7,24 @@ from pyspark.sql import functions as F
 
 from reelmart.session import shuffle_partitions
 
-MIN_SHARE = 1e-4
+HOT_SHARE = 0.02
+SALTS_PER_PARTITION = 8
 _MASK_BITS = 64
 
 
 def frequent_values(rows: DataFrame, columns: Sequence[str], share: float) -> list[list]:
     """Per column, at most ``1 / share`` values, among them all that exceed that share of rows."""
-    return list(rows.freqItems(list(columns), max(share, MIN_SHARE)).first())
+    return list(rows.freqItems(list(columns), share).first())
 
 
 def salted_join(rows: DataFrame, lookup: DataFrame, on: str, spread_by: str) -> DataFrame:
     """An inner join that spreads each hot key of ``rows`` over all partitions.
 
-    A key is hot if it would fill half a partition alone. Only the lookup rows of such keys are
-    copied, and ``spread_by`` decides which copy a row meets.
+    Only the lookup rows of the few hot keys are copied, and ``spread_by`` decides which copy a
+    row meets. Milder skew is left to adaptive execution.
     """
-    salts = shuffle_partitions(rows.sparkSession)
-    (hot_keys,) = frequent_values(rows, [on], 0.5 / salts)
+    salts = shuffle_partitions(rows.sparkSession) * SALTS_PER_PARTITION
+    (hot_keys,) = frequent_values(rows, [on], HOT_SHARE)
     is_hot = F.col(on).isin([key for key in hot_keys if key is not None])
     copies = F.when(is_hot, salts).otherwise(1).cast("long")
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), copies))

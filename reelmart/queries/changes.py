@@ -80,9 +80,9 @@ def stream_change_consumers(
     prompt, _, failing = subscriptions
     (first, is_early), (second, is_late) = deliveries("refreshed_at", [second_delivery_from])
 
-    warehouse.revenue_changes.append(first, changes.where(is_early))
+    warehouse.revenue_changes.write(first, changes.where(is_early))
     run_together(spark, prompt.pull, lambda: _pull_and_break_down(failing))
-    warehouse.revenue_changes.append(second, changes.where(is_late))
+    warehouse.revenue_changes.write(second, changes.where(is_late))
     run_together(spark, *(subscription.pull for subscription in subscriptions))
     return reduce(DataFrame.union, (subscription.receipts() for subscription in subscriptions))
 

@@ -19,7 +19,7 @@ SECOND_LOAD_FROM = datetime(2024, 7, 1)
 def _land_revenue_files(spark: SparkSession, data_dir: str) -> Warehouse:
     inputs = Inputs(spark, data_dir)
     warehouse = trial_warehouse(inputs)
-    files = FileReplay(inputs["revenue_files"], warehouse.root / "inbox/revenues")
+    files = FileReplay(inputs["revenue_files"], warehouse.root / "inbox/revenues", "csv")
     files.deliver("archive")
     revenue_landing(warehouse, files.feed).catch_up()
     return warehouse
@@ -47,7 +47,7 @@ def load_detail_files(
     """
     inputs = Inputs(spark, data_dir)
     warehouse = trial_warehouse(inputs)
-    files = FileReplay(inputs["movie_detail_files"], warehouse.root / "inbox/details")
+    files = FileReplay(inputs["movie_detail_files"], warehouse.root / "inbox/details", "json")
     for run, (name, has_arrived) in enumerate(deliveries("arrived_at", [second_load_from]), 1):
         delivery = files.deliver(name, has_arrived)
         detail_landing(warehouse, files.feed, load_run=run).catch_up()

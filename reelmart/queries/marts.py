@@ -119,7 +119,8 @@ def stream_mart_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     warehouse = trial_warehouse(inputs, *STAR_TABLES)
     history = {warehouse.revenue_changes: inputs["revenue_changes"]}
-    replay(history, "refreshed_at", star_load(warehouse, "takings"), mart_refresh(warehouse))
+    load = star_load(warehouse, "facts_without_dates")
+    replay(history, "refreshed_at", load, mart_refresh(warehouse))
     return read_views(spark)
 
 

@@ -5,12 +5,13 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelmart.operators.changes import live_changes
+from reelmart.operators.changes import live_changes, table_changes
 from reelmart.plans.films import DATE_ROLES, FILM_ATTRIBUTES, clean_films, with_joined_lists
 from reelmart.plans.marts import film_totals
 from reelmart.plans.runs import with_titles
 from reelmart.plans.star import resolve_dates, with_distributor, with_reviewer
 from reelmart.queries.trial import replay, trial_warehouse
+from reelmart.reports.star_audits import held_revenues
 from reelmart.sources.inputs import Inputs
 from reelmart.streaming.star import star_load
 from reelmart.warehouse import CHANGE_TABLES, STAR_TABLES, Warehouse
@@ -20,9 +21,21 @@ RUN_AT = datetime(2023, 7, 1)
 
 _AUDIT = ("created_date", "updated_date")
 
+# The stored tables that each part of the load builds on.
+_STORED = {
+    "dates": ("dim_dates",),
+    "distributors": ("dim_distributors",),
+    "reviewers": ("dim_movies_reviewers",),
+    "quarantine": (),
+    "films": ("dim_movies", "dim_dates"),
+    "scores": ("dim_reviews_results", "dim_movies", "dim_movies_reviewers"),
+    "facts": ("fact_revenues", "dim_movies", "dim_distributors", "dim_dates"),
+    "star": STAR_TABLES,
+}
+
 
 def _load(spark: SparkSession, data_dir: str, part: str, run_at: datetime) -> Warehouse:
-    warehouse = trial_warehouse(Inputs(spark, data_dir), *STAR_TABLES, *CHANGE_TABLES)
+    warehouse = trial_warehouse(Inputs(spark, data_dir), *_STORED[part], *CHANGE_TABLES)
     star_load(warehouse, part, lambda: run_at).catch_up()
     return warehouse
 
@@ -52,6 +65,13 @@ def load_dim_movies(spark: SparkSession, data_dir: str, run_at: datetime = RUN_A
     return movies.select("id", "title", *FILM_ATTRIBUTES, *_AUDIT)
 
 
+def film_dimension_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the films, and return what that changed in the dimension, which keeps no history."""
+    movies = _load(spark, data_dir, "films", RUN_AT).movies
+    before, after = (rows.drop(*_AUDIT) for rows in (movies.opening_rows(), movies.read()))
+    return with_joined_lists(table_changes(before, after, ["id"])).drop("id")
+
+
 def quarantine_bad_details(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the changed documents that the star can't hold, with each column they break."""
     return _load(spark, data_dir, "quarantine", RUN_AT).quarantine.read().drop("response")
@@ -100,6 +120,12 @@ def load_star_schema(spark: SparkSession, data_dir: str, run_at: datetime = RUN_
     )
 
 
+def parked_revenue_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the whole star, and return the titles whose revenue still waits outside it, and why."""
+    warehouse = _load(spark, data_dir, "star", RUN_AT)
+    return held_revenues(warehouse.parked_revenues.read(), warehouse.quarantine.read())
+
+
 def stream_star_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream both change tables into the star, and return every fact that has a film."""
     inputs = Inputs(spark, data_dir)

@@ -64,6 +64,19 @@ films AS (
 SELECT * REPLACE ({JOINED_LISTS}) FROM films
 """
 
+FILM_CHANGES = f"""
+WITH new_images AS (SELECT * EXCLUDE (created_date, updated_date) FROM ({LOADED_MOVIES})),
+old_images AS (
+    SELECT * EXCLUDE (created_date, updated_date) REPLACE ({JOINED_LISTS}) FROM dim_movies
+)
+SELECT * EXCLUDE (id), id IS NOT NULL AS is_update
+FROM (
+    SELECT *, 'DELETE' AS change_action FROM (FROM old_images EXCEPT FROM new_images)
+    UNION ALL
+    SELECT *, 'INSERT' FROM (FROM new_images EXCEPT FROM old_images)
+)
+"""
+
 QUARANTINED_DETAILS = f"""
 WITH {CHANGED_DOCUMENTS}, {ratings_of("changed_documents")},
 checks AS (
@@ -170,6 +183,15 @@ FROM films LEFT JOIN merged_facts f ON f.title = films.title
 GROUP BY films.title, films.movie_id
 """
 
+PARKED_TITLES = f"""
+WITH {CHANGED_REVENUES}, {CHANGED_DOCUMENTS}, {_ALL_FILMS}
+SELECT title, count(*) AS parked_rows, sum(revenue)::BIGINT AS parked_revenue,
+       CASE WHEN title IN (SELECT title FROM changed_documents) THEN 'quarantined'
+            ELSE 'no_document' END AS reason
+FROM changed_revenues ANTI JOIN films USING (title)
+GROUP BY title
+"""
+
 FACTS_WITH_FILMS = f"""
 WITH {CHANGED_REVENUES}, {CHANGED_DOCUMENTS}, {_ALL_FILMS}, {_MERGED_FACTS}
 SELECT title, date_id, distributor, revenue, theaters_number

@@ -3,13 +3,13 @@
 from collections.abc import Mapping
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from reelmart.operators.caching import run_together
 from reelmart.sources.inputs import Inputs
 from reelmart.sources.replay import deliveries, even_cuts
 from reelmart.sources.scratch import scratch_folder
-from reelmart.sources.tables import AppendTable
+from reelmart.sources.tables import AppendTable, Commit, draft_together
 from reelmart.streaming.consumer import Consumer
 from reelmart.warehouse import Warehouse
 
@@ -25,14 +25,25 @@ def trial_warehouse(inputs: Inputs, *adopted: str) -> Warehouse:
 def replay(
     history: Mapping[AppendTable, DataFrame],
     time_column: str,
-    *consumers: Consumer,
+    reader: Consumer,
+    follower: Consumer | None = None,
     periods: int = REPLAY_PERIODS,
 ) -> None:
-    """Append each table's history period by period, restarting the consumers after each."""
+    """Append each table's history period by period, and restart ``reader`` after each.
+
+    A ``follower`` consumes what the reader writes, and runs beside it one period behind.
+    """
+    spark = reader.warehouse.spark
+
+    def draft_period(name: str, is_due: Column) -> Commit:
+        drafts = (partial(t.draft, name, rows.where(is_due)) for t, rows in history.items())
+        return draft_together(spark, *drafts)
+
     cuts = even_cuts(list(history.values()), time_column, periods)
-    spark = consumers[0].warehouse.spark
-    for name, is_due in deliveries(time_column, cuts):
-        appends = (partial(t.append, name, rows.where(is_due)) for t, rows in history.items())
-        run_together(spark, *appends)
-        for consumer in consumers:
-            consumer.catch_up()
+    drafts = (partial(draft_period, *period) for period in deliveries(time_column, cuts))
+    for number, deliver in enumerate(run_together(spark, *drafts)):
+        deliver()
+        running = [reader, follower] if follower and number else [reader]
+        run_together(spark, *(consumer.catch_up for consumer in running))
+    if follower:
+        follower.catch_up()

@@ -1,10 +1,13 @@
 """What became of each file."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelmart.functions.json_values import string_value
 from reelmart.functions.text import NOT_AVAILABLE
+from reelmart.functions.times import moment
 from reelmart.plans.documents import file_elements
 from reelmart.plans.revenues import RECORD_KEY, RECORD_SCHEMA
 from reelmart.sources.csv_feed import parse_file_texts
@@ -13,10 +16,12 @@ from reelmart.sources.scratch import materialize
 RECENT_MINUTES = 15
 
 
-def recent(rows: DataFrame, time_column: str, minutes: int = RECENT_MINUTES) -> DataFrame:
-    """The rows from ``minutes`` before the newest row onwards."""
-    newest = rows.agg(F.max(time_column)).scalar()
-    return rows.where(F.col(time_column) >= newest - F.make_dt_interval(mins=F.lit(minutes)))
+def recent(
+    rows: DataFrame, time_column: str, minutes: int = RECENT_MINUTES, now: datetime | None = None
+) -> DataFrame:
+    """The rows from ``minutes`` before ``now`` onwards, which defaults to the newest time."""
+    end = moment(now) if now else rows.agg(F.max(time_column)).scalar()
+    return rows.where(F.col(time_column) >= end - F.make_dt_interval(mins=F.lit(minutes)))
 
 
 def recent_rejects(files: DataFrame, minutes: int = RECENT_MINUTES) -> DataFrame:

@@ -101,6 +101,15 @@ def withdrawn_scores(
     )
 
 
+def held_revenues(parked: DataFrame, quarantine: DataFrame) -> DataFrame:
+    """Per parked title, what waits, and whether it needs a lookup or a repaired document."""
+    waiting = parked.groupBy("title").agg(
+        F.count("*").alias("parked_rows"), F.sum("revenue").alias("parked_revenue")
+    )
+    refused = quarantine.select("title", F.lit("quarantined").alias("reason")).distinct()
+    return waiting.join(refused, "title", "left").fillna({"reason": "no_document"})
+
+
 def gross_differences(movies: DataFrame, facts: DataFrame) -> DataFrame:
     """Per picture, its reissues included, the summed facts against the gross that is claimed."""
     pictures = (

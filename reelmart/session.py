@@ -13,6 +13,14 @@ RUNTIME_DEFAULTS = {
     "spark.sql.files.openCostInBytes": "512k",
 }
 
+# Without Hadoop's native library, the default manager starts a dozen processes per local rename.
+LOCAL_DEFAULTS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing."
+        "FileSystemBasedCheckpointFileManager"
+    ),
+}
+
 MIN_LISTING_TASKS = 8
 
 
@@ -22,6 +30,7 @@ def configure(spark: SparkSession) -> SparkSession:
     listing_tasks = max(spark.sparkContext.defaultParallelism, MIN_LISTING_TASKS)
     defaults = {
         **RUNTIME_DEFAULTS,
+        **(LOCAL_DEFAULTS if spark.sparkContext.master.startswith("local") else {}),
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(listing_tasks),
     }
     for key, value in defaults.items():

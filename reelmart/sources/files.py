@@ -2,8 +2,9 @@
 
 import uuid
 from collections.abc import Callable
+from functools import cached_property
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
 
 # By default a file stream ignores files modified a week before the newest one that it has seen.
 ANY_FILE_AGE = "36500d"
@@ -19,44 +20,66 @@ class Folder:
     def __truediv__(self, name: str) -> "Folder":
         return Folder(self.spark, f"{self.path}/{name}")
 
-    def _locate(self):
+    @cached_property
+    def _located(self):
         path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
+    def uri(self) -> str:
+        """The path in full, with scheme and host."""
+        system, path = self._located
+        return system.makeQualified(path).toString()
+
     def absolute_path(self) -> str:
         """The path from the root of its file system, without scheme or host."""
-        system, path = self._locate()
+        system, path = self._located
         return system.makeQualified(path).toUri().getPath()
 
+    def is_mounted(self) -> bool:
+        """Whether the folder is reached through the operating system, as a shared mount is."""
+        system, _ = self._located
+        return system.getUri().getScheme() == "file"
+
     def exists(self) -> bool:
-        system, path = self._locate()
+        system, path = self._located
         return system.exists(path)
 
     def make(self) -> "Folder":
-        system, path = self._locate()
+        system, path = self._located
         system.mkdirs(path)
         return self
 
     def names(self) -> list[str]:
         """The sorted names of the folder's entries."""
-        system, path = self._locate()
+        system, path = self._located
         if not system.exists(path):
             return []
         entries = system.listStatus(path)
         return sorted(entries[index].getPath().getName() for index in range(len(entries)))
 
+    def size(self) -> int:
+        """The bytes of all files in and below the folder."""
+        system, path = self._located
+        return system.getContentSummary(path).getLength()
+
     def write_note(self, name: str, text: str) -> None:
-        """Write a small text file that must not exist yet."""
-        system, path = (self / name)._locate()
-        stream = system.create(path, False)
+        """Write a new small text file, which appears complete or not at all."""
+        system, unfinished = (self / f"_note-{uuid.uuid4().hex}")._located
+        stream = system.create(unfinished, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
+        (self / name)._take_over(unfinished)
+
+    def _take_over(self, unfinished) -> None:
+        system, path = self._located
+        if system.exists(path) or not system.rename(unfinished, path):
+            raise FileExistsError(f"could not create {self.path}: is another job writing there?")
 
     def read_note(self, name: str) -> str | None:
         """The text of a small file, or None if there is no such file."""
-        system, path = (self / name)._locate()
+        system, path = (self / name)._located
         if not system.exists(path):
             return None
         stream = system.open(path)
@@ -65,36 +88,52 @@ class Folder:
         finally:
             stream.close()
 
+    def remembered(self, name: str, compute: Callable[[], int]) -> int:
+        """A number that is computed the first time and then kept in the note ``name``."""
+        known = self.read_note(name)
+        if known is None:
+            known = str(compute())
+            self.write_note(name, known)
+        return int(known)
+
     def temporary_child(self, prefix: str) -> "Folder":
         """Make a uniquely named subfolder that goes away when the application ends."""
         child = (self / f"{prefix}-{uuid.uuid4().hex}").make()
-        system, path = child._locate()
+        system, path = child._located
         system.deleteOnExit(path)
         return child
 
-    def publish(self, name: str, write: Callable[[str], None]) -> "PublishedFolder | None":
-        """Make the subfolder ``name`` appear complete or not at all, and only once.
+    def draft(self, writer: DataFrameWriter) -> "Draft":
+        """Write files into a hidden subfolder, where no reader sees them yet."""
+        draft = Draft(self)
+        # The rename marks the folder as complete, so it needs no marker file.
+        writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
+        writer.mode("append").save(draft.path)
+        return draft
 
-        ``write`` fills a hidden folder, which is then renamed into place. If ``name`` is there
-        already, nothing is written and None is returned.
-        """
-        if (self / name).exists():
-            return None
-        draft = self / f"_draft-{uuid.uuid4().hex}"
-        system, draft_path = draft._locate()
-        try:
-            write(draft.path)
-            if (self / name).exists() or not system.rename(draft_path, (self / name)._locate()[1]):
-                raise OSError(f"could not publish {name} in {self.path}: is another job writing?")
-        except Exception:
-            system.delete(draft_path, True)
-            raise
-        return PublishedFolder(self.spark, f"{self.path}/{name}")
+    def publish(self, name: str, writer: DataFrameWriter) -> "PublishedFolder | None":
+        """Make the subfolder ``name`` appear complete or not at all; None if it exists."""
+        return None if (self / name).exists() else self.draft(writer).publish_as(name)
+
+
+class Draft(Folder):
+    """A hidden folder that is renamed into place when complete, or goes with the application."""
+
+    def __init__(self, parent: Folder):
+        super().__init__(parent.spark, parent.temporary_child("_draft").path)
+        self._parent = parent
+
+    def publish_as(self, name: str) -> "PublishedFolder":
+        target = PublishedFolder(self.spark, (self._parent / name).path)
+        system, path = self._located
+        target._take_over(path)
+        system.cancelDeleteOnExit(path)
+        return target
 
 
 class PublishedFolder(Folder):
     """A folder that this run has published itself, and may therefore take away again."""
 
     def withdraw(self) -> None:
-        system, path = self._locate()
+        system, path = self._located
         system.delete(path, True)

@@ -9,15 +9,18 @@ A table may continue an ``opening`` Parquet dataset, which is read in place and
 Each table takes one writer at a time.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 from functools import cached_property
+from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from reelmart.operators.caching import run_together
 from reelmart.operators.latest import latest_per_key
+from reelmart.operators.merge import greatest_id, last_id
 from reelmart.operators.narrowing import in_months, key_footprint, narrow_to_keys
 from reelmart.sources.files import ANY_FILE_AGE, Folder
 
@@ -26,6 +29,29 @@ _DELETED = "is_deleted"
 _MONTH = "month"
 _COMPACTED = "compacted"
 
+# Below this size, reading a whole table is quicker than working out what to skip.
+SMALL_TABLE_BYTES = 2**20
+
+# Makes a drafted batch part of its table.
+Commit = Callable[[], None]
+
+
+def draft_together(spark: SparkSession, *drafts: Callable[[], Commit]) -> Commit:
+    """Draft batches of several tables side by side, to be committed in the order given."""
+    commits = run_together(spark, *drafts)
+
+    def commit_all() -> None:
+        for commit in commits:
+            commit()
+
+    return commit_all
+
+
+def write_together(spark: SparkSession, *drafts: Callable[[], Commit]) -> None:
+    """Draft batches of several tables side by side, then commit them in the order given."""
+    commit = draft_together(spark, *drafts)
+    commit()
+
 
 def _tag_of(batch: str) -> str:
     return batch.partition("-")[2]
@@ -46,21 +72,37 @@ class _BatchFolders:
     def _paths(self, batches: Sequence[str]) -> list[str]:
         return [(self.folder / batch).path for batch in batches]
 
+    def _opening_paths(self) -> list[str]:
+        return [self.opening] if self.opening else []
+
     def _scan(self, *paths: str) -> DataFrame:
         rows = self.spark.read.schema(self.schema).parquet(*paths)
         # The limit tells the optimizer that joins with this side can be dropped.
         return rows if paths else rows.limit(0)
 
-    def _write(self, tag: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
-        tags = self.tags()
-        if tag not in tags:
-            writer = rows.write.partitionBy(*partition_by)
-            self.folder.publish(f"{_BATCH}={len(tags):08d}-{tag}", writer.parquet)
+    def _draft(self, tag: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> Commit:
+        if tag in self.tags():
+            return lambda: None
+        draft = self.folder.draft(rows.write.format("parquet").partitionBy(*partition_by))
+        return lambda: draft.publish_as(f"{_BATCH}={len(self._batches()):08d}-{tag}")
+
+    def draft(self, tag: str, rows: DataFrame) -> Commit:
+        """Write a batch out of sight, unless its tag is in the table already."""
+        return self._draft(tag, rows.select(*self.columns))
+
+    def write(self, tag: str, rows: DataFrame, **options) -> None:
+        """Draft a batch and commit it at once."""
+        commit = self.draft(tag, rows, **options)
+        commit()
 
     def tags(self) -> list[str]:
         """The tags written so far, oldest first."""
         return [_tag_of(batch) for batch in self._batches()]
 
+    def written_by(self, *tags: str) -> DataFrame:
+        """The rows that the batches with these tags have written."""
+        return self._scan(*self._paths([b for b in self._batches() if _tag_of(b) in tags]))
+
     def empty(self) -> DataFrame:
         return self._scan()
 
@@ -72,15 +114,11 @@ class _BatchFolders:
 class AppendTable(_BatchFolders):
     """A table whose rows are only ever added, and which can therefore be read as a stream."""
 
-    def append(self, tag: str, rows: DataFrame) -> None:
-        self._write(tag, rows.select(*self.columns))
-
     def read(self, before: str | None = None) -> DataFrame:
-        opening = [self.opening] if self.opening else []
-        return self._scan(*opening, *self._paths(self._batches(before)))
+        return self._scan(*self._opening_paths(), *self._paths(self._batches(before)))
 
-    def added_by(self, *tags: str) -> DataFrame:
-        return self._scan(*self._paths([b for b in self._batches() if _tag_of(b) in tags]))
+    def last_id(self, before: str | None = None) -> Column:
+        return last_id(self.read(before))
 
     def stream(self) -> DataFrame:
         reader = self.spark.readStream.schema(self.schema)
@@ -96,8 +134,12 @@ class AppendTable(_BatchFolders):
 class SnapshotTable(_BatchFolders):
     """A table that each batch replaces as a whole, so that readers get plain Parquet."""
 
-    def replace(self, tag: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
-        self._write(tag, rows.select(*self.columns), partition_by)
+    def __init__(self, folder: Folder, schema: str, partition_by: Sequence[str] = ()):
+        super().__init__(folder, schema)
+        self.partition_by = partition_by
+
+    def draft(self, tag: str, rows: DataFrame) -> Commit:
+        return self._draft(tag, rows.select(*self.columns), self.partition_by)
 
     def current_path(self, before: str | None = None) -> str | None:
         paths = self._paths(self._batches(before))
@@ -126,11 +168,12 @@ class KeyedTable(_BatchFolders):
         super().__init__(folder, schema, opening)
         self.key = list(key)
         self.date_column = date_column
+        self._is_large = False
 
-    def upsert(self, tag: str, rows: DataFrame, delete_when: Column | None = None) -> None:
-        """Store ``rows`` in place of those with the same keys, or delete where asked."""
+    def draft(self, tag: str, rows: DataFrame, delete_when: Column | None = None) -> Commit:
+        """Draft ``rows`` to take the place of those with their keys, or to delete them."""
         deleted = F.lit(False) if delete_when is None else delete_when
-        self._write(tag, rows.select(*self.columns, deleted.alias(_DELETED)))
+        return self._draft(tag, rows.select(*self.columns, deleted.alias(_DELETED)))
 
     def read(self, before: str | None = None) -> DataFrame:
         compacted, overlays = self._layers(before)
@@ -150,20 +193,20 @@ class KeyedTable(_BatchFolders):
         base = self._base(compacted)
         return base.union(self._overlay(overlays).select(*self.columns)) if overlays else base
 
-    def written_by(self, tag: str) -> DataFrame:
-        batches = [batch for batch in self._batches() if _tag_of(batch) == tag]
-        return self._newest(self._overlay(batches), 1) if batches else self.empty()
+    def written_by(self, *tags: str) -> DataFrame:
+        batches = [batch for batch in self._batches() if _tag_of(batch) in tags]
+        return self._newest(self._overlay(batches), len(batches)) if batches else self.empty()
 
     def narrowed_to(self, keys: DataFrame, before: str | None = None) -> DataFrame:
-        """The current rows that a join with ``keys`` can match, and hardly any others.
+        """The current rows that a join with ``keys`` can match, and at most a few others.
 
         The columns of ``keys`` must never change in a stored row. ``keys`` is evaluated twice,
-        so it should be cached. Months that it doesn't mention are not read.
+        so it should be cheap or cached. Months that it doesn't mention are not read.
         """
+        if self._is_small():
+            return self.read(before)
         compacted, overlays = self._layers(before)
         has_base = bool(compacted or self.opening)
-        if not has_base and not overlays:
-            return self.empty()
         dated = self.date_column if self.date_column in keys.columns else None
         key_count, months = key_footprint(keys, dated)
         versions = self._base(compacted, months).withColumns(
@@ -175,6 +218,16 @@ class KeyedTable(_BatchFolders):
             versions = versions.where(in_months(dated, months))
         return self._newest(narrow_to_keys(versions, keys, key_count), has_base + len(overlays))
 
+    def last_id(self, before: str | None = None) -> Column:
+        """The greatest ``id`` so far. A base never changes, so it is scanned for it only once."""
+        if self._is_small():
+            return last_id(self.versions(before))
+        compacted, overlays = self._layers(before)
+        note = f"_last-id-of-{_tag_of(compacted) if compacted else 'opening'}"
+        greatest = self.folder.remembered(note, lambda: greatest_id(self._base(compacted)))
+        in_base = F.lit(greatest).cast("long")
+        return F.greatest(in_base, last_id(self._overlay(overlays))) if overlays else in_base
+
     def compact(self, after_batches: int = 1) -> None:
         """Fold the batches into a new base, if there are at least ``after_batches`` of them."""
         if len(self._layers()[1]) < after_batches:
@@ -182,9 +235,17 @@ class KeyedTable(_BatchFolders):
         rows, tag = self.read(), f"{_COMPACTED}-{len(self.tags())}"
         if self.date_column:
             monthly = rows.withColumn(_MONTH, F.trunc(self.date_column, "month"))
-            self._write(tag, monthly.hint("rebalance", _MONTH), [_MONTH])
+            commit = self._draft(tag, monthly.hint("rebalance", _MONTH), [_MONTH])
         else:
-            self._write(tag, rows.hint("rebalance"))
+            commit = self._draft(tag, rows.hint("rebalance"))
+        commit()
+
+    def _is_small(self) -> bool:
+        if not self._is_large:
+            paths = self._opening_paths() + self._paths(self._batches())
+            sizes = accumulate(Folder(self.spark, path).size() for path in paths)
+            self._is_large = any(size > SMALL_TABLE_BYTES for size in sizes)
+        return not self._is_large
 
     def _layers(self, before: str | None = None) -> tuple[str | None, list[str]]:
         compacted, overlays = None, []

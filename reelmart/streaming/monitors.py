@@ -27,7 +27,7 @@ def accumulate(totals: KeyedTable, deltas: DataFrame, tag: str, count_column: st
     with cached(deltas, eager=False):
         stored = totals.narrowed_to(deltas.select(*totals.key), before=tag)
         sums = add_totals(stored, deltas, totals.key)
-        totals.upsert(tag, sums, delete_when=F.col(count_column) == 0)
+        totals.write(tag, sums, delete_when=F.col(count_column) == 0)
 
 
 class DailyTotals:

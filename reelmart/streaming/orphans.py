@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmart import schemas
-from reelmart.operators.caching import cached, run_together
+from reelmart.operators.caching import cached
 from reelmart.operators.changes import live_changes
 from reelmart.operators.keys import replay_orphans
 from reelmart.plans.revenues import FACT_KEY, FACT_ORDER, fact_candidates
+from reelmart.sources.tables import write_together
 from reelmart.streaming.consumer import Consumer, Feeds
 from reelmart.warehouse import Warehouse
 
@@ -48,8 +49,8 @@ class RevenueGate:
 
     def _sort(self, tag: str, revenues: DataFrame, details: DataFrame) -> None:
         first_seen = details.groupBy("title").agg(F.min("refreshed_at").alias("known_at"))
-        self.sightings.append(tag, first_seen)
-        woken = self.parked.narrowed_to(self.sightings.added_by(tag).select("title"), before=tag)
+        self.sightings.write(tag, first_seen)
+        woken = self.parked.narrowed_to(self.sightings.written_by(tag).select("title"), before=tag)
         known = self._known_titles()
         with cached(replay_orphans(woken, revenues, known, "title", FACT_KEY, FACT_ORDER)) as rows:
             had_to_wait = F.col("known_at") > F.col("refreshed_at")
@@ -59,10 +60,10 @@ class RevenueGate:
                     "released_at": F.greatest("known_at", "refreshed_at"),
                 }
             )
-            run_together(
+            write_together(
                 self.warehouse.spark,
-                lambda: self.ready.upsert(tag, released),
-                lambda: self.parked.upsert(tag, rows.where("moves"), F.col("is_ready")),
+                lambda: self.ready.draft(tag, released),
+                lambda: self.parked.draft(tag, rows.where("moves"), F.col("is_ready")),
             )
 
     def statuses(self) -> DataFrame:

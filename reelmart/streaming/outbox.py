@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.functions.times import window_start
-from reelmart.operators.caching import run_together
-from reelmart.sources.files import ANY_FILE_AGE, Folder
+from reelmart.sources.files import ANY_FILE_AGE, Draft
+from reelmart.sources.tables import write_together
 from reelmart.streaming.consumer import Consumer
 from reelmart.streaming.lookups import DetailFetcher, LookupSettings
 from reelmart.warehouse import Warehouse
@@ -43,14 +43,15 @@ class LookupRequests:
         files = landed.groupBy("hour_start", "source_name").agg(F.count("*").alias("landed_rows"))
         titles = landed.groupBy("title").agg(F.min("hour_start").alias("hour_start"))
         unknown = titles.join(self.warehouse.movies.versions(), "title", "left_anti")
-        run_together(
+        write_together(
             self.warehouse.spark,
-            lambda: self.landings.append(tag, files),
-            lambda: self.sightings.append(tag, unknown),
+            lambda: self.landings.draft(tag, files),
+            lambda: self.sightings.draft(tag, unknown),
         )
-        request = json.dumps(asdict(self.settings))
-        spark = self.warehouse.spark
-        self.outbox.publish(tag, lambda at: Folder(spark, at).write_note("request.json", request))
+        if not (self.outbox / tag).exists():
+            request = Draft(self.outbox)
+            request.write_note("request.json", json.dumps(asdict(self.settings)))
+            request.publish_as(tag)
 
     def receiver(self, fetcher: DetailFetcher) -> Consumer:
         """Follow the outbox and run the fetcher, once for all requests with equal settings."""

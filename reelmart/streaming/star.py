@@ -12,14 +12,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.functions.times import Clock, utc_now
-from reelmart.operators.caching import cached, run_together
+from reelmart.operators.caching import cached
 from reelmart.operators.changes import live_changes
 from reelmart.operators.keys import lookup_keys, member_ids, replay_orphans
-from reelmart.operators.merge import insert_missing, last_id, upsert
+from reelmart.operators.merge import insert_missing, upsert
 from reelmart.plans import star
 from reelmart.plans.films import clean_films, film_offences, storable_films
 from reelmart.plans.revenues import FACT_KEY, FACT_ORDER, fact_candidates
-from reelmart.sources.tables import AppendTable
+from reelmart.sources.tables import AppendTable, Commit, KeyedTable, draft_together, write_together
 from reelmart.streaming.consumer import Consumer, Feeds
 from reelmart.warehouse import Warehouse
 
@@ -43,135 +43,149 @@ class StarBatch(ExitStack):
         self.warehouse, self.tag, self.run_at = warehouse, tag, run_at
         self.revenues = self.films = None
         if revenue_changes is not None:
-            self.revenues = self._keep(fact_candidates(revenue_changes))
+            self.revenues = fact_candidates(revenue_changes)
         if detail_changes is not None:
-            self.films = self._keep(clean_films(live_changes(detail_changes)))
-        self._revenue_deltas = warehouse.film_changes.empty()
+            # Documents compress so well that a scan has few tasks for the work of parsing them.
+            self.films = clean_films(live_changes(detail_changes).hint("rebalance", "title"))
 
     def _keep(self, rows: DataFrame) -> DataFrame:
         return self.enter_context(cached(rows, eager=False))
 
-    def together(self, *merges: Callable[[], None]) -> None:
-        run_together(self.warehouse.spark, *merges)
+    def share_films(self) -> None:
+        """Parse the documents only once, however many merges use them."""
+        self._keep(self.films)
 
-    def _add_members(self, dimension: AppendTable, members: DataFrame) -> None:
+    def run(self, *merges: Callable[[], Commit]) -> None:
+        """Compute merges side by side, and let them take effect in the order given."""
+        write_together(self.warehouse.spark, *merges)
+
+    def _add_members(self, dimension: AppendTable, members: DataFrame) -> Commit:
         stored = dimension.read(before=self.tag)
-        dimension.append(self.tag, insert_missing(stored, members, members.columns, self.run_at))
+        ids_after = self.warehouse.last_id(dimension, before=self.tag)
+        new = insert_missing(stored, members, members.columns, self.run_at, ids_after)
+        return dimension.draft(self.tag, new)
 
-    def add_dates(self) -> None:
-        self._add_members(self.warehouse.dates, star.observed_dates(self.films, self.revenues))
+    def add_dates(self) -> Commit:
+        dates = star.observed_dates(self.films, self.revenues)
+        return self._add_members(self.warehouse.dates, dates)
 
-    def add_distributors(self) -> None:
-        self._add_members(self.warehouse.distributors, star.observed_distributors(self.revenues))
+    def add_distributors(self) -> Commit:
+        distributors = star.observed_distributors(self.revenues)
+        return self._add_members(self.warehouse.distributors, distributors)
 
-    def add_reviewers(self, scores: DataFrame | None = None) -> None:
+    def add_reviewers(self, scores: DataFrame | None = None) -> Commit:
         """Add the listed reviewers, and in any case those of the ``scores`` about to be loaded."""
         reviewers = star.observed_reviewers(self.films)
         if scores is not None:
             reviewers = reviewers.union(scores.select("reviewer"))
-        self._add_members(self.warehouse.reviewers, reviewers)
+        return self._add_members(self.warehouse.reviewers, reviewers)
+
+    def quarantine(self) -> Commit:
+        return self.warehouse.quarantine.draft(self.tag, film_offences(self.films))
 
-    def quarantine(self) -> None:
-        self.warehouse.quarantine.append(self.tag, film_offences(self.films))
+    def _upserted(self, table: KeyedTable, source: DataFrame, on: list[str], **how) -> DataFrame:
+        stored = table.narrowed_to(source.select(*on), before=self.tag)
+        ids_after = self.warehouse.last_id(table, before=self.tag)
+        return upsert(stored, source, on, self.run_at, ids_after=ids_after, **how)
 
-    def upsert_films(self) -> None:
-        movies = self.warehouse.movies
-        updates = star.film_updates(storable_films(self.films))
-        stored = movies.read(before=self.tag)
-        movies.upsert(self.tag, upsert(stored, updates, ["title"], self.run_at, F.col("is_update")))
+    def _film_ids(self, titled: DataFrame) -> DataFrame:
+        movies = self.warehouse.movies.narrowed_to(titled.select("title").distinct())
+        return member_ids(movies, "title", "movie_id")
+
+    def upsert_films(self) -> Commit:
+        movies, updates = self.warehouse.movies, star.film_updates(storable_films(self.films))
+        written = self._upserted(movies, updates, ["title"], update_when=F.col("is_update"))
+        return movies.draft(self.tag, written)
 
     def scores_of(self, films: DataFrame) -> DataFrame:
         return self._keep(star.score_updates(films))
 
-    def upsert_scores(self, scores: DataFrame) -> None:
-        warehouse = self.warehouse
-        of_films = scores.join(self._film_ids(), "title")
-        updates = lookup_keys(of_films, warehouse.reviewers.read(), "reviewer", "reviewer_id")
-        stored, key = warehouse.scores.read(before=self.tag), ["movie_id", "reviewer_id"]
-        written = upsert(stored, updates, key, self.run_at, F.col("is_update"))
-        warehouse.scores.upsert(self.tag, written)
-
-    def set_aside_scores(self, scores: DataFrame) -> None:
-        unmatched = scores.join(self._film_ids(), "title", "left_anti")
-        self.warehouse.unmatched_scores.append(self.tag, unmatched)
-
-    def _film_ids(self) -> DataFrame:
-        return member_ids(self.warehouse.movies.versions(), "title", "movie_id")
-
-    def upsert_facts(self) -> None:
-        """Load the revenues whose film is known, parked ones included, and park the others."""
-        facts, parking, tag = self.warehouse.facts, self.warehouse.parked_revenues, self.tag
+    def upsert_scores(self, scores: DataFrame) -> Commit:
+        table, key = self.warehouse.scores, ["movie_id", "reviewer_id"]
+        of_films = scores.join(self._film_ids(self.films), "title")
+        updates = lookup_keys(of_films, self.warehouse.reviewers.read(), "reviewer", "reviewer_id")
+        written = self._upserted(table, updates, key, update_when=F.col("is_update"))
+        return table.draft(self.tag, written)
+
+    def set_aside_scores(self, scores: DataFrame) -> Commit:
+        unmatched = scores.join(self._film_ids(self.films), "title", "left_anti")
+        return self.warehouse.unmatched_scores.draft(self.tag, unmatched)
+
+    def _with_films(self) -> DataFrame:
+        """The batch's revenues and the parked ones that may be due, matched with the films."""
+        parking = self.warehouse.parked_revenues
         if self.films is None:
-            parked = parking.read(before=tag)
+            due = parking.read(before=self.tag)
         else:
-            parked = parking.narrowed_to(self.films.select("title"), before=tag)
-        matched = self._keep(
-            replay_orphans(parked, self.revenues, self._film_ids(), "title", FACT_KEY, FACT_ORDER)
-        )
-        updates = star.fact_updates(matched.where("is_ready"), self.warehouse.distributors.read())
+            due = parking.narrowed_to(self.films.select("title"), before=self.tag)
+        films = self._film_ids(self.revenues.unionByName(due))
+        return replay_orphans(due, self.revenues, films, "title", FACT_KEY, FACT_ORDER)
+
+    def upsert_facts(self) -> Commit:
+        """Load the revenues whose film is known, park the others and announce the changes."""
+        facts, parking = self.warehouse.facts, self.warehouse.parked_revenues
+        revenues = self._keep(self._with_films())
+        updates = star.fact_updates(revenues.where("is_ready"), self.warehouse.distributors.read())
         key = ["movie_id", "date_id"]
-        stored = facts.narrowed_to(updates.select(*key), before=tag)
-        ids_after = last_id(facts.versions(before=tag))
-        written = self._keep(
-            upsert(stored, updates, key, self.run_at, ids_after=ids_after, remember=["revenue"])
+        written = self._keep(self._upserted(facts, updates, key, remember=["revenue"]))
+        return draft_together(
+            self.warehouse.spark,
+            lambda: facts.draft(self.tag, written),
+            lambda: parking.draft(self.tag, revenues.where("moves"), delete_when=F.col("is_ready")),
+            lambda: self.announce_changes(star.revenue_deltas(written)),
         )
-        self.together(
-            lambda: facts.upsert(tag, written),
-            lambda: parking.upsert(tag, matched.where("moves"), delete_when=F.col("is_ready")),
-        )
-        self._revenue_deltas = star.revenue_deltas(written)
 
-    def announce_changes(self) -> None:
+    def announce_changes(self, revenue_deltas: DataFrame | None = None) -> Commit:
         """Tell the marts which films have other totals now, or may have other labels."""
         warehouse = self.warehouse
-        new_dates = warehouse.dates.added_by(self.tag).selectExpr("date_value AS release_date_id")
+        new_dates = warehouse.dates.written_by(self.tag).selectExpr("date_value AS release_date_id")
         newly_dated = warehouse.movies.versions().join(new_dates, "release_date_id", "left_semi")
         relabelled = warehouse.movies.written_by(self.tag).unionByName(newly_dated)
-        unmoved = relabelled.selectExpr("id AS movie_id", "0L AS revenue", "0L AS fact_rows")
-        warehouse.film_changes.append(self.tag, self._revenue_deltas.unionByName(unmoved))
+        changes = relabelled.selectExpr("id AS movie_id", "0L AS revenue", "0L AS fact_rows")
+        if revenue_deltas is not None:
+            changes = changes.unionByName(revenue_deltas)
+        return warehouse.film_changes.draft(self.tag, changes)
+
+
+def _load_star(batch: StarBatch) -> None:
+    batch.share_films()
+    scores = batch.scores_of(storable_films(batch.films))
+    batch.run(
+        batch.add_dates,
+        batch.add_distributors,
+        lambda: batch.add_reviewers(scores),
+        batch.quarantine,
+        batch.upsert_films,
+    )
+    batch.run(lambda: batch.upsert_scores(scores), batch.upsert_facts)
 
 
 def _load_dates(batch: StarBatch) -> None:
-    batch.add_dates()
-    batch.announce_changes()
+    batch.run(batch.add_dates)
+    batch.run(batch.announce_changes)
 
 
 def _load_films(batch: StarBatch) -> None:
-    batch.together(batch.add_dates, batch.quarantine)
-    batch.upsert_films()
-    batch.announce_changes()
+    batch.share_films()
+    batch.run(batch.add_dates, batch.quarantine, batch.upsert_films)
+    batch.run(batch.announce_changes)
 
 
 def _load_scores(batch: StarBatch) -> None:
+    batch.share_films()
     scores = batch.scores_of(batch.films)
-    batch.add_reviewers(scores)
-    batch.together(lambda: batch.upsert_scores(scores), lambda: batch.set_aside_scores(scores))
+    batch.run(lambda: batch.add_reviewers(scores), lambda: batch.set_aside_scores(scores))
+    batch.run(lambda: batch.upsert_scores(scores))
 
 
 def _load_facts(batch: StarBatch) -> None:
-    batch.together(batch.add_dates, batch.add_distributors)
-    batch.upsert_facts()
-    batch.announce_changes()
+    batch.run(batch.add_dates, batch.add_distributors)
+    batch.run(batch.upsert_facts)
 
 
-def _load_takings(batch: StarBatch) -> None:
-    batch.add_distributors()
-    batch.upsert_facts()
-    batch.announce_changes()
-
-
-def _load_star(batch: StarBatch) -> None:
-    scores = batch.scores_of(storable_films(batch.films))
-    batch.together(
-        batch.add_dates,
-        batch.add_distributors,
-        lambda: batch.add_reviewers(scores),
-        batch.quarantine,
-    )
-    batch.upsert_films()
-    batch.upsert_scores(scores)
-    batch.upsert_facts()
-    batch.announce_changes()
+def _load_facts_without_dates(batch: StarBatch) -> None:
+    batch.run(batch.add_distributors)
+    batch.run(batch.upsert_facts)
 
 
 _REVENUES, _DETAILS = ("revenue_changes",), ("detail_changes",)
@@ -180,20 +194,20 @@ _REVENUES, _DETAILS = ("revenue_changes",), ("detail_changes",)
 LOADS = {
     "star": (_load_star, _REVENUES + _DETAILS),
     "dates": (_load_dates, _REVENUES + _DETAILS),
-    "distributors": (StarBatch.add_distributors, _REVENUES),
-    "reviewers": (StarBatch.add_reviewers, _DETAILS),
-    "quarantine": (StarBatch.quarantine, _DETAILS),
+    "distributors": (lambda batch: batch.run(batch.add_distributors), _REVENUES),
+    "reviewers": (lambda batch: batch.run(batch.add_reviewers), _DETAILS),
+    "quarantine": (lambda batch: batch.run(batch.quarantine), _DETAILS),
     "films": (_load_films, _DETAILS),
     "scores": (_load_scores, _DETAILS),
     "facts": (_load_facts, _REVENUES),
-    "takings": (_load_takings, _REVENUES),
+    "facts_without_dates": (_load_facts_without_dates, _REVENUES),
 }
 
 
 def star_load(warehouse: Warehouse, part: str = "star", clock: Clock = utc_now) -> Consumer:
     """Merge unread changes into the whole star, or into one part of it and what that needs.
 
-    Each part keeps its own read position. ``takings`` is ``facts`` for a warehouse whose date
+    Each part keeps its own read position. ``facts_without_dates`` is for a warehouse whose date
     dimension is maintained elsewhere.
     """
     if part not in LOADS:

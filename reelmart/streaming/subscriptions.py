@@ -32,7 +32,7 @@ class Subscription:
         def receive(batch: DataFrame, tag: str) -> None:
             if process:
                 process(batch)
-            self.received.append(tag, batch.withColumn("after_delivery", F.lit(deliveries)))
+            self.received.write(tag, batch.withColumn("after_delivery", F.lit(deliveries)))
 
         job = f"subscriber_{self.name}"
         return Consumer(self.warehouse, job, changes.stream(), receive).catch_up()

@@ -2,13 +2,15 @@
 
 import json
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmart import schemas
+from reelmart.operators.merge import greatest_id
 from reelmart.plans.documents import DOCUMENT_KEY
-from reelmart.plans.marts import ALL_FACTORS, factor_named
+from reelmart.plans.marts import ALL_FACTORS, Factor, factor_named
 from reelmart.plans.revenues import FACT_KEY, RECORD_KEY
 from reelmart.session import configure
 from reelmart.sources.files import Folder
@@ -29,10 +31,14 @@ _OPENING_NOTE = "_opening_tables.json"
 
 
 class Warehouse:
-    """A warehouse folder. Tables come into being when they are first written."""
+    """A warehouse folder. Tables come into being when they are first written.
 
-    def __init__(self, spark: SparkSession, root: str):
+    With a catalog ``database``, the marts' views are published there too, for other sessions.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, database: str | None = None):
         self.spark = configure(spark)
+        self.database = database
         self.root = Folder(spark, str(root))
         self._opening = json.loads(self.root.read_note(_OPENING_NOTE) or "{}")
         log, keyed = self.append_table, self.keyed_table
@@ -66,7 +72,7 @@ class Warehouse:
         self.parked_revenues = keyed("held/parked_revenues", schemas.PARKED_REVENUES, FACT_KEY)
 
         self.film_ledger = keyed("marts/film_ledger", schemas.FILM_LEDGER, ["movie_id"])
-        self.marts = SnapshotTable(self.root / "marts/revenues", schemas.MARTS)
+        self.marts = SnapshotTable(self.root / "marts/revenues", schemas.MARTS, ["factor"])
 
     @classmethod
     def adopt(cls, spark: SparkSession, root: str, tables: Mapping[str, str]) -> "Warehouse":
@@ -80,7 +86,8 @@ class Warehouse:
         folder = Folder(spark, str(root))
         if folder.names():
             raise FileExistsError(f"{root} is in use already")
-        folder.write_note(_OPENING_NOTE, json.dumps(dict(tables), indent=2))
+        places = {name: Folder(spark, str(path)).uri() for name, path in tables.items()}
+        folder.write_note(_OPENING_NOTE, json.dumps(places, indent=2))
         return cls(spark, root)
 
     def _opening_of(self, place: str) -> str | None:
@@ -94,6 +101,25 @@ class Warehouse:
     ) -> KeyedTable:
         return KeyedTable(self.root / place, schema, key, self._opening_of(place), date_column)
 
+    def last_id(self, table: AppendTable | KeyedTable, before: str) -> Column:
+        """The greatest id that a star table has used, or that an adopted row refers to.
+
+        A new member that took the id of a dangling reference would inherit a stranger's facts.
+        """
+        references = {
+            self.movies: ("movie_id", self.facts, self.scores),
+            self.distributors: ("distributor_id", self.facts),
+            self.reviewers: ("reviewer_id", self.scores),
+        }
+        column, *children = references.get(table, [None])
+        adopted = [child.opening_rows().select(column) for child in children if child.opening]
+        if not adopted:
+            return table.last_id(before)
+        referred_to = table.folder.remembered(
+            "_last-id-referred-to", lambda: greatest_id(reduce(DataFrame.union, adopted).toDF("id"))
+        )
+        return F.greatest(table.last_id(before), F.lit(referred_to))
+
     def checkpoint(self, job: str) -> str:
         """Where a job keeps its read position."""
         return (self.root / "checkpoints" / job).path
@@ -104,14 +130,27 @@ class Warehouse:
             if isinstance(table, KeyedTable):
                 table.compact(after_batches)
 
-    def store_marts(self, tag: str, marts: DataFrame) -> None:
-        """Replace all marts at once, with one Parquet folder for each."""
-        self.marts.replace(tag, marts, partition_by=["factor"])
-
     def publish_views(self, factors: Sequence[str] = ALL_FACTORS) -> None:
-        """Point each mart's view in this session at the marts that were stored last."""
+        """Point each mart's view at the marts that were stored last."""
         marts = self.marts.read()
         for factor in map(factor_named, factors):
             label = F.col("label").cast(factor.label_type).alias(factor.name)
             mart = marts.where(F.col("factor") == factor.name).select(label, "total_revenue")
             mart.createOrReplaceTempView(factor.view)
+            if self.database:
+                self._publish_to_catalog(factor)
+
+    def _publish_to_catalog(self, factor: Factor) -> None:
+        stored = self.marts.current_path()
+        if stored and (mart := Folder(self.spark, stored) / f"factor={factor.name}").exists():
+            source = f"parquet.{_quoted(mart.uri())}"
+        else:
+            source = "(SELECT '' AS label, 0L AS total_revenue LIMIT 0)"
+        self.spark.sql(
+            f"CREATE OR REPLACE VIEW {_quoted(self.database)}.{factor.view} AS "
+            f"SELECT {factor.label_type}(label) AS {factor.name}, total_revenue FROM {source}"
+        )
+
+
+def _quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"

@@ -1,12 +1,48 @@
-"""Helpers for comparing Spark results with expectations."""
+"""Helpers for feeding jobs and comparing their results with expectations."""
 
+import json
 import math
+import os
+import time
 from collections import Counter
 from contextlib import contextmanager
+from datetime import UTC, datetime
+from pathlib import Path
 
 import duckdb
 
 from reelmart.schemas import INPUT_TABLES
+from reelmart.sources.files import Folder
+from reelmart.sources.lineage import Feed
+
+
+class Inbox:
+    """A feed folder that a test drops files into."""
+
+    def __init__(self, spark, path: Path):
+        self.path = path
+        self.feed = Feed(Folder(spark, str(path)))
+
+    def put(self, name: str, modified: datetime, text: str) -> None:
+        file, unfinished = self.path / name, self.path / ".unfinished"
+        file.parent.mkdir(parents=True, exist_ok=True)
+        unfinished.write_bytes(text.encode())
+        seconds = modified.replace(tzinfo=UTC).timestamp()
+        os.utime(unfinished, (seconds, seconds))
+        unfinished.rename(file)
+
+    def put_csv(self, name: str, modified: datetime, *lines: str) -> None:
+        self.put(name, modified, "\n".join(["id,date,title,revenue,theaters,distributor", *lines]))
+
+    def put_json(self, name: str, modified: datetime, *documents: dict) -> None:
+        self.put(name, modified, json.dumps(documents, indent=2))
+
+
+def wait_until(condition, seconds: float = 120) -> None:
+    deadline = time.monotonic() + seconds
+    while not condition():
+        assert time.monotonic() < deadline, "waited in vain"
+        time.sleep(0.2)
 
 
 def run_sql(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
