@@ -19,8 +19,8 @@ from reelmart.plans.marts import (
 )
 from reelmart.queries.catalog import all_queries
 from reelmart.reports.feed_files import RECENT_MINUTES, recent
-from reelmart.session import build_session
-from reelmart.sources.files import Folder
+from reelmart.runtime.files import Folder
+from reelmart.runtime.session import build_session
 from reelmart.sources.lineage import Feed
 from reelmart.sources.lookup_service import HttpLookupService, RecordedLookupService
 from reelmart.streaming.consumer import Consumer

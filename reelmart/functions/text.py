@@ -61,6 +61,11 @@ def comparable_title(title: Column | str) -> Column:
     return F.regexp_replace(F.trim(F.lower(title)), " {2,}", " ")
 
 
+def without_carriage_return(line: Column) -> Column:
+    """A line without what is left of a CRLF line end."""
+    return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
+
+
 def csv_fields(line: Column) -> Column:
     """The fields of one comma-separated line, up to the first that is badly quoted.
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from reelmart.models.ridge import fit_ridge
 from reelmart.plans.marts import films_with_totals
 from reelmart.reports.reviews import mean_scores
-from reelmart.sources.scratch import materialize
+from reelmart.runtime.scratch import materialize
 
 INTERCEPT = "intercept"
 EFFECT_PENALTY = 1.0

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.functions.text import NOT_AVAILABLE
-from reelmart.operators.caching import cached
+from reelmart.runtime.caching import cached
 
 # The model knows the commonest words only, which bounds its size however many plots there are.
 VOCABULARY_SIZE = 2**17

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from reelmart.models.ridge import fit_ridge
 from reelmart.operators.clustering import fit_clusters
 from reelmart.plans.runs import daily_takings, run_days, with_titles
-from reelmart.sources.scratch import materialize
+from reelmart.runtime.scratch import materialize
 
 MIN_DECAY_DAYS = 7
 # A slope above this is too flat to have a half-life.

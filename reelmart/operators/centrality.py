@@ -4,10 +4,10 @@ Two members' tie weighs as much as the number of groups that they share. The net
 memberships, so its size is that of the lists and not that of their pairs.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmart.sources.scratch import materialize
+from reelmart.runtime.scratch import materialize
 
 DAMPING = 0.85
 MEMBERSHIPS_PER_LANE = 100_000
@@ -77,8 +77,8 @@ def partner_counts(members: DataFrame, large: int = LARGE_GROUP) -> DataFrame:
 
     circles = circled.groupBy("circle", "groups").count()
     seats = circles.select(F.explode("groups").alias("group"), "circle", "count")
-    met = seats.select("group", "circle").join(seats.toDF("group", "other_circle", "count"), "group")
-    met = met.drop("group").distinct()
+    others = seats.toDF("group", "other_circle", "count")
+    met = seats.select("group", "circle").join(others, "group").drop("group").distinct()
     in_large = met.groupBy("circle").agg((F.sum("count") - 1).alias("partners"))
 
     small = members.where(~is_large).join(circled, "member").select("group", "member", "circle")

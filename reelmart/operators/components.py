@@ -8,7 +8,7 @@ on average, so a chain of any length takes a logarithmic number of ever cheaper
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelmart.sources.scratch import materialize
+from reelmart.runtime.scratch import materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from itertools import combinations, product
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmart.sources.scratch import materialize
+from reelmart.runtime.scratch import materialize
 
 MAX_EDITS = 2
 SEGMENTS = 6

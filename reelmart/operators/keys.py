@@ -15,7 +15,11 @@ def member_ids(dimension: DataFrame, on: str, key_as: str) -> DataFrame:
 
 def lookup_keys(rows: DataFrame, dimension: DataFrame, on: str, key_as: str) -> DataFrame:
     """Add the dimension's id for the natural key ``on``, or null if it has none."""
-    return rows.join(member_ids(dimension, on, key_as), on, "left")
+    # Adaptive execution splits a hot key only if both sides are shuffled for the join itself.
+    # The extra key keeps a dimension that is too large to broadcast from reusing its own shuffle.
+    sides = rows, member_ids(dimension, on, key_as)
+    left, right = (side.withColumn("_hash", F.hash(on)) for side in sides)
+    return left.join(right, [on, "_hash"], "left").drop("_hash")
 
 
 def lookup_dates(rows: DataFrame, dates: DataFrame, columns: Sequence[str]) -> DataFrame:

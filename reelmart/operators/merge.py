@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from reelmart.functions.times import EPOCH, moment
 from reelmart.operators.latest import latest_per_key
-from reelmart.session import shuffle_partitions
+from reelmart.runtime.session import shuffle_partitions
 
 LANES_PER_PARTITION = 4
 
@@ -35,7 +35,7 @@ def assign_ids(rows: DataFrame, keys: Sequence[str], after: Column) -> DataFrame
     imbalance of the lanes. Two rows with the same keys and id fail the job.
     """
     lanes = shuffle_partitions(rows.sparkSession) * LANES_PER_PARTITION
-    lane = F.pmod(F.xxhash64(*keys), F.lit(lanes))
+    lane = F.pmod(F.xxhash64("id", *keys), F.lit(lanes))
     in_lane = Window.partitionBy("_lane").orderBy(F.asc_nulls_first("id"), *keys)
     fresh_id = after + 1 + F.col("_lane") + (F.row_number().over(in_lane).cast("long") - 1) * lanes
     identity = F.struct("id", *keys)
@@ -78,9 +78,11 @@ def upsert(
     back as ``former_<column>``.
     """
     former = [F.col(column).alias(f"former_{column}") for column in remember]
-    merged = source.join(target.select(*on, "id", "created_date", *former), list(on), "left")
-    if update_when is not None:
-        merged = merged.where(F.col("id").isNull() | update_when)
+    overwriting = source if update_when is None else source.where(update_when)
+    # One outer join would do, but adaptive execution can't split a hot key on its target side.
+    updates = overwriting.join(target.select(*on, "id", "created_date", *former), list(on))
+    inserts = source.join(target.select(*on).distinct(), list(on), "left_anti")
+    merged = updates.unionByName(inserts, allowMissingColumns=True)
     now = moment(run_at)
     audited = merged.withColumns(
         {"created_date": F.coalesce("created_date", now), "updated_date": now}

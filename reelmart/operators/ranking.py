@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelmart.sources.scratch import materialize
+from reelmart.runtime.scratch import materialize
 
 
 def number_rows(

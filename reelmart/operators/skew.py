@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmart.session import shuffle_partitions
+from reelmart.runtime.session import shuffle_partitions
 
 HOT_SHARE = 0.02
 SALTS_PER_PARTITION = 8
@@ -17,19 +17,21 @@ def frequent_values(rows: DataFrame, columns: Sequence[str], share: float) -> li
     return list(rows.freqItems(list(columns), share).first())
 
 
-def salted_join(rows: DataFrame, lookup: DataFrame, on: str, spread_by: str) -> DataFrame:
-    """An inner join that spreads each hot key of ``rows`` over all partitions.
+def salted_join(
+    rows: DataFrame, lookup: DataFrame, on: Sequence[str], spread_by: str, how: str = "inner"
+) -> DataFrame:
+    """An inner or left join that spreads the hot values of ``on[0]`` over all partitions.
 
-    Only the lookup rows of the few hot keys are copied, and ``spread_by`` decides which copy a
+    Only the lookup rows of the few hot values are copied, and ``spread_by`` decides which copy a
     row meets. Milder skew is left to adaptive execution.
     """
     salts = shuffle_partitions(rows.sparkSession) * SALTS_PER_PARTITION
-    (hot_keys,) = frequent_values(rows, [on], HOT_SHARE)
-    is_hot = F.col(on).isin([key for key in hot_keys if key is not None])
+    (hot_values,) = frequent_values(rows, on[:1], HOT_SHARE)
+    is_hot = F.col(on[0]).isin([value for value in hot_values if value is not None])
     copies = F.when(is_hot, salts).otherwise(1).cast("long")
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), copies))
     copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), copies - 1)))
-    return salted.join(copied, [on, "_salt"]).drop("_salt")
+    return salted.join(copied, [*on, "_salt"], how).drop("_salt")
 
 
 def rows_sharing_key(rows: DataFrame, key: Sequence[str], spread_by: str) -> DataFrame:

@@ -28,27 +28,25 @@ class Rule:
     def read(self, text: Column) -> Column:
         return text if self.type == "string" else _READERS[self.type](text)
 
-    def problem(self, text: Column) -> Column:
-        """``MISSING``, ``TOO_LONG``, ``MALFORMED``, or null if the text is sound."""
-        return self._verdict(text, MISSING, TOO_LONG, MALFORMED)
-
-    def complaint(self, text: Column) -> Column:
-        """The problem in words, or null if the text is sound."""
-        return self._verdict(
-            text,
-            "the value is absent, null or badly quoted",
-            f"the value is longer than {self.max_length} characters",
-            f"the value is not {_EXPECTED.get(self.type)}",
-        )
+    def problem(self, text: Column, value: Column | None = None) -> Column:
+        """``MISSING``, ``TOO_LONG``, ``MALFORMED``, or null if the text is sound.
 
-    def _verdict(self, text: Column, missing: str, too_long: str, malformed: str) -> Column:
-        verdict = F.when(text.isNull(), missing if self.required else None)
+        Pass the ``value`` that was read from the text, if there is one, to save reading it again.
+        """
+        verdict = F.when(text.isNull(), MISSING if self.required else None)
         if self.max_length is not None:
-            verdict = verdict.when(F.length(text) > self.max_length, too_long)
+            verdict = verdict.when(F.length(text) > self.max_length, TOO_LONG)
         if self.type != "string":
-            verdict = verdict.when(self.read(text).isNull(), malformed)
+            verdict = verdict.when(F.isnull(self.read(text) if value is None else value), MALFORMED)
         return verdict
 
+    def in_words(self, problem: Column) -> Column:
+        return (
+            F.when(problem == MISSING, "the value is absent, null or badly quoted")
+            .when(problem == TOO_LONG, f"the value is longer than {self.max_length} characters")
+            .when(problem == MALFORMED, f"the value is not {_EXPECTED.get(self.type)}")
+        )
+
 
 def null_tokens(rows: DataFrame, columns: Sequence[str], tokens: Sequence[str]) -> DataFrame:
     """Turn the placeholder tokens in the given columns into null."""
@@ -60,14 +58,16 @@ def validate(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
 
     ``column_name`` and ``error`` say where and why a row fails; both are null if it is valid.
     """
-    complaints = {f"_{rule.column}_error": rule.complaint(F.col(rule.column)) for rule in rules}
-    failing = [
-        F.when(F.col(name).isNotNull(), rule.column) for name, rule in zip(complaints, rules)
-    ]
-    typed = {rule.column: rule.read(F.col(rule.column)) for rule in rules}
-    return (
-        rows.withColumns(complaints)
-        .withColumns(typed)
-        .withColumns({"column_name": F.coalesce(*failing), "error": F.coalesce(*complaints)})
-        .drop(*complaints)
-    )
+    values = {f"_{r.column}_value": r.read(F.col(r.column)) for r in rules}
+    problems = {
+        f"_{r.column}_problem": r.problem(F.col(r.column), F.col(value))
+        for r, value in zip(rules, values)
+    }
+    found = [(rule, F.col(problem)) for rule, problem in zip(rules, problems)]
+    outcome = {
+        **{rule.column: F.col(value) for rule, value in zip(rules, values)},
+        "column_name": F.coalesce(*(F.when(p.isNotNull(), rule.column) for rule, p in found)),
+        "error": F.coalesce(*(rule.in_words(problem) for rule, problem in found)),
+    }
+    checked = rows.withColumns(values).withColumns(problems)
+    return checked.withColumns(outcome).drop(*values, *problems)

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelmart.models import film_revenue, genres, run_curves
 from reelmart.reports import box_office, reviews, sketches
+from reelmart.runtime.scratch import materialize
 from reelmart.sources.inputs import Inputs, read_inputs
-from reelmart.sources.scratch import materialize
 
 # Models learn from the films before this day and are applied to the others.
 TRAIN_BEFORE = date(2021, 1, 1)

@@ -9,14 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmart.functions.times import moment
-from reelmart.operators.caching import run_together
 from reelmart.operators.changes import change_rows, latest_images, net_changes
 from reelmart.plans.documents import DOCUMENT_KEY, DOCUMENT_ORDER, flatten_documents
 from reelmart.plans.revenues import RECORD_KEY, RECORD_ORDER, RECORD_VALUES
 from reelmart.queries.trial import replay, trial_warehouse
+from reelmart.runtime.caching import run_together
+from reelmart.runtime.scratch import materialize
 from reelmart.sources.inputs import Inputs
 from reelmart.sources.replay import deliveries
-from reelmart.sources.scratch import materialize
 from reelmart.streaming.orphans import RevenueGate
 from reelmart.streaming.subscriptions import Subscription
 

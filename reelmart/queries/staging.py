@@ -8,12 +8,13 @@ from reelmart.plans.films import DATE_ROLES, FILM_ATTRIBUTES, clean_films, with_
 from reelmart.plans.revenues import latest_revenues
 from reelmart.plans.reviews import listed_ratings, normalize_scores
 from reelmart.queries.trial import replay, trial_warehouse
+from reelmart.runtime.scratch import materialize
 from reelmart.sources.inputs import Inputs
-from reelmart.sources.scratch import materialize
 from reelmart.streaming.monitors import DailyTotals
 from reelmart.streaming.staging import detail_staging, revenue_staging
 
 _FILE = ("source_name", "source_modified_date")
+_SHOWN_KEYS = {"full_title": "Title", "imdb_votes": "imdbVotes"}
 
 
 def stage_latest_revenues(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
@@ -25,7 +26,7 @@ def stage_latest_revenues(spark: SparkSession, data_dir: str, path: str | None =
 def stage_latest_details(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Write the latest document of each title as a staging table, and return it."""
     documents = latest_documents(Inputs(spark, data_dir)["movie_detail_files"])
-    staged = with_document_keys(documents, full_title="Title", imdb_votes="imdbVotes")
+    staged = with_document_keys(documents, **_SHOWN_KEYS)
     staged = staged.withColumnRenamed("arrived_at", "stg_created_date")
     return materialize(staged, "staged-details", path).select(
         "title", *_FILE, "array_position", "full_title", "imdb_votes", "response"
@@ -63,7 +64,7 @@ def stream_latest_details(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     landed = warehouse.raw_details.empty().unionByName(files, allowMissingColumns=True)
     replay({warehouse.raw_details: landed}, "stg_created_date", detail_staging(warehouse))
-    staged = with_document_keys(warehouse.details.read(), full_title="Title", imdb_votes="imdbVotes")
+    staged = with_document_keys(warehouse.details.read(), **_SHOWN_KEYS)
     return staged.select("title", *_FILE, "full_title", "imdb_votes", "versions_seen")
 
 

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmart.operators.changes import live_changes, table_changes
+from reelmart.operators.skew import salted_join
 from reelmart.plans.films import DATE_ROLES, FILM_ATTRIBUTES, clean_films, with_joined_lists
 from reelmart.plans.marts import film_totals
-from reelmart.plans.runs import with_titles
 from reelmart.plans.star import resolve_dates, with_distributor, with_reviewer
 from reelmart.queries.trial import replay, trial_warehouse
 from reelmart.reports.star_audits import held_revenues
@@ -135,7 +135,8 @@ def stream_star_load(spark: SparkSession, data_dir: str) -> DataFrame:
         warehouse.detail_changes: inputs["detail_changes"],
     }
     replay(history, "refreshed_at", star_load(warehouse))
-    facts = with_titles(warehouse.facts.read(), warehouse.movies.read())
+    titles = warehouse.movies.read().selectExpr("id AS movie_id", "title")
+    facts = salted_join(warehouse.facts.read(), titles, ["movie_id"], spread_by="id")
     return with_distributor(facts, warehouse.distributors.read()).select(
         "title", "date_id", "distributor", "revenue", "theaters_number"
     )

@@ -5,10 +5,10 @@ from functools import partial
 
 from pyspark.sql import Column, DataFrame
 
-from reelmart.operators.caching import run_together
+from reelmart.runtime.caching import run_together
+from reelmart.runtime.scratch import scratch_folder
 from reelmart.sources.inputs import Inputs
 from reelmart.sources.replay import deliveries, even_cuts
-from reelmart.sources.scratch import scratch_folder
 from reelmart.sources.tables import AppendTable, Commit, draft_together
 from reelmart.streaming.consumer import Consumer
 from reelmart.warehouse import Warehouse

@@ -32,7 +32,7 @@ def wide_facts(
     films = movies.selectExpr(
         "id AS movie_id", "title", "rated", "get(genre, 0) AS main_genre", "release_date_id"
     ).join(mean_scores(scores), "movie_id", "left")
-    wide = with_distributor(salted_join(facts, films, "movie_id", spread_by="id"), distributors)
+    wide = with_distributor(salted_join(facts, films, ["movie_id"], spread_by="id"), distributors)
     return wide.select(
         F.col("id").alias("fact_id"),
         "date_id",

@@ -10,8 +10,8 @@ from reelmart.functions.text import NOT_AVAILABLE
 from reelmart.functions.times import moment
 from reelmart.plans.documents import file_elements
 from reelmart.plans.revenues import RECORD_KEY, RECORD_SCHEMA
+from reelmart.runtime.scratch import materialize
 from reelmart.sources.csv_feed import parse_file_texts
-from reelmart.sources.scratch import materialize
 
 RECENT_MINUTES = 15
 
@@ -82,13 +82,13 @@ def superseded_files(raw: DataFrame) -> DataFrame:
     whole_key = landing_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     modified = F.col("source_modified_date")
     load = F.struct("source_modified_date", "source_name", "stg_created_date")
-    judged = sightings.withColumns(
+    marked = sightings.withColumns(
         {
             "is_outdated": F.max(modified).over(landing_order) > modified,
             "is_current": F.max(load).over(whole_key) == load,
         }
     )
-    return judged.groupBy("source_name").agg(
+    return marked.groupBy("source_name").agg(
         F.sum("count").alias("landed_rows"),
         F.count_distinct("stg_created_date").alias("loads"),
         F.count_if("is_current").alias("current_keys"),

@@ -19,7 +19,7 @@ def revenue_quantiles(facts: DataFrame, movies: DataFrame) -> DataFrame:
     genres = movies.select(F.col("id").alias("movie_id"), distinct_members("genre").alias("genres"))
     estimates = F.percentile_approx("revenue", list(QUANTILES.values()), QUANTILE_ACCURACY)
     return (
-        salted_join(facts, genres, "movie_id", spread_by="id")
+        salted_join(facts, genres, ["movie_id"], spread_by="id")
         .select(F.explode("genres").alias("genre"), "revenue")
         .groupBy("genre")
         .agg(

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from reelmart.functions.text import NOT_AVAILABLE
 from reelmart.operators.changes import DELETE, INSERT, live_changes
 from reelmart.operators.latest import latest_per_key
-from reelmart.operators.skew import rows_sharing_key
+from reelmart.operators.skew import rows_sharing_key, salted_join
 from reelmart.plans.films import DATE_ROLES, clean_films
 from reelmart.plans.marts import film_totals
 from reelmart.plans.revenues import FACT_KEY
@@ -32,6 +32,8 @@ FOREIGN_KEYS = (
     ("fact_revenues", ("distributor_id",), "dim_distributors", "id"),
     ("fact_revenues", ("date_id",), "dim_dates", "date_value"),
 )
+# These grow with the facts, so joins with them are shuffled and must allow for hot keys.
+GROWING_DIMENSIONS = ("dim_movies",)
 
 # A claimed gross is close if the facts miss it by at most one part in this many.
 CLOSE_GROSS_PARTS = 20
@@ -51,7 +53,10 @@ def broken_keys(star: Mapping[str, DataFrame]) -> DataFrame:
     for table, columns, parent, parent_key in FOREIGN_KEYS:
         values = star[table].unpivot("id", list(columns), "column", "value").dropna()
         parents = star[parent].select(F.col(parent_key).alias("value"))
-        dangling = values.join(parents, "value", "left_anti")
+        if parent in GROWING_DIMENSIONS:
+            dangling = salted_join(values, parents, ["value"], spread_by="id", how="left_anti")
+        else:
+            dangling = values.join(parents, "value", "left_anti")
         findings.append(finding(dangling, table, "foreign", F.col("column")))
     return reduce(DataFrame.union, findings)
 
@@ -77,7 +82,7 @@ def stale_facts(revenue_changes: DataFrame, facts: DataFrame, movies: DataFrame)
         .where("is_withdrawn")
         .join(movies.selectExpr("title", "id AS movie_id"), "title")
     )
-    return facts.join(withdrawn, ["movie_id", "date_id"]).selectExpr(
+    return salted_join(facts, withdrawn, ["movie_id", "date_id"], spread_by="id").selectExpr(
         "id AS fact_id", "title", "date_id", "revenue", "withdrawn_at"
     )
 

@@ -8,8 +8,8 @@ from reelmart.operators.components import connected_components
 from reelmart.operators.edit_distance import nearest_matches
 from reelmart.operators.keys import missing_keys
 from reelmart.operators.skew import salted_join
-from reelmart.session import shuffle_partitions
-from reelmart.sources.scratch import materialize
+from reelmart.runtime.scratch import materialize
+from reelmart.runtime.session import shuffle_partitions
 
 _RUN, _TITLE = "r", "t"
 
@@ -52,4 +52,4 @@ def title_groups(raw: DataFrame) -> DataFrame:
         F.count_if(F.isnull("title")).alias("group_runs"),
     )
     titles = nodes.where("title IS NOT NULL")
-    return salted_join(titles, groups, "component", spread_by="title").drop("component")
+    return salted_join(titles, groups, ["component"], spread_by="title").drop("component")

@@ -4,7 +4,7 @@ import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelmart.sources.files import Folder
+from reelmart.runtime.files import Folder
 
 
 def _shared_root(spark: SparkSession) -> str:

@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reelmart.runtime.session import configure
 from reelmart.schemas import INPUT_TABLES
-from reelmart.session import configure
 
 
 class Inputs:

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from reelmart.functions.times import moment
-from reelmart.sources.files import Draft, Folder, PublishedFolder
+from reelmart.runtime.files import Draft, Folder, PublishedFolder
 from reelmart.sources.lineage import FILE_KEY, Feed
 
 

@@ -9,7 +9,8 @@ A table may continue an ``opening`` Parquet dataset, which is read in place and
 Each table takes one writer at a time.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager, nullcontext
 from datetime import date
 from functools import cached_property
 from itertools import accumulate
@@ -18,11 +19,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from reelmart.operators.caching import run_together
 from reelmart.operators.latest import latest_per_key
 from reelmart.operators.merge import greatest_id, last_id
 from reelmart.operators.narrowing import in_months, key_footprint, narrow_to_keys
-from reelmart.sources.files import ANY_FILE_AGE, Folder
+from reelmart.runtime.caching import cached, run_together
+from reelmart.runtime.files import ANY_FILE_AGE, Folder
 
 _BATCH = "batch"
 _DELETED = "is_deleted"
@@ -31,6 +32,8 @@ _COMPACTED = "compacted"
 
 # Below this size, reading a whole table is quicker than working out what to skip.
 SMALL_TABLE_BYTES = 2**20
+# Batches are worth compacting for their size alone only from here on.
+HEAVY_BATCH_BYTES = 2**30
 
 # Makes a drafted batch part of its table.
 Commit = Callable[[], None]
@@ -53,6 +56,10 @@ def write_together(spark: SparkSession, *drafts: Callable[[], Commit]) -> None:
     commit()
 
 
+def _number_of(batch: str) -> int:
+    return int(batch.partition("-")[0].removeprefix(f"{_BATCH}="))
+
+
 def _tag_of(batch: str) -> str:
     return batch.partition("-")[2]
 
@@ -84,7 +91,10 @@ class _BatchFolders:
         if tag in self.tags():
             return lambda: None
         draft = self.folder.draft(rows.write.format("parquet").partitionBy(*partition_by))
-        return lambda: draft.publish_as(f"{_BATCH}={len(self._batches()):08d}-{tag}")
+        return lambda: draft.publish_as(f"{_BATCH}={self._next_number():08d}-{tag}")
+
+    def _next_number(self) -> int:
+        return max(map(_number_of, self._batches()), default=-1) + 1
 
     def draft(self, tag: str, rows: DataFrame) -> Commit:
         """Write a batch out of sight, unless its tag is in the table already."""
@@ -103,6 +113,9 @@ class _BatchFolders:
         """The rows that the batches with these tags have written."""
         return self._scan(*self._paths([b for b in self._batches() if _tag_of(b) in tags]))
 
+    def opening_rows(self) -> DataFrame:
+        return self._scan(*self._opening_paths())
+
     def empty(self) -> DataFrame:
         return self._scan()
 
@@ -115,7 +128,7 @@ class AppendTable(_BatchFolders):
     """A table whose rows are only ever added, and which can therefore be read as a stream."""
 
     def read(self, before: str | None = None) -> DataFrame:
-        return self._scan(*self._opening_paths(), *self._paths(self._batches(before)))
+        return self.opening_rows().unionByName(self._scan(*self._paths(self._batches(before))))
 
     def last_id(self, before: str | None = None) -> Column:
         return last_id(self.read(before))
@@ -184,14 +197,10 @@ class KeyedTable(_BatchFolders):
         untouched = base.join(changed, self.key, "left_anti").select(*self.columns)
         return untouched.unionByName(self._newest(changed, len(overlays)))
 
-    def opening_rows(self) -> DataFrame:
-        return self._base(None)
-
     def versions(self, before: str | None = None) -> DataFrame:
         """The current rows and some of their former versions, which takes no join to read."""
         compacted, overlays = self._layers(before)
-        base = self._base(compacted)
-        return base.union(self._overlay(overlays).select(*self.columns)) if overlays else base
+        return self._base(compacted).unionByName(self._scan(*self._paths(overlays)))
 
     def written_by(self, *tags: str) -> DataFrame:
         batches = [batch for batch in self._batches() if _tag_of(batch) in tags]
@@ -218,6 +227,12 @@ class KeyedTable(_BatchFolders):
             versions = versions.where(in_months(dated, months))
         return self._newest(narrow_to_keys(versions, keys, key_count), has_base + len(overlays))
 
+    @contextmanager
+    def counterparts(self, batch: DataFrame, before: str) -> Iterator[DataFrame]:
+        """The table narrowed to the keys of a batch, which stays cached if that has computed it."""
+        with nullcontext() if self._is_small() else cached(batch, eager=False):
+            yield self.narrowed_to(batch.select(*self.key), before)
+
     def last_id(self, before: str | None = None) -> Column:
         """The greatest ``id`` so far. A base never changes, so it is scanned for it only once."""
         if self._is_small():
@@ -228,11 +243,18 @@ class KeyedTable(_BatchFolders):
         in_base = F.lit(greatest).cast("long")
         return F.greatest(in_base, last_id(self._overlay(overlays))) if overlays else in_base
 
-    def compact(self, after_batches: int = 1) -> None:
-        """Fold the batches into a new base, if there are at least ``after_batches`` of them."""
-        if len(self._layers()[1]) < after_batches:
-            return
-        rows, tag = self.read(), f"{_COMPACTED}-{len(self.tags())}"
+    def needs_compaction(self, after_batches: int) -> bool:
+        """Whether there are ``after_batches`` batches, or heavy ones that outweigh the base."""
+        compacted, overlays = self._layers()
+        if len(overlays) >= after_batches:
+            return True
+        batch_bytes = sum(self._sizes(self._paths(overlays)))
+        base = self._paths([compacted]) if compacted else self._opening_paths()
+        return batch_bytes > HEAVY_BATCH_BYTES and batch_bytes > sum(self._sizes(base))
+
+    def compact(self) -> None:
+        """Fold base and batches into a new base. Their folders stay, but are no longer read."""
+        rows, tag = self.read(), f"{_COMPACTED}-{self._next_number()}"
         if self.date_column:
             monthly = rows.withColumn(_MONTH, F.trunc(self.date_column, "month"))
             commit = self._draft(tag, monthly.hint("rebalance", _MONTH), [_MONTH])
@@ -240,11 +262,13 @@ class KeyedTable(_BatchFolders):
             commit = self._draft(tag, rows.hint("rebalance"))
         commit()
 
+    def _sizes(self, paths: Sequence[str]) -> Iterator[int]:
+        return (Folder(self.spark, path).size() for path in paths)
+
     def _is_small(self) -> bool:
         if not self._is_large:
-            paths = self._opening_paths() + self._paths(self._batches())
-            sizes = accumulate(Folder(self.spark, path).size() for path in paths)
-            self._is_large = any(size > SMALL_TABLE_BYTES for size in sizes)
+            sizes = self._sizes(self._opening_paths() + self._paths(self._batches()))
+            self._is_large = any(total > SMALL_TABLE_BYTES for total in accumulate(sizes))
         return not self._is_large
 
     def _layers(self, before: str | None = None) -> tuple[str | None, list[str]]:
@@ -258,7 +282,7 @@ class KeyedTable(_BatchFolders):
 
     def _base(self, compacted: str | None, months: Sequence[date] | None = None) -> DataFrame:
         if not compacted:
-            return self._scan(self.opening) if self.opening else self.empty()
+            return self.opening_rows()
         path = (self.folder / compacted).path
         if months is None:
             return self._scan(path).select(*self.columns)

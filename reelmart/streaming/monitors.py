@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.functions.times import window_start
-from reelmart.operators.caching import cached
 from reelmart.operators.changes import change_sign
 from reelmart.operators.merge import add_totals
 from reelmart.plans.revenues import RECORD_SCHEMA
@@ -24,8 +23,7 @@ _FEED_HEALTH = "window_start timestamp_ntz, files bigint, records bigint, reject
 
 def accumulate(totals: KeyedTable, deltas: DataFrame, tag: str, count_column: str) -> None:
     """Add one delta per key to a table of totals, and drop the keys whose count falls to zero."""
-    with cached(deltas, eager=False):
-        stored = totals.narrowed_to(deltas.select(*totals.key), before=tag)
+    with totals.counterparts(deltas, before=tag) as stored:
         sums = add_totals(stored, deltas, totals.key)
         totals.write(tag, sums, delete_when=F.col(count_column) == 0)
 

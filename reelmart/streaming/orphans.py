@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmart import schemas
-from reelmart.operators.caching import cached
 from reelmart.operators.changes import live_changes
 from reelmart.operators.keys import replay_orphans
 from reelmart.plans.revenues import FACT_KEY, FACT_ORDER, fact_candidates
+from reelmart.runtime.caching import cached
 from reelmart.sources.tables import write_together
 from reelmart.streaming.consumer import Consumer, Feeds
 from reelmart.warehouse import Warehouse

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.functions.times import window_start
-from reelmart.sources.files import ANY_FILE_AGE, Draft
+from reelmart.runtime.files import ANY_FILE_AGE, Draft
 from reelmart.sources.tables import write_together
 from reelmart.streaming.consumer import Consumer
 from reelmart.streaming.lookups import DetailFetcher, LookupSettings

@@ -12,13 +12,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.functions.times import Clock, utc_now
-from reelmart.operators.caching import cached
 from reelmart.operators.changes import live_changes
 from reelmart.operators.keys import lookup_keys, member_ids, replay_orphans
 from reelmart.operators.merge import insert_missing, upsert
 from reelmart.plans import star
 from reelmart.plans.films import clean_films, film_offences, storable_films
 from reelmart.plans.revenues import FACT_KEY, FACT_ORDER, fact_candidates
+from reelmart.runtime.caching import cached
 from reelmart.sources.tables import AppendTable, Commit, KeyedTable, draft_together, write_together
 from reelmart.streaming.consumer import Consumer, Feeds
 from reelmart.warehouse import Warehouse

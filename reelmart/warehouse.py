@@ -12,8 +12,8 @@ from reelmart.operators.merge import greatest_id
 from reelmart.plans.documents import DOCUMENT_KEY
 from reelmart.plans.marts import ALL_FACTORS, Factor, factor_named
 from reelmart.plans.revenues import FACT_KEY, RECORD_KEY
-from reelmart.session import configure
-from reelmart.sources.files import Folder
+from reelmart.runtime.files import Folder
+from reelmart.runtime.session import configure
 from reelmart.sources.tables import AppendTable, KeyedTable, SnapshotTable
 
 STAR_TABLES = (
@@ -125,10 +125,10 @@ class Warehouse:
         return (self.root / "checkpoints" / job).path
 
     def compact(self, after_batches: int = 1) -> None:
-        """Compact the keyed tables that have gathered at least ``after_batches`` batches."""
+        """Compact the keyed tables that have gathered ``after_batches`` batches, or heavy ones."""
         for table in vars(self).values():
-            if isinstance(table, KeyedTable):
-                table.compact(after_batches)
+            if isinstance(table, KeyedTable) and table.needs_compaction(after_batches):
+                table.compact()
 
     def publish_views(self, factors: Sequence[str] = ALL_FACTORS) -> None:
         """Point each mart's view at the marts that were stored last."""

@@ -134,7 +134,8 @@ class _Maker(random.Random):
         refetched = [self.document(title) for title in documented[:10]]
         strays = [None, "retry", 7, [], {}, {"APICallTitle": 5}, {"APICallTitle": None}]
         strays += [{"apicalltitle": "Alpha"}, json.dumps(refetched[0]), [refetched[1]]]
-        texts = ["", " ", "[]", "null", "42", '"text"', "[1] trailing", "[1],[2]", "[1]]", "{'a': 1}"]
+        texts = ["", " ", "[]", "null", "42", '"text"']
+        texts += ["[1] trailing", "[1],[2]", "[1]]", "{'a': 1}"]
         texts += [self.json_text(refetched[0]), self.json_text(refetched)[:-9]]
         for _ in range(14):
             elements = [self.document(self.choice(documented[10:])) for _ in range(5)]

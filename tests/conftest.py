@@ -3,7 +3,7 @@ from pathlib import Path
 
 import pytest
 
-from reelmart.session import build_session
+from reelmart.runtime.session import build_session
 from reelmart.warehouse import Warehouse
 from tests import awkward_data
 

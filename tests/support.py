@@ -11,8 +11,8 @@ from pathlib import Path
 
 import duckdb
 
+from reelmart.runtime.files import Folder
 from reelmart.schemas import INPUT_TABLES
-from reelmart.sources.files import Folder
 from reelmart.sources.lineage import Feed
 
 

@@ -45,13 +45,14 @@ def test_exact_median(spark):
     rows = [(name, value) for name, values in groups.items() for value in values]
     numbered = number_rows(spark.createDataFrame(rows, "name string, n long"), ["name"], ["n"])
     medians = numbered.groupBy("name").agg(exact_median("n").alias("median"))
-    assert as_dict(medians, "name", "median") == {n: statistics.median(v) for n, v in groups.items()}
+    expected = {name: statistics.median(values) for name, values in groups.items()}
+    assert as_dict(medians, "name", "median") == expected
 
 
 def test_salted_join_spreads_the_hot_key_and_loses_nothing(spark, lopsided):
     lookup = spark.range(0, 900, 2).selectExpr("id AS key", "-id AS found")
     with session_settings(spark, {**NO_COALESCING, "spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        joined = skew.salted_join(lopsided, lookup, "key", spread_by="id")
+        joined = skew.salted_join(lopsided, lookup, ["key"], spread_by="id")
         assert rows_of(joined) == rows_of(lopsided.join(lookup, "key"))
         sizes = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
     assert max(sizes) < 0.3 * sum(sizes)
@@ -129,7 +130,7 @@ def test_actor_network(spark, data_dir):
         ([(0.1, 0.3)] * 7, [1]),
         ([(0.1, 0.3)] * 7 + [(0.9, 0.3)], [2, 1]),
         ([(0.5, 0.1)] * 2000 + [(0.5, 0.2), (0.5, 0.9)], [3, 2, 1]),
-        ([(0.1, 0.0), (0.11, 0.0), (0.12, 0.0), (0.13, 0.0), (0.5, 0.0), (0.9, 0.0)], [3] * 4 + [2, 1]),
+        ([(x, 0.0) for x in (0.1, 0.11, 0.12, 0.13, 0.5, 0.9)], [3] * 4 + [2, 1]),
     ],
 )
 def test_clusters_are_never_empty(spark, points, expected):

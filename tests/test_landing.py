@@ -9,7 +9,7 @@ import pytest
 
 from reelmart.queries import landing, landing_sql, staging
 from reelmart.queries.shared_sql import DOCUMENTS
-from reelmart.sources.files import Folder
+from reelmart.runtime.files import Folder
 from reelmart.streaming.landing import detail_landing, revenue_landing
 from tests.support import (
     Inbox,
@@ -76,7 +76,8 @@ def test_a_watching_job_picks_up_files_as_they_arrive(warehouse, inbox):
 
 
 def test_unparsable_json_files_are_skipped_and_noted(warehouse, inbox):
-    for name, text in {"array": "[1, {}, null]", "object": "{}", "cut": "[1,", "two": "1 2"}.items():
+    texts = {"array": "[1, {}, null]", "object": "{}", "cut": "[1,", "two": "1 2"}
+    for name, text in texts.items():
         inbox.put(name, LOADED_AT, text)
     detail_landing(warehouse, inbox.feed).catch_up()
     inbox.put("later", LOADED_AT, "[]")

@@ -77,7 +77,8 @@ STATES = st.dictionaries(st.integers(0, 7), st.sampled_from(["x", "y", None]))
 @given(STATES, STATES, STATES)
 def test_changes_lead_from_state_to_state_and_net_out(spark, first, second, third):
     def between(before: dict, after: dict):
-        tables = (spark.createDataFrame(s.items(), "key int, value string") for s in (before, after))
+        schema = "key int, value string"
+        tables = (spark.createDataFrame(state.items(), schema) for state in (before, after))
         return changes.table_changes(*tables, ["key"])
 
     direct = rows_of(between(first, third))

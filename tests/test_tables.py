@@ -5,9 +5,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelmart.operators import narrowing
+from reelmart.runtime.files import Folder
+from reelmart.runtime.scratch import materialize
 from reelmart.sources import tables
-from reelmart.sources.files import Folder
-from reelmart.sources.scratch import materialize
 from reelmart.sources.tables import AppendTable, KeyedTable, SnapshotTable, write_together
 from reelmart.warehouse import Warehouse
 from tests.support import as_dict, rows_of

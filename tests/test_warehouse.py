@@ -13,8 +13,8 @@ from reelmart.cli import main
 from reelmart.plans.marts import FACTORS, build_marts, rank_factor
 from reelmart.plans.runs import with_titles
 from reelmart.plans.star import with_distributor, with_reviewer
+from reelmart.runtime.files import Draft
 from reelmart.sources import tables
-from reelmart.sources.files import Draft
 from reelmart.streaming.cycle import WarehouseCycle
 from reelmart.streaming.marts import read_views, rebuild_marts
 from reelmart.warehouse import Warehouse
