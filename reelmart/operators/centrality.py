@@ -7,6 +7,7 @@ memberships, so its size is that of the lists and not that of their pairs.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelmart.operators.skew import salted_join
 from reelmart.runtime.scratch import materialize
 
 DAMPING = 0.85
@@ -67,26 +68,31 @@ def partner_counts(members: DataFrame, large: int = LARGE_GROUP) -> DataFrame:
     """Each ``member``'s exact number of distinct ``partners``.
 
     Large groups are never paired up. Members of the very same large groups form a circle, and
-    circles that meet are counted whole. Only a partner met in small groups alone is listed, so a
-    membership adds fewer than ``large`` rows.
+    circles that meet are counted whole. Partners in small groups are listed, which adds fewer
+    than ``large`` rows per membership, and those met in both ways are taken off again.
     """
     is_large = F.col("size") > large
-    circle = F.sort_array(F.collect_list(F.when(is_large, F.col("group"))))
-    circled = materialize(members.groupBy("member").agg(circle.alias("groups")), "circles")
-    circled = circled.withColumn("circle", F.sha2(F.to_json("groups"), 256))
+    large_groups = F.sort_array(F.collect_list("group")).alias("groups")
+    circled = members.where(is_large).groupBy("member").agg(large_groups)
+    circled = materialize(circled.withColumn("circle", F.sha2(F.to_json("groups"), 256)), "circles")
 
     circles = circled.groupBy("circle", "groups").count()
     seats = circles.select(F.explode("groups").alias("group"), "circle", "count")
     others = seats.toDF("group", "other_circle", "count")
     met = seats.select("group", "circle").join(others, "group").drop("group").distinct()
-    in_large = met.groupBy("circle").agg((F.sum("count") - 1).alias("partners"))
+    per_circle = met.groupBy("circle").agg((F.sum("count") - 1).alias("partners"))
+    in_large = salted_join(circled, per_circle, ["circle"], spread_by="member")
 
-    small = members.where(~is_large).join(circled, "member").select("group", "member", "circle")
-    listed = (
-        small.join(small.toDF("group", "partner", "other_circle"), "group")
-        .where("member <> partner")
-        .join(met, ["circle", "other_circle"], "left_anti")
-    )
-    in_small = listed.groupBy("member").agg(F.count_distinct("partner").alias("partners"))
-    both = circled.join(in_large, "circle").select("member", "partners").union(in_small)
-    return both.groupBy("member").agg(F.sum("partners").alias("partners"))
+    def pairs(rows: DataFrame) -> DataFrame:
+        partners = rows.withColumnsRenamed({"member": "partner", "circle": "other_circle"})
+        return rows.join(partners, "group").where("member <> partner")
+
+    def tally(listed: DataFrame, sign: int) -> DataFrame:
+        return listed.groupBy("member").agg((sign * F.count_distinct("partner")).alias("partners"))
+
+    small = members.where(~is_large).select("group", "member")
+    between_circles = pairs(small.join(circled.select("member", "circle"), "member"))
+    met_in_both = between_circles.join(met, ["circle", "other_circle"], "left_semi")
+    parts = tally(pairs(small), 1).union(tally(met_in_both, -1))
+    parts = parts.union(in_large.select("member", "partners"))
+    return parts.groupBy("member").agg(F.sum("partners").alias("partners"))

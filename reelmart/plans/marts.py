@@ -31,6 +31,10 @@ class Factor:
     labels: str
     label_type: str = "string"
 
+    @property
+    def view_columns(self) -> tuple[str, str]:
+        return f"{self.label_type}(label) AS {self.name}", "total_revenue"
+
 
 def _release_part(part: str) -> str:
     return f"array_compact(array(string({part}(release_date_id))))"

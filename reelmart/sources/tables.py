@@ -31,7 +31,7 @@ _MONTH = "month"
 _COMPACTED = "compacted"
 
 # Below this size, reading a whole table is quicker than working out what to skip.
-SMALL_TABLE_BYTES = 2**20
+SMALL_TABLE_BYTES = 8 * 2**20
 # Batches are worth compacting for their size alone only from here on.
 HEAVY_BATCH_BYTES = 2**30
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from reelmart.runtime.callbacks import callback_closer
 from reelmart.warehouse import Warehouse
 
 _FEED = "_feed"
@@ -27,23 +28,32 @@ class Consumer:
     handle: Callable[[DataFrame, str], None]
     interval: str = "1 minute"
 
-    def _writer(self) -> DataStreamWriter:
-        def handle_tagged(batch: DataFrame, batch_id: int) -> None:
-            self.handle(batch, f"{self.name}-{batch_id}")
-
+    def _writer(self, handle: Callable[[DataFrame, str], None]) -> DataStreamWriter:
         checkpoint = self.warehouse.checkpoint(self.name)
         writer = self.source.writeStream.option("checkpointLocation", checkpoint)
-        return writer.foreachBatch(handle_tagged)
+        return writer.foreachBatch(lambda batch, number: handle(batch, f"{self.name}-{number}"))
 
     def catch_up(self) -> bool:
         """Handle everything unread and stop. Returns whether there was anything."""
-        query = self._writer().trigger(availableNow=True).start()
-        query.awaitTermination()
-        return any("addBatch" in progress.durationMs for progress in query.recentProgress)
+        close_callback = None
+
+        def handle(batch: DataFrame, tag: str) -> None:
+            nonlocal close_callback
+            close_callback = callback_closer(self.warehouse.spark)
+            self.handle(batch, tag)
+
+        query = self._writer(handle).trigger(availableNow=True).start()
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()
+            if close_callback:
+                close_callback()
+        return close_callback is not None
 
     def start(self) -> StreamingQuery:
         """Keep handling new rows in the background, every ``interval``."""
-        return self._writer().trigger(processingTime=self.interval).start()
+        return self._writer(self.handle).trigger(processingTime=self.interval).start()
 
 
 class Feeds:

@@ -134,8 +134,7 @@ class Warehouse:
         """Point each mart's view at the marts that were stored last."""
         marts = self.marts.read()
         for factor in map(factor_named, factors):
-            label = F.col("label").cast(factor.label_type).alias(factor.name)
-            mart = marts.where(F.col("factor") == factor.name).select(label, "total_revenue")
+            mart = marts.where(f"factor = '{factor.name}'").selectExpr(*factor.view_columns)
             mart.createOrReplaceTempView(factor.view)
             if self.database:
                 self._publish_to_catalog(factor)
@@ -148,7 +147,7 @@ class Warehouse:
             source = "(SELECT '' AS label, 0L AS total_revenue LIMIT 0)"
         self.spark.sql(
             f"CREATE OR REPLACE VIEW {_quoted(self.database)}.{factor.view} AS "
-            f"SELECT {factor.label_type}(label) AS {factor.name}, total_revenue FROM {source}"
+            f"SELECT {', '.join(factor.view_columns)} FROM {source}"
         )
 
 

@@ -1,5 +1,6 @@
 """Incremental upkeep must end where a computation from scratch does."""
 
+import threading
 from datetime import date, datetime
 
 import pytest
@@ -10,17 +11,18 @@ from reelmart.plans.marts import build_marts
 from reelmart.plans.revenues import RECORD_KEY, RECORD_VALUES
 from reelmart.plans.runs import with_titles
 from reelmart.plans.star import with_distributor, with_reviewer
-from reelmart.queries import end_to_end
+from reelmart.queries import end_to_end, end_to_end_sql, landing, landing_sql
 from reelmart.queries.trial import replay, trial_warehouse
 from reelmart.sources import tables
 from reelmart.sources.inputs import Inputs
+from reelmart.streaming.consumer import Consumer
 from reelmart.streaming.marts import mart_refresh, rebuild_marts
 from reelmart.streaming.staging import revenue_staging
 from reelmart.streaming.star import star_load
 from reelmart.streaming.subscriptions import Subscription
 from reelmart.warehouse import CHANGE_TABLES, STAR_TABLES, Warehouse
 from tests.awkward_data import write_tables
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, rows_of, run_sql, wait_until
 
 RUN_AT = datetime(2023, 7, 1)
 MART_COLUMNS = ("factor", "label", "total_revenue")
@@ -116,6 +118,29 @@ def test_new_members_never_take_an_id_that_dangles(spark, tmp_path):
         assert dimension.read().first().id >= 999
 
 
+def test_restarting_a_job_again_and_again_leaves_no_threads_behind(spark, warehouse):
+    numbers = warehouse.append_table("numbers", "id bigint")
+    before = threading.active_count()
+    for run in range(5):
+        numbers.write(f"run-{run}", spark.range(1, numPartitions=1))
+        assert Consumer(warehouse, "idle", numbers.stream(), lambda rows, tag: None).catch_up()
+    wait_until(lambda: threading.active_count() <= before + 1, seconds=10)
+
+
+@pytest.mark.parametrize(
+    "query, sql",
+    [
+        (landing.log_rejected_revenue_rows, landing_sql.REJECTED_RECORDS),
+        (end_to_end.files_to_warehouse, end_to_end_sql.TITLE_MART_FROM_FILES),
+    ],
+    ids=["rejects", "whole warehouse"],
+)
+def test_results_hold_when_every_cached_block_is_lost(spark, awkward_dir, monkeypatch, query, sql):
+    monkeypatch.setattr(type(spark.range(0)), "persist", lambda rows: rows)
+    columns, expected = run_sql(awkward_dir, sql)
+    assert_same_rows(rows_of(query(spark, awkward_dir), *columns), expected)
+
+
 def test_a_failed_subscriber_has_consumed_nothing(spark, awkward_dir):
     inputs = Inputs(spark, awkward_dir)
     subscription = Subscription(trial_warehouse(inputs, "revenue_changes"), "shaky")

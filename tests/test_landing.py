@@ -7,9 +7,11 @@ from pathlib import Path
 
 import pytest
 
+from reelmart.operators.validation import Rule
 from reelmart.queries import landing, landing_sql, staging
 from reelmart.queries.shared_sql import DOCUMENTS
 from reelmart.runtime.files import Folder
+from reelmart.sources.csv_feed import read_lines, split_records
 from reelmart.streaming.landing import detail_landing, revenue_landing
 from tests.support import (
     Inbox,
@@ -65,6 +67,14 @@ def test_rejects_are_numbered_across_the_splits_of_a_file(spark, warehouse, inbo
     assert len(warehouse.raw_revenues.read().inputFiles()) > 10
 
 
+def test_a_feed_can_be_read_once_without_a_stream(inbox):
+    inbox.put_csv("a.csv", LOADED_AT, "7,x", "", "seven,x", "8,too long")
+    schema = [Rule("number", "bigint"), Rule("code", max_length=1)]
+    with split_records(read_lines(inbox.feed), inbox.feed, schema, LOADED_AT) as records:
+        assert rows_of(records.accepted, "number", "code", "source_name") == [(7, "x", "a.csv")]
+        assert as_dict(records.rejected, "row_number", "column_name") == {2: "number", 3: "code"}
+
+
 def test_a_watching_job_picks_up_files_as_they_arrive(warehouse, inbox):
     query = replace(revenue_landing(warehouse, inbox.feed), interval="100 milliseconds").start()
     try:
