@@ -152,6 +152,12 @@ def _option(*names: str, **settings) -> argparse.ArgumentParser:
     return holder
 
 
+def _ranking_size(text: str) -> int:
+    if not MIN_RANKING_SIZE <= int(text) <= MAX_RANKING_SIZE:
+        raise argparse.ArgumentTypeError(f"must be from {MIN_RANKING_SIZE} to {MAX_RANKING_SIZE}")
+    return int(text)
+
+
 def _count_or_any(text: str) -> int | None:
     return None if text == "any" else int(text)
 
@@ -187,8 +193,7 @@ def _parser() -> argparse.ArgumentParser:
     details = _option("--details", required=True, help="folder in which JSON files arrive")
     watch = _option("--watch", nargs="?", const="", metavar="INTERVAL", help="keep running")
     output = _option("--output", help=f"write all rows here instead of showing {SHOWN_ROWS}")
-    sizes = range(MIN_RANKING_SIZE, MAX_RANKING_SIZE + 1)
-    size = _option("--size", type=int, choices=sizes, default=DEFAULT_RANKING_SIZE, metavar="N")
+    size = _option("--size", type=_ranking_size, default=DEFAULT_RANKING_SIZE)
     part = _option("--part", choices=LOADS, default="star")
     minutes = _option("--minutes", type=int, default=RECENT_MINUTES)
     query = _option("name", choices=sorted(all_queries()), metavar="NAME", help="%(choices)s")

@@ -12,7 +12,9 @@ SALTS_PER_PARTITION = 8
 _MASK_BITS = 64
 
 
-def frequent_values(rows: DataFrame, columns: Sequence[str], share: float) -> list[list]:
+def frequent_values(
+    rows: DataFrame, columns: Sequence[str], share: float = HOT_SHARE
+) -> list[list]:
     """Per column, at most ``1 / share`` values, among them all that exceed that share of rows."""
     return list(rows.freqItems(list(columns), share).first())
 

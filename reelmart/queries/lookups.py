@@ -27,7 +27,7 @@ def _fetcher(inputs: Inputs, warehouse: Warehouse, settings: LookupSettings) ->
 def next_lookup_titles(spark: SparkSession, data_dir: str, limit: int | None = 100) -> DataFrame:
     """The next titles to look up within the service's quota; a limit of 0 or None lists all."""
     inputs = Inputs(spark, data_dir)
-    known = known_titles(inputs["dim_movies"], inputs["detail_changes"])
+    known = known_titles(inputs["detail_changes"], inputs["dim_movies"])
     return lookup_queue(inputs["revenue_changes"], known, limit)
 
 

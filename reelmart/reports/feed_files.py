@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from reelmart.functions.json_values import string_value
 from reelmart.functions.text import NOT_AVAILABLE
 from reelmart.functions.times import moment
+from reelmart.operators.skew import frequent_values
 from reelmart.plans.documents import file_elements
 from reelmart.plans.revenues import RECORD_KEY, RECORD_SCHEMA
 from reelmart.runtime.scratch import materialize
@@ -69,26 +70,44 @@ def load_outcomes(files: DataFrame) -> DataFrame:
     )
 
 
-def superseded_files(raw: DataFrame) -> DataFrame:
-    """Per source file, how many keys it still supplies and how many rows were old on landing."""
-    # Folding repeats first leaves a key with one row per load of a file, however hot it is.
-    sightings = raw.groupBy(
-        *RECORD_KEY, "source_name", "stg_created_date", "source_modified_date"
-    ).count()
-    # Rows that landed together are sorted oldest first, so none of them outdates another.
-    landing_order = Window.partitionBy(*RECORD_KEY).orderBy(
-        "stg_created_date", "source_modified_date"
+def _marked_loads(raw: DataFrame) -> DataFrame:
+    """Per key and load of a file: the row ``count``, ``is_outdated`` and ``is_current``."""
+    # A hot key turns up in so many files that its history is split by the day of landing.
+    (hot_hashes,) = frequent_values(raw.select(F.xxhash64(*RECORD_KEY).alias("key")), ["key"])
+    is_hot = F.xxhash64(*RECORD_KEY).isin(hot_hashes)
+    day = F.when(is_hot, F.unix_date(F.col("stg_created_date").cast("date"))).otherwise(0)
+    landed = raw.withColumn("day", day)
+
+    load_columns = ("source_modified_date", "source_name", "stg_created_date")
+    load, modified = F.struct(*load_columns), F.col("source_modified_date")
+    key = Window.partitionBy(*RECORD_KEY)
+    hot_days = landed.where(is_hot).groupBy(*RECORD_KEY, "day").agg(F.max(load).alias("newest"))
+    other_days = hot_days.select(
+        *RECORD_KEY,
+        "day",
+        F.max("newest").over(key).alias("newest_of_all_days"),
+        F.max("newest.source_modified_date")
+        .over(key.orderBy("day").rowsBetween(Window.unboundedPreceding, -1))
+        .alias("newest_before_today"),
     )
-    whole_key = landing_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    modified = F.col("source_modified_date")
-    load = F.struct("source_modified_date", "source_name", "stg_created_date")
-    marked = sightings.withColumns(
-        {
-            "is_outdated": F.max(modified).over(landing_order) > modified,
-            "is_current": F.max(load).over(whole_key) == load,
-        }
+
+    # Rows that landed together are sorted oldest first, so none of them outdates another.
+    so_far = Window.partitionBy(*RECORD_KEY, "day").orderBy("stg_created_date", modified)
+    all_day = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    newest_so_far = F.greatest(F.max(modified).over(so_far), "newest_before_today")
+    newest_load = F.greatest(F.max(load).over(all_day), "newest_of_all_days")
+    return (
+        landed.groupBy(*RECORD_KEY, "day", *load_columns)
+        .count()
+        # The number of hot keys and the calendar bound this broadcast.
+        .join(F.broadcast(other_days), [*RECORD_KEY, "day"], "left")
+        .withColumns({"is_outdated": newest_so_far > modified, "is_current": newest_load == load})
     )
-    return marked.groupBy("source_name").agg(
+
+
+def superseded_files(raw: DataFrame) -> DataFrame:
+    """Per source file, how many keys it still supplies and how many rows were old on landing."""
+    return _marked_loads(raw).groupBy("source_name").agg(
         F.sum("count").alias("landed_rows"),
         F.count_distinct("stg_created_date").alias("loads"),
         F.count_if("is_current").alias("current_keys"),

@@ -83,9 +83,7 @@ class _BatchFolders:
         return [self.opening] if self.opening else []
 
     def _scan(self, *paths: str) -> DataFrame:
-        rows = self.spark.read.schema(self.schema).parquet(*paths)
-        # The limit tells the optimizer that joins with this side can be dropped.
-        return rows if paths else rows.limit(0)
+        return self.spark.read.schema(self.schema).parquet(*paths) if paths else self.empty()
 
     def _draft(self, tag: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> Commit:
         if tag in self.tags():
@@ -117,7 +115,8 @@ class _BatchFolders:
         return self._scan(*self._opening_paths())
 
     def empty(self) -> DataFrame:
-        return self._scan()
+        # The limit tells the optimizer that joins and unions with this side can be dropped.
+        return self.spark.sql(f"SELECT inline(array(NULL::struct<{self.schema}>)) LIMIT 0")
 
     @cached_property
     def columns(self) -> list[str]:

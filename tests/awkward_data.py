@@ -105,6 +105,8 @@ def write(folder: Path, seed: int) -> None:
 class _Maker(random.Random):
     def tables(self) -> dict[str, list[dict]]:
         raw = [self.raw_row() for _ in range(900)]
+        hot_record = {"id": "run0", "revenue_date": DAYS[0], "title": TITLES[0]}
+        raw += [{**self.raw_row(), **hot_record} for _ in range(300)]
         return {
             "revenue_files": self.archive(self.csv_texts()),
             "movie_detail_files": self.archive(self.json_texts()),

@@ -1,4 +1,5 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -10,7 +11,7 @@ from tests import awkward_data
 
 @pytest.fixture(scope="session")
 def spark():
-    settings = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g"}
+    settings = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "8g"}
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("OFF")
     yield session
@@ -45,6 +46,31 @@ def data_dir(request) -> str:
     return request.getfixturevalue(f"{request.param}_dir")
 
 
+@pytest.fixture
+def ahead(request, spark, _workers):
+    """Compute ``function(session, **parameters)`` for this test, and begin on its other cases.
+
+    Small queries mostly wait, so a few at a time take far less long than one after another.
+    """
+    pool, begun = _workers
+
+    def outcome(function):
+        for item in request.session.items:
+            if item.function is request.function and item.nodeid not in begun:
+                session = spark.newSession()
+                begun[item.nodeid] = pool.submit(function, session, **item.callspec.params)
+        return begun[request.node.nodeid].result()
+
+    return outcome
+
+
+@pytest.fixture(scope="module")
+def _workers():
+    with ThreadPoolExecutor(4) as pool:
+        yield pool, {}
+        pool.shutdown(cancel_futures=True)
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))

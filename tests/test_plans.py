@@ -48,8 +48,8 @@ def hot_table(spark):
 
 
 @pytest.mark.parametrize("name", all_queries())
-def test_empty_tables_give_empty_results(spark, empty_dir, plan_of, name):
-    result = all_queries()[name](spark, empty_dir)
+def test_empty_tables_give_empty_results(ahead, empty_dir, plan_of, name):
+    result = ahead(lambda spark, name: all_queries()[name](spark, empty_dir))
     assert not re.search("CartesianProduct|NestedLoop|EvalPython", plan_of(result))
     assert result.count() == (name == "load_dim_reviewers")
 
