@@ -3,27 +3,37 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_END_MARK = '["end of text"]'
 
-def parse_value(text: Column | str) -> Column:
-    """The variant of a text that is exactly one JSON value, else null.
 
-    Spark's parser stops after the first value and ignores what follows. Parsing ``[text,0]``
-    and expecting two elements makes it read the text to its end.
+def _parse_whole(text: Column | str, value_type: str) -> Column:
+    """Parse a text that must be one JSON value and nothing more.
+
+    Spark's parsers stop after the first value and ignore what follows. So the text is put into an
+    array with a mark behind it, which must come out as the second element.
     """
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(",0]")))
+    marked = F.concat(F.lit("["), text, F.lit(f",{_END_MARK}]"))
+    parsed = F.from_json(marked, f"array<{value_type}>", _STANDARD_JSON)
 
-    def only_value(pair: Column) -> Column:
-        second, third = (F.try_variant_get(pair, f"$[{i}]", "variant") for i in (1, 2))
-        is_pair = second.isNotNull() & third.isNull()
-        return F.when(is_pair, F.try_variant_get(pair, "$[0]", "variant"))
+    def unmarked(pair: Column) -> Column:
+        return F.when(F.to_json(F.get(pair, 1)) == _END_MARK, F.get(pair, 0))
 
     # Binding the parsed value to a lambda argument parses the text once, not once per use.
-    return F.get(F.transform(F.array(wrapped), only_value), 0)
+    return F.get(F.transform(F.array(parsed), unmarked), 0)
 
 
-def array_elements(value: Column | str) -> Column:
-    """The elements of a variant that is an array, else null."""
-    return F.try_variant_get(value, "$", "array<variant>")
+def parse_value(text: Column | str) -> Column:
+    """The variant of a text that is exactly one JSON value, else null."""
+    return _parse_whole(text, "variant")
+
+
+def parse_array(text: Column | str) -> Column:
+    """The elements of a text that is exactly one JSON array, else null.
+
+    Each element is a variant of its own, so the array may exceed the size limit of one.
+    """
+    return _parse_whole(text, "array<variant>")
 
 
 def string_value(value: Column | str) -> Column:

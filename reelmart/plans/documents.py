@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmart.functions.json_values import array_elements, parse_value, string_value, text_at
+from reelmart.functions.json_values import parse_array, string_value, text_at
 from reelmart.operators.enrichment import ASKED_TITLE_KEY
 from reelmart.operators.latest import latest_per_key
 
@@ -13,7 +13,7 @@ DOCUMENT_ORDER = ("source_modified_date", "source_name", "array_position")
 
 def file_elements(files: DataFrame, text_column: str) -> DataFrame:
     """One variant ``element`` and its ``array_position`` per element of each JSON array file."""
-    elements = F.posexplode(array_elements(parse_value(text_column)))
+    elements = F.posexplode(parse_array(text_column))
     others = [column for column in files.columns if column != text_column]
     return files.select(*others, elements.alias("array_position", "element"))
 

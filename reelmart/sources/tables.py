@@ -32,6 +32,7 @@ _COMPACTED = "compacted"
 
 # Below this size, reading a whole table is quicker than working out what to skip.
 SMALL_TABLE_BYTES = 8 * 2**20
+COMPACT_AFTER_BATCHES = 200
 # Batches are worth compacting for their size alone only from here on.
 HEAVY_BATCH_BYTES = 2**30
 
@@ -64,6 +65,14 @@ def _tag_of(batch: str) -> str:
     return batch.partition("-")[2]
 
 
+def _is_compacted(batch: str) -> bool:
+    return _tag_of(batch) == _COMPACTED
+
+
+def _name_of(number: int, tag: str) -> str:
+    return f"{_BATCH}={number:08d}-{tag}"
+
+
 class _BatchFolders:
     def __init__(self, folder: Folder, schema: str, opening: str | None = None):
         self.spark = folder.spark
@@ -72,7 +81,8 @@ class _BatchFolders:
         self.opening = opening
 
     def _batches(self, before: str | None = None) -> list[str]:
-        batches = [name for name in self.folder.names() if name.startswith(f"{_BATCH}=")]
+        names = (name for name in self.folder.names() if name.startswith(f"{_BATCH}="))
+        batches = sorted(names, key=lambda batch: (_number_of(batch), _is_compacted(batch)))
         tags = [_tag_of(batch) for batch in batches]
         return batches[: tags.index(before)] if before in tags else batches
 
@@ -89,7 +99,7 @@ class _BatchFolders:
         if tag in self.tags():
             return lambda: None
         draft = self.folder.draft(rows.write.format("parquet").partitionBy(*partition_by))
-        return lambda: draft.publish_as(f"{_BATCH}={self._next_number():08d}-{tag}")
+        return lambda: draft.publish_as(_name_of(self._next_number(), tag))
 
     def _next_number(self) -> int:
         return max(map(_number_of, self._batches()), default=-1) + 1
@@ -188,13 +198,7 @@ class KeyedTable(_BatchFolders):
         return self._draft(tag, rows.select(*self.columns, deleted.alias(_DELETED)))
 
     def read(self, before: str | None = None) -> DataFrame:
-        compacted, overlays = self._layers(before)
-        base = self._base(compacted)
-        if not overlays:
-            return base
-        changed = self._overlay(overlays)
-        untouched = base.join(changed, self.key, "left_anti").select(*self.columns)
-        return untouched.unionByName(self._newest(changed, len(overlays)))
+        return self._current(*self._layers(before))
 
     def versions(self, before: str | None = None) -> DataFrame:
         """The current rows and some of their former versions, which takes no join to read."""
@@ -237,29 +241,41 @@ class KeyedTable(_BatchFolders):
         if self._is_small():
             return last_id(self.versions(before))
         compacted, overlays = self._layers(before)
-        note = f"_last-id-of-{_tag_of(compacted) if compacted else 'opening'}"
+        note = f"_last-id-of-{_number_of(compacted) if compacted else 'opening'}"
         greatest = self.folder.remembered(note, lambda: greatest_id(self._base(compacted)))
         in_base = F.lit(greatest).cast("long")
         return F.greatest(in_base, last_id(self._overlay(overlays))) if overlays else in_base
 
-    def needs_compaction(self, after_batches: int) -> bool:
-        """Whether there are ``after_batches`` batches, or heavy ones that outweigh the base."""
+    def compact(self, after_batches: int = COMPACT_AFTER_BATCHES) -> None:
+        """Fold base and batches into a new base, if the batches are many or outweigh the base.
+
+        The copy takes the number of the last batch in it, so a writer may go on meanwhile. The
+        folded folders stay, but are no longer read.
+        """
         compacted, overlays = self._layers()
-        if len(overlays) >= after_batches:
-            return True
+        if len(overlays) < after_batches and not self._outweighs_base(compacted, overlays):
+            return
+        rows = self._current(compacted, overlays)
+        if self.date_column:
+            monthly = rows.withColumn(_MONTH, F.trunc(self.date_column, "month"))
+            writer = monthly.hint("rebalance", _MONTH).write.partitionBy(_MONTH)
+        else:
+            writer = rows.hint("rebalance").write
+        name = _name_of(_number_of(overlays[-1]), _COMPACTED)
+        self.folder.publish(name, writer.format("parquet"))
+
+    def _outweighs_base(self, compacted: str | None, overlays: Sequence[str]) -> bool:
         batch_bytes = sum(self._sizes(self._paths(overlays)))
         base = self._paths([compacted]) if compacted else self._opening_paths()
         return batch_bytes > HEAVY_BATCH_BYTES and batch_bytes > sum(self._sizes(base))
 
-    def compact(self) -> None:
-        """Fold base and batches into a new base. Their folders stay, but are no longer read."""
-        rows, tag = self.read(), f"{_COMPACTED}-{self._next_number()}"
-        if self.date_column:
-            monthly = rows.withColumn(_MONTH, F.trunc(self.date_column, "month"))
-            commit = self._draft(tag, monthly.hint("rebalance", _MONTH), [_MONTH])
-        else:
-            commit = self._draft(tag, rows.hint("rebalance"))
-        commit()
+    def _current(self, compacted: str | None, overlays: Sequence[str]) -> DataFrame:
+        base = self._base(compacted)
+        if not overlays:
+            return base
+        changed = self._overlay(overlays)
+        untouched = base.join(changed, self.key, "left_anti").select(*self.columns)
+        return untouched.unionByName(self._newest(changed, len(overlays)))
 
     def _sizes(self, paths: Sequence[str]) -> Iterator[int]:
         return (Folder(self.spark, path).size() for path in paths)
@@ -273,7 +289,7 @@ class KeyedTable(_BatchFolders):
     def _layers(self, before: str | None = None) -> tuple[str | None, list[str]]:
         compacted, overlays = None, []
         for batch in self._batches(before):
-            if _tag_of(batch).startswith(_COMPACTED):
+            if _is_compacted(batch):
                 compacted, overlays = batch, []
             else:
                 overlays.append(batch)

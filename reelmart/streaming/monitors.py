@@ -26,6 +26,7 @@ def accumulate(totals: KeyedTable, deltas: DataFrame, tag: str, count_column: st
     with totals.counterparts(deltas, before=tag) as stored:
         sums = add_totals(stored, deltas, totals.key)
         totals.write(tag, sums, delete_when=F.col(count_column) == 0)
+    totals.compact()
 
 
 class DailyTotals:

@@ -37,6 +37,8 @@ class RevenueGate:
 
         def sort(batch: DataFrame, tag: str) -> None:
             self._sort(tag, **feeds.separate(batch))
+            self.ready.compact()
+            self.parked.compact()
 
         return Consumer(warehouse, "revenue_gate", feeds.stream, sort)
 

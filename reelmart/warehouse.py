@@ -104,14 +104,14 @@ class Warehouse:
     def last_id(self, table: AppendTable | KeyedTable, before: str) -> Column:
         """The greatest id that a star table has used, or that an adopted row refers to.
 
-        A new member that took the id of a dangling reference would inherit a stranger's facts.
+        A new member that took a dangling id would inherit a stranger's facts.
         """
-        references = {
+        pointing_at = {
             self.movies: ("movie_id", self.facts, self.scores),
             self.distributors: ("distributor_id", self.facts),
             self.reviewers: ("reviewer_id", self.scores),
         }
-        column, *children = references.get(table, [None])
+        column, *children = pointing_at.get(table, [None])
         adopted = [child.opening_rows().select(column) for child in children if child.opening]
         if not adopted:
             return table.last_id(before)
@@ -127,8 +127,8 @@ class Warehouse:
     def compact(self, after_batches: int = 1) -> None:
         """Compact the keyed tables that have gathered ``after_batches`` batches, or heavy ones."""
         for table in vars(self).values():
-            if isinstance(table, KeyedTable) and table.needs_compaction(after_batches):
-                table.compact()
+            if isinstance(table, KeyedTable):
+                table.compact(after_batches)
 
     def publish_views(self, factors: Sequence[str] = ALL_FACTORS) -> None:
         """Point each mart's view at the marts that were stored last."""

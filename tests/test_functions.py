@@ -84,10 +84,16 @@ def test_csv_fields_stop_at_bad_quoting(evaluate):
 
 def test_json_text_must_be_exactly_one_value(evaluate):
     expected = {' {"b": 1, "a": 2, "a": 3} ': '{"a":3,"b":1}', "null": "null", "[]": "[]"}
-    expected |= dict.fromkeys(["", " ", "[1] x", "[1],[2]", "[1]]", "[1", "['a']", "NaN", None])
+    expected |= dict.fromkeys(["", " ", "[1] x", "[1],[2]", "[1]]", "[1],[2]]", "[1", None])
+    expected |= dict.fromkeys(["['a']", "NaN", "[01]", "[1,]"])
     assert evaluate(lambda value: F.to_json(json_values.parse_value(value)), expected) == expected
 
 
+def test_an_array_may_be_larger_than_one_variant(spark):
+    text = "concat('[', repeat(concat('\"', repeat(string(id), 1000), '\",'), 140000), '0]')"
+    assert spark.range(1).select(F.size(json_values.parse_array(F.expr(text)))).first()[0] == 140001
+
+
 def test_means_round_half_away_from_zero(spark):
     cases = [(301, 2, 151), (-301, 2, -151), (4, 3, 1), (-5, 3, -2), (2**63 - 1, 2, 2**62)]
     rows = spark.createDataFrame(cases, "total long, n long, expected long")

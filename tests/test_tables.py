@@ -75,7 +75,7 @@ def test_batches_overlay_the_base_and_survive_compaction(spark, keyed, rows):
         assert as_dict(keyed.read(), "id", "value") == current
         assert as_dict(keyed.read(before="second"), "id", "value") == earlier
         assert spark.range(1).select(keyed.last_id()).first()[0] == 9
-        keyed.compact()
+        keyed.compact(after_batches=1)
     keyed.write("second", rows("repeated", 1))
     keyed.write("third", rows("third", 3, 12))
     assert as_dict(keyed.read(), "id", "value") == {**current, 3: "third", 12: "third"}
@@ -83,6 +83,27 @@ def test_batches_overlay_the_base_and_survive_compaction(spark, keyed, rows):
     assert not any("opening" in file or "first" in file for file in keyed.read().inputFiles())
 
 
+def test_a_batch_written_during_compaction_is_not_lost(keyed, rows, monkeypatch):
+    publish = Folder.publish
+
+    def publish_late(folder, name, writer):
+        keyed.write("a-latecomer", rows("late", 1))
+        return publish(folder, name, writer)
+
+    monkeypatch.setattr(Folder, "publish", publish_late)
+    keyed.compact(after_batches=1)
+    assert keyed.tags() == ["first", "second", "compacted", "a-latecomer"]
+    assert as_dict(keyed.read(), "id", "value")[1] == "late"
+
+
+def test_compaction_is_due_for_many_or_heavy_batches(keyed, monkeypatch):
+    keyed.compact(after_batches=3)
+    assert "compacted" not in keyed.tags()
+    monkeypatch.setattr(tables, "HEAVY_BATCH_BYTES", 0)
+    keyed.compact(after_batches=3)
+    assert "compacted" in keyed.tags()
+
+
 @pytest.mark.parametrize("broadcast_limit", [0, 100])
 @pytest.mark.parametrize("compacted", [False, True])
 def test_narrowing_gives_the_current_rows_of_the_keys(
@@ -90,14 +111,14 @@ def test_narrowing_gives_the_current_rows_of_the_keys(
 ):
     monkeypatch.setattr(narrowing, "MAX_BROADCAST_KEYS", broadcast_limit)
     if compacted:
-        keyed.compact()
+        keyed.compact(after_batches=1)
     found = keyed.narrowed_to(rows("", 2, 3, 5, 9, 11).select("id", "day"))
     assert as_dict(found, "id", "value") == {2: "first", 9: "opening"}
     assert keyed.narrowed_to(rows("").select("id", "day")).isEmpty()
 
 
 def test_narrowing_does_not_open_other_months(keyed, rows):
-    keyed.compact()
+    keyed.compact(after_batches=1)
     (february,) = Path(keyed.folder.path).glob("*compacted*/month=2020-02-01/*.parquet")
     february.write_text("made-up damage, which any read of this file would trip over")
     assert rows_of(keyed.narrowed_to(rows("", 1, 4).select("id", "day")), "id") == [(1,), (4,)]
