@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Keys are broadcast as 8-byte hashes, so this bounds the broadcast whatever the keys' width.
-MAX_BROADCAST_KEYS = 4_000_000
+MAX_BROADCAST_KEYS = 1_000_000
 MAX_MONTH_RANGES = 32
 
 

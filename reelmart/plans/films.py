@@ -12,6 +12,7 @@ from reelmart.functions.text import (
     written_date,
     year_range,
 )
+from reelmart.operators.changes import live_changes
 from reelmart.operators.validation import Rule
 
 # The document keys that the warehouse reads. They are case-sensitive.
@@ -103,6 +104,12 @@ def clean_films(documents: DataFrame) -> DataFrame:
     return parsed.withColumns(_attributes(F.col("_document"))).drop("_document")
 
 
+def changed_films(detail_changes: DataFrame) -> DataFrame:
+    """The cleaned films of the live detail changes."""
+    # Documents compress so well that their scan has too few tasks for the work of parsing them.
+    return clean_films(live_changes(detail_changes).hint("rebalance", "title"))
+
+
 def _film_problems() -> list[Column]:
     return [rule.problem(F.col(rule.column)) for rule in FILM_RULES]
 

@@ -130,15 +130,19 @@ def refresh_marts(marts: DataFrame, old_ledger: DataFrame, new_ledger: DataFrame
     return sum_shares(standing.union(label_shares(old_ledger, -1)).union(label_shares(new_ledger)))
 
 
-def rank_labels(marts: DataFrame, size: int | None = DEFAULT_RANKING_SIZE) -> DataFrame:
-    """Rank each factor's labels by revenue, ties by label: the top ``size``, or all for None."""
-    if size is not None and not MIN_RANKING_SIZE <= size <= MAX_RANKING_SIZE:
-        raise ValueError(f"size must be from {MIN_RANKING_SIZE} to {MAX_RANKING_SIZE}: {size}")
+def rank_labels(marts: DataFrame) -> DataFrame:
+    """Rank each factor's labels by revenue, ties by label. Meant for factors with few labels."""
     order = Window.partitionBy("factor").orderBy(F.desc("total_revenue"), F.asc_nulls_last("label"))
     rank = F.row_number().over(order).alias("rank")
-    ranked = marts.select("factor", rank, "label", "total_revenue")
+    return marts.select("factor", rank, "label", "total_revenue")
+
+
+def top_labels(marts: DataFrame, size: int = DEFAULT_RANKING_SIZE) -> DataFrame:
+    """The first ``size`` ranks of each factor, however many labels it has."""
+    if size not in range(MIN_RANKING_SIZE, MAX_RANKING_SIZE + 1):
+        raise ValueError(f"size must be from {MIN_RANKING_SIZE} to {MAX_RANKING_SIZE}: {size}")
     # Spark applies this filter in every task before the shuffle, so a factor's task stays small.
-    return ranked if size is None else ranked.where(F.col("rank") <= size)
+    return rank_labels(marts).where(F.col("rank") <= size)
 
 
 def rank_factor(marts: DataFrame, factor: str, size: int = DEFAULT_RANKING_SIZE) -> DataFrame:
@@ -147,4 +151,5 @@ def rank_factor(marts: DataFrame, factor: str, size: int = DEFAULT_RANKING_SIZE)
     Months, years and age ratings are ranked in full; other factors give their top ``size``.
     """
     mart = marts.where(F.col("factor") == factor_named(factor).name)
-    return rank_labels(mart, None if factor in FULLY_RANKED_FACTORS else size).orderBy("rank")
+    ranking = rank_labels(mart) if factor in FULLY_RANKED_FACTORS else top_labels(mart, size)
+    return ranking.orderBy("rank")

@@ -16,6 +16,7 @@ from reelmart.plans.marts import (
     build_marts,
     factor_named,
     rank_labels,
+    top_labels,
 )
 from reelmart.plans.revenues import latest_revenues
 from reelmart.queries.trial import replay, trial_warehouse
@@ -94,13 +95,13 @@ def rank_top_factors(
     size: int = DEFAULT_RANKING_SIZE,
 ) -> DataFrame:
     """The most successful actors, countries, directors, genres, writers and titles."""
-    return rank_labels(build_marts(*read_inputs(spark, data_dir, *_MART_INPUTS), factors), size)
+    return top_labels(build_marts(*read_inputs(spark, data_dir, *_MART_INPUTS), factors), size)
 
 
 def rank_month_year_rating(spark: SparkSession, data_dir: str) -> DataFrame:
     """All release months, release years and age ratings, ranked by revenue."""
     marts = build_marts(*read_inputs(spark, data_dir, *_MART_INPUTS), FULLY_RANKED_FACTORS)
-    return rank_labels(marts, size=None)
+    return rank_labels(marts)
 
 
 def top_genres_from_raw(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,7 +111,7 @@ def top_genres_from_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     movies = latest_document_keys(files, genre="Genre").select(
         F.col("title").alias("id"), split_list(F.col("genre")).alias("genre")
     )
-    ranking = rank_labels(build_marts(facts, movies, factors=["genre"]))
+    ranking = top_labels(build_marts(facts, movies, factors=["genre"]))
     return ranking.selectExpr("rank", "label AS genre", "total_revenue")
 
 

@@ -5,9 +5,9 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelmart.operators.changes import live_changes, table_changes
+from reelmart.operators.changes import table_changes
 from reelmart.operators.skew import salted_join
-from reelmart.plans.films import DATE_ROLES, FILM_ATTRIBUTES, clean_films, with_joined_lists
+from reelmart.plans.films import DATE_ROLES, FILM_ATTRIBUTES, changed_films, with_joined_lists
 from reelmart.plans.marts import film_totals
 from reelmart.plans.star import resolve_dates, with_distributor, with_reviewer
 from reelmart.queries.trial import replay, trial_warehouse
@@ -80,7 +80,7 @@ def quarantine_bad_details(spark: SparkSession, data_dir: str) -> DataFrame:
 def resolve_movie_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each changed film's four dates as the stored date dimension knows them, before a load."""
     inputs = Inputs(spark, data_dir)
-    films = clean_films(live_changes(inputs["detail_changes"]).where("title IS NOT NULL"))
+    films = changed_films(inputs["detail_changes"].where("title IS NOT NULL"))
     return resolve_dates(films.select("title", "refreshed_at", *DATE_ROLES), inputs["dim_dates"])
 
 

@@ -12,11 +12,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.functions.times import Clock, utc_now
-from reelmart.operators.changes import live_changes
 from reelmart.operators.keys import lookup_keys, member_ids, replay_orphans
 from reelmart.operators.merge import insert_missing, upsert
 from reelmart.plans import star
-from reelmart.plans.films import clean_films, film_offences, storable_films
+from reelmart.plans.films import changed_films, film_offences, storable_films
 from reelmart.plans.revenues import FACT_KEY, FACT_ORDER, fact_candidates
 from reelmart.runtime.caching import cached
 from reelmart.sources.tables import AppendTable, Commit, KeyedTable, draft_together, write_together
@@ -41,12 +40,8 @@ class StarBatch(ExitStack):
     ):
         super().__init__()
         self.warehouse, self.tag, self.run_at = warehouse, tag, run_at
-        self.revenues = self.films = None
-        if revenue_changes is not None:
-            self.revenues = fact_candidates(revenue_changes)
-        if detail_changes is not None:
-            # Documents compress so well that a scan has few tasks for the work of parsing them.
-            self.films = clean_films(live_changes(detail_changes).hint("rebalance", "title"))
+        self.revenues = None if revenue_changes is None else fact_candidates(revenue_changes)
+        self.films = None if detail_changes is None else changed_films(detail_changes)
 
     def _keep(self, rows: DataFrame) -> DataFrame:
         return self.enter_context(cached(rows, eager=False))

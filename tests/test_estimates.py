@@ -56,6 +56,19 @@ def test_factor_effects_solve_the_normal_equations(spark, any_dir):
     assert [row[3] for row in fitted] == pytest.approx(exact, abs=1e-3)
 
 
+@pytest.mark.parametrize("films, revenue", [(1, "7"), (30, "1234567"), (5000, "1 + id * id")])
+def test_factor_effects_when_each_film_has_its_own_genre(spark, films, revenue):
+    movies = spark.range(films).selectExpr(
+        "id", "array(string(id)) AS genre", "string(NULL) AS rated", "date(NULL) AS release_date_id"
+    )
+    facts = spark.range(films).selectExpr("id AS movie_id", f"{revenue} AS revenue")
+    logs = {str(film): math.log(total) for film, total in facts.collect()}
+    mean = np.mean(list(logs.values()))
+    expected = {"intercept": mean, **{genre: (log - mean) / 2 for genre, log in logs.items()}}
+    effects = as_dict(film_revenue.factor_effects(facts, movies), "label", "effect")
+    assert effects == pytest.approx(expected, abs=1e-3)
+
+
 def test_revenue_predictions_beat_the_mean(spark, large_dir):
     films = run_sql(large_dir, analytics_sql.LOG_REVENUES)[1]
     predicted = rows_of(analytics.predict_film_revenue(spark, large_dir))

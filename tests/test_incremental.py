@@ -11,7 +11,7 @@ from reelmart.plans.marts import build_marts
 from reelmart.plans.revenues import RECORD_KEY, RECORD_VALUES
 from reelmart.plans.runs import with_titles
 from reelmart.plans.star import with_distributor, with_reviewer
-from reelmart.queries import end_to_end, end_to_end_sql, landing, landing_sql
+from reelmart.queries import end_to_end, end_to_end_sql, landing, landing_sql, star, star_sql
 from reelmart.queries.trial import replay, trial_warehouse
 from reelmart.sources import tables
 from reelmart.sources.inputs import Inputs
@@ -93,6 +93,14 @@ def test_a_continuous_run_accounts_for_every_record(spark, small_dir):
     assert staged & loaded and staged <= loaded | parked and not loaded & parked
 
 
+def test_input_tables_may_be_folders_of_many_files(spark, awkward_dir, tmp_path):
+    inputs = Inputs(spark, awkward_dir)
+    for table in (*STAR_TABLES, *CHANGE_TABLES):
+        inputs[table].repartition(3).write.parquet(str(tmp_path / f"{table}.parquet"))
+    expected = run_sql(awkward_dir, star_sql.FILM_SUMMARIES)[1]
+    assert_same_rows(rows_of(star.load_star_schema(spark, str(tmp_path))), expected)
+
+
 def test_rebuilding_replaces_the_marts(spark, awkward_dir):
     warehouse = trial_warehouse(Inputs(spark, awkward_dir), *STAR_TABLES)
     for _ in range(2):
