@@ -8,11 +8,12 @@ from reelmart.operators.changes import live_changes
 from reelmart.operators.keys import replay_orphans
 from reelmart.plans.revenues import FACT_KEY, FACT_ORDER, fact_candidates
 from reelmart.runtime.caching import cached
-from reelmart.sources.tables import write_together
+from reelmart.sources.tables import KeyedTable, write_together
 from reelmart.streaming.consumer import Consumer, Feeds
 from reelmart.warehouse import Warehouse
 
-_SIGHTINGS = "title string, known_at timestamp_ntz"
+# The films of the opening star are known from the start, and so have no time.
+_KNOWN_TITLES = "title string, known_at timestamp_ntz"
 _RELEASED = f"{schemas.PARKED_REVENUES}, status string, released_at timestamp_ntz"
 
 
@@ -24,7 +25,9 @@ class RevenueGate:
 
     def __init__(self, warehouse: Warehouse):
         self.warehouse = warehouse
-        self.sightings = warehouse.append_table("gate/known_titles", _SIGHTINGS)
+        self.known = KeyedTable(
+            warehouse.root / "gate/known_titles", _KNOWN_TITLES, ["title"], warehouse.movies.opening
+        )
         self.parked = warehouse.keyed_table("gate/parked", schemas.PARKED_REVENUES, FACT_KEY)
         self.ready = warehouse.keyed_table("gate/ready", _RELEASED, FACT_KEY, "revenue_date")
 
@@ -36,24 +39,23 @@ class RevenueGate:
         )
 
         def sort(batch: DataFrame, tag: str) -> None:
-            self._sort(tag, **feeds.separate(batch))
-            self.ready.compact()
-            self.parked.compact()
+            changes = feeds.separate(batch)
+            self._learn_titles(changes["details"], tag)
+            self._sort(changes["revenues"], tag)
+            for table in (self.known, self.ready, self.parked):
+                table.compact()
 
         return Consumer(warehouse, "revenue_gate", feeds.stream, sort)
 
-    def _known_titles(self) -> DataFrame:
-        """Since when each title is known; null for the films of the opening star."""
-        opening = self.warehouse.movies.opening_rows().select("title")
-        sightings = self.sightings.read().unionByName(opening, allowMissingColumns=True)
-        known_at = F.when(F.every(F.isnotnull("known_at")), F.min("known_at"))
-        return sightings.groupBy("title").agg(known_at.alias("known_at"))
+    def _learn_titles(self, details: DataFrame, tag: str) -> None:
+        seen = details.dropna().groupBy("title").agg(F.min("refreshed_at").alias("known_at"))
+        with self.known.counterparts(seen, before=tag) as stored:
+            self.known.write(tag, seen.join(stored, "title", "left_anti"))
 
-    def _sort(self, tag: str, revenues: DataFrame, details: DataFrame) -> None:
-        first_seen = details.groupBy("title").agg(F.min("refreshed_at").alias("known_at"))
-        self.sightings.write(tag, first_seen)
-        woken = self.parked.narrowed_to(self.sightings.written_by(tag).select("title"), before=tag)
-        known = self._known_titles()
+    def _sort(self, revenues: DataFrame, tag: str) -> None:
+        woken = self.parked.narrowed_to(self.known.written_by(tag).select("title"), before=tag)
+        titles = revenues.unionByName(woken).select("title").distinct()
+        known = self.known.narrowed_to(titles).distinct()
         with cached(replay_orphans(woken, revenues, known, "title", FACT_KEY, FACT_ORDER)) as rows:
             had_to_wait = F.col("known_at") > F.col("refreshed_at")
             released = rows.where("is_ready").withColumns(

@@ -11,7 +11,20 @@ from reelmart.plans.marts import build_marts
 from reelmart.plans.revenues import RECORD_KEY, RECORD_VALUES
 from reelmart.plans.runs import with_titles
 from reelmart.plans.star import with_distributor, with_reviewer
-from reelmart.queries import end_to_end, end_to_end_sql, landing, landing_sql, star, star_sql
+from reelmart.queries import (
+    changes,
+    changes_sql,
+    end_to_end,
+    end_to_end_sql,
+    landing,
+    landing_sql,
+    lookups,
+    lookups_sql,
+    staging,
+    staging_sql,
+    star,
+    star_sql,
+)
 from reelmart.queries.trial import replay, trial_warehouse
 from reelmart.sources import tables
 from reelmart.sources.inputs import Inputs
@@ -72,10 +85,10 @@ def test_the_emitted_changes_add_up_to_the_staging_table(spark, awkward_dir):
     warehouse = trial_warehouse(inputs)
     history = {warehouse.raw_revenues: inputs["raw_revenues_per_day"]}
     replay(history, "stg_created_date", revenue_staging(warehouse))
-    changes = warehouse.revenue_changes.read()
-    net = net_changes(changes, RECORD_KEY, RECORD_VALUES, "refreshed_at")
+    emitted = warehouse.revenue_changes.read()
+    net = net_changes(emitted, RECORD_KEY, RECORD_VALUES, "refreshed_at")
     columns = (*RECORD_KEY, *RECORD_VALUES)
-    assert not changes.where("is_update").isEmpty()
+    assert not emitted.where("is_update").isEmpty()
     assert rows_of(net, *columns) == rows_of(warehouse.revenues.read(), *columns)
 
 
@@ -149,11 +162,26 @@ def test_results_hold_when_every_cached_block_is_lost(spark, awkward_dir, monkey
     assert_same_rows(rows_of(query(spark, awkward_dir), *columns), expected)
 
 
+@pytest.mark.parametrize(
+    "query, sql",
+    [
+        (changes.stream_orphan_replay, changes_sql.RELEASE_STATUSES),
+        (staging.stream_daily_totals, staging_sql.DAILY_TOTALS),
+        (lookups.fetch_details_delta, lookups_sql.FETCHED_TITLES),
+    ],
+    ids=["gate", "daily totals", "lookups"],
+)
+def test_results_hold_when_tables_are_treated_as_large(spark, awkward_dir, monkeypatch, query, sql):
+    monkeypatch.setattr(tables, "SMALL_TABLE_BYTES", 0)
+    columns, expected = run_sql(awkward_dir, sql)
+    assert_same_rows(rows_of(query(spark, awkward_dir), *columns), expected)
+
+
 def test_a_failed_subscriber_has_consumed_nothing(spark, awkward_dir):
     inputs = Inputs(spark, awkward_dir)
     subscription = Subscription(trial_warehouse(inputs, "revenue_changes"), "shaky")
     with pytest.raises(StreamingQueryException):
-        subscription.pull(lambda changes: 1 / 0)
+        subscription.pull(lambda rows: 1 / 0)
     assert subscription.received.read().isEmpty()
     assert subscription.pull() and not subscription.pull()
     assert subscription.received.read().count() == inputs["revenue_changes"].count()

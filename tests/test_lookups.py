@@ -2,6 +2,7 @@
 
 import io
 import json
+from contextlib import contextmanager
 from dataclasses import replace
 from datetime import datetime
 from urllib.error import HTTPError
@@ -125,20 +126,43 @@ def test_only_the_files_of_this_run_are_removed(warehouse, land, fetcher, drop):
     assert sorted(entry.name for entry in drop.path.iterdir()) == ["kept_lookup-0", "theirs.json"]
 
 
-def test_changes_stay_unread_until_the_answers_have_landed(
-    warehouse, land, fetcher, service, monkeypatch
-):
+@contextmanager
+def failing(monkeypatch, step: str):
+    """Expect a block to fail because a step of the fetcher finds the disk full."""
+
     def full_disk(*args):
         raise OSError("no space left")
 
-    land("a")
     with monkeypatch.context() as patch, pytest.raises(Exception, match="no space left"):
-        patch.setattr(fetching, "write_json_arrays", full_disk)
+        patch.setattr(fetching, step, full_disk)
+        yield
+
+
+def test_changes_stay_unread_until_the_answers_have_landed(
+    warehouse, land, fetcher, service, monkeypatch
+):
+    land("a")
+    with failing(monkeypatch, "write_json_arrays"):
         fetcher().run()
     fetcher().run()
     assert titles_in(warehouse.details) == service.calls() == ["a"]
 
 
+def test_titles_stay_pending_until_their_answers_have_landed(warehouse, land, fetcher, monkeypatch):
+    land("a", "b")
+    fetcher(limit=1).run()
+    with failing(monkeypatch, "write_json_arrays"):
+        fetcher().run()
+    assert titles_in(warehouse.pending_titles) == ["b"]
+
+
+def test_documents_waiting_in_the_drop_folder_are_not_asked_for(land, fetcher, drop, service):
+    land("a", "b")
+    drop.put_json("left_behind.json", MODIFIED, {"APICallTitle": "a"})
+    fetcher(delta=False).run()
+    assert service.calls() == ["b"]
+
+
 def test_requests_go_through_the_outbox_only_when_rows_have_landed(warehouse, land, fetcher):
     requests = LookupRequests(warehouse)
     land()
