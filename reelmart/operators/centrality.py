@@ -7,7 +7,7 @@ memberships, so its size is that of the lists and not that of their pairs.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmart.operators.skew import salted_join
+from reelmart.operators.skew import join_in_lanes
 from reelmart.runtime.scratch import materialize
 
 DAMPING = 0.85
@@ -43,7 +43,7 @@ def page_rank(
         {"node": F.monotonically_increasing_id(), "lanes": F.ceil(F.col("groups") / per_lane)}
     )
     nodes = materialize(nodes, "nodes")
-    shared = members.join(nodes, "member").selectExpr(
+    shared = join_in_lanes(members, nodes, "member", spread_by="group").selectExpr(
         "node", "lanes", "paid", "false AS is_own", "group AS pool", "1D AS drawn"
     )
     own = nodes.selectExpr("node", "lanes", "paid", "true", "node", "double(-groups)")
@@ -67,9 +67,10 @@ def page_rank(
 def partner_counts(members: DataFrame, large: int = LARGE_GROUP) -> DataFrame:
     """Each ``member``'s exact number of distinct ``partners``.
 
-    Large groups are never paired up. Members of the very same large groups form a circle, and
-    circles that meet are counted whole. Partners in small groups are listed, which adds fewer
-    than ``large`` rows per membership, and those met in both ways are taken off again.
+    Members of the very same large groups form a circle, and circles that meet are counted whole.
+    So a large group costs the square of its circles, which are as many as its members only if no
+    two of them belong to the same large groups. Partners in small groups are listed, which adds
+    fewer than ``large`` rows per membership, and those met in both ways are taken off again.
     """
     is_large = F.col("size") > large
     large_groups = F.sort_array(F.collect_list("group")).alias("groups")
@@ -81,7 +82,7 @@ def partner_counts(members: DataFrame, large: int = LARGE_GROUP) -> DataFrame:
     others = seats.toDF("group", "other_circle", "count")
     met = seats.select("group", "circle").join(others, "group").drop("group").distinct()
     per_circle = met.groupBy("circle").agg((F.sum("count") - 1).alias("partners"))
-    in_large = salted_join(circled, per_circle, ["circle"], spread_by="member")
+    in_large = join_in_lanes(circled, per_circle, "circle", spread_by="member")
 
     def pairs(rows: DataFrame) -> DataFrame:
         partners = rows.withColumnsRenamed({"member": "partner", "circle": "other_circle"})
@@ -91,7 +92,8 @@ def partner_counts(members: DataFrame, large: int = LARGE_GROUP) -> DataFrame:
         return listed.groupBy("member").agg((sign * F.count_distinct("partner")).alias("partners"))
 
     small = members.where(~is_large).select("group", "member")
-    between_circles = pairs(small.join(circled.select("member", "circle"), "member"))
+    circle_of = circled.select("member", "circle")
+    between_circles = pairs(join_in_lanes(small, circle_of, "member", spread_by="group"))
     met_in_both = between_circles.join(met, ["circle", "other_circle"], "left_semi")
     parts = tally(pairs(small), 1).union(tally(met_in_both, -1))
     parts = parts.union(in_large.select("member", "partners"))

@@ -2,12 +2,14 @@
 
 After Bögeholz, Brand and Todor, "In-database connected component analysis" (ICDE 2020). Every
 pass merges nodes into a nearby node of low random rank. The graph shrinks by a constant factor
-on average, so a chain of any length takes a logarithmic number of ever cheaper passes.
+on average, so a chain of any length takes a logarithmic number of ever cheaper passes. All
+joins run in lanes, since one hub or one component may take in much of the graph.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelmart.operators.skew import join_in_lanes
 from reelmart.runtime.scratch import materialize
 
 
@@ -22,7 +24,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     components = merges.pop()
     for earlier in reversed(merges):
         later = components.toDF("component", "_merged_into")
-        components = earlier.join(later, "component", "left").select(
+        components = join_in_lanes(earlier, later, "component", "node", "left").select(
             "node", F.coalesce("_merged_into", "component").alias("component")
         )
     return components
@@ -39,13 +41,13 @@ def _choose_merges(edges: DataFrame, seed: int) -> DataFrame:
 
     both_ways = edges.selectExpr("stack(2, a, b, b, a) AS (node, neighbour)")
     lowest = both_ways.groupBy("node").agg(F.min(ranked("neighbour")).alias("first_hop"))
-    onward = lowest.select(ranked("node").alias("first_hop"), F.col("first_hop").alias("next_hop"))
-    target = F.least("first_hop", "next_hop")["name"]
-    return lowest.join(onward, "first_hop").select("node", target.alias("component"))
+    hops = lowest.withColumn("via", F.col("first_hop.name"))
+    hops = join_in_lanes(hops, lowest.toDF("via", "next_hop"), "via", spread_by="node")
+    return hops.select("node", F.least("first_hop", "next_hop")["name"].alias("component"))
 
 
 def _contract(edges: DataFrame, merges: DataFrame) -> DataFrame:
-    for end in ("a", "b"):
-        edges = edges.join(merges.toDF(end, f"new_{end}"), end)
+    for end, other in ("ab", "ba"):
+        edges = join_in_lanes(edges, merges.toDF(end, f"new_{end}"), end, spread_by=other)
     between = edges.where("new_a <> new_b")
     return between.selectExpr("least(new_a, new_b) AS a", "greatest(new_a, new_b) AS b").distinct()

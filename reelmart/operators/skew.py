@@ -1,15 +1,26 @@
-"""Joins in which one key may hold much of the table."""
+"""Joins in which one key may hold much of the table.
 
+There are two ways to split such a key. ``salted_join`` looks for the hot keys first, and suits a
+large table that meets a dimension once. ``join_in_lanes`` and ``with_group_summary`` need no look
+ahead but shuffle the keys once more, and suit the steps of iterative jobs.
+"""
+
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.runtime.session import shuffle_partitions
 
 HOT_SHARE = 0.02
-SALTS_PER_PARTITION = 8
+# The sketch's counts are then right to a thousandth of the rows.
+COUNTED_VALUES = 4096
+SALTS_PER_PARTITION = 4
+# A key with a third of the rows then puts about a thousandth of them into each lane.
+MAX_LANES = 256
 _MASK_BITS = 64
+_LANE = "_lane"
 
 
 def frequent_values(
@@ -19,23 +30,71 @@ def frequent_values(
     return list(rows.freqItems(list(columns), share).first())
 
 
+def hot_shares(rows: DataFrame, column: str) -> dict:
+    """The values that hold at least ``HOT_SHARE`` of the rows, each with its share."""
+    commonest = F.expr(f"approx_top_k(`{column}`, {math.ceil(1 / HOT_SHARE)}, {COUNTED_VALUES})")
+    total, counts = rows.agg(F.count("*"), commonest).first()
+    shares = {value: count / total for value, count in counts if value is not None}
+    return {value: share for value, share in shares.items() if share >= HOT_SHARE}
+
+
+def salt_counts(rows: DataFrame, column: str) -> Column:
+    """In how many parts to join a value: one, or for a hot value in proportion to its share."""
+    salts = shuffle_partitions(rows.sparkSession) * SALTS_PER_PARTITION
+    of_hot_values = (
+        F.when(F.col(column) == value, math.ceil(share * salts))
+        for value, share in hot_shares(rows, column).items()
+    )
+    return F.coalesce(*of_hot_values, F.lit(1)).cast("long")
+
+
 def salted_join(
     rows: DataFrame, lookup: DataFrame, on: Sequence[str], spread_by: str, how: str = "inner"
 ) -> DataFrame:
-    """An inner or left join that spreads the hot values of ``on[0]`` over all partitions.
+    """An inner or left join that spreads the hot values of ``on[0]`` over several partitions.
 
     Only the lookup rows of the few hot values are copied, and ``spread_by`` decides which copy a
     row meets. Milder skew is left to adaptive execution.
     """
-    salts = shuffle_partitions(rows.sparkSession) * SALTS_PER_PARTITION
-    (hot_values,) = frequent_values(rows, on[:1], HOT_SHARE)
-    is_hot = F.col(on[0]).isin([value for value in hot_values if value is not None])
-    copies = F.when(is_hot, salts).otherwise(1).cast("long")
+    copies = salt_counts(rows, on[0])
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), copies))
     copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), copies - 1)))
     return salted.join(copied, [*on, "_salt"], how).drop("_salt")
 
 
+def _in_lanes(rows: DataFrame, spread_by: str) -> DataFrame:
+    lanes = min(shuffle_partitions(rows.sparkSession), MAX_LANES)
+    return rows.withColumn(_LANE, F.pmod(F.xxhash64(spread_by), F.lit(lanes)).cast("short"))
+
+
+def join_in_lanes(
+    rows: DataFrame, lookup: DataFrame, key: str, spread_by: str, how: str = "inner"
+) -> DataFrame:
+    """An inner or left join with a lookup of few rows per key, in which any key may be hot.
+
+    ``spread_by`` deals the rows into lanes, and a lookup row is copied to just the lanes in which
+    its key occurs. So a key with one row has one copy, and a hot key is joined in many tasks.
+    """
+    laned = _in_lanes(rows, spread_by)
+    lanes = laned.groupBy(key).agg(F.collect_set(_LANE).alias(_LANE))
+    copies = lookup.join(lanes, key).withColumn(_LANE, F.explode(_LANE))
+    return laned.join(copies, [key, _LANE], how).drop(_LANE)
+
+
+def with_group_summary(
+    rows: DataFrame, key: str, spread_by: str, having: str, **summary: Column
+) -> DataFrame:
+    """The rows of the groups for which ``having`` holds, each with its group's aggregates.
+
+    This is a window over ``key`` that doesn't bring a group's rows into one task.
+    """
+    laned = _in_lanes(rows, spread_by)
+    aggregates = (aggregate.alias(name) for name, aggregate in summary.items())
+    groups = laned.groupBy(key).agg(F.collect_set(_LANE).alias(_LANE), *aggregates)
+    copies = groups.where(having).withColumn(_LANE, F.explode(_LANE))
+    return laned.join(copies, [key, _LANE]).drop(_LANE)
+
+
 def rows_sharing_key(rows: DataFrame, key: Sequence[str], spread_by: str) -> DataFrame:
     """The rows whose key occurs more than once, without gathering any key's rows in one task."""
     salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), F.lit(_MASK_BITS)))
