@@ -1,8 +1,8 @@
 """Finding benchmark items in training documents, also where they were edited or reworded.
 
-Seeds are the word n-grams of an item that chance would rarely produce. They join passages to
-items, and Smith-Waterman alignment of the words then scores each passage. A seed's rarity follows
-from the corpus frequencies of its words, not from its own, which every leaked copy would raise.
+At each word of an item, the seed is the shortest n-gram that chance would rarely produce. Seeds join
+passages to items, and Smith-Waterman alignment of the words then scores each passage. Rarity follows
+from the corpus frequencies of a seed's words, not from its own, which every leaked copy would raise.
 
 Only documents with a seed are stored and shuffled, and the benchmark may be of any size.
 """
@@ -23,20 +23,20 @@ from reelmart.llm.text import (
     chunks,
     hash_words,
     id_and_text,
-    locate,
     unpack_words,
     whole_text,
     window_hashes,
 )
-from reelmart.llm.word_counts import count_windows
+from reelmart.llm.word_counts import count_windows, find_windows
 from reelmart.operators.skew import join_in_lanes
 from reelmart.runtime.scratch import materialize
 
 Batches = Iterable[pa.RecordBatch]
 
-_ITEMS = "item_id long, words binary, word_keys array<long>, seeds array<long>"
 _HITS = "doc_id long, text_key long, words binary, places array<long>, seeds array<long>"
-_MATCHES = "doc_id long, text_key long, item_id long, item_size long, score long, start long, end long"
+_MATCHES = (
+    "doc_id long, text_key long, item_id long, item_size long, score long, start long, end long"
+)
 
 
 @dataclass(frozen=True)
@@ -44,17 +44,16 @@ class LeakRule:
     """When a passage counts as a copy of an item.
 
     Its alignment must be worth ``share`` of the item's words in exact matches, though never more
-    than ``enough_words``, nor fewer than ``least_words`` unless the item is shorter. A seed is
-    rare if its words meet by chance at most at ``rare_chance``; an item's ``least_seeds`` rarest
-    are used in any case.
+    than ``enough_words``, nor fewer than ``least_words`` unless the item is shorter. Seeds have
+    one of the ascending ``seed_sizes``, and are rare if their words meet by chance at most at
+    ``rare_chance``. The longest size, or a whole item, is a seed in any case.
     """
 
     share: float = 0.5
     least_words: int = 8
     enough_words: int = 13
-    seed_words: int = 3
+    seed_sizes: tuple[int, ...] = (3, 4, 5, 6)
     rare_chance: float = 1e-7
-    least_seeds: int = 12
 
     def least_score(self, size: Column) -> Column:
         words = F.greatest(F.lit(self.least_words), size * self.share)
@@ -62,42 +61,44 @@ class LeakRule:
 
 
 def _read_items(benchmark: DataFrame, rule: LeakRule) -> DataFrame:
+    """Each ``item`` with its packed ``words``, and the hashes of the ``grams`` at each place."""
+    names = {size: f"of_{size}" for size in (1, *rule.seed_sizes)}
+
     def split(batches: Batches) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches):
             packed = hash_words(chunk["text"].to_pylist()).packed(range(len(chunk)))
             items = [*map(unpack_words, packed.to_pylist())]
             columns = {"item_id": chunk["item_id"], "words": packed}
-            for name, size in (("word_keys", 1), ("seeds", rule.seed_words)):
+            for size, name in names.items():
                 columns[name] = [window_hashes(words, size).view(np.int64) for words in items]
             yield pa.record_batch(columns)
 
     texts = benchmark.select(F.col("item_id").cast("long").alias("item_id"), whole_text())
-    items = texts.mapInArrow(split, _ITEMS).dropDuplicates(["item_id", "words"])
-    return items.withColumn("item", F.xxhash64("item_id", "words"))
+    arrays = ", ".join(f"{name} array<long>" for name in names.values())
+    items = texts.mapInArrow(split, f"item_id long, words binary, {arrays}")
+    item, grams = F.xxhash64("item_id", "words"), F.arrays_zip(*names.values())
+    items = items.select(item.alias("item"), "item_id", "words", grams.alias("grams"))
+    return items.dropDuplicates(["item"])
 
 
 def _rare_seeds(items: DataFrame, texts: DataFrame, rule: LeakRule) -> DataFrame:
     """Each rare ``seed`` with its ``item``, its ``item_place`` there and the ``item_size``."""
-    words = items.select(
-        "item",
-        F.size("word_keys").cast("long").alias("item_size"),
-        F.posexplode(F.arrays_zip("word_keys", "seeds")).alias("item_place", "keys"),
-    ).selectExpr("item", "item_size", "item_place", "keys.word_keys AS key", "keys.seeds AS seed")
+    words = items.selectExpr(
+        "item", "bigint(size(grams)) AS item_size", "posexplode(grams) AS (item_place, gram)"
+    ).withColumn("key", F.col("gram.of_1"))
     counts = materialize(count_windows(texts, words.select("key"), sizes=[1]), "word-counts")
     total = counts.where("key IS NULL").agg(F.zeroifnull(F.sum("count"))).first()[0]
-    counted = join_in_lanes(words, counts, "key", "item", "left")
-
     log_share = F.log((F.zeroifnull("count") + 1) / (total + 1))
-    in_seed = Window.partitionBy("item").orderBy("item_place").rowsBetween(0, rule.seed_words - 1)
-    seeds = counted.withColumns(
-        {"log_chance": F.sum(log_share).over(in_seed), "seen": F.count("count").over(in_seed)}
-    )
-    # A seed with a word that the corpus lacks would be the rarest, and could never be found.
-    seeds = seeds.where(F.col("seen") == rule.seed_words)
-    rank = F.rank().over(Window.partitionBy("item").orderBy("log_chance"))
-    is_rare = (F.col("log_chance") <= math.log(rule.rare_chance)) | (rank <= rule.least_seeds)
-    rare = seeds.withColumn("is_rare", is_rare).where("is_rare")
-    return rare.select("seed", "item", "item_place", "item_size")
+
+    def if_rare(size: int) -> Column:
+        in_gram = Window.partitionBy("item").orderBy("item_place").rowsBetween(0, size - 1)
+        is_rare = F.sum(log_share).over(in_gram) <= math.log(rule.rare_chance)
+        is_longest = (F.col("item_size") == size) | (size == rule.seed_sizes[-1])
+        return F.when(is_rare | is_longest, F.col(f"gram.of_{size}"))
+
+    seed = F.coalesce(*map(if_rare, rule.seed_sizes)).alias("seed")
+    counted = join_in_lanes(words, counts, "key", "item", "left")
+    return counted.select(seed, "item", "item_place", "item_size").dropna()
 
 
 def _seeded_documents(texts: DataFrame, seeds: DataFrame, rule: LeakRule) -> DataFrame:
@@ -107,14 +108,13 @@ def _seeded_documents(texts: DataFrame, seeds: DataFrame, rule: LeakRule) -> Dat
     def scan(batches: Batches) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches):
             words = hash_words(chunk["text"].to_pylist())
-            keys = window_hashes(words.hashes, rule.seed_words).view(np.int64)
-            rows, places = locate(words.bounds, may_be_seed.passes(keys), rule.seed_words)
+            rows, places, keys = find_windows(words, may_be_seed, rule.seed_sizes)
             seeded, firsts = np.unique(rows, return_index=True)
             bounds = np.append(firsts, len(rows))
             columns = {name: chunk[name].take(seeded) for name in ("doc_id", "text_key")}
             columns["words"] = words.packed(seeded)
             columns["places"] = pa.ListArray.from_arrays(bounds, places - words.bounds[rows])
-            columns["seeds"] = pa.ListArray.from_arrays(bounds, keys[places])
+            columns["seeds"] = pa.ListArray.from_arrays(bounds, keys)
             yield pa.record_batch(columns)
 
     hits = texts.withColumn("text_key", F.xxhash64("doc_id", "text")).mapInArrow(scan, _HITS)

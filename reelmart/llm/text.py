@@ -108,10 +108,3 @@ def window_hashes(values: np.ndarray, size: int) -> np.ndarray:
         hashes *= np.uint64(_BASE)
         hashes += values[offset : offset + count]
     return mix(hashes)
-
-
-def locate(bounds: np.ndarray, places: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Of the windows that start at ``places``, those inside one text: their texts and places."""
-    rows = np.searchsorted(bounds, places, side="right") - 1
-    inside = places + size <= bounds[rows + 1]
-    return rows[inside], places[inside]

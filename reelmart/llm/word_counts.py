@@ -1,4 +1,4 @@
-"""How often chosen words and phrases occur in a whole corpus."""
+"""Where and how often chosen words and phrases occur in a corpus."""
 
 from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
@@ -9,11 +9,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.llm.key_filter import KeyFilter
-from reelmart.llm.text import chunks, hash_words, locate, window_hashes
+from reelmart.llm.text import Words, chunks, hash_words, window_hashes
 
 KEYS_PER_FLUSH = 200_000
 
 
+def find_windows(words: Words, wanted: KeyFilter, sizes: Sequence[int]) -> np.ndarray:
+    """The texts, places and keys of the word windows that pass a filter, in order of place."""
+    found = []
+    for size in sizes:
+        keys = window_hashes(words.hashes, size).view(np.int64)
+        places = wanted.passes(keys)
+        rows = np.searchsorted(words.bounds, places, side="right") - 1
+        is_inside = places + size <= words.bounds[rows + 1]
+        found.append(np.stack([rows, places, keys[places]])[:, is_inside])
+    windows = np.hstack(found)
+    return windows[:, np.argsort(windows[1], kind="stable")]
+
+
 def _as_batch(counts: Counter) -> pa.RecordBatch:
     columns = (pa.array(values, pa.int64()) for values in (counts.keys(), counts.values()))
     return pa.record_batch([*columns], names=["key", "count"])
@@ -31,11 +44,9 @@ def count_windows(texts: DataFrame, wanted: DataFrame, sizes: Sequence[int]) ->
         for chunk in chunks(batches):
             words = hash_words(chunk["text"].to_pylist())
             counts[None] += len(words.hashes)
-            for size in sizes:
-                keys = window_hashes(words.hashes, size).view(np.int64)
-                _, places = locate(words.bounds, may_be_wanted.passes(keys), size)
-                found, times = np.unique(keys[places], return_counts=True)
-                counts.update(dict(zip(found.tolist(), times.tolist())))
+            *_, keys = find_windows(words, may_be_wanted, sizes)
+            found, times = np.unique(keys, return_counts=True)
+            counts.update(dict(zip(found.tolist(), times.tolist())))
             if len(counts) > KEYS_PER_FLUSH:
                 yield _as_batch(counts)
                 counts.clear()
