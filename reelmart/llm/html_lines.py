@@ -37,6 +37,7 @@ FRAME_WORDS = {
     *"newsletter notice pagination popup promo related replies reply share sidebar social".split(),
     *"sponsor sponsored subscribe widget".split(),
 }
+_ARTICLE_WORDS = {"article", "content", "entry", "post", "story"}
 # Names such as "has-sidebar" describe the layout around an article, not a part of it.
 _LAYOUT_NAME = re.compile(r"(?<!\S)(?:\S{1,40}[-_])?(?:has|no|with|without)[-_]\S+", re.IGNORECASE)
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
@@ -62,13 +63,22 @@ class Box:
     end: int = 0
 
 
+@dataclass(eq=False, slots=True)
+class Frame:
+    """An element that is marked as no part of the article, and the prose after its own headline."""
+
+    is_header: bool
+    has_headline: bool = False
+    prose: int = 0
+
+
 class Line(NamedTuple):
     """A block's text, the ``tags`` since the line before, and where it stands."""
 
     text: str
     tags: int
     link_chars: int
-    is_frame: bool
+    frame: Frame | None
     block: str
     box: Box
     form: Box | None
@@ -80,7 +90,7 @@ class _Scope(NamedTuple):
     box: Box
     form: Box | None = None
     is_unseen: bool = False
-    is_frame: bool = False
+    frame: Frame | None = None
     is_link: bool = False
 
 
@@ -103,15 +113,16 @@ class _LineReader(HTMLParser):
         self._scopes, self._open = [_Scope("", "", self.boxes[0])], Counter()
         self._parts, self._tags, self._link_chars = [], 0, 0
 
-    def _marks_frame(self, tag: str, attributes: dict[str, str]) -> bool:
+    def _frame(self, tag: str, attributes: dict[str, str]) -> Frame | None:
         if tag in ("html", "body", "main"):
-            return False
+            return None
         words = _name_words(attributes) if attributes else set()
-        if tag in FRAME_TAGS or attributes.get("role") in FRAME_ROLES or words & FRAME_WORDS:
-            return True
-        # A header inside an article holds its headline.
-        is_header = tag == "header" or "header" in words
-        return is_header and not (self._open["article"] or self._open["main"])
+        # An article within an article is a comment on it.
+        is_frame = tag in FRAME_TAGS or tag == "article" and self._open[tag]
+        if is_frame or attributes.get("role") in FRAME_ROLES or words & FRAME_WORDS:
+            return Frame(is_header=False)
+        heads_article = self._open["article"] or self._open["main"] or words & _ARTICLE_WORDS
+        return Frame(is_header=True) if "header" in {tag, *words} and not heads_article else None
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in BLOCKS:
@@ -124,18 +135,18 @@ class _LineReader(HTMLParser):
         if tag in VOID:
             return
         outer, attributes = self._scopes[-1], {name: value or "" for name, value in attrs}
-        is_frame, box = self._marks_frame(tag, attributes), outer.box
+        frame, box = self._frame(tag, attributes), outer.box
         if tag in CONTAINERS:
             box = Box("main" if attributes.get("role") == "main" else tag, box, len(self.lines))
             self.boxes.append(box)
-        is_unseen = tag in UNSEEN or _is_hidden(attributes) or is_frame and tag not in BLOCKS
+        is_unseen = tag in UNSEEN or _is_hidden(attributes) or bool(frame) and tag not in BLOCKS
         scope = _Scope(
             tag,
             tag if tag in BLOCKS else outer.block,
             box,
             box if tag == "form" else outer.form,
             outer.is_unseen or is_unseen,
-            outer.is_frame or is_frame,
+            frame or outer.frame,
             outer.is_link or tag == "a" and "href" in attributes,
         )
         self._scopes.append(scope)
@@ -173,7 +184,10 @@ class _LineReader(HTMLParser):
         if scope.is_unseen:
             return
         if text := " ".join("".join(self._parts).split()):
-            place = scope.is_frame, scope.block, scope.box, scope.form
+            if frame := scope.frame:
+                frame.prose += (len(text) - self._link_chars) * frame.has_headline
+                frame.has_headline |= scope.block == "h1"
+            place = frame, scope.block, scope.box, scope.form
             self.lines.append(Line(text, self._tags, self._link_chars, *place))
             self._tags = 0
         self._parts, self._link_chars = [], 0

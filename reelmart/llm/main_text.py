@@ -1,12 +1,16 @@
 """The main text of web pages, by text-to-tag ratios.
 
 After Weninger, Hsu and Han, "CETR: content extraction via tag ratios" (2010). The ratios of a
-page's lines are smoothed and split into a dense and a sparse cluster. The content region is the
-container that best holds the dense lines and keeps the sparse ones out, so that an article keeps
-its headline and its short paragraphs. Links, and lines that the markup itself declares to be
-menus, adverts or the like, count as markup rather than as text.
+page's lines are smoothed and split into a dense and a sparse cluster. Links, and lines that the
+markup declares to be menus, adverts, comments or the like, count as markup rather than as text.
+
+The dense lines select a whole container as the content region, so that an article keeps its short
+paragraphs. That is the nearest container around the headline that has enough of them or, on a page
+without a headline, the one that best holds the dense lines and keeps the sparse ones out.
 """
 
+import re
+from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
@@ -19,6 +23,15 @@ from reelmart.llm.text import chunks, whole_text
 
 SMOOTHING_LINES = 1.0
 MAX_LINK_SHARE = 0.6
+# More characters than the motto of a site or the lead of an article has.
+ARTICLE_CHARS = 300
+# No more characters than the name and date above a comment have.
+BYLINE_CHARS = 50
+_THREAD_TITLE = re.compile(
+    r"(\d+ |reader |user |leave an? )?"
+    r"(comments?|repl(y|ies)|responses?|kommentare?|commentaires?|comentarios?)( \(\d+\))?:?",
+    re.IGNORECASE,
+)
 
 
 def _is_link_list(line: Line) -> bool:
@@ -43,46 +56,107 @@ def upper_cluster(values: np.ndarray) -> np.ndarray:
     return values >= ordered[explained.argmax()]
 
 
-def _content_region(lines: Sequence[Line], boxes: Sequence[Box], sigma: float) -> Box | None:
-    chars = np.array([len(line.text) for line in lines])
-    is_frame = np.array([line.is_frame for line in lines])
-    is_prose = ~is_frame & ~np.array([*map(_is_link_list, lines)])
-    prose = (chars - [line.link_chars for line in lines]) * is_prose
-    if not prose.any():
+def _is_frame(line: Line) -> bool:
+    """An element with a headline and an article's worth of prose is no frame, whatever its name."""
+    return line.frame is not None and line.frame.prose < ARTICLE_CHARS
+
+
+def _in_threads(lines: Sequence[Line], boxes: Sequence[Box]) -> np.ndarray:
+    """The lines of unmarked comments: under such a title, or in sibling boxes with bylines."""
+
+    def has_byline(box: Box) -> bool:
+        first, second = lines[box.start : box.start + 2]
+        is_plain = box.tag != "td" and first.block in ("article", "div", "section")
+        return is_plain and len(first.text) <= BYLINE_CHARS < len(second.text)
+
+    headlines = np.append(0, np.cumsum([line.block == "h1" for line in lines]))
+    parts = [box for box in boxes if 0 < box.start < box.end - 1]
+    parts = [box for box in parts if 0 < headlines[box.start] == headlines[box.end]]
+    posts = [*filter(has_byline, parts)]
+    siblings = Counter(box.parent for box in posts)
+    threads = [box for box in parts if _THREAD_TITLE.fullmatch(lines[box.start].text)]
+    inside = np.zeros(len(lines), bool)
+    for box in threads + [box for box in posts if siblings[box.parent] > 1]:
+        inside[box.start : box.end] = True
+    return inside
+
+
+class _Page:
+    """A page's lines with running totals of their dense prose, and of that less all sparse text."""
+
+    def __init__(self, lines: Sequence[Line], boxes: Sequence[Box], sigma: float):
+        self.lines, self.boxes = lines, boxes
+        self.is_frame = np.array([*map(_is_frame, lines)]) | _in_threads(lines, boxes)
+        chars = np.array([len(line.text) for line in lines])
+        is_prose = ~self.is_frame & ~np.array([*map(_is_link_list, lines)])
+        prose = (chars - [line.link_chars for line in lines]) * is_prose
+        ratios = np.log1p(prose / np.maximum([line.tags for line in lines], 1))
+        is_dense = upper_cluster(smooth(ratios, sigma) * is_prose)
+        self._dense = np.append(0, (prose * is_dense).cumsum())
+        self._gains = np.append(0, np.where(is_dense, prose, -chars * ~self.is_frame).cumsum())
+        self.enough = max(1, min(ARTICLE_CHARS, self._dense[-1] / 3))
+
+    def dense(self, box: Box, start: int = 0) -> int:
+        return self._dense[box.end] - self._dense[max(start, box.start)]
+
+    def gain(self, box: Box) -> int:
+        return self._gains[box.end] - self._gains[box.start]
+
+    def headline(self) -> int | None:
+        """The last main heading before the page's prose begins in earnest."""
+        places = [place for place, line in enumerate(self.lines) if line.block == "h1"]
+        places = [place for place in places if not self.is_frame[place]]
+        for place, end in zip(places, [*places[1:], len(self.lines)]):
+            if self._dense[end] - self._dense[place] >= self.enough:
+                return place
         return None
-    ratios = np.log1p(prose / np.maximum([line.tags for line in lines], 1))
-    is_dense = upper_cluster(smooth(ratios, sigma) * is_prose)
-    gains = np.append(0, np.where(is_dense, prose, -chars * ~is_frame).cumsum())
-    dense = np.append(0, (prose * is_dense).cumsum())
-
-    def within(totals: np.ndarray, box: Box) -> int:
-        return totals[box.end] - totals[box.start]
 
-    # Among equals the innermost container wins, which comes last.
-    best = max((box for box in reversed(boxes) if within(dense, box)), key=lambda box: within(gains, box))
-    for tag in ("article", "main"):
-        declared = [box for box in boxes if box.tag == tag and within(dense, box)]
-        if declared:
-            return max(declared, key=lambda box: within(dense, box))
-    return best
+    def region(self) -> tuple[Box, int]:
+        """The container of the article, and the line with which it begins."""
+        filled, headline = [box for box in self.boxes if self.dense(box)], self.headline()
+        if headline is None:
+            # Among equals the innermost container wins, which comes last.
+            region = max(reversed(filled), key=self.gain)
+        else:
+            region = self.lines[headline].box
+            while region.tag != "article" and self.dense(region, headline) < self.enough:
+                region = region.parent
+        articles = [box for box in filled if box.tag == "article"]
+        for box in sorted(articles, key=self.dense, reverse=True):
+            overlaps = box.start < region.end and region.start < box.end
+            if overlaps and 2 * self.dense(box) >= self.dense(region):
+                return box, box.start - (headline == box.start - 1)
+        return region, region.start if headline is None else headline
+
+    def end_of(self, region: Box, start: int) -> int:
+        """An undeclared article ends at the first sparse box that follows all its own prose."""
+        own = (place for place in range(start, region.end) if self.lines[place].box is region)
+        last = max((place for place in own if len(self.lines[place].text) > BYLINE_CHARS), default=start)
+        for box in self.boxes if region.tag != "article" else ():
+            is_after = box.start > last and self._dense[box.start] - self._dense[start] >= self.enough
+            if box.parent is region and is_after and box.end - box.start > 2 and self.gain(box) < 0:
+                return box.start
+        return region.end
 
 
 def main_text(html: str, sigma: float = SMOOTHING_LINES) -> str:
     """The blocks of one page's article, joined by line feeds."""
     lines, boxes = read_lines(html)
-    if not lines or not (region := _content_region(lines, boxes, sigma)):
+    if not lines or not (page := _Page(lines, boxes, sigma)).dense(boxes[0]):
         return ""
+    region, start = page.region()
 
-    def belongs(line: Line) -> bool:
+    def belongs(place: int) -> bool:
+        line = lines[place]
+        if page.is_frame[place]:
+            is_title = line.frame and line.frame.is_header and line.block == "h1"
+            return is_title and region.tag not in ("", "body")
         is_form = line.form and (line.form.start > region.start or line.form.end < region.end)
         is_menu = _is_link_list(line) and line.block != "p" and line.block not in HEADINGS
-        return not (line.is_frame or is_form or is_menu)
+        return not (is_form or is_menu)
 
-    # A headline often stands just before the container of its paragraphs.
-    start = region.start - (region.start > 0 and lines[region.start - 1].block == "h1")
-    has_headline = any(line.block == "h1" for line in lines[region.start : region.end])
-    chosen = lines[region.start if has_headline else start : region.end]
-    return "\n".join(line.text for line in chosen if belongs(line))
+    places = filter(belongs, range(start, page.end_of(region, start)))
+    return "\n".join(lines[place].text for place in places)
 
 
 def extract_main_text(
