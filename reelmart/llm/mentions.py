@@ -12,7 +12,7 @@ MIN_IDENTIFIER_DIGITS = 4
 
 
 def _digits(text: str) -> list[int]:
-    return [int(character) for character in text if character.isdigit()]
+    return [int(character) for character in text if character.isdecimal()]
 
 
 def _is_address(text: str) -> bool:
@@ -26,6 +26,10 @@ def _is_card(text: str) -> bool:
     return 16 <= len(digits) <= 19 and luhn % 10 == 0
 
 
+def _is_identifier(token: str) -> bool:
+    return not token.isalpha() and ("@" in token or len(_digits(token)) >= MIN_IDENTIFIER_DIGITS)
+
+
 class SeedRule(NamedTuple):
     kind: str
     pattern: "regex.Pattern"
@@ -73,9 +77,9 @@ def _mentions_in_line(line: str) -> Iterator[Mention]:
     yield from seeds
     reached = [0, *accumulate((seed.end for seed in seeds), max)]
     for token in _TOKEN.finditer(line):
-        if "@" in token[0] or not token[0].isalpha() and len(_digits(token[0])) >= MIN_IDENTIFIER_DIGITS:
-            if reached[bisect_left(seeds, (token.end(),))] <= token.start():
-                yield Mention(*token.span(), is_refused=token.end() in refused)
+        start, end = token.span()
+        if _is_identifier(token[0]) and reached[bisect_left(seeds, (end,))] <= start:
+            yield Mention(start, end, is_refused=end in refused)
 
 
 def find_mentions(text: str) -> Iterator[Mention]:
