@@ -19,10 +19,10 @@ CANDIDATE = "|".join(
         r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----[^-]*+(?:-----END [A-Z ]{0,20}PRIVATE KEY-----)?",
         # A web token, or any long run of letters and digits.
         rf"(?<!{_TOKEN})(?:eyJ[\w-]{{8,}}+\.[\w-]{{8,}}+\.[\w-]{{8,}}+"
-        rf"|(?={_TOKEN}{{16}}){_NO_PLAIN_WORD}{_TOKEN}++(?:==?(?![\w\"'=]))?)",
+        rf"|(?={_TOKEN}{{16}}){_NO_PLAIN_WORD}{_TOKEN}++(?:==?+(?![\"']?\w))?)",
         # A password in an address, or an assigned value.
         r"(?<=[=:\"' ])(?:(?<=:)(?<=://[^\s:/@]{1,40}:)[^\s@/]{4,80}+(?=@)"
-        r"|(?<=[=:][\"' ]?|[=:] [\"'])(?!//)[^\s\"',;]{8,}+)",
+        r"|(?<=[=:][\"' ]?|[=:] [\"'])(?!//)[^\s\"',;:=]{8,}+)",
     ]
 )
 # Only a text with a match of this much cheaper pattern can have a candidate.
