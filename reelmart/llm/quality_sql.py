@@ -7,10 +7,13 @@ WITH split AS (
            list_filter(string_split(body, chr(10)),
                        lambda line: regexp_matches(line, '[^\x20\x09-\x0D]')) AS lines
     FROM documents
+), placed AS (
+    SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM split
 ), windows AS (
-    SELECT doc_id, unnest(range(1, len(words) - 1)) AS place,
-           unnest(list_transform(range(1, len(words) - 1), lambda i: words[i:i + 2])) AS three
-    FROM split
+    SELECT doc_id, place,
+           word || ' ' || lead(word) OVER in_text || ' ' || lead(word, 2) OVER in_text AS three
+    FROM placed WINDOW in_text AS (PARTITION BY doc_id ORDER BY place)
+    QUALIFY three IS NOT NULL
 ), repeated AS (
     SELECT doc_id, place FROM windows QUALIFY count(*) OVER (PARTITION BY doc_id, three) > 1
 ), covered AS (
