@@ -63,7 +63,7 @@ def salted_join(
 
 
 def _in_lanes(rows: DataFrame, spread_by: str) -> DataFrame:
-    lanes = min(shuffle_partitions(rows.sparkSession), MAX_LANES)
+    lanes = min(shuffle_partitions(rows.sparkSession) * SALTS_PER_PARTITION, MAX_LANES)
     return rows.withColumn(_LANE, F.pmod(F.xxhash64(spread_by), F.lit(lanes)).cast("short"))
 
 
@@ -82,7 +82,7 @@ def join_in_lanes(
 
 
 def with_group_summary(
-    rows: DataFrame, key: str, spread_by: str, having: str, **summary: Column
+    rows: DataFrame, key: str, spread_by: str, having: str, /, **summary: Column
 ) -> DataFrame:
     """The rows of the groups for which ``having`` holds, each with its group's aggregates.
 
