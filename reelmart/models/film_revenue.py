@@ -16,8 +16,8 @@ EFFECT_PENALTY = 1.0
 PREDICTION_PENALTY = 8.0
 WHOLE_VOCABULARY = 2**30
 # Traits are hashed into weights, which bounds the predictor however many names there are.
-WEIGHTS_PER_FILM = 16
-MIN_WEIGHTS, MAX_WEIGHTS = 2**13, 2**18
+WIDTH = 2**16
+PREDICTION_TOLERANCE = 1e-4
 
 # The traits of a film, as SQL for each factor's array of labels.
 EXPLAINING_TRAITS = {
@@ -69,9 +69,7 @@ def factor_effects(facts: DataFrame, movies: DataFrame) -> DataFrame:
 
     encoder = CountVectorizer(inputCol="traits", outputCol="features", vocabSize=WHOLE_VOCABULARY)
     encoding = encoder.fit(films)
-    model = fit_ridge(
-        encoding.transform(films), "log_revenue", EFFECT_PENALTY, maxIter=1000, tol=1e-10
-    )
+    model = fit_ridge(encoding.transform(films), "log_revenue", EFFECT_PENALTY, tolerance=1e-10)
     baseline = F.when(F.col("factor") == INTERCEPT, 0.0).otherwise(model.intercept)
     effect = (F.col("prediction") - baseline).alias("effect")
     return model.transform(encoding.transform(traits)).select("factor", "label", "films", effect)
@@ -93,14 +91,12 @@ def predicted_revenue(
     is_earlier = F.col("release_date_id") < F.lit(train_before)
     training, later = films.where(is_earlier), films.where(~is_earlier)
 
-    training_films = training.count()
-    if training_films == 0:
+    if training.isEmpty():
         predicted = later.withColumn("prediction", F.lit(None).cast("double"))
     else:
-        weights = min(max(training_films * WEIGHTS_PER_FILM, MIN_WEIGHTS), MAX_WEIGHTS)
-        hashing = HashingTF(inputCol="traits", outputCol="features", numFeatures=weights)
+        hashing = HashingTF(inputCol="traits", outputCol="features", numFeatures=WIDTH)
         examples = hashing.transform(training)
-        model = fit_ridge(examples, "log_revenue", PREDICTION_PENALTY, maxIter=30)
+        model = fit_ridge(examples, "log_revenue", PREDICTION_PENALTY, PREDICTION_TOLERANCE)
         predicted = model.transform(hashing.transform(later))
     return predicted.selectExpr(
         "title", "log_revenue AS actual_log_revenue", "prediction AS predicted_log_revenue"

@@ -4,15 +4,17 @@ from datetime import date
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexer
+from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.functions.text import NOT_AVAILABLE
 from reelmart.runtime.caching import cached
 
-# The model knows the commonest words only, which bounds its size however many plots there are.
-VOCABULARY_SIZE = 2**17
+# All words are hashed into this many features, which bounds the model however many there are.
+WIDTH = 2**16
+# Most features are empty in most genres, so each may add only a small imaginary count.
+SMOOTHING = 0.05
 
 
 def predicted_genres(movies: DataFrame, train_before: date) -> DataFrame:
@@ -20,8 +22,7 @@ def predicted_genres(movies: DataFrame, train_before: date) -> DataFrame:
 
     The model is multinomial naive Bayes over every word of a plot.
     """
-    # A marker word keeps the vocabulary from being empty when no plot has any word.
-    words = F.expr(r"array_append(regexp_extract_all(lower(plot), '[\\p{L}\\p{N}]+', 0), '.')")
+    words = F.regexp_extract_all(F.lower("plot"), F.lit(r"[\p{L}\p{N}]+"), 0)
     films = movies.where(F.col("plot") != NOT_AVAILABLE).select(
         "title", F.get("genre", 0).alias("known_genre"), "release_date_id", words.alias("words")
     )
@@ -34,8 +35,8 @@ def predicted_genres(movies: DataFrame, train_before: date) -> DataFrame:
             return others.selectExpr("title", "known_genre", "string(NULL) AS predicted_genre")
         stages = [
             StringIndexer(inputCol="known_genre", outputCol="label"),
-            CountVectorizer(inputCol="words", outputCol="features", vocabSize=VOCABULARY_SIZE),
-            NaiveBayes(),
+            HashingTF(inputCol="words", outputCol="features", numFeatures=WIDTH),
+            NaiveBayes(smoothing=SMOOTHING),
         ]
         genres, counting, classifier = Pipeline(stages=stages).fit(training).stages
 

@@ -1,20 +1,28 @@
 """Ridge regression with a penalty in the units of the textbook formula."""
 
+import warnings
+
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+MAX_ITERATIONS = 1000
+
 
 def fit_ridge(
-    examples: DataFrame, label: str, penalty: float, **solver_settings
+    examples: DataFrame, label: str, penalty: float, tolerance: float = 1e-6
 ) -> LinearRegressionModel:
     """Minimize the squared errors plus ``penalty`` times the squared weights of ``features``.
 
     The intercept is not penalized. MLlib averages the errors and measures them in standard
-    deviations of the label, so the penalty is converted to that scale.
+    deviations of the label, so the penalty is converted to that scale. The solver runs until it
+    is within ``tolerance``, and warns if it doesn't get there.
     """
     size, spread = examples.agg(F.count("*"), F.stddev_pop(label)).first()
     regression = LinearRegression(
-        labelCol=label, regParam=penalty * spread / size, standardization=False, **solver_settings
+        labelCol=label, regParam=penalty * spread / size, standardization=False, tol=tolerance
     )
-    return regression.fit(examples)
+    model = regression.setMaxIter(MAX_ITERATIONS).fit(examples)
+    if model.summary.totalIterations >= MAX_ITERATIONS:
+        warnings.warn(f"the fit of {label} has not converged", RuntimeWarning, stacklevel=2)
+    return model

@@ -16,8 +16,6 @@ MIN_DECAY_DAYS = 7
 # A slope above this is too flat to have a half-life.
 FLAT_SLOPE = -1e-6
 FORECAST_PENALTY = 1.0
-# Forecasts stay within this factor of the early revenue, whatever a tiny training set suggests.
-MAX_LOG_RATIO = 20.0
 SHAPE_WEEKS = 4
 SHAPE_CLUSTERS = 3
 
@@ -78,8 +76,7 @@ def fortnight_forecasts(facts: DataFrame, movies: DataFrame, train_before: date)
         forecast = F.lit(None).cast("double")
     else:
         upcoming = fit_ridge(training, "log_ratio", FORECAST_PENALTY).transform(upcoming)
-        log_ratio = F.greatest(F.least("prediction", F.lit(MAX_LOG_RATIO)), F.lit(-MAX_LOG_RATIO))
-        forecast = F.col("early_revenue") * F.exp(log_ratio)
+        forecast = F.col("early_revenue") * F.exp("prediction")
     return upcoming.select(
         "title", "early_revenue", "later_revenue", forecast.alias("forecast_revenue")
     )

@@ -1,5 +1,6 @@
 """K-means with a start that depends on no random seed."""
 
+import warnings
 from collections.abc import Sequence
 from statistics import fmean
 
@@ -18,7 +19,8 @@ def fit_clusters(points: DataFrame, columns: Sequence[str], k: int) -> Column:
 
     Clusters are numbered from 1 by descending mean of the first column; there are fewer only if
     there are fewer distinct points. Each iteration is one aggregate over ``points``, which should
-    be cached or stored. Iterating stops when hardly a point is nearer to another cluster's mean.
+    be cached or stored. Iterating stops when hardly a point is nearer to another cluster's mean,
+    or with a warning after ``MAX_ITERATIONS``.
     """
     bounds = _natural_breaks(points, columns[0], k)
     assignment = sum(((F.col(columns[0]) > bound).cast("int") for bound in bounds), F.lit(0))
@@ -33,6 +35,9 @@ def fit_clusters(points: DataFrame, columns: Sequence[str], k: int) -> Column:
         if moved_share <= SETTLED_SHARE and len(new_means) <= len(means):
             break
         assignment, means = proposal, new_means
+    else:
+        if means:
+            warnings.warn("the clusters have not settled", RuntimeWarning, stacklevel=2)
 
     order = sorted(means, key=means.get, reverse=True)
     return F.array_position(F.lit(order).cast("array<int>"), assignment).cast("int")

@@ -9,7 +9,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from reelmart.models import film_revenue, genres, run_curves
+from reelmart.models import film_revenue, genres, ridge, run_curves
+from reelmart.operators import clustering
 from reelmart.queries import analytics, analytics_sql, quality, quality_sql
 from reelmart.sources.inputs import read_inputs
 from tests.support import as_dict, assert_same_rows, rows_of, run_sql
@@ -138,6 +139,15 @@ def test_predictions_are_null_only_without_training_films(spark, awkward_dir, qu
     assert {row[-1] for row in query(spark, awkward_dir, BEFORE_ALL_FILMS).collect()} == {None}
 
 
+def test_a_fit_that_runs_out_of_iterations_says_so(spark, small_dir, monkeypatch):
+    monkeypatch.setattr(ridge, "MAX_ITERATIONS", 1)
+    with pytest.warns(RuntimeWarning, match="not converged"):
+        analytics.predict_film_revenue(spark, small_dir)
+    monkeypatch.setattr(clustering, "MAX_ITERATIONS", 0)
+    with pytest.warns(RuntimeWarning, match="not settled"):
+        analytics.cluster_run_shapes(spark, small_dir)
+
+
 def test_run_shapes_form_three_tight_clusters(spark, large_dir):
     rows = rows_of(analytics.cluster_run_shapes(spark, large_dir))
     assert_same_rows([row[:5] for row in rows], run_sql(large_dir, analytics_sql.WEEK_SHARES)[1])
