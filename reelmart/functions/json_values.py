@@ -1,10 +1,13 @@
 """Reading JSON text as variant values."""
 
+import uuid
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_END_MARK = '["end of text"]'
+# Random, so that no text can bring the mark along.
+_END_MARK = f'["{uuid.uuid4().hex}"]'
 
 
 def _parse_whole(text: Column | str, value_type: str) -> Column:

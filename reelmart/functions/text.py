@@ -1,11 +1,14 @@
 """Typed values out of loosely formatted text. Unreadable text gives null, never an error."""
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 NOT_AVAILABLE = "N/A"
 LIST_SEPARATOR = ", "
 
+_GROUPED_DIGITS = r"(?:\d++|\d{1,3}(?:,\d{3})++)"
 _YEAR = r"(?!0000)\d{4}"
 _YEAR_RANGE = rf"\A({_YEAR})(?:[-–]({_YEAR})?)?\z"
 
@@ -28,11 +31,11 @@ def integer(text: Column) -> Column:
     return _if_shaped(text, r"[+-]?\d+").try_cast("bigint")
 
 
-def amount(text: Column, *decorations: str) -> Column:
-    """The integer left when units and separators such as ``$``, ``,`` or `` min`` are removed."""
-    for decoration in decorations:
-        text = F.replace(text, F.lit(decoration), F.lit(""))
-    return text.try_cast("bigint")
+def amount(text: Column, prefix: str = "", suffix: str = "") -> Column:
+    """An integer like ``1234`` or ``1,234``, with or without its unit before or after it."""
+    unit_before, unit_after = re.escape(prefix), re.escape(suffix)
+    shaped = _if_shaped(text, rf"\s*[+-]?(?:{unit_before})?{_GROUPED_DIGITS}(?:{unit_after})?\s*")
+    return F.regexp_replace(shaped, r"[^\d-]", "").try_cast("bigint")
 
 
 def iso_date(text: Column) -> Column:

@@ -71,7 +71,7 @@ def _attributes(document: Column) -> dict[str, Column]:
         "end_year_date_id": end_year,
         "rated": document["Rated"],
         "release_date_id": written_date(document["Released"]),
-        "length_min": amount(document["Runtime"], " min"),
+        "length_min": amount(document["Runtime"], suffix=" min"),
         "genre": split_list(document["Genre"]),
         "directors": split_list(document["Director"]),
         "writers": split_list(document["Writer"]),
@@ -84,9 +84,9 @@ def _attributes(document: Column) -> dict[str, Column]:
         "imdb_id": document["imdbID"],
         "is_series": is_series,
         "dvd_release_date_id": written_date(document["DVD"]),
-        "boxoffice": amount(document["BoxOffice"], "$", ","),
+        "boxoffice": amount(document["BoxOffice"], prefix="$"),
         "production": null_if_token(document["Production"], NOT_AVAILABLE),
-        "imdb_votes": F.when(~is_series, amount(document["imdbVotes"], ",")),
+        "imdb_votes": F.when(~is_series, amount(document["imdbVotes"])),
         "imdb_rating": document["imdbRating"],
         "ratings": document["Ratings"],
     }

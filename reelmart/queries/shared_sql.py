@@ -134,9 +134,10 @@ def _members(key: str) -> str:
     return f"string_split(nullif(doc ->> '{key}', 'N/A'), ', ')"
 
 
-def _amount(key: str, decoration: str) -> str:
-    digits = f"regexp_replace(doc ->> '{key}', '{decoration}', '', 'g')"
-    return rf"try_cast(regexp_extract({digits}, '^\s*[+-]?\d+\s*$') AS BIGINT)"
+def _amount(key: str, before: str = "", after: str = "") -> str:
+    shape = rf"\s*[+-]?{before}(\d+|\d\d?\d?(,\d\d\d)+){after}\s*"
+    digits = f"translate(doc ->> '{key}', '$, min', '')"
+    return f"CASE WHEN (doc ->> '{key}') SIMILAR TO '{shape}' THEN try_cast({digits} AS BIGINT) END"
 
 
 # The film attributes of a JSON column named doc.
@@ -146,7 +147,7 @@ FILM_ATTRIBUTES = f"""
     {_year("6:9")} AS end_year_date_id,
     doc ->> 'Rated' AS rated,
     {_written_date("Released")} AS release_date_id,
-    {_amount("Runtime", " min")} AS length_min,
+    {_amount("Runtime", after="( min)?")} AS length_min,
     {_members("Genre")} AS genre,
     {_members("Director")} AS directors,
     {_members("Writer")} AS writers,
@@ -159,10 +160,10 @@ FILM_ATTRIBUTES = f"""
     doc ->> 'imdbID' AS imdb_id,
     coalesce(doc ->> 'Type', 'series') = 'series' AS is_series,
     {_written_date("DVD")} AS dvd_release_date_id,
-    {_amount("BoxOffice", "[$,]")} AS boxoffice,
+    {_amount("BoxOffice", before="[$]?")} AS boxoffice,
     nullif(doc ->> 'Production', 'N/A') AS production"""
 
-VOTES = _amount("imdbVotes", ",")
+VOTES = _amount("imdbVotes")
 
 JOINED_LISTS = ", ".join(
     f"if({name} IS NULL, NULL, coalesce(array_to_string({name}, '|'), '')) AS {name}"

@@ -58,6 +58,14 @@ def test_iso_dates_and_integers_are_strict(evaluate):
     assert evaluate(text.integer, integers) == integers
 
 
+def test_amounts_must_have_their_shape(evaluate):
+    dollars = {"$1,234,567": 1234567, "$12": 12, "1234": 1234, " -$1,000 ": -1000}
+    dollars |= dict.fromkeys(["1$2,,3", "$1,23", "$,123", "$$1", "1$", "£1", "$", "$" + "9" * 20])
+    assert evaluate(lambda value: text.amount(value, prefix="$"), dollars) == dollars
+    minutes = {"101 min": 101, "7": 7, **dict.fromkeys(["1 min0", "1 h 30 min", " min"])}
+    assert evaluate(lambda value: text.amount(value, suffix=" min"), minutes) == minutes
+
+
 def test_year_ranges(evaluate):
     expected = {"2020": [2020, None], "2018-2020": [2018, 2020], "2018–2020": [2018, 2020]}
     expected |= {"2019–": [2019, None], "N/A": [None, None], "20": [None, None]}
@@ -85,7 +93,7 @@ def test_csv_fields_stop_at_bad_quoting(evaluate):
 def test_json_text_must_be_exactly_one_value(evaluate):
     expected = {' {"b": 1, "a": 2, "a": 3} ': '{"a":3,"b":1}', "null": "null", "[]": "[]"}
     expected |= dict.fromkeys(["", " ", "[1] x", "[1],[2]", "[1]]", "[1],[2]]", "[1", None])
-    expected |= dict.fromkeys(["['a']", "NaN", "[01]", "[1,]"])
+    expected |= dict.fromkeys(["['a']", "NaN", "[01]", "[1,]", '[1],["end of text"]] junk'])
     assert evaluate(lambda value: F.to_json(json_values.parse_value(value)), expected) == expected
 
 
