@@ -2,8 +2,10 @@
 
 import argparse
 import os
+import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, fields, replace
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,6 +20,7 @@ from reelmart.plans.marts import (
     rank_factor,
 )
 from reelmart.queries.catalog import all_queries
+from reelmart.repair import repair_star
 from reelmart.reports.feed_files import RECENT_MINUTES, recent
 from reelmart.runtime.files import Folder
 from reelmart.runtime.session import build_session
@@ -28,6 +31,8 @@ from reelmart.streaming.cycle import WarehouseCycle
 from reelmart.streaming.landing import detail_landing, revenue_landing
 from reelmart.streaming.lookups import DetailFetcher, LookupSettings
 from reelmart.streaming.marts import mart_refresh, rebuild_marts
+from reelmart.streaming.outbox import LookupRequests
+from reelmart.streaming.rollback import roll_back
 from reelmart.streaming.staging import refresh_staging
 from reelmart.streaming.star import LOADS, star_load
 from reelmart.warehouse import ADOPTABLE_TABLES, Warehouse
@@ -109,9 +114,36 @@ def _fetch_details(spark: SparkSession, args: Arguments) -> None:
     DetailFetcher(_warehouse(spark, args), _feed(spark, args.details), *lookup).run()
 
 
+def _request_lookups(spark: SparkSession, args: Arguments) -> None:
+    """put a lookup request into the outbox if revenue rows have landed"""
+    requests = LookupRequests(_warehouse(spark, args), _lookup_settings(args))
+    if args.now:
+        requests.send(f"by-hand-{uuid.uuid4().hex}")
+    else:
+        _consume(requests.sender(), args)
+
+
+def _serve_lookups(spark: SparkSession, args: Arguments) -> None:
+    """serve the requests in the outbox, each by its own settings"""
+    warehouse = _warehouse(spark, args)
+    fetcher = DetailFetcher(warehouse, _feed(spark, args.details), _service(spark, args))
+    _consume(LookupRequests(warehouse).receiver(fetcher), args)
+
+
+def _roll_back(spark: SparkSession, args: Arguments) -> None:
+    """withdraw the revenue rows loaded in a period from staging"""
+    roll_back(_warehouse(spark, args), args.start, args.end)
+
+
+def _repair_star(spark: SparkSession, args: Arguments) -> None:
+    """write a copy of the star in which all keys hold"""
+    outcomes = repair_star(_warehouse(spark, args).star(), Folder(spark, args.target), utc_now())
+    outcomes.groupBy("table_name", "outcome").count().orderBy("table_name", "outcome").show()
+
+
 def _load_star(spark: SparkSession, args: Arguments) -> None:
     """merge unread changes into the star"""
-    _consume(star_load(_warehouse(spark, args), args.part), args)
+    _consume(star_load(_warehouse(spark, args), args.part, over_staging=args.over_staging), args)
 
 
 def _refresh_marts(spark: SparkSession, args: Arguments) -> None:
@@ -120,13 +152,14 @@ def _refresh_marts(spark: SparkSession, args: Arguments) -> None:
 
 
 def _rebuild_marts(spark: SparkSession, args: Arguments) -> None:
-    """compute the marts anew from the whole star"""
-    rebuild_marts(_warehouse(spark, args))
+    """compute some or all marts anew from the whole star"""
+    rebuild_marts(_warehouse(spark, args), args.factors)
 
 
 def _rank(spark: SparkSession, args: Arguments) -> None:
     """rank the most successful labels of a factor"""
-    _present(rank_factor(_warehouse(spark, args).marts.read(), args.factor, args.size), args)
+    mart = _warehouse(spark, args).marts[args.factor].read()
+    _present(rank_factor(mart, args.factor, args.size), args)
 
 
 def _errors(spark: SparkSession, args: Arguments) -> None:
@@ -162,11 +195,16 @@ def _count_or_any(text: str) -> int | None:
     return None if text == "any" else int(text)
 
 
-def _lookup_options(required: bool) -> argparse.ArgumentParser:
+def _service_options(required: bool) -> argparse.ArgumentParser:
     options = argparse.ArgumentParser(add_help=False)
     service = options.add_mutually_exclusive_group(required=required)
     service.add_argument("--service", metavar="URL", help=f"its key is in ${API_KEY_VARIABLE}")
     service.add_argument("--recorded", metavar="PATH", help="Parquet table of recorded answers")
+    return options
+
+
+def _lookup_options() -> argparse.ArgumentParser:
+    options = argparse.ArgumentParser(add_help=False)
     add = options.add_argument
     add("--full", dest="delta", action="store_false", help="check all revenues, not only changes")
     add("--limit", type=int, help="ask for at most so many titles")
@@ -198,16 +236,30 @@ def _parser() -> argparse.ArgumentParser:
     minutes = _option("--minutes", type=int, default=RECENT_MINUTES)
     query = _option("name", choices=sorted(all_queries()), metavar="NAME", help="%(choices)s")
     tables = (_option(f"--{name.replace('_', '-')}", metavar="PATH") for name in ADOPTABLE_TABLES)
+    lookup, service = _lookup_options(), _service_options(required=True)
+    now = _option("--now", action="store_true", help="send one even if nothing has landed")
+    factors = _option("--factors", nargs="+", choices=ALL_FACTORS, default=ALL_FACTORS)
+    period = (_option(end, type=datetime.fromisoformat, help="in UTC") for end in ("start", "end"))
+    by_change = _option(
+        "--latest-change-wins",
+        dest="over_staging",
+        action="store_false",
+        help="for changes that didn't go through this warehouse's staging",
+    )
 
     command("adopt", _adopt, warehouse, *tables)
-    command("run", _run, warehouse, revenues, details, _lookup_options(False), watch)
+    command("run", _run, warehouse, revenues, details, _service_options(False), lookup, watch)
     command("ingest", _ingest, warehouse, revenues, watch)
     command("load-details", _load_details, warehouse, details, watch)
     command("stage", _stage, warehouse)
-    command("fetch-details", _fetch_details, warehouse, details, _lookup_options(True))
-    command("load-star", _load_star, warehouse, part, watch)
+    command("fetch-details", _fetch_details, warehouse, details, service, lookup)
+    command("request-lookups", _request_lookups, warehouse, lookup, now, watch)
+    command("serve-lookups", _serve_lookups, warehouse, details, service, watch)
+    command("roll-back", _roll_back, warehouse, *period)
+    command("load-star", _load_star, warehouse, part, by_change, watch)
+    command("repair-star", _repair_star, warehouse, _option("target", help="a new folder"))
     command("refresh-marts", _refresh_marts, warehouse, watch)
-    command("rebuild-marts", _rebuild_marts, warehouse)
+    command("rebuild-marts", _rebuild_marts, warehouse, factors)
     command("rank", _rank, warehouse, _option("factor", choices=ALL_FACTORS), size, output)
     command("errors", _errors, warehouse, minutes, output)
     command("compact", _compact, warehouse)

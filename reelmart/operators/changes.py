@@ -71,19 +71,19 @@ def best_arrivals(batch: DataFrame, keys: Sequence[str], order_by: Sequence[str]
     )
 
 
-def refresh_latest(stored: DataFrame, arrivals: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The images of the keys in ``best_arrivals``, given a latest-wins table's stored rows.
+def refresh_latest(arrivals: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The images of the keys in ``best_arrivals``, each matched with its ``stored`` row.
 
     An arrival that is older than the stored row is counted in ``versions_seen`` but loses, so
     the outcome depends neither on the order of rows nor on how they are batched.
     """
-    old = F.struct(*arrivals.schema["new"].dataType.names).alias("old")
-    current = stored.select(*keys, old, F.col("versions_seen").alias("_seen_before"))
-    return arrivals.join(current, list(keys), "left").select(
+    values = (f"stored.{name}" for name in arrivals.schema["new"].dataType.names)
+    old = F.when(F.isnotnull("stored"), F.struct(*values))
+    return arrivals.select(
         *keys,
-        "old",
-        F.greatest("old", "new").alias("new"),
-        (F.col("versions_seen") + F.zeroifnull("_seen_before")).alias("versions_seen"),
+        old.alias("old"),
+        F.greatest(old, "new").alias("new"),
+        (F.col("versions_seen") + F.zeroifnull("stored.versions_seen")).alias("versions_seen"),
     )
 
 

@@ -2,11 +2,9 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelmart.operators.latest import version
-
 
 def member_ids(dimension: DataFrame, on: str, key_as: str) -> DataFrame:
     """Each member's id. A member that is stored twice goes by its lowest id."""
@@ -51,33 +49,22 @@ def missing_keys(
     return missing.orderBy(on).limit(limit) if limit else missing
 
 
-def replay_orphans(
-    parked: DataFrame,
-    arrivals: DataFrame,
-    parents: DataFrame,
-    on: str,
-    keys: Sequence[str],
-    order_by: Sequence[str],
-) -> DataFrame:
-    """Match new and parked rows with their parents, keeping the latest row of each key.
+def replay_orphans(contested: DataFrame, winner: Column, parents: DataFrame, on: str) -> DataFrame:
+    """Decide which keys are ready, which wait for their parent, and which wait no longer.
 
-    The result has the columns of ``parents``, which must be unique by ``on``, and two flags:
-    ``is_ready`` if the parent exists, and ``moves`` if the row is to be parked or unparked.
+    ``contested`` has a row per key, with its parked version as ``stored``. ``winner`` is the
+    version that counts, or null if none is left. The result has its fields, the columns of
+    ``parents``, which must be unique by ``on``, and the flags ``is_ready``, ``waits`` and
+    ``moves``; the last says that the key's parked row is to be written or deleted.
     """
-    candidate = version(parked, keys, order_by).alias("row")
-    pending = arrivals.select(*keys, candidate, F.lit(False).alias("parked")).unionByName(
-        parked.select(*keys, candidate, F.lit(True).alias("parked"))
-    )
-    latest = pending.groupBy(*keys).agg(
-        F.max("row").alias("row"),
-        F.max("parked").alias("_was_parked"),
-        F.min("parked").alias("_only_parked"),
-    )
-    matched = latest.select(*keys, "row.*", "_was_parked", "_only_parked").join(
-        parents.withColumn("is_ready", F.lit(True)), on, "left"
+    matched = contested.withColumn("_winner", winner).join(
+        parents.withColumn("_has_parent", F.lit(True)), on, "left"
     )
-    is_ready = F.col("is_ready").isNotNull()
-    moves = F.when(is_ready, F.col("_was_parked")).otherwise(~F.col("_only_parked"))
-    return matched.withColumns({"moves": moves, "is_ready": is_ready}).drop(
-        "_was_parked", "_only_parked"
+    waits = "_winner IS NOT NULL AND _has_parent IS NULL"
+    return matched.selectExpr(
+        "* EXCEPT (stored, _winner, _has_parent)",
+        "_winner.*",
+        "_winner IS NOT NULL AND _has_parent IS NOT NULL AS is_ready",
+        f"{waits} AS waits",
+        f"if({waits}, NOT _winner <=> stored, stored IS NOT NULL) AS moves",
     )

@@ -1,7 +1,8 @@
 """Merges into tables with a surrogate ``id``, a ``created_date`` and an ``updated_date``.
 
 A merge returns only the rows to write, so its output grows with the source, not the target.
-New ids lie above ``ids_after``, which is by default the ``last_id`` of the target.
+New ids lie above ``ids_after``. A *matched* source has a row for each target row of its key, with
+that row's columns in the struct ``stored``, or one row in which ``stored`` is null.
 """
 
 from collections.abc import Sequence
@@ -15,6 +16,8 @@ from reelmart.operators.latest import latest_per_key
 from reelmart.runtime.session import shuffle_partitions
 
 LANES_PER_PARTITION = 4
+# Spark counts the rows of a partition in the low bits of ``monotonically_increasing_id``.
+_ROWS_PER_PARTITION = 2**33
 
 
 def last_id(target: DataFrame) -> Column:
@@ -28,22 +31,16 @@ def greatest_id(target: DataFrame) -> int:
 
 
 def assign_ids(rows: DataFrame, keys: Sequence[str], after: Column) -> DataFrame:
-    """Fill the null ``id`` of new rows with unique values above ``after``.
+    """Give rows with distinct keys a unique ``id`` above ``after``.
 
     Keys are hashed into lanes, and lane *i* of *n* hands out every *n*-th id from *i*. So no
     task sees all rows, a retried task gives the same ids, and the gaps are no larger than the
-    imbalance of the lanes. Two rows with the same keys and id fail the job.
+    imbalance of the lanes.
     """
     lanes = shuffle_partitions(rows.sparkSession) * LANES_PER_PARTITION
-    lane = F.pmod(F.xxhash64("id", *keys), F.lit(lanes))
-    in_lane = Window.partitionBy("_lane").orderBy(F.asc_nulls_first("id"), *keys)
-    fresh_id = after + 1 + F.col("_lane") + (F.row_number().over(in_lane).cast("long") - 1) * lanes
-    identity = F.struct("id", *keys)
-    repeated = F.raise_error(f"the source of a merge repeats a key of ({', '.join(keys)})")
-    checked_id = F.when(F.lag(identity).over(in_lane) == identity, repeated).otherwise(
-        F.coalesce("id", fresh_id)
-    )
-    return rows.withColumn("_lane", lane).withColumn("id", checked_id).drop("_lane")
+    lane = F.pmod(F.xxhash64(*keys), F.lit(lanes))
+    turn = F.row_number().over(Window.partitionBy(lane).orderBy(*keys)).cast("long") - 1
+    return rows.withColumn("id", after + 1 + lane + turn * lanes)
 
 
 def insert_missing(
@@ -56,38 +53,39 @@ def insert_missing(
     """One new row for each distinct non-null key of ``source`` that ``target`` lacks."""
     missing = source.select(*on).dropna().distinct().join(target, list(on), "left_anti")
     now = moment(run_at)
-    audited = missing.withColumns(
-        {"id": F.lit(None).cast("long"), "created_date": now, "updated_date": now}
-    )
+    audited = missing.withColumns({"created_date": now, "updated_date": now})
     return assign_ids(audited, on, last_id(target) if ids_after is None else ids_after)
 
 
 def upsert(
-    target: DataFrame,
-    source: DataFrame,
+    matched: DataFrame,
     on: Sequence[str],
+    buckets: int,
     run_at: datetime,
+    ids_after: Column,
     update_when: Column | None = None,
-    ids_after: Column | None = None,
-    remember: Sequence[str] = (),
 ) -> DataFrame:
-    """The rows that ``source``, unique by ``on``, inserts into or overwrites in ``target``.
+    """The rows that a matched source inserts into or overwrites in its target.
 
     A source row overwrites every match, nulls included, if ``update_when`` holds for it. The
-    match keeps its id and creation time, and the former values of the ``remember`` columns come
-    back as ``former_<column>``.
+    match keeps its id and creation time. Each of the ``buckets`` numbers its own new rows, so
+    rows that lie in them already aren't shuffled. A source that repeats a key fails the job.
     """
-    former = [F.col(column).alias(f"former_{column}") for column in remember]
-    overwriting = source if update_when is None else source.where(update_when)
-    # One outer join would do, but adaptive execution can't split a hot key on its target side.
-    updates = overwriting.join(target.select(*on, "id", "created_date", *former), list(on))
-    inserts = source.join(target.select(*on).distinct(), list(on), "left_anti")
-    merged = updates.unionByName(inserts, allowMissingColumns=True)
-    now = moment(run_at)
-    audited = merged.withColumns(
-        {"created_date": F.coalesce("created_date", now), "updated_date": now}
-    )
-    return assign_ids(audited, on, last_id(target) if ids_after is None else ids_after)
+    rows = matched.repartition(buckets, *on)
+    if update_when is not None:
+        rows = rows.where(F.isnull("stored") | update_when)
+    stored_id = F.struct("stored.id")
+    is_repeat = F.lag(stored_id).over(Window.partitionBy(*on).orderBy("stored.id")) == stored_id
+    # The window has sorted each bucket, so a retried task counts its rows in the same order.
+    turn = F.monotonically_increasing_id() % _ROWS_PER_PARTITION
+    fresh_id = ids_after + 1 + F.spark_partition_id() + turn * buckets
+    refusal = F.raise_error(f"the source of a merge repeats a key of ({', '.join(on)})")
+    audit = {
+        "id": F.when(F.col("_is_repeat"), refusal).otherwise(F.coalesce("stored.id", fresh_id)),
+        "created_date": F.coalesce("stored.created_date", moment(run_at)),
+        "updated_date": moment(run_at),
+    }
+    return rows.withColumn("_is_repeat", is_repeat).withColumns(audit).drop("_is_repeat")
 
 
 def deciding_changes(
@@ -102,9 +100,17 @@ def deciding_changes(
     return latest_per_key(changes, keys, [is_update, precedence, *then_by])
 
 
-def add_totals(stored: DataFrame, deltas: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The new totals of the keys in ``deltas``: each of its measures plus the stored one."""
-    measures = [column for column in deltas.columns if column not in keys]
-    former = stored.select(*keys, F.struct(*measures).alias("_stored"))
-    sums = [(F.col(name) + F.zeroifnull(f"_stored.{name}")).alias(name) for name in measures]
-    return deltas.join(former, list(keys), "left").select(*keys, *sums)
+def overrules(change: Column, stored: Column, time: str) -> Column:
+    """Whether a change decides a key rather than the ``stored`` one, whichever came first.
+
+    Both are structs of ``is_update`` and the time. ``stored`` is null for an adopted row.
+    """
+    is_later = ~stored["is_update"] | (change[time] >= stored[time])
+    is_earlier_insert = ~stored["is_update"] & (change[time] < stored[time])
+    return F.when(change["is_update"], stored.isNull() | is_later).otherwise(is_earlier_insert)
+
+
+def add_totals(matched: DataFrame, measures: Sequence[str]) -> DataFrame:
+    """Matched deltas, with the stored value added to each of their ``measures``."""
+    sums = {name: F.col(name) + F.zeroifnull(f"stored.{name}") for name in measures}
+    return matched.withColumns(sums)

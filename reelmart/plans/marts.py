@@ -32,8 +32,8 @@ class Factor:
     label_type: str = "string"
 
     @property
-    def view_columns(self) -> tuple[str, str]:
-        return f"{self.label_type}(label) AS {self.name}", "total_revenue"
+    def view_columns(self) -> tuple[str, ...]:
+        return f"{self.label_type}(label) AS {self.name}", "total_revenue", "build_number"
 
 
 def _release_part(part: str) -> str:
@@ -90,7 +90,7 @@ def film_labels(
     movies: DataFrame, dates: DataFrame | None, factors: Sequence[str] = ALL_FACTORS
 ) -> DataFrame:
     """Each ``movie_id`` with its ``labels``. Only the release factors need ``dates``."""
-    labels = F.concat(*(_labels_of(factor_named(name)) for name in factors))
+    labels = F.concat(*(_labels_of(factor_named(name)) for name in dict.fromkeys(factors)))
     if any(name in RELEASE_FACTORS for name in factors):
         movies = lookup_dates(movies, dates, ["release_date_id"])
     return movies.select(F.col("id").alias("movie_id"), labels.alias("labels"))
@@ -98,7 +98,7 @@ def film_labels(
 
 def label_shares(ledger: DataFrame, sign: int = 1) -> DataFrame:
     """What films with totals and ``labels`` add to each label, or take from it with sign -1."""
-    return ledger.selectExpr(
+    return ledger.where("fact_rows > 0").selectExpr(
         "inline(labels)", f"{sign} * revenue AS revenue", f"{sign} * fact_rows AS fact_rows"
     )
 

@@ -28,6 +28,7 @@ RECORD_VALUES = (*FIGURES, "source_name", "source_modified_date")
 FACT_KEY = ("title", "revenue_date")
 COLLISION_ORDER = ("source_modified_date", "source_name", "id")
 FACT_ORDER = ("refreshed_at", *COLLISION_ORDER)
+FACT_VERSION = (*FACT_ORDER, "revenue", "theaters", "distributor")
 
 
 def latest_revenues(raw: DataFrame) -> DataFrame:

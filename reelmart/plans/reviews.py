@@ -7,6 +7,7 @@ from reelmart.functions.scores import percent_score, ten_point_score
 
 # The reviewer that stands for a document's own ``imdbRating``.
 HOUSE_REVIEWER = "IMDb"
+SCORE_KEY = ("title", "reviewer")
 
 
 def listed_ratings(films: DataFrame) -> DataFrame:

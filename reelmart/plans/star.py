@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from reelmart.operators.keys import lookup_dates, lookup_keys
 from reelmart.operators.merge import deciding_changes
 from reelmart.plans.films import DATE_ROLES, REVIEWER_RULE
-from reelmart.plans.revenues import NO_DISTRIBUTOR
-from reelmart.plans.reviews import HOUSE_REVIEWER, listed_ratings, review_scores
+from reelmart.plans.revenues import FACT_ORDER, NO_DISTRIBUTOR
+from reelmart.plans.reviews import HOUSE_REVIEWER, SCORE_KEY, listed_ratings, review_scores
 
 
 def observed_dates(films: DataFrame | None, revenues: DataFrame | None) -> DataFrame:
@@ -37,11 +37,16 @@ def observed_distributors(revenues: DataFrame) -> DataFrame:
     return revenues.select("distributor").where(F.col("distributor") != NO_DISTRIBUTOR)
 
 
+def of_storable_reviewers(ratings: DataFrame) -> DataFrame:
+    """The rows whose ``reviewer`` fits the reviewer dimension."""
+    return ratings.where(REVIEWER_RULE.problem(F.col("reviewer")).isNull())
+
+
 def observed_reviewers(films: DataFrame) -> DataFrame:
     """Every listed ``reviewer`` whose name fits the dimension, and the house reviewer."""
     listed = listed_ratings(films).select("reviewer")
     house = films.sparkSession.range(1, numPartitions=1).select(F.lit(HOUSE_REVIEWER))
-    return listed.where(REVIEWER_RULE.problem(F.col("reviewer")).isNull()).union(house)
+    return of_storable_reviewers(listed).union(house)
 
 
 def film_updates(films: DataFrame) -> DataFrame:
@@ -49,12 +54,16 @@ def film_updates(films: DataFrame) -> DataFrame:
     return deciding_changes(films, ["title"], "refreshed_at")
 
 
-def score_updates(films: DataFrame) -> DataFrame:
-    """The score that decides each title's and reviewer's row."""
-    scores = review_scores(films).select(
-        "title", "reviewer", "score_percent", "entry", "refreshed_at", "is_update"
+def score_changes(films: DataFrame) -> DataFrame:
+    """Every score that the films give, with what decides between those of one reviewer."""
+    return review_scores(films).select(
+        *SCORE_KEY, "score_percent", "entry", "refreshed_at", "is_update"
     )
-    return deciding_changes(scores, ["title", "reviewer"], "refreshed_at", then_by=["entry"])
+
+
+def score_updates(scores: DataFrame) -> DataFrame:
+    """The change that decides each title's and reviewer's row."""
+    return deciding_changes(scores, SCORE_KEY, "refreshed_at", then_by=["entry"])
 
 
 def fact_updates(ready: DataFrame, distributors: DataFrame) -> DataFrame:
@@ -66,6 +75,7 @@ def fact_updates(ready: DataFrame, distributors: DataFrame) -> DataFrame:
         "distributor_id",
         "revenue",
         "theaters AS theaters_number",
+        f"struct({', '.join(FACT_ORDER)}) AS decided_by",
     )
 
 

@@ -1,5 +1,7 @@
 """Finding titles without details and fetching them from the recorded service answers."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,15 +9,17 @@ from reelmart.operators.enrichment import HIT, SKIPPED
 from reelmart.operators.keys import missing_keys
 from reelmart.plans.documents import flatten_documents, with_document_keys
 from reelmart.plans.lookups import known_titles, lookup_queue
-from reelmart.queries.trial import replay, trial_warehouse
+from reelmart.queries.trial import land_detail_archive, replay, trial_warehouse
 from reelmart.sources.inputs import Inputs
 from reelmart.sources.lineage import Feed
 from reelmart.sources.lookup_service import RecordedLookupService
-from reelmart.streaming.landing import store_detail_files
+from reelmart.sources.replay import deliveries
 from reelmart.streaming.lookups import DetailFetcher, LookupSettings
 from reelmart.streaming.outbox import LookupRequests
 from reelmart.warehouse import CHANGE_TABLES, Warehouse
 
+SECOND_DELIVERY_FROM = datetime(2024, 7, 1)
+
 _IDENTITY = {"full_title": "Title", "imdb_id": "imdbID"}
 
 
@@ -50,8 +54,7 @@ def backfill_details_full(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fetch the details that any staged revenue lacks, and return the completed details table."""
     inputs = Inputs(spark, data_dir)
     warehouse = trial_warehouse(inputs, "raw_revenues_per_day")
-    archive = inputs["movie_detail_files"].withColumnRenamed("arrived_at", "stg_created_date")
-    store_detail_files(warehouse, archive, "archive")
+    land_detail_archive(inputs, warehouse)
     _fetcher(inputs, warehouse, LookupSettings(delta=False, faults_allowed=None)).run()
     fetched = warehouse.lookup_log.read().select("title", F.lit("fetched").alias("origin"))
     details = with_document_keys(warehouse.details.read(), **_IDENTITY)
@@ -93,3 +96,33 @@ def stream_enrichment_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     history = {warehouse.raw_revenues: inputs["raw_revenues_per_day"]}
     replay(history, "stg_created_date", requests.sender())
     return requests.log()
+
+
+def serve_lookup_requests(
+    spark: SparkSession, data_dir: str, second_delivery_from: datetime = SECOND_DELIVERY_FROM
+) -> DataFrame:
+    """Serve a request for each of two deliveries and then a full one, and return what each got.
+
+    The first two try titles in order and stop at their sixth failure; the third has no budget.
+    """
+    inputs = Inputs(spark, data_dir)
+    warehouse = trial_warehouse(inputs)
+    land_detail_archive(inputs, warehouse)
+    requests = LookupRequests(warehouse, LookupSettings(workers=1))
+    receiver = requests.receiver(_fetcher(inputs, warehouse, requests.settings))
+    numbers: dict[str, int] = {}
+
+    def serve(number: int) -> None:
+        receiver.catch_up()
+        numbers.update({name: number for name in requests.outbox.names() if name not in numbers})
+
+    for number, (name, is_due) in enumerate(deliveries("stg_created_date", [second_delivery_from])):
+        warehouse.raw_revenues.write(name, inputs["raw_revenues_per_day"].where(is_due))
+        requests.sender().catch_up()
+        serve(number + 1)
+    LookupRequests(warehouse, LookupSettings(delta=False, faults_allowed=None)).send("full")
+    serve(3)
+
+    number = F.coalesce(*(F.when(F.col("run_name") == name, n) for name, n in numbers.items()))
+    outcomes = with_document_keys(requests.outcomes(), imdb_id="imdbID")
+    return outcomes.select(number.alias("request_number"), "title", "status", "imdb_id")

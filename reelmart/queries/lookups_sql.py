@@ -61,3 +61,41 @@ SELECT hour_start, count(*) AS landed_rows, count(DISTINCT source_name) AS files
 FROM landed
 GROUP BY hour_start
 """
+
+
+def _served(number: int, titles: str, budget: str) -> str:
+    return f"""
+request_{number} AS (
+    SELECT {number} AS request_number, title,
+           CASE WHEN count(*) FILTER (doc IS NULL) OVER earlier > {budget} THEN 'skipped'
+                WHEN doc IS NULL THEN 'failed' ELSE 'hit' END AS status, doc
+    FROM (({titles}) EXCEPT SELECT title FROM documents) LEFT JOIN hits USING (title)
+    WINDOW earlier AS (ORDER BY title ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+)"""
+
+
+SERVED_REQUESTS = f"""
+WITH {LATEST_REVENUES}, {DOCUMENTS}, {LOOKUP_HITS},
+first_staged AS (
+    SELECT DISTINCT ON (id, revenue_date) * EXCLUDE (stg_created_date) FROM raw_revenues_per_day
+    WHERE stg_created_date < '2024-07-01'
+    ORDER BY source_modified_date DESC, source_name DESC, title DESC, revenue DESC, theaters DESC,
+             distributor DESC
+),
+changed AS (
+    SELECT * EXCLUDE (stg_created_date, versions_seen) FROM latest_revenues EXCEPT FROM first_staged
+),
+{_served(1, "SELECT title FROM first_staged", "5")},
+second_titles AS (
+    (SELECT title FROM changed UNION SELECT title FROM request_1 WHERE status = 'skipped')
+    EXCEPT SELECT title FROM request_1 WHERE status = 'hit'
+),
+{_served(2, "FROM second_titles", "5")},
+third_titles AS (
+    (SELECT title FROM latest_revenues UNION SELECT title FROM request_2 WHERE status = 'skipped')
+    EXCEPT SELECT title FROM (FROM request_1 UNION ALL FROM request_2) WHERE status = 'hit'
+),
+{_served(3, "FROM third_titles", "NULL")}
+SELECT request_number, title, status, if(status = 'hit', doc ->> 'imdbID', NULL) AS imdb_id
+FROM (FROM request_1 UNION ALL FROM request_2 UNION ALL FROM request_3)
+"""

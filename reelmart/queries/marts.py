@@ -1,11 +1,13 @@
 """The revenue marts, their rankings and their upkeep."""
 
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmart.functions.text import split_list
+from reelmart.functions.times import moment
 from reelmart.plans.documents import latest_document_keys
 from reelmart.plans.marts import (
     ALL_FACTORS,
@@ -21,20 +23,29 @@ from reelmart.plans.marts import (
 from reelmart.plans.revenues import latest_revenues
 from reelmart.queries.trial import replay, trial_warehouse
 from reelmart.sources.inputs import Inputs, read_inputs
-from reelmart.streaming.marts import mart_refresh, read_views, rebuild_marts
+from reelmart.streaming.marts import mart_refresh, read_views, rebuild_marts, replace_marts
 from reelmart.streaming.star import star_load
-from reelmart.warehouse import STAR_TABLES
 
-_MART_INPUTS = ("fact_revenues", "dim_movies", "dim_dates")
+FIRST_BUILD_BEFORE = datetime(2022, 1, 1)
+
+
+def _needed(factors: Sequence[str] = ALL_FACTORS) -> list[str]:
+    """The tables that the marts of these factors are built from."""
+    dates = ["dim_dates"] if set(factors) & set(RELEASE_FACTORS) else []
+    return ["fact_revenues", "dim_movies", *dates]
+
+
+def _built(spark: SparkSession, data_dir: str, factors: Sequence[str]) -> DataFrame:
+    return build_marts(*read_inputs(spark, data_dir, *_needed(factors)), factors=factors)
 
 
 def _publish(spark: SparkSession, data_dir: str, factors: Sequence[str]) -> None:
-    rebuild_marts(trial_warehouse(Inputs(spark, data_dir), *_MART_INPUTS), factors)
+    rebuild_marts(trial_warehouse(Inputs(spark, data_dir), *_needed(factors)), factors)
 
 
 def _published_mart(spark: SparkSession, data_dir: str, factor: str) -> DataFrame:
     _publish(spark, data_dir, [factor])
-    return spark.table(factor_named(factor).view)
+    return spark.table(factor_named(factor).view).drop("build_number")
 
 
 def actors_revenues(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,6 +99,22 @@ def publish_revenue_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_views(spark)
 
 
+def rebuild_chosen_marts(
+    spark: SparkSession,
+    data_dir: str,
+    first_build_before: datetime = FIRST_BUILD_BEFORE,
+    chosen: Sequence[str] = ("genre", "release_year"),
+) -> DataFrame:
+    """Publish all marts from the earlier facts, rebuild some from all facts, and read the views."""
+    warehouse = trial_warehouse(Inputs(spark, data_dir), *_needed())
+    earlier = warehouse.facts.read().where(F.col("created_date") < moment(first_build_before))
+    marts = build_marts(earlier, warehouse.movies.read(), warehouse.dates.read())
+    replace_marts(warehouse, marts, ALL_FACTORS)
+    for factor in chosen:
+        rebuild_marts(warehouse, [factor])
+    return read_views(spark, columns=["build_number", "total_revenue"])
+
+
 def rank_top_factors(
     spark: SparkSession,
     data_dir: str,
@@ -95,13 +122,12 @@ def rank_top_factors(
     size: int = DEFAULT_RANKING_SIZE,
 ) -> DataFrame:
     """The most successful actors, countries, directors, genres, writers and titles."""
-    return top_labels(build_marts(*read_inputs(spark, data_dir, *_MART_INPUTS), factors), size)
+    return top_labels(_built(spark, data_dir, factors), size)
 
 
 def rank_month_year_rating(spark: SparkSession, data_dir: str) -> DataFrame:
     """All release months, release years and age ratings, ranked by revenue."""
-    marts = build_marts(*read_inputs(spark, data_dir, *_MART_INPUTS), FULLY_RANKED_FACTORS)
-    return rank_labels(marts)
+    return rank_labels(_built(spark, data_dir, FULLY_RANKED_FACTORS))
 
 
 def top_genres_from_raw(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,7 +144,7 @@ def top_genres_from_raw(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_mart_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the revenue changes through the facts into the marts, and read their views."""
     inputs = Inputs(spark, data_dir)
-    warehouse = trial_warehouse(inputs, *STAR_TABLES)
+    warehouse = trial_warehouse(inputs, *_needed())
     history = {warehouse.revenue_changes: inputs["revenue_changes"]}
     load = star_load(warehouse, "facts_without_dates")
     replay(history, "refreshed_at", load, mart_refresh(warehouse))

@@ -81,3 +81,16 @@ final_facts AS (
 {marts_of("final_facts")}
 SELECT * FROM marts WHERE factor NOT IN ('title', 'release_month', 'release_year')
 """
+
+PARTLY_REBUILT_MARTS = f"""
+WITH {FILM_FACTS},
+early_facts AS (SELECT * FROM film_facts WHERE created_date < '2022-01-01'),
+{marts_of("early_facts")}
+SELECT factor, label, 1 AS build_number, total_revenue
+FROM marts
+WHERE factor NOT IN ('genre', 'release_year')
+UNION ALL
+SELECT factor, label, if(factor = 'genre', 2, 3), total_revenue
+FROM ({ALL_MARTS})
+WHERE factor IN ('genre', 'release_year')
+"""

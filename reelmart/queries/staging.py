@@ -1,5 +1,7 @@
 """Latest records and documents, and their cleaned forms."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,8 +13,11 @@ from reelmart.queries.trial import replay, trial_warehouse
 from reelmart.runtime.scratch import materialize
 from reelmart.sources.inputs import Inputs
 from reelmart.streaming.monitors import DailyTotals
+from reelmart.streaming.rollback import roll_back, rollback_outcomes
 from reelmart.streaming.staging import detail_staging, revenue_staging
 
+FAULTY_PERIOD = datetime(2024, 3, 1), datetime(2024, 4, 1)
+
 _FILE = ("source_name", "source_modified_date")
 _SHOWN_KEYS = {"full_title": "Title", "imdb_votes": "imdbVotes"}
 
@@ -76,3 +81,12 @@ def stream_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     history = {warehouse.raw_revenues: inputs["raw_revenues_per_day"]}
     replay(history, "stg_created_date", revenue_staging(warehouse), totals.consumer())
     return totals.table.read()
+
+
+def roll_back_revenue_loads(
+    spark: SparkSession, data_dir: str, period: tuple[datetime, datetime] = FAULTY_PERIOD
+) -> DataFrame:
+    """Stage all raw revenues, withdraw a period's loads, and return what became of each record."""
+    warehouse = trial_warehouse(Inputs(spark, data_dir), "raw_revenues_per_day")
+    roll_back(warehouse, *period)
+    return rollback_outcomes(warehouse, *period)

@@ -60,3 +60,21 @@ SELECT revenue_date, distributor, count(*) AS runs, sum(revenue)::BIGINT AS tota
 FROM latest_revenues
 GROUP BY ALL
 """
+
+ROLLED_BACK_REVENUES = f"""
+WITH {LATEST_REVENUES},
+remaining AS (
+    SELECT DISTINCT ON (id, revenue_date) * EXCLUDE (stg_created_date) FROM raw_revenues_per_day
+    WHERE date_trunc('month', stg_created_date) <> '2024-03-01'
+    ORDER BY source_modified_date DESC, source_name DESC, title DESC, revenue DESC, theaters DESC,
+             distributor DESC
+)
+SELECT id, revenue_date, r.title, r.revenue, r.theaters, r.distributor, r.source_name,
+       r.source_modified_date,
+       CASE WHEN r.title IS NULL THEN 'removed'
+            WHEN (r.title, r.revenue, r.theaters, r.distributor, r.source_name)
+               = (l.title, l.revenue, l.theaters, l.distributor, l.source_name)
+             AND r.source_modified_date = l.source_modified_date THEN 'kept'
+            ELSE 'reverted' END AS outcome
+FROM latest_revenues l LEFT JOIN remaining r USING (id, revenue_date)
+"""

@@ -10,16 +10,21 @@ from reelmart.operators.skew import salted_join
 from reelmart.plans.films import DATE_ROLES, FILM_ATTRIBUTES, changed_films, with_joined_lists
 from reelmart.plans.marts import film_totals
 from reelmart.plans.star import resolve_dates, with_distributor, with_reviewer
-from reelmart.queries.trial import replay, trial_warehouse
+from reelmart.queries.trial import land_detail_archive, replay, trial_warehouse
+from reelmart.repair import repair_star
 from reelmart.reports.star_audits import held_revenues
+from reelmart.runtime.files import Folder
+from reelmart.runtime.scratch import scratch_folder
 from reelmart.sources.inputs import Inputs
-from reelmart.streaming.star import star_load
+from reelmart.streaming.staging import detail_staging, revenue_staging
+from reelmart.streaming.star import load_latest_films, star_load
 from reelmart.warehouse import CHANGE_TABLES, STAR_TABLES, Warehouse
 
 # These loads stamp their rows with a fixed time, so that running one again gives the same rows.
 RUN_AT = datetime(2023, 7, 1)
 
 _AUDIT = ("created_date", "updated_date")
+_FACT = ("title", "date_id", "distributor", "revenue", "theaters_number")
 
 # The stored tables that each part of the load builds on.
 _STORED = {
@@ -68,7 +73,9 @@ def load_dim_movies(spark: SparkSession, data_dir: str, run_at: datetime = RUN_A
 def film_dimension_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the films, and return what that changed in the dimension, which keeps no history."""
     movies = _load(spark, data_dir, "films", RUN_AT).movies
-    before, after = (rows.drop(*_AUDIT) for rows in (movies.opening_rows(), movies.read()))
+    before, after = (
+        rows.drop(*_AUDIT, "decided_by") for rows in (movies.opening_rows(), movies.read())
+    )
     return with_joined_lists(table_changes(before, after, ["id"])).drop("id")
 
 
@@ -137,6 +144,29 @@ def stream_star_load(spark: SparkSession, data_dir: str) -> DataFrame:
     replay(history, "refreshed_at", star_load(warehouse))
     titles = warehouse.movies.read().selectExpr("id AS movie_id", "title")
     facts = salted_join(warehouse.facts.read(), titles, ["movie_id"], spread_by="id")
-    return with_distributor(facts, warehouse.distributors.read()).select(
-        "title", "date_id", "distributor", "revenue", "theaters_number"
-    )
+    return with_distributor(facts, warehouse.distributors.read()).select(*_FACT)
+
+
+def stream_raw_to_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the raw revenues through staging into the star, and return the facts that they set."""
+    inputs = Inputs(spark, data_dir)
+    warehouse = trial_warehouse(inputs, *_STORED["facts"])
+    land_detail_archive(inputs, warehouse)
+    detail_staging(warehouse).catch_up()
+    load_latest_films(warehouse, "latest-documents")
+
+    history = {warehouse.raw_revenues: inputs["raw_revenues_per_day"]}
+    load = star_load(warehouse, "facts", over_staging=True)
+    replay(history, "stg_created_date", revenue_staging(warehouse), load)
+
+    days = warehouse.revenues.read().selectExpr("title", "revenue_date AS date_id").distinct()
+    days = days.join(warehouse.movies.read().selectExpr("title", "id AS movie_id"), "title")
+    facts = warehouse.facts.read().where("decided_by IS NOT NULL").join(days, warehouse.facts.key)
+    return with_distributor(facts, warehouse.distributors.read()).select(*_FACT)
+
+
+def repair_star_keys(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Write a copy of the star in which all keys hold, and return what became of each row."""
+    inputs = Inputs(spark, data_dir)
+    target = Folder(spark, path) if path else scratch_folder(spark, "repaired-star")
+    return repair_star({table: inputs[table] for table in STAR_TABLES}, target, RUN_AT)

@@ -3,8 +3,11 @@
 from reelmart.queries.shared_sql import (
     CHANGED_DOCUMENTS,
     CHANGED_REVENUES,
+    DOCUMENTS,
     FILM_ATTRIBUTES,
+    IS_STORABLE,
     JOINED_LISTS,
+    LATEST_REVENUES,
     ratings_of,
 )
 
@@ -116,6 +119,7 @@ keyed AS (
     SELECT m.id AS movie_id, reviewer, score_percent, refreshed_at, is_update,
            (SELECT min(id) FROM dim_movies_reviewers r WHERE r.reviewer = s.reviewer) AS reviewer_id
     FROM scores s JOIN dim_movies m USING (title)
+    WHERE length(reviewer) <= 255
     QUALIFY entry = max(entry) OVER (PARTITION BY title, refreshed_at, reviewer)
 ),
 writes AS (
@@ -198,3 +202,57 @@ SELECT title, date_id, distributor, revenue, theaters_number
 FROM merged_facts
 WHERE title IS NOT NULL
 """
+
+FACTS_SET_BY_STAGING = f"""
+WITH {LATEST_REVENUES}, {DOCUMENTS},
+winners AS (
+    SELECT DISTINCT ON (title, revenue_date) * FROM latest_revenues
+    WHERE title IN (
+        SELECT title FROM dim_movies UNION SELECT title FROM latest_documents WHERE {IS_STORABLE})
+    ORDER BY source_modified_date DESC, source_name DESC, id DESC
+)
+SELECT title, revenue_date AS date_id, nullif(distributor, '-') AS distributor, w.revenue,
+       theaters AS theaters_number
+FROM winners w
+LEFT JOIN (SELECT title, min(id) AS movie_id FROM dim_movies GROUP BY title) m USING (title)
+LEFT JOIN fact_revenues f ON f.movie_id = m.movie_id AND f.date_id = w.revenue_date
+"""
+
+REPAIR_OUTCOMES = """
+WITH members AS (
+    SELECT 'dim_dates' AS table_name, id, min(id) OVER (PARTITION BY date_value) AS survivor_id
+    FROM dim_dates
+    UNION ALL
+    SELECT 'dim_distributors', id, min(id) OVER (PARTITION BY distributor) FROM dim_distributors
+    UNION ALL
+    SELECT 'dim_movies_reviewers', id, min(id) OVER (PARTITION BY reviewer)
+    FROM dim_movies_reviewers
+),
+referring AS (
+    SELECT 'fact_revenues' AS table_name, f.id, updated_date, movie_id, date_id::VARCHAR AS per,
+           distributor_id AS old_member, survivor_id AS new_member,
+           movie_id NOT IN (SELECT id FROM dim_movies) AS is_orphan
+    FROM fact_revenues f
+    LEFT JOIN members m ON table_name = 'dim_distributors' AND m.id = distributor_id
+    UNION ALL
+    SELECT 'dim_reviews_results', s.id, updated_date, movie_id, survivor_id::VARCHAR, reviewer_id,
+           survivor_id, movie_id NOT IN (SELECT id FROM dim_movies) OR survivor_id IS NULL
+    FROM dim_reviews_results s
+    LEFT JOIN members m ON table_name = 'dim_movies_reviewers' AND m.id = reviewer_id
+),
+grouped AS (
+    SELECT *, arg_max(id, (updated_date, id)) OVER (PARTITION BY table_name, movie_id, per) AS best
+    FROM referring
+    WHERE NOT is_orphan
+)
+SELECT table_name, id AS row_id, if(id = survivor_id, 'kept', 'duplicate') AS outcome, survivor_id,
+       NULL::BIGINT AS member_id
+FROM members
+UNION ALL SELECT table_name, id, 'orphan', NULL, NULL FROM referring WHERE is_orphan
+UNION ALL SELECT table_name, id, 'duplicate', best, NULL FROM grouped WHERE id <> best
+UNION ALL
+SELECT table_name, id, if(old_member IS DISTINCT FROM new_member, 'repointed', 'kept'), id,
+       new_member
+FROM grouped
+WHERE id = best
+"""

@@ -11,6 +11,7 @@ from reelmart.sources.inputs import Inputs
 from reelmart.sources.replay import deliveries, even_cuts
 from reelmart.sources.tables import AppendTable, Commit, draft_together
 from reelmart.streaming.consumer import Consumer
+from reelmart.streaming.landing import store_detail_files
 from reelmart.warehouse import Warehouse
 
 REPLAY_PERIODS = 3
@@ -22,6 +23,12 @@ def trial_warehouse(inputs: Inputs, *adopted: str) -> Warehouse:
     return Warehouse.adopt(inputs.spark, root, inputs.paths(*adopted))
 
 
+def land_detail_archive(inputs: Inputs, warehouse: Warehouse) -> None:
+    """Put all archived JSON files into the raw details, as of the times when they arrived."""
+    archive = inputs["movie_detail_files"].withColumnRenamed("arrived_at", "stg_created_date")
+    store_detail_files(warehouse, archive, "archive")
+
+
 def replay(
     history: Mapping[AppendTable, DataFrame],
     time_column: str,

@@ -1,7 +1,9 @@
 """Folder operations on whatever file system Spark is configured for."""
 
+import threading
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from functools import cached_property
 
 from pyspark.sql import DataFrameWriter, SparkSession
@@ -35,11 +37,6 @@ class Folder:
         system, path = self._located
         return system.makeQualified(path).toUri().getPath()
 
-    def is_mounted(self) -> bool:
-        """Whether the folder is reached through the operating system, as a shared mount is."""
-        system, _ = self._located
-        return system.getUri().getScheme() == "file"
-
     def exists(self) -> bool:
         system, path = self._located
         return system.exists(path)
@@ -54,13 +51,11 @@ class Folder:
         system, path = self._located
         if not system.exists(path):
             return []
-        entries = system.listStatus(path)
-        return sorted(entries[index].getPath().getName() for index in range(len(entries)))
-
-    def size(self) -> int:
-        """The bytes of all files in and below the folder."""
-        system, path = self._located
-        return system.getContentSummary(path).getLength()
+        # Joined in the JVM, the entries come over in one call rather than in three each.
+        jvm = self.spark._jvm
+        paths = getattr(jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(system.listStatus(path))
+        joined = getattr(jvm, "scala.Predef").genericWrapArray(paths).mkString("\0")
+        return sorted(entry.rpartition("/")[2] for entry in joined.split("\0") if entry)
 
     def write_note(self, name: str, text: str) -> None:
         """Write a new small text file, which appears complete or not at all."""
@@ -119,10 +114,20 @@ class Folder:
 class Draft(Folder):
     """A hidden folder that is renamed into place when complete, or goes with the application."""
 
-    def __init__(self, parent: Folder):
-        super().__init__(parent.spark, parent.temporary_child("_draft").path)
+    def __init__(self, parent: Folder, part_of: "tuple[Draft, str] | None" = None):
+        place = part_of[0] / part_of[1] if part_of else parent.temporary_child("_draft")
+        super().__init__(parent.spark, place.path)
         self._parent = parent
 
+    def part(self, name: str, parent: Folder) -> "Draft":
+        """A subfolder, made if it is missing, as a draft of its own for another parent."""
+        return Draft(parent.make(), part_of=(self, name)).make()
+
+    def discard(self) -> None:
+        system, path = self._located
+        system.delete(path, True)
+        system.cancelDeleteOnExit(path)
+
     def publish_as(self, name: str) -> "PublishedFolder":
         target = PublishedFolder(self.spark, (self._parent / name).path)
         system, path = self._located
@@ -137,3 +142,36 @@ class PublishedFolder(Folder):
     def withdraw(self) -> None:
         system, path = self._located
         system.delete(path, True)
+
+
+class Listings:
+    """The entries of folders, each listed only once while a micro-batch is under way."""
+
+    def __init__(self):
+        self._known: dict[str, set[str]] = {}
+        self._batches_under_way = 0
+        self._lock = threading.Lock()
+
+    def _count_batch(self, change: int) -> None:
+        with self._lock:
+            self._known.clear()
+            self._batches_under_way += change
+
+    @contextmanager
+    def during_batch(self) -> Iterator[None]:
+        self._count_batch(1)
+        try:
+            yield
+        finally:
+            self._count_batch(-1)
+
+    def of(self, folder: Folder) -> list[str]:
+        with self._lock:
+            if not self._batches_under_way or folder.path not in self._known:
+                self._known[folder.path] = set(folder.names())
+            return list(self._known[folder.path])
+
+    def add(self, folder: Folder, name: str) -> None:
+        """Note an entry that this process has just made."""
+        with self._lock:
+            self._known.get(folder.path, set()).add(name)

@@ -23,6 +23,10 @@ LOCAL_DEFAULTS = {
 
 MIN_LISTING_TASKS = 8
 
+# The library's own settings: the most input of one micro-batch, and the buckets of a new table.
+BATCH_BYTES = "spark.reelmart.batchBytes"
+BUCKETS = "spark.reelmart.buckets"
+
 
 def configure(spark: SparkSession) -> SparkSession:
     """Apply the library's runtime defaults, leaving alone whatever the user has set."""
@@ -62,3 +66,14 @@ def build_session(
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that the session shuffles into."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def bucket_count(spark: SparkSession) -> int:
+    """Into how many buckets a new keyed table is divided."""
+    return int(spark.conf.get(BUCKETS, None) or shuffle_partitions(spark))
+
+
+def batch_limit(spark: SparkSession, bytes_per_core: int) -> dict[str, int]:
+    """The option that makes a file stream work a backlog off in batches that the cluster can hold."""
+    default = bytes_per_core * spark.sparkContext.defaultParallelism
+    return {"maxBytesPerTrigger": int(spark.conf.get(BATCH_BYTES, None) or default)}

@@ -23,6 +23,7 @@ REJECTED_REVENUES = (
     "rejected_record string, stg_created_date timestamp_ntz"
 )
 LATEST_REVENUES = f"{RAW_REVENUES}, versions_seen bigint"
+WITHDRAWN_PERIODS = "start timestamp_ntz, end timestamp_ntz"
 REVENUE_CHANGES = f"{RAW_REVENUES}, {CHANGE}"
 RAW_DETAILS = (
     "source_name string, source_modified_date timestamp_ntz, stg_created_date timestamp_ntz, "
@@ -35,8 +36,8 @@ LATEST_DETAILS = (
 DETAIL_CHANGES = f"title string, response string, {LINEAGE}, {CHANGE}"
 
 # Lookups.
-LOOKUP_LOG = "title string, status string, response string, error string"
-PENDING_TITLES = "title string"
+LOOKUP_LOG = "title string, status string, response string, error string, run_name string"
+PENDING_TITLES = "title string, run_name string"
 
 # The star. Columns named *date_id hold the date itself.
 DIM_DATES = f"{AUDIT}, date_value date"
@@ -56,6 +57,15 @@ FACT_REVENUES = (
     "theaters_number bigint"
 )
 
+# As stored, a row also says which change set it, so that no lesser one does in a later batch.
+DECIDING_DOCUMENT = "decided_by struct<refreshed_at:timestamp_ntz,is_update:boolean>"
+STORED_MOVIES = f"{DIM_MOVIES}, {DECIDING_DOCUMENT}"
+STORED_SCORES = f"{DIM_REVIEW_RESULTS}, {DECIDING_DOCUMENT}"
+STORED_FACTS = (
+    f"{FACT_REVENUES}, former_revenue bigint, decided_by struct<refreshed_at:timestamp_ntz,"
+    "source_modified_date:timestamp_ntz,source_name:string,id:string>"
+)
+
 # What the star loads set aside or pass on.
 QUARANTINED_DETAILS = (
     "title string, refreshed_at timestamp_ntz, column_name string, problem string, response string"
@@ -64,12 +74,18 @@ PARKED_REVENUES = (
     f"{REVENUE_RECORD}, source_name string, source_modified_date timestamp_ntz, "
     "refreshed_at timestamp_ntz"
 )
-UNMATCHED_SCORES = "title string, reviewer string, score_percent bigint, refreshed_at timestamp_ntz"
+UNMATCHED_SCORES = (
+    "title string, reviewer string, score_percent bigint, entry int, refreshed_at timestamp_ntz, "
+    "is_update boolean"
+)
 FILM_CHANGES = "movie_id bigint, revenue bigint, fact_rows bigint"
 
 # Marts.
 FILM_LEDGER = f"{FILM_CHANGES}, labels array<struct<factor:string,label:string>>"
-MARTS = "label string, total_revenue bigint, revenue bigint, fact_rows bigint, factor string"
+MARTS = (
+    "factor string, label string, total_revenue bigint, revenue bigint, fact_rows bigint, "
+    "build_number int"
+)
 
 INPUT_TABLES = {
     "revenue_files": FILE_ARCHIVE,

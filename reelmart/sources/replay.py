@@ -3,49 +3,32 @@
 from collections.abc import Iterator, Sequence
 from datetime import datetime
 from functools import reduce
-from pathlib import Path
-from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.functions.times import moment
-from reelmart.runtime.files import Draft, Folder, PublishedFolder
+from reelmart.runtime.files import Folder, PublishedFolder
+from reelmart.runtime.session import shuffle_partitions
 from reelmart.sources.lineage import FILE_KEY, Feed
 
 
 class FileReplay:
     """Lays the rows of a file archive out as real files in a feed folder."""
 
-    def __init__(self, archive: DataFrame, folder: Folder, extension: str):
+    def __init__(self, archive: DataFrame, folder: Folder):
         # Archived names are data. Hashing keeps them from steering where a file is written.
         self._files = archive.withColumn(FILE_KEY, F.sha2("source_name", 256))
-        self._extension = extension
         self.feed = Feed(folder, manifest=self._files.drop("file_text"))
 
     def deliver(self, name: str, which: Column | None = None) -> PublishedFolder:
         """Let all files arrive, or those that ``which`` holds for, in the subfolder ``name``."""
         files = self._files if which is None else self._files.where(which)
-        texts, folder = files.select(FILE_KEY, "file_text"), self.feed.folder
-        if folder.is_mounted():
-            draft = Draft(folder)
-            _write_to_mount(texts, draft.absolute_path(), self._extension)
-        else:
-            draft = folder.draft(texts.write.format("text").partitionBy(FILE_KEY))
-        return draft.publish_as(name)
-
-
-def _write_to_mount(texts: DataFrame, folder: str, extension: str) -> None:
-    """Write one file per row, sparing the processes that Hadoop starts for each file on a mount."""
-
-    def write(rows: Iterator[Row]) -> None:
-        for key, text in rows:
-            # A lost task leaves only a hidden file, and its retry writes the same names again.
-            unfinished = Path(folder, f".{uuid4().hex}")
-            unfinished.write_bytes(text.encode())
-            unfinished.replace(Path(folder, f"{FILE_KEY}={key}.{extension}"))
-
-    texts.foreachPartition(write)
+        # Making a file costs far more than its bytes suggest, so all tasks take a share.
+        tasks = shuffle_partitions(files.sparkSession)
+        texts = files.select(FILE_KEY, "file_text").repartition(tasks, FILE_KEY)
+        writer = texts.write.format("text").partitionBy(FILE_KEY)
+        return self.feed.folder.draft(writer).publish_as(name)
 
 
 def even_cuts(tables: Sequence[DataFrame], time_column: str, periods: int) -> list[datetime]:

@@ -5,41 +5,40 @@ wrote the subfolder, and a tag that is present is never written again. That make
 ``foreachBatch`` sink idempotent. A job that is repeated after a failure reads its tables
 ``before`` its own tag, and so sees what its first attempt saw.
 
-A table may continue an ``opening`` Parquet dataset, which is read in place and never written.
-Each table takes one writer at a time.
+A table may continue an ``opening`` Parquet dataset, which is never written. Each table takes one
+writer at a time.
 """
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager, nullcontext
-from datetime import date
+from collections.abc import Callable, Sequence
 from functools import cached_property
-from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
-from reelmart.operators.latest import latest_per_key
-from reelmart.operators.merge import greatest_id, last_id
-from reelmart.operators.narrowing import in_months, key_footprint, narrow_to_keys
-from reelmart.runtime.caching import cached, run_together
-from reelmart.runtime.files import ANY_FILE_AGE, Folder
+from reelmart.runtime.caching import run_together
+from reelmart.runtime.files import ANY_FILE_AGE, Draft, Folder, Listings
+from reelmart.runtime.session import batch_limit, bucket_count
+from reelmart.sources.buckets import Bucketing
+
+# A backlog is worked off in batches of so much Parquet per core: about two million revenue rows.
+BATCH_BYTES_PER_CORE = 16 * 2**20
+COMPACT_AFTER_BATCHES = 50
 
 _BATCH = "batch"
+_VERSION = "batch_number"
 _DELETED = "is_deleted"
-_MONTH = "month"
 _COMPACTED = "compacted"
 
-# Below this size, reading a whole table is quicker than working out what to skip.
-SMALL_TABLE_BYTES = 8 * 2**20
-COMPACT_AFTER_BATCHES = 200
-# Batches are worth compacting for their size alone only from here on.
-HEAVY_BATCH_BYTES = 2**30
-
 # Makes a drafted batch part of its table.
 Commit = Callable[[], None]
 
 
+def _nothing() -> None:
+    """The commit of a batch that is in its table already."""
+
+
 def draft_together(spark: SparkSession, *drafts: Callable[[], Commit]) -> Commit:
     """Draft batches of several tables side by side, to be committed in the order given."""
     commits = run_together(spark, *drafts)
@@ -69,19 +68,22 @@ def _is_compacted(batch: str) -> bool:
     return _tag_of(batch) == _COMPACTED
 
 
-def _name_of(number: int, tag: str) -> str:
-    return f"{_BATCH}={number:08d}-{tag}"
-
-
 class _BatchFolders:
-    def __init__(self, folder: Folder, schema: str, opening: str | None = None):
+    def __init__(
+        self,
+        folder: Folder,
+        schema: str,
+        opening: str | None = None,
+        listings: Listings | None = None,
+    ):
         self.spark = folder.spark
         self.folder = folder
         self.schema = schema
         self.opening = opening
+        self._listings = listings or Listings()
 
     def _batches(self, before: str | None = None) -> list[str]:
-        names = (name for name in self.folder.names() if name.startswith(f"{_BATCH}="))
+        names = (name for name in self._listings.of(self.folder) if name.startswith(f"{_BATCH}="))
         batches = sorted(names, key=lambda batch: (_number_of(batch), _is_compacted(batch)))
         tags = [_tag_of(batch) for batch in batches]
         return batches[: tags.index(before)] if before in tags else batches
@@ -89,40 +91,49 @@ class _BatchFolders:
     def _paths(self, batches: Sequence[str]) -> list[str]:
         return [(self.folder / batch).path for batch in batches]
 
-    def _opening_paths(self) -> list[str]:
-        return [self.opening] if self.opening else []
+    def _stream_reader(self, bounded: bool = True) -> DataStreamReader:
+        limit = batch_limit(self.spark, BATCH_BYTES_PER_CORE) if bounded else {}
+        reader = self.spark.readStream.schema(self.schema)
+        return reader.options(recursiveFileLookup=True, maxFileAge=ANY_FILE_AGE, **limit)
 
-    def _scan(self, *paths: str) -> DataFrame:
+    def scan(self, *paths: str) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(*paths) if paths else self.empty()
 
-    def _draft(self, tag: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> Commit:
-        if tag in self.tags():
-            return lambda: None
-        draft = self.folder.draft(rows.write.format("parquet").partitionBy(*partition_by))
-        return lambda: draft.publish_as(_name_of(self._next_number(), tag))
+    def next_number(self, before: str | None = None) -> int:
+        """The number of the next batch, counted from 1."""
+        return max(map(_number_of, self._batches(before)), default=0) + 1
 
-    def _next_number(self) -> int:
-        return max(map(_number_of, self._batches()), default=-1) + 1
+    def commit(self, draft: Draft, tag: str, number: int | None = None) -> None:
+        """Rename a complete draft into the table."""
+        name = f"{_BATCH}={self.next_number() if number is None else number:08d}-{tag}"
+        draft.publish_as(name)
+        self._listings.add(self.folder, name)
 
     def draft(self, tag: str, rows: DataFrame) -> Commit:
         """Write a batch out of sight, unless its tag is in the table already."""
-        return self._draft(tag, rows.select(*self.columns))
+        if tag in self.tags():
+            return _nothing
+        draft = self.folder.draft(rows.select(*self.columns).write.format("parquet"))
+        return lambda: self.commit(draft, tag)
 
     def write(self, tag: str, rows: DataFrame, **options) -> None:
         """Draft a batch and commit it at once."""
         commit = self.draft(tag, rows, **options)
         commit()
 
-    def tags(self) -> list[str]:
+    def tags(self, before: str | None = None) -> list[str]:
         """The tags written so far, oldest first."""
-        return [_tag_of(batch) for batch in self._batches()]
+        return [_tag_of(batch) for batch in self._batches(before)]
+
+    def paths_of(self, *tags: str) -> list[str]:
+        return self._paths([batch for batch in self._batches() if _tag_of(batch) in tags])
 
     def written_by(self, *tags: str) -> DataFrame:
         """The rows that the batches with these tags have written."""
-        return self._scan(*self._paths([b for b in self._batches() if _tag_of(b) in tags]))
+        return self.scan(*self.paths_of(*tags))
 
     def opening_rows(self) -> DataFrame:
-        return self._scan(*self._opening_paths())
+        return self.scan(self.opening) if self.opening else self.empty()
 
     def empty(self) -> DataFrame:
         # The limit tells the optimizer that joins and unions with this side can be dropped.
@@ -137,14 +148,11 @@ class AppendTable(_BatchFolders):
     """A table whose rows are only ever added, and which can therefore be read as a stream."""
 
     def read(self, before: str | None = None) -> DataFrame:
-        return self.opening_rows().unionByName(self._scan(*self._paths(self._batches(before))))
-
-    def last_id(self, before: str | None = None) -> Column:
-        return last_id(self.read(before))
+        return self.opening_rows().unionByName(self.scan(*self._paths(self._batches(before))))
 
-    def stream(self) -> DataFrame:
-        reader = self.spark.readStream.schema(self.schema)
-        reader = reader.options(recursiveFileLookup=True, maxFileAge=ANY_FILE_AGE)
+    def stream(self, bounded: bool = True) -> DataFrame:
+        """The rows in micro-batches of limited size, or else all unread ones in a single batch."""
+        reader = self._stream_reader(bounded)
         rows = reader.parquet(self.folder.make().path)
         if not self.opening:
             return rows
@@ -156,159 +164,117 @@ class AppendTable(_BatchFolders):
 class SnapshotTable(_BatchFolders):
     """A table that each batch replaces as a whole, so that readers get plain Parquet."""
 
-    def __init__(self, folder: Folder, schema: str, partition_by: Sequence[str] = ()):
-        super().__init__(folder, schema)
-        self.partition_by = partition_by
-
-    def draft(self, tag: str, rows: DataFrame) -> Commit:
-        return self._draft(tag, rows.select(*self.columns), self.partition_by)
-
-    def current_path(self, before: str | None = None) -> str | None:
-        paths = self._paths(self._batches(before))
-        return paths[-1] if paths else None
+    def current_paths(self, before: str | None = None) -> list[str]:
+        """The path of the last batch, if there is one."""
+        return self._paths(self._batches(before)[-1:])
 
     def read(self, before: str | None = None) -> DataFrame:
-        path = self.current_path(before)
-        return self._scan(path) if path else self.empty()
+        return self.scan(*self.current_paths(before))
 
 
 class KeyedTable(_BatchFolders):
-    """A table with one row per key, to which a batch writes only the rows that it changes.
+    """A table in which the rows of a key are those of the last batch that wrote the key.
 
-    Reading lays the batches over the base: the opening dataset or the last compacted copy.
-    With a ``date_column``, compacted copies are partitioned by its month.
+    All batches are bucketed by the key, so neither a read nor a merge shuffles stored rows. An
+    opening dataset is copied into buckets once, before the first merge.
     """
 
-    def __init__(
-        self,
-        folder: Folder,
-        schema: str,
-        key: Sequence[str],
-        opening: str | None = None,
-        date_column: str | None = None,
-    ):
-        super().__init__(folder, schema, opening)
+    def __init__(self, folder: Folder, schema: str, key: Sequence[str], **options):
+        super().__init__(folder, schema, **options)
         self.key = list(key)
-        self.date_column = date_column
-        self._is_large = False
+
+    @cached_property
+    def bucketing(self) -> Bucketing:
+        count = self.folder.remembered("_buckets", lambda: bucket_count(self.spark))
+        return Bucketing(self.key, count)
 
     def draft(self, tag: str, rows: DataFrame, delete_when: Column | None = None) -> Commit:
         """Draft ``rows`` to take the place of those with their keys, or to delete them."""
-        deleted = F.lit(False) if delete_when is None else delete_when
-        return self._draft(tag, rows.select(*self.columns, deleted.alias(_DELETED)))
+        if tag in self.tags():
+            return _nothing
+        self.draft_opening()()
+        return self._draft_buckets(tag, self.next_number(), rows, delete_when)
+
+    def draft_opening(self) -> Commit:
+        if not self.opening or self._batches():
+            return _nothing
+        return self._draft_buckets(_COMPACTED, 0, self.opening_rows())
+
+    def compact(self, after_batches: int = COMPACT_AFTER_BATCHES) -> None:
+        """Write the current rows as one batch that stands for all before it, if those are many.
+
+        The copy takes the number of the last batch in it, so a writer may go on meanwhile.
+        """
+        layers = self._layers()
+        if sum(not _is_compacted(batch) for batch in layers) >= after_batches:
+            rows = self._current(self._versions(layers), layers)
+            self._draft_buckets(_COMPACTED, _number_of(layers[-1]), rows)()
 
     def read(self, before: str | None = None) -> DataFrame:
-        return self._current(*self._layers(before))
+        layers = self._layers(before)
+        return self._current(self._versions(layers), layers) if layers else self.opening_rows()
 
     def versions(self, before: str | None = None) -> DataFrame:
-        """The current rows and some of their former versions, which takes no join to read."""
-        compacted, overlays = self._layers(before)
-        return self._base(compacted).unionByName(self._scan(*self._paths(overlays)))
+        """The current rows and some of their former versions, which takes no sort to read."""
+        return self._versions(self._layers(before)).select(*self.columns)
 
     def written_by(self, *tags: str) -> DataFrame:
-        batches = [batch for batch in self._batches() if _tag_of(batch) in tags]
-        return self._newest(self._overlay(batches), len(batches)) if batches else self.empty()
-
-    def narrowed_to(self, keys: DataFrame, before: str | None = None) -> DataFrame:
-        """The current rows that a join with ``keys`` can match, and at most a few others.
+        layers = [batch for batch in self._batches() if _tag_of(batch) in tags]
+        return self._current(self._versions(layers), layers) if layers else self.empty()
 
-        The columns of ``keys`` must never change in a stored row. ``keys`` is evaluated twice,
-        so it should be cheap or cached. Months that it doesn't mention are not read.
-        """
-        if self._is_small():
-            return self.read(before)
-        compacted, overlays = self._layers(before)
-        has_base = bool(compacted or self.opening)
-        dated = self.date_column if self.date_column in keys.columns else None
-        key_count, months = key_footprint(keys, dated)
-        versions = self._base(compacted, months).withColumns(
-            {_DELETED: F.lit(False), _BATCH: F.lit("")}
-        )
-        if overlays:
-            versions = versions.unionByName(self._overlay(overlays))
-        if dated:
-            versions = versions.where(in_months(dated, months))
-        return self._newest(narrow_to_keys(versions, keys, key_count), has_base + len(overlays))
-
-    @contextmanager
-    def counterparts(self, batch: DataFrame, before: str) -> Iterator[DataFrame]:
-        """The table narrowed to the keys of a batch, which stays cached if that has computed it."""
-        with nullcontext() if self._is_small() else cached(batch, eager=False):
-            yield self.narrowed_to(batch.select(*self.key), before)
-
-    def last_id(self, before: str | None = None) -> Column:
-        """The greatest ``id`` so far. A base never changes, so it is scanned for it only once."""
-        if self._is_small():
-            return last_id(self.versions(before))
-        compacted, overlays = self._layers(before)
-        note = f"_last-id-of-{_number_of(compacted) if compacted else 'opening'}"
-        greatest = self.folder.remembered(note, lambda: greatest_id(self._base(compacted)))
-        in_base = F.lit(greatest).cast("long")
-        return F.greatest(in_base, last_id(self._overlay(overlays))) if overlays else in_base
+    def stream_of(self, tags: str) -> DataFrame:
+        """A stream of the rows written by the batches whose tags match a glob pattern."""
+        return self._stream_reader().parquet(f"{self.folder.make().path}/{_BATCH}=*-{tags}")
 
-    def compact(self, after_batches: int = COMPACT_AFTER_BATCHES) -> None:
-        """Fold base and batches into a new base, if the batches are many or outweigh the base.
+    def match(self, batch: DataFrame, columns: Sequence[str], before: str | None) -> DataFrame:
+        """The batch with ``stored``: the ``columns`` of each current row of its key, or null.
 
-        The copy takes the number of the last batch in it, so a writer may go on meanwhile. The
-        folded folders stay, but are no longer read.
+        Only the batch moves, into the table's buckets, where it is held in memory. The table
+        streams past it once, unsorted.
         """
-        compacted, overlays = self._layers()
-        if len(overlays) < after_batches and not self._outweighs_base(compacted, overlays):
-            return
-        rows = self._current(compacted, overlays)
-        if self.date_column:
-            monthly = rows.withColumn(_MONTH, F.trunc(self.date_column, "month"))
-            writer = monthly.hint("rebalance", _MONTH).write.partitionBy(_MONTH)
-        else:
-            writer = rows.hint("rebalance").write
-        name = _name_of(_number_of(overlays[-1]), _COMPACTED)
-        self.folder.publish(name, writer.format("parquet"))
-
-    def _outweighs_base(self, compacted: str | None, overlays: Sequence[str]) -> bool:
-        batch_bytes = sum(self._sizes(self._paths(overlays)))
-        base = self._paths([compacted]) if compacted else self._opening_paths()
-        return batch_bytes > HEAVY_BATCH_BYTES and batch_bytes > sum(self._sizes(base))
-
-    def _current(self, compacted: str | None, overlays: Sequence[str]) -> DataFrame:
-        base = self._base(compacted)
-        if not overlays:
-            return base
-        changed = self._overlay(overlays)
-        untouched = base.join(changed, self.key, "left_anti").select(*self.columns)
-        return untouched.unionByName(self._newest(changed, len(overlays)))
-
-    def _sizes(self, paths: Sequence[str]) -> Iterator[int]:
-        return (Folder(self.spark, path).size() for path in paths)
-
-    def _is_small(self) -> bool:
-        if not self._is_large:
-            sizes = self._sizes(self._opening_paths() + self._paths(self._batches()))
-            self._is_large = any(total > SMALL_TABLE_BYTES for total in accumulate(sizes))
-        return not self._is_large
-
-    def _layers(self, before: str | None = None) -> tuple[str | None, list[str]]:
-        compacted, overlays = None, []
-        for batch in self._batches(before):
-            if _is_compacted(batch):
-                compacted, overlays = batch, []
-            else:
-                overlays.append(batch)
-        return compacted, overlays
-
-    def _base(self, compacted: str | None, months: Sequence[date] | None = None) -> DataFrame:
-        if not compacted:
-            return self.opening_rows()
-        path = (self.folder / compacted).path
-        if months is None:
-            return self._scan(path).select(*self.columns)
-        monthly = self.spark.read.schema(f"{self.schema}, {_MONTH} date").parquet(path)
-        return monthly.where(in_months(_MONTH, months)).drop(_MONTH)
-
-    def _overlay(self, batches: Sequence[str]) -> DataFrame:
-        reader = self.spark.read.schema(f"{self.schema}, {_DELETED} boolean, {_BATCH} string")
-        return reader.option("basePath", self.folder.path).parquet(*self._paths(batches))
-
-    def _newest(self, versions: DataFrame, layers: int) -> DataFrame:
-        if layers > 1:
-            versions = latest_per_key(versions, self.key, [_BATCH])
-        return versions.where(~F.col(_DELETED)).select(*self.columns)
+        self.draft_opening()()
+        layers = self._layers(before)
+        stored = F.when(~F.col(_DELETED), F.struct(*columns)).alias("stored")
+        versions = self._versions(layers).select(*self.key, stored, _VERSION)
+        matched = self.bucketing.deal(batch).hint("shuffle_hash").join(versions, self.key, "left")
+        return self._newest(matched, layers).drop(_VERSION)
+
+    def having(self, values: DataFrame, before: str | None = None) -> DataFrame:
+        """The current rows that equal some row of ``values`` in the columns that it has."""
+        layers, on = self._layers(before), values.columns
+        versions = self._versions(layers)
+        near = versions.join(values, on, "left_semi")
+        if len(layers) < 2 or set(on) <= set(self.key):
+            return self._current(near, layers)
+        # A later version may have other values, so all versions of these keys must be seen.
+        rivals = versions.join(near.select(*self.key).hint("shuffle_hash"), self.key, "left_semi")
+        return self._current(rivals, layers).join(values, on, "left_semi").select(*self.columns)
+
+    def _draft_buckets(
+        self, tag: str, number: int, rows: DataFrame, delete_when: Column | None = None
+    ) -> Commit:
+        deleted = (F.lit(False) if delete_when is None else delete_when).alias(_DELETED)
+        draft = Draft(self.folder)
+        versions = rows.select(*self.columns, F.lit(number).alias(_VERSION), deleted)
+        self.bucketing.write(versions, draft)
+        return lambda: self.commit(draft, tag, number)
+
+    def _layers(self, before: str | None = None) -> list[str]:
+        """The batches from the last compacted one on."""
+        batches = self._batches(before)
+        return batches[max((i for i, b in enumerate(batches) if _is_compacted(b)), default=0) :]
+
+    def _versions(self, layers: Sequence[str]) -> DataFrame:
+        if not layers:
+            return self.opening_rows().withColumns({_VERSION: F.lit(0), _DELETED: F.lit(False)})
+        schema = f"{self.schema}, {_VERSION} int, {_DELETED} boolean"
+        return self.bucketing.read(self.folder, layers, schema)
+
+    def _newest(self, versions: DataFrame, layers: Sequence[str]) -> DataFrame:
+        if len(layers) < 2:
+            return versions
+        rank = F.rank().over(Window.partitionBy(*self.key).orderBy(F.desc(_VERSION)))
+        return versions.withColumn("_rank", rank).where("_rank = 1").drop("_rank")
+
+    def _current(self, versions: DataFrame, layers: Sequence[str]) -> DataFrame:
+        return self._newest(versions, layers).where(f"NOT {_DELETED}").select(*self.columns)

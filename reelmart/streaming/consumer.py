@@ -29,9 +29,13 @@ class Consumer:
     interval: str = "1 minute"
 
     def _writer(self, handle: Callable[[DataFrame, str], None]) -> DataStreamWriter:
+        def handle_numbered(batch: DataFrame, number: int) -> None:
+            with self.warehouse.listings.during_batch():
+                handle(batch, f"{self.name}-{number}")
+
         checkpoint = self.warehouse.checkpoint(self.name)
         writer = self.source.writeStream.option("checkpointLocation", checkpoint)
-        return writer.foreachBatch(lambda batch, number: handle(batch, f"{self.name}-{number}"))
+        return writer.foreachBatch(handle_numbered)
 
     def catch_up(self) -> bool:
         """Handle everything unread and stop. Returns whether there was anything."""

@@ -21,11 +21,11 @@ _DAILY_TOTALS = (
 _FEED_HEALTH = "window_start timestamp_ntz, files bigint, records bigint, rejected bigint"
 
 
-def accumulate(totals: KeyedTable, deltas: DataFrame, tag: str, count_column: str) -> None:
-    """Add one delta per key to a table of totals, and drop the keys whose count falls to zero."""
-    with totals.counterparts(deltas, before=tag) as stored:
-        sums = add_totals(stored, deltas, totals.key)
-        totals.write(tag, sums, delete_when=F.col(count_column) == 0)
+def accumulate(totals: KeyedTable, deltas: DataFrame, tag: str) -> None:
+    """Add one delta per key to a table of totals, and drop the keys whose sums are all zero."""
+    measures = [column for column in totals.columns if column not in totals.key]
+    sums = add_totals(totals.match(deltas, measures, before=tag), measures)
+    totals.write(tag, sums, delete_when=F.expr(" AND ".join(f"{name} = 0" for name in measures)))
     totals.compact()
 
 
@@ -35,7 +35,7 @@ class DailyTotals:
     def __init__(self, warehouse: Warehouse):
         self.warehouse = warehouse
         self.table = warehouse.keyed_table(
-            "monitors/daily_totals", _DAILY_TOTALS, ["revenue_date", "distributor"], "revenue_date"
+            "monitors/daily_totals", _DAILY_TOTALS, ["revenue_date", "distributor"]
         )
 
     def consumer(self) -> Consumer:
@@ -52,7 +52,7 @@ class DailyTotals:
             F.sum(sign * F.col("revenue")).alias("total_revenue"),
             F.sum(sign * F.col("theaters")).alias("total_theaters"),
         )
-        accumulate(self.table, deltas, tag, "runs")
+        accumulate(self.table, deltas, tag)
 
 
 class FeedHealth:
@@ -78,7 +78,7 @@ class FeedHealth:
             F.count(number).alias("records"),
             F.count_if(number.isNotNull() & F.isnotnull("error")).alias("rejected"),
         )
-        accumulate(self.table, deltas, tag, "files")
+        accumulate(self.table, deltas, tag)
 
     def figures(self) -> DataFrame:
         return self.table.read().withColumn("reject_rate", F.try_divide("rejected", "records"))

@@ -1,4 +1,4 @@
-"""A gate that holds revenues back until their film's details have arrived."""
+"""Holding revenues back until their film is known."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -6,15 +6,41 @@ from pyspark.sql import functions as F
 from reelmart import schemas
 from reelmart.operators.changes import live_changes
 from reelmart.operators.keys import replay_orphans
-from reelmart.plans.revenues import FACT_KEY, FACT_ORDER, fact_candidates
+from reelmart.plans.revenues import FACT_KEY, FACT_VERSION, fact_candidates
 from reelmart.runtime.caching import cached
-from reelmart.sources.tables import KeyedTable, write_together
+from reelmart.sources.tables import Commit, KeyedTable, write_together
 from reelmart.streaming.consumer import Consumer, Feeds
 from reelmart.warehouse import Warehouse
 
 # The films of the opening star are known from the start, and so have no time.
 _KNOWN_TITLES = "title string, known_at timestamp_ntz"
-_RELEASED = f"{schemas.PARKED_REVENUES}, status string, released_at timestamp_ntz"
+
+
+def settle(
+    parked: KeyedTable,
+    tag: str,
+    arrivals: DataFrame,
+    new_titles: DataFrame,
+    known: DataFrame,
+    are_final: bool = False,
+) -> DataFrame:
+    """``replay_orphans`` for the titles and days that have arrivals or a newly known title.
+
+    The greatest of a key's arrivals and its parked row wins, so batching doesn't matter. Arrivals
+    that ``are_final`` win in any case, and one without an ``id`` says that no record is left.
+    """
+    version = F.when(F.isnotnull("id"), F.struct(*FACT_VERSION)).alias("arrival")
+    arrived = arrivals.select(*FACT_KEY, version, F.lit(are_final).alias("is_final"))
+    woken = parked.having(new_titles, before=tag).select(*FACT_KEY)
+    keys = arrived.unionByName(woken, allowMissingColumns=True).groupBy(*FACT_KEY)
+    best = keys.agg(F.max("arrival").alias("arrival"), F.max("is_final").alias("is_final"))
+    winner = F.expr("if(is_final, arrival, greatest(arrival, stored))")
+    contested = parked.match(best, FACT_VERSION, before=tag)
+    return replay_orphans(contested, winner, known, "title").drop("arrival", "is_final")
+
+
+def draft_parking(parked: KeyedTable, tag: str, settled: DataFrame) -> Commit:
+    return parked.draft(tag, settled.where("moves"), delete_when=~F.col("waits"))
 
 
 class RevenueGate:
@@ -25,11 +51,10 @@ class RevenueGate:
 
     def __init__(self, warehouse: Warehouse):
         self.warehouse = warehouse
-        self.known = KeyedTable(
-            warehouse.root / "gate/known_titles", _KNOWN_TITLES, ["title"], warehouse.movies.opening
-        )
-        self.parked = warehouse.keyed_table("gate/parked", schemas.PARKED_REVENUES, FACT_KEY)
-        self.ready = warehouse.keyed_table("gate/ready", _RELEASED, FACT_KEY, "revenue_date")
+        keyed = warehouse.keyed_table
+        self.known = keyed("gate/known_titles", _KNOWN_TITLES, ["title"], warehouse.movies.opening)
+        self.parked = keyed("gate/parked", schemas.PARKED_REVENUES, FACT_KEY)
+        self.ready = keyed("gate/ready", schemas.PARKED_REVENUES, FACT_KEY)
 
     def consumer(self) -> Consumer:
         warehouse = self.warehouse
@@ -49,29 +74,28 @@ class RevenueGate:
 
     def _learn_titles(self, details: DataFrame, tag: str) -> None:
         seen = details.dropna().groupBy("title").agg(F.min("refreshed_at").alias("known_at"))
-        with self.known.counterparts(seen, before=tag) as stored:
-            self.known.write(tag, seen.join(stored, "title", "left_anti"))
+        matched = self.known.match(seen, ["known_at"], before=tag)
+        self.known.write(tag, matched.where("stored IS NULL OR known_at < stored.known_at"))
 
     def _sort(self, revenues: DataFrame, tag: str) -> None:
-        woken = self.parked.narrowed_to(self.known.written_by(tag).select("title"), before=tag)
-        titles = revenues.unionByName(woken).select("title").distinct()
-        known = self.known.narrowed_to(titles).distinct()
-        with cached(replay_orphans(woken, revenues, known, "title", FACT_KEY, FACT_ORDER)) as rows:
-            had_to_wait = F.col("known_at") > F.col("refreshed_at")
-            released = rows.where("is_ready").withColumns(
-                {
-                    "status": F.when(had_to_wait, "replayed").otherwise("direct"),
-                    "released_at": F.greatest("known_at", "refreshed_at"),
-                }
-            )
+        new_titles = self.known.written_by(tag).select("title")
+        known = self.known.versions().select("title").distinct()
+        with cached(settle(self.parked, tag, revenues, new_titles, known)) as rows:
+            released = self.ready.match(rows.where("is_ready"), FACT_VERSION, before=tag)
+            is_greater = F.isnull("stored") | (F.struct(*FACT_VERSION) > F.col("stored"))
             write_together(
                 self.warehouse.spark,
-                lambda: self.ready.draft(tag, released),
-                lambda: self.parked.draft(tag, rows.where("moves"), F.col("is_ready")),
+                lambda: self.ready.draft(tag, released.where(is_greater)),
+                lambda: draft_parking(self.parked, tag, rows),
             )
 
     def statuses(self) -> DataFrame:
         """Every title and day, with its revenue and whether and when it was released."""
+        released = self.ready.read().join(self.known.read().distinct(), "title").selectExpr(
+            "*",
+            "if(known_at > refreshed_at, 'replayed', 'direct') AS status",
+            "greatest(known_at, refreshed_at) AS released_at",
+        )
         waiting = self.parked.read().withColumn("status", F.lit("parked"))
-        rows = self.ready.read().unionByName(waiting, allowMissingColumns=True)
+        rows = released.unionByName(waiting, allowMissingColumns=True)
         return rows.select(*FACT_KEY, "revenue", "status", "released_at")

@@ -1,12 +1,14 @@
 """Asking for a details lookup through an outbox, for lookups that run as a separate job."""
 
 import json
+import re
 from dataclasses import asdict, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.functions.times import window_start
+from reelmart.operators.enrichment import SKIPPED
 from reelmart.runtime.files import ANY_FILE_AGE, Draft
 from reelmart.sources.tables import write_together
 from reelmart.streaming.consumer import Consumer
@@ -16,13 +18,14 @@ from reelmart.warehouse import Warehouse
 _LANDINGS = "hour_start timestamp_ntz, source_name string, landed_rows bigint"
 _SIGHTINGS = "title string, hour_start timestamp_ntz"
 _REQUEST = (
-    "delta boolean, limit int, faults_allowed int, workers int, file_prefix string, "
+    "name string, delta boolean, limit int, faults_allowed int, workers int, file_prefix string, "
     "remove_files boolean"
 )
+_NAME = "[A-Za-z0-9][A-Za-z0-9_-]*"
 
 
 class LookupRequests:
-    """Puts one JSON request into the outbox for each batch of landed revenue rows."""
+    """Puts one JSON request into the outbox whenever revenue rows have landed."""
 
     def __init__(self, warehouse: Warehouse, settings: LookupSettings = LookupSettings()):
         self.warehouse = warehouse
@@ -32,9 +35,10 @@ class LookupRequests:
         self.sightings = warehouse.append_table("lookups/unknown_titles", _SIGHTINGS)
 
     def sender(self) -> Consumer:
-        """Follow the raw table and send the requests."""
+        """Follow the raw table and send the requests; a whole backlog needs only one."""
         hour = window_start(F.col("stg_created_date"), 60).alias("hour_start")
-        landed = self.warehouse.raw_revenues.stream().select(hour, "source_name", "title")
+        landed = self.warehouse.raw_revenues.stream(bounded=False)
+        landed = landed.select(hour, "source_name", "title")
         return Consumer(self.warehouse, "lookup_requests", landed, self._send)
 
     def _send(self, landed: DataFrame, tag: str) -> None:
@@ -48,21 +52,39 @@ class LookupRequests:
             lambda: self.landings.draft(tag, files),
             lambda: self.sightings.draft(tag, unknown),
         )
-        if not (self.outbox / tag).exists():
+        self.send(tag)
+
+    def send(self, name: str) -> None:
+        """Put a request with these settings into the outbox, unless it has one of that name."""
+        if not re.fullmatch(_NAME, name):
+            raise ValueError(f"a request needs a plain name: {name!r}")
+        if not (self.outbox / name).exists():
             request = Draft(self.outbox)
-            request.write_note("request.json", json.dumps(asdict(self.settings)))
-            request.publish_as(tag)
+            request.write_note("request.json", json.dumps({"name": name, **asdict(self.settings)}))
+            request.publish_as(name)
 
     def receiver(self, fetcher: DetailFetcher) -> Consumer:
-        """Follow the outbox and run the fetcher, once for all requests with equal settings."""
+        """Follow the outbox and serve one request after the other, each by its own settings.
+
+        A request counts as served once its answers have landed. Files that are no requests are
+        passed over.
+        """
+
+        def serve(requests: DataFrame, tag: str) -> None:
+            for name, *settings in requests.where(F.col("name").rlike(rf"\A{_NAME}\z")).take(1):
+                replace(fetcher, settings=LookupSettings(*settings), run_name=name).run()
 
-        def fulfil(requests: DataFrame, tag: str) -> None:
-            for request in requests.distinct().collect():
-                replace(fetcher, settings=LookupSettings(**request.asDict())).run()
+        reader = self.warehouse.spark.readStream.schema(_REQUEST)
+        reader = reader.options(maxFileAge=ANY_FILE_AGE, maxFilesPerTrigger=1)
+        requests = reader.json(self.outbox.make().path, multiLine=True, recursiveFileLookup=True)
+        return Consumer(self.warehouse, "lookup_receiver", requests, serve)
 
-        reader = self.warehouse.spark.readStream.option("maxFileAge", ANY_FILE_AGE)
-        requests = reader.json(self.outbox.make().path, _REQUEST, recursiveFileLookup=True)
-        return Consumer(self.warehouse, "lookup_receiver", requests, fulfil)
+    def outcomes(self) -> DataFrame:
+        """For each request, as ``run_name``, every title that it wanted and what came of it."""
+        pending = self.warehouse.pending_titles
+        skipped = pending.written_by(*pending.tags()).withColumn("status", F.lit(SKIPPED))
+        tried = self.warehouse.lookup_log.read().where(F.col("status") != SKIPPED)
+        return tried.unionByName(skipped, allowMissingColumns=True).where("run_name IS NOT NULL")
 
     def log(self) -> DataFrame:
         """Per hour with landings: rows, files and the unknown titles first seen in it."""

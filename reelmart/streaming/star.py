@@ -2,24 +2,28 @@
 
 Nothing is ever deleted from the star: only the inserted side of a change is loaded. Date columns
 hold the date itself, and a load adds its dates to the dimension first, so they need no lookup.
+Each row remembers the change that decided it, so changes may come in any batches and any order.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from contextlib import ExitStack
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelmart.functions.times import Clock, utc_now
-from reelmart.operators.keys import lookup_keys, member_ids, replay_orphans
-from reelmart.operators.merge import insert_missing, upsert
+from reelmart.functions.times import Clock, moment, utc_now
+from reelmart.operators.changes import INSERT
+from reelmart.operators.keys import lookup_keys, member_ids
+from reelmart.operators.latest import latest_per_key
+from reelmart.operators.merge import insert_missing, overrules, upsert
 from reelmart.plans import star
 from reelmart.plans.films import changed_films, film_offences, storable_films
 from reelmart.plans.revenues import FACT_KEY, FACT_ORDER, fact_candidates
 from reelmart.runtime.caching import cached
 from reelmart.sources.tables import AppendTable, Commit, KeyedTable, draft_together, write_together
 from reelmart.streaming.consumer import Consumer, Feeds
+from reelmart.streaming.orphans import draft_parking, settle
 from reelmart.warehouse import Warehouse
 
 
@@ -27,7 +31,8 @@ class StarBatch(ExitStack):
     """One micro-batch of changes, and the merges that it can be put through.
 
     Every merge reads its target as it was before this batch and writes under the batch's tag.
-    So a batch that stopped between two tables can simply be run again.
+    So a batch that stopped between two tables can simply be run again. ``loaded_titles`` are
+    those whose films another job has written.
     """
 
     def __init__(
@@ -35,25 +40,41 @@ class StarBatch(ExitStack):
         warehouse: Warehouse,
         tag: str,
         run_at: datetime,
+        over_staging: bool = False,
         revenue_changes: DataFrame | None = None,
         detail_changes: DataFrame | None = None,
+        loaded_titles: DataFrame | None = None,
     ):
         super().__init__()
         self.warehouse, self.tag, self.run_at = warehouse, tag, run_at
-        self.revenues = None if revenue_changes is None else fact_candidates(revenue_changes)
+        self.over_staging, self.detail_changes = over_staging, detail_changes
+        self.loaded_titles = loaded_titles or warehouse.movies.empty().select("title")
         self.films = None if detail_changes is None else changed_films(detail_changes)
+        decide = self._staged_winners if over_staging else fact_candidates
+        self.revenues = None if revenue_changes is None else decide(revenue_changes)
 
-    def _keep(self, rows: DataFrame) -> DataFrame:
-        return self.enter_context(cached(rows, eager=False))
-
-    def share_films(self) -> None:
-        """Parse the documents only once, however many merges use them."""
-        self._keep(self.films)
+    def keep(self, rows: DataFrame, eager: bool = False) -> DataFrame:
+        """Compute rows only once, however many merges of this batch use them."""
+        return self.enter_context(cached(rows, eager))
 
     def run(self, *merges: Callable[[], Commit]) -> None:
         """Compute merges side by side, and let them take effect in the order given."""
         write_together(self.warehouse.spark, *merges)
 
+    def _staged_winners(self, changes: DataFrame) -> DataFrame:
+        """The best staged record of each title and day that has changed, or nulls if it has none.
+
+        Adopted changes never went through staging. They count where no staged record does.
+        """
+        touched = self.keep(changes.select(*FACT_KEY).distinct(), eager=True)
+        staged = self.warehouse.revenues.having(touched).withColumns(
+            {"refreshed_at": moment(self.run_at), "is_staged": F.lit(True)}
+        )
+        adopted = fact_candidates(self.warehouse.revenue_changes.opening_rows())
+        for others in (adopted.join(touched, list(FACT_KEY), "left_semi"), touched):
+            staged = staged.unionByName(others, allowMissingColumns=True)
+        return self.keep(latest_per_key(staged, FACT_KEY, ["is_staged", *FACT_ORDER]), eager=True)
+
     def _add_members(self, dimension: AppendTable, members: DataFrame) -> Commit:
         stored = dimension.read(before=self.tag)
         ids_after = self.warehouse.last_id(dimension, before=self.tag)
@@ -75,84 +96,107 @@ class StarBatch(ExitStack):
             reviewers = reviewers.union(scores.select("reviewer"))
         return self._add_members(self.warehouse.reviewers, reviewers)
 
-    def quarantine(self) -> Commit:
-        return self.warehouse.quarantine.draft(self.tag, film_offences(self.films))
-
-    def _upserted(self, table: KeyedTable, source: DataFrame, on: list[str], **how) -> DataFrame:
-        stored = table.narrowed_to(source.select(*on), before=self.tag)
-        ids_after = self.warehouse.last_id(table, before=self.tag)
-        return upsert(stored, source, on, self.run_at, ids_after=ids_after, **how)
+    def quarantine(self, which: str = "true") -> Commit:
+        return self.warehouse.quarantine.draft(self.tag, film_offences(self.films).where(which))
 
-    def _film_ids(self, titled: DataFrame) -> DataFrame:
-        movies = self.warehouse.movies.narrowed_to(titled.select("title").distinct())
-        return member_ids(movies, "title", "movie_id")
+    def _upserted(
+        self,
+        table: KeyedTable,
+        source: DataFrame,
+        update_when: Column | None,
+        remember: Sequence[str] = (),
+    ) -> DataFrame:
+        matched = table.match(source, ["id", "created_date", "decided_by", *remember], self.tag)
+        ids_after, buckets = self.warehouse.last_id(table, self.tag), table.bucketing.count
+        return upsert(matched, table.key, buckets, self.run_at, ids_after, update_when)
+
+    def _upsert_documented(self, table: KeyedTable, changes: DataFrame) -> Commit:
+        source = changes.withColumn("decided_by", F.struct("refreshed_at", "is_update"))
+        decides = overrules(F.col("decided_by"), F.col("stored.decided_by"), "refreshed_at")
+        return table.draft(self.tag, self._upserted(table, source, decides))
+
+    def _film_ids(self) -> DataFrame:
+        return member_ids(self.warehouse.movies.versions(), "title", "movie_id")
 
     def upsert_films(self) -> Commit:
-        movies, updates = self.warehouse.movies, star.film_updates(storable_films(self.films))
-        written = self._upserted(movies, updates, ["title"], update_when=F.col("is_update"))
-        return movies.draft(self.tag, written)
-
-    def scores_of(self, films: DataFrame) -> DataFrame:
-        return self._keep(star.score_updates(films))
+        updates = star.film_updates(storable_films(self.films))
+        return self._upsert_documented(self.warehouse.movies, updates)
 
     def upsert_scores(self, scores: DataFrame) -> Commit:
-        table, key = self.warehouse.scores, ["movie_id", "reviewer_id"]
-        of_films = scores.join(self._film_ids(self.films), "title")
+        of_films = scores.join(self._film_ids(), "title")
         updates = lookup_keys(of_films, self.warehouse.reviewers.read(), "reviewer", "reviewer_id")
-        written = self._upserted(table, updates, key, update_when=F.col("is_update"))
-        return table.draft(self.tag, written)
-
-    def set_aside_scores(self, scores: DataFrame) -> Commit:
-        unmatched = scores.join(self._film_ids(self.films), "title", "left_anti")
-        return self.warehouse.unmatched_scores.draft(self.tag, unmatched)
+        return self._upsert_documented(self.warehouse.scores, updates)
+
+    def held_scores(self) -> DataFrame:
+        """The scores set aside for titles that now have a film or further changes."""
+        titles = self.loaded_titles.union(self.films.select("title"))
+        return self.warehouse.unmatched_scores.having(titles, before=self.tag)
+
+    def set_aside_scores(self, scores: DataFrame, held: DataFrame) -> Commit:
+        """Hold the scores whose film is unknown, and let go of those whose film has come."""
+        unmatched = scores.join(self._film_ids(), "title", "left_anti")
+        released = held.join(self.loaded_titles, "title", "left_semi")
+        moves = unmatched.withColumn("leaves", F.lit(False)).unionByName(
+            released.withColumn("leaves", F.lit(True))
+        )
+        return self.warehouse.unmatched_scores.draft(self.tag, moves, F.col("leaves"))
 
-    def _with_films(self) -> DataFrame:
+    def settled_revenues(self) -> DataFrame:
         """The batch's revenues and the parked ones that may be due, matched with the films."""
-        parking = self.warehouse.parked_revenues
-        if self.films is None:
-            due = parking.read(before=self.tag)
-        else:
-            due = parking.narrowed_to(self.films.select("title"), before=self.tag)
-        films = self._film_ids(self.revenues.unionByName(due))
-        return replay_orphans(due, self.revenues, films, "title", FACT_KEY, FACT_ORDER)
+        parked, arrivals = self.warehouse.parked_revenues, self.revenues
+        films = self._film_ids()
+        return settle(parked, self.tag, arrivals, self.loaded_titles, films, self.over_staging)
+
+    def merged_facts(self, ready: DataFrame) -> DataFrame:
+        """The facts that revenues with a ``movie_id`` insert or overwrite."""
+        updates = star.fact_updates(ready, self.warehouse.distributors.read())
+        is_greater = F.expr("stored.decided_by IS NULL OR decided_by > stored.decided_by")
+        update_when = None if self.over_staging else is_greater
+        merged = self._upserted(self.warehouse.facts, updates, update_when, remember=["revenue"])
+        return merged.withColumn("former_revenue", F.col("stored.revenue"))
 
     def upsert_facts(self) -> Commit:
-        """Load the revenues whose film is known, park the others and announce the changes."""
-        facts, parking = self.warehouse.facts, self.warehouse.parked_revenues
-        revenues = self._keep(self._with_films())
-        updates = star.fact_updates(revenues.where("is_ready"), self.warehouse.distributors.read())
-        key = ["movie_id", "date_id"]
-        written = self._keep(self._upserted(facts, updates, key, remember=["revenue"]))
+        """Park the revenues whose film is unknown, and load the others.
+
+        Parking takes effect first, so a film that arrives between two attempts loses no row.
+        """
+        warehouse, settled = self.warehouse, self.keep(self.settled_revenues(), eager=True)
         return draft_together(
-            self.warehouse.spark,
-            lambda: facts.draft(self.tag, written),
-            lambda: parking.draft(self.tag, revenues.where("moves"), delete_when=F.col("is_ready")),
-            lambda: self.announce_changes(star.revenue_deltas(written)),
+            warehouse.spark,
+            lambda: draft_parking(warehouse.parked_revenues, self.tag, settled),
+            lambda: warehouse.facts.draft(self.tag, self.merged_facts(settled.where("is_ready"))),
         )
 
-    def announce_changes(self, revenue_deltas: DataFrame | None = None) -> Commit:
+    def announce_changes(self) -> Commit:
         """Tell the marts which films have other totals now, or may have other labels."""
         warehouse = self.warehouse
         new_dates = warehouse.dates.written_by(self.tag).selectExpr("date_value AS release_date_id")
         newly_dated = warehouse.movies.versions().join(new_dates, "release_date_id", "left_semi")
         relabelled = warehouse.movies.written_by(self.tag).unionByName(newly_dated)
         changes = relabelled.selectExpr("id AS movie_id", "0L AS revenue", "0L AS fact_rows")
-        if revenue_deltas is not None:
-            changes = changes.unionByName(revenue_deltas)
-        return warehouse.film_changes.draft(self.tag, changes)
+        deltas = star.revenue_deltas(warehouse.facts.written_by(self.tag))
+        return warehouse.film_changes.draft(self.tag, changes.unionByName(deltas).hint("rebalance"))
 
 
 def _load_star(batch: StarBatch) -> None:
-    batch.share_films()
-    scores = batch.scores_of(storable_films(batch.films))
+    warehouse = batch.warehouse
+    if batch.detail_changes.isEmpty():
+        batch.films = None
+        _load_facts(batch)
+        return
+    batch.loaded_titles = batch.keep(batch.films).select("title")
+    scores = batch.keep(star.score_updates(star.score_changes(storable_films(batch.films))))
     batch.run(
         batch.add_dates,
         batch.add_distributors,
         lambda: batch.add_reviewers(scores),
         batch.quarantine,
         batch.upsert_films,
+        warehouse.scores.draft_opening,
+        warehouse.facts.draft_opening,
     )
     batch.run(lambda: batch.upsert_scores(scores), batch.upsert_facts)
+    batch.run(batch.announce_changes)
 
 
 def _load_dates(batch: StarBatch) -> None:
@@ -161,57 +205,78 @@ def _load_dates(batch: StarBatch) -> None:
 
 
 def _load_films(batch: StarBatch) -> None:
-    batch.share_films()
+    batch.keep(batch.films)
     batch.run(batch.add_dates, batch.quarantine, batch.upsert_films)
     batch.run(batch.announce_changes)
 
 
 def _load_scores(batch: StarBatch) -> None:
-    batch.share_films()
-    scores = batch.scores_of(batch.films)
-    batch.run(lambda: batch.add_reviewers(scores), lambda: batch.set_aside_scores(scores))
+    given = star.of_storable_reviewers(star.score_changes(batch.keep(batch.films)))
+    held = batch.keep(batch.held_scores())
+    scores = batch.keep(star.score_updates(given.unionByName(held)))
+    batch.run(
+        lambda: batch.add_reviewers(scores),
+        lambda: batch.quarantine("column_name = 'reviewer' AND problem = 'too_long'"),
+        lambda: batch.set_aside_scores(scores, held),
+    )
     batch.run(lambda: batch.upsert_scores(scores))
 
 
-def _load_facts(batch: StarBatch) -> None:
-    batch.run(batch.add_dates, batch.add_distributors)
-    batch.run(batch.upsert_facts)
-
-
-def _load_facts_without_dates(batch: StarBatch) -> None:
-    batch.run(batch.add_distributors)
+def _load_facts(batch: StarBatch, with_dates: bool = True) -> None:
+    dates = [batch.add_dates] if with_dates else []
+    batch.run(*dates, batch.add_distributors, batch.warehouse.facts.draft_opening)
     batch.run(batch.upsert_facts)
+    batch.run(batch.announce_changes)
 
 
-_REVENUES, _DETAILS = ("revenue_changes",), ("detail_changes",)
+_REVENUES, _DETAILS, _TITLES = "revenue_changes", "detail_changes", "loaded_titles"
 
-# What each load does with a batch, and which change tables it reads.
+# What each load does with a batch, and which streams it reads.
 LOADS = {
-    "star": (_load_star, _REVENUES + _DETAILS),
-    "dates": (_load_dates, _REVENUES + _DETAILS),
-    "distributors": (lambda batch: batch.run(batch.add_distributors), _REVENUES),
-    "reviewers": (lambda batch: batch.run(batch.add_reviewers), _DETAILS),
-    "quarantine": (lambda batch: batch.run(batch.quarantine), _DETAILS),
-    "films": (_load_films, _DETAILS),
-    "scores": (_load_scores, _DETAILS),
-    "facts": (_load_facts, _REVENUES),
-    "facts_without_dates": (_load_facts_without_dates, _REVENUES),
+    "star": (_load_star, [_REVENUES, _DETAILS]),
+    "dates": (_load_dates, [_REVENUES, _DETAILS]),
+    "distributors": (lambda batch: batch.run(batch.add_distributors), [_REVENUES]),
+    "reviewers": (lambda batch: batch.run(batch.add_reviewers), [_DETAILS]),
+    "quarantine": (lambda batch: batch.run(batch.quarantine), [_DETAILS]),
+    "films": (_load_films, [_DETAILS]),
+    "scores": (_load_scores, [_DETAILS, _TITLES]),
+    "facts": (_load_facts, [_REVENUES, _TITLES]),
+    "facts_without_dates": (lambda batch: _load_facts(batch, False), [_REVENUES, _TITLES]),
 }
 
 
-def star_load(warehouse: Warehouse, part: str = "star", clock: Clock = utc_now) -> Consumer:
+def star_load(
+    warehouse: Warehouse, part: str = "star", clock: Clock = utc_now, over_staging: bool = False
+) -> Consumer:
     """Merge unread changes into the whole star, or into one part of it and what that needs.
 
+    Where several runs share a title and day, the latest change sets the fact. ``over_staging``
+    lets the best of all staged records set it instead, whenever its file arrived.
+
     Each part keeps its own read position. ``facts_without_dates`` is for a warehouse whose date
     dimension is maintained elsewhere.
     """
     if part not in LOADS:
         raise ValueError(f"unknown part {part!r}; choose from {', '.join(LOADS)}")
-    load, tables = LOADS[part]
-    feeds = Feeds(**{table: getattr(warehouse, table).stream() for table in tables})
+    load, names = LOADS[part]
+    streams = {
+        _REVENUES: warehouse.revenue_changes.stream,
+        _DETAILS: warehouse.detail_changes.stream,
+        _TITLES: lambda: warehouse.movies.stream_of("load_*").select("title"),
+    }
+    feeds = Feeds(**{name: streams[name]() for name in names})
 
     def merge(changes: DataFrame, tag: str) -> None:
-        with StarBatch(warehouse, tag, clock(), **feeds.separate(changes)) as batch:
+        with StarBatch(warehouse, tag, clock(), over_staging, **feeds.separate(changes)) as batch:
             load(batch)
 
     return Consumer(warehouse, f"load_{part}", feeds.stream, merge)
+
+
+def load_latest_films(warehouse: Warehouse, tag: str, clock: Clock = utc_now) -> None:
+    """Load the films from the staged documents themselves, whatever changes have led to those."""
+    run_at = clock()
+    as_update = {"change_action": F.lit(INSERT), "is_update": F.lit(True)}
+    documents = warehouse.details.read().withColumns({**as_update, "refreshed_at": moment(run_at)})
+    with StarBatch(warehouse, tag, run_at, detail_changes=documents) as batch:
+        _load_films(batch)

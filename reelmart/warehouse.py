@@ -8,12 +8,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmart import schemas
-from reelmart.operators.merge import greatest_id
+from reelmart.operators.merge import greatest_id, last_id
 from reelmart.plans.documents import DOCUMENT_KEY
 from reelmart.plans.marts import ALL_FACTORS, Factor, factor_named
 from reelmart.plans.revenues import FACT_KEY, RECORD_KEY
-from reelmart.runtime.files import Folder
+from reelmart.plans.reviews import SCORE_KEY
+from reelmart.runtime.files import Folder, Listings
 from reelmart.runtime.session import configure
+from reelmart.sources.mart_tables import MartTables
 from reelmart.sources.tables import AppendTable, KeyedTable, SnapshotTable
 
 STAR_TABLES = (
@@ -27,6 +29,9 @@ STAR_TABLES = (
 CHANGE_TABLES = ("revenue_changes", "detail_changes")
 ADOPTABLE_TABLES = ("raw_revenues_per_day", *CHANGE_TABLES, *STAR_TABLES)
 
+# Each batch of a keyed table has its own range of ids, so no merge has to look for the greatest.
+IDS_PER_BATCH = 10**12
+
 _OPENING_NOTE = "_opening_tables.json"
 
 
@@ -41,38 +46,43 @@ class Warehouse:
         self.database = database
         self.root = Folder(spark, str(root))
         self._opening = json.loads(self.root.read_note(_OPENING_NOTE) or "{}")
+        self.listings = Listings()
         log, keyed = self.append_table, self.keyed_table
 
         self.arrivals = log("landing/arrivals", schemas.ARRIVALS)
         self.raw_revenues = log("landing/raw_revenues_per_day", schemas.RAW_REVENUES)
         self.rejected_revenues = log("landing/rejected_revenues", schemas.REJECTED_REVENUES)
+        self.withdrawn_periods = log("landing/withdrawn_periods", schemas.WITHDRAWN_PERIODS)
+        self.withdrawn_revenues = log("landing/withdrawn_revenues", schemas.RAW_REVENUES)
         self.raw_details = log("landing/raw_details", schemas.RAW_DETAILS)
         self.skipped_files = log("landing/skipped_detail_files", schemas.SKIPPED_DETAIL_FILES)
 
-        self.revenues = keyed(
-            "staging/revenues", schemas.LATEST_REVENUES, RECORD_KEY, "revenue_date"
-        )
+        self.revenues = keyed("staging/revenues", schemas.LATEST_REVENUES, RECORD_KEY)
         self.revenue_changes = log("staging/revenue_changes", schemas.REVENUE_CHANGES)
         self.details = keyed("staging/details", schemas.LATEST_DETAILS, DOCUMENT_KEY)
         self.detail_changes = log("staging/detail_changes", schemas.DETAIL_CHANGES)
 
         self.lookup_log = log("lookups/log", schemas.LOOKUP_LOG)
-        self.pending_titles = SnapshotTable(self.root / "lookups/pending", schemas.PENDING_TITLES)
+        self.pending_titles = SnapshotTable(
+            self.root / "lookups/pending", schemas.PENDING_TITLES, listings=self.listings
+        )
 
         self.dates = log("star/dim_dates", schemas.DIM_DATES)
         self.distributors = log("star/dim_distributors", schemas.DIM_DISTRIBUTORS)
         self.reviewers = log("star/dim_movies_reviewers", schemas.DIM_REVIEWERS)
-        self.movies = keyed("star/dim_movies", schemas.DIM_MOVIES, ["id"])
-        self.scores = keyed("star/dim_reviews_results", schemas.DIM_REVIEW_RESULTS, ["id"])
-        self.facts = keyed("star/fact_revenues", schemas.FACT_REVENUES, ["id"], "date_id")
+        self.movies = keyed("star/dim_movies", schemas.STORED_MOVIES, ["title"])
+        self.scores = keyed(
+            "star/dim_reviews_results", schemas.STORED_SCORES, ["movie_id", "reviewer_id"]
+        )
+        self.facts = keyed("star/fact_revenues", schemas.STORED_FACTS, ["movie_id", "date_id"])
         self.film_changes = log("star/film_changes", schemas.FILM_CHANGES)
 
         self.quarantine = log("held/quarantined_details", schemas.QUARANTINED_DETAILS)
-        self.unmatched_scores = log("held/unmatched_scores", schemas.UNMATCHED_SCORES)
+        self.unmatched_scores = keyed("held/unmatched_scores", schemas.UNMATCHED_SCORES, SCORE_KEY)
         self.parked_revenues = keyed("held/parked_revenues", schemas.PARKED_REVENUES, FACT_KEY)
 
         self.film_ledger = keyed("marts/film_ledger", schemas.FILM_LEDGER, ["movie_id"])
-        self.marts = SnapshotTable(self.root / "marts/revenues", schemas.MARTS, ["factor"])
+        self.marts = MartTables(self.root / "marts", self.listings)
 
     @classmethod
     def adopt(cls, spark: SparkSession, root: str, tables: Mapping[str, str]) -> "Warehouse":
@@ -94,57 +104,66 @@ class Warehouse:
         return self._opening.get(place.rpartition("/")[2])
 
     def append_table(self, place: str, schema: str) -> AppendTable:
-        return AppendTable(self.root / place, schema, self._opening_of(place))
+        return AppendTable(self.root / place, schema, self._opening_of(place), self.listings)
 
     def keyed_table(
-        self, place: str, schema: str, key: Sequence[str], date_column: str | None = None
+        self, place: str, schema: str, key: Sequence[str], opening: str | None = None
     ) -> KeyedTable:
-        return KeyedTable(self.root / place, schema, key, self._opening_of(place), date_column)
+        opening = opening or self._opening_of(place)
+        return KeyedTable(self.root / place, schema, key, opening=opening, listings=self.listings)
 
-    def last_id(self, table: AppendTable | KeyedTable, before: str) -> Column:
-        """The greatest id that a star table has used, or that an adopted row refers to.
+    def star(self) -> dict[str, DataFrame]:
+        """The current rows of the six star tables, by name."""
+        tables = self.dates, self.distributors, self.reviewers, self.movies, self.scores, self.facts
+        return {name: table.read() for name, table in zip(STAR_TABLES, tables)}
 
-        A new member that took a dangling id would inherit a stranger's facts.
-        """
+    def last_id(self, table: AppendTable | KeyedTable, before: str) -> Column:
+        """The id above which a batch numbers the new rows of a star table."""
+        adopted = self._last_adopted_id(table)
+        if isinstance(table, KeyedTable):
+            return F.lit(adopted + (table.next_number(before) - 1) * IDS_PER_BATCH).cast("long")
+        return F.greatest(last_id(table.read(before)), F.lit(adopted))
+
+    def _last_adopted_id(self, table: AppendTable | KeyedTable) -> int:
+        """Counting the ids that are only referred to, lest a new member get a stranger's facts."""
         pointing_at = {
             self.movies: ("movie_id", self.facts, self.scores),
             self.distributors: ("distributor_id", self.facts),
             self.reviewers: ("reviewer_id", self.scores),
         }
-        column, *children = pointing_at.get(table, [None])
-        adopted = [child.opening_rows().select(column) for child in children if child.opening]
-        if not adopted:
-            return table.last_id(before)
-        referred_to = table.folder.remembered(
-            "_last-id-referred-to", lambda: greatest_id(reduce(DataFrame.union, adopted).toDF("id"))
+        reference, *children = pointing_at.get(table, [None])
+        places = [(table, "id"), *((child, reference) for child in children)]
+        ids = [owner.opening_rows().select(column) for owner, column in places if owner.opening]
+        if not ids:
+            return 0
+        return table.folder.remembered(
+            "_last-adopted-id", lambda: greatest_id(reduce(DataFrame.union, ids).toDF("id"))
         )
-        return F.greatest(table.last_id(before), F.lit(referred_to))
 
     def checkpoint(self, job: str) -> str:
         """Where a job keeps its read position."""
         return (self.root / "checkpoints" / job).path
 
     def compact(self, after_batches: int = 1) -> None:
-        """Compact the keyed tables that have gathered ``after_batches`` batches, or heavy ones."""
+        """Compact the keyed tables that have gathered ``after_batches`` batches."""
         for table in vars(self).values():
             if isinstance(table, KeyedTable):
                 table.compact(after_batches)
 
     def publish_views(self, factors: Sequence[str] = ALL_FACTORS) -> None:
-        """Point each mart's view at the marts that were stored last."""
-        marts = self.marts.read()
+        """Point the views of these marts at what was stored last for each."""
         for factor in map(factor_named, factors):
-            mart = marts.where(f"factor = '{factor.name}'").selectExpr(*factor.view_columns)
+            mart = self.marts[factor.name].read().selectExpr(*factor.view_columns)
             mart.createOrReplaceTempView(factor.view)
             if self.database:
                 self._publish_to_catalog(factor)
 
     def _publish_to_catalog(self, factor: Factor) -> None:
-        stored = self.marts.current_path()
-        if stored and (mart := Folder(self.spark, stored) / f"factor={factor.name}").exists():
+        stored = self.marts[factor.name].current_paths()
+        if stored and (mart := Folder(self.spark, *stored)).names():
             source = f"parquet.{_quoted(mart.uri())}"
         else:
-            source = "(SELECT '' AS label, 0L AS total_revenue LIMIT 0)"
+            source = "(SELECT '' AS label, 0L AS total_revenue, 0 AS build_number LIMIT 0)"
         self.spark.sql(
             f"CREATE OR REPLACE VIEW {_quoted(self.database)}.{factor.view} AS "
             f"SELECT {', '.join(factor.view_columns)} FROM {source}"

@@ -4,14 +4,14 @@ from pathlib import Path
 
 import pytest
 
-from reelmart.runtime.session import build_session
+from reelmart.runtime.session import BUCKETS, build_session
 from reelmart.warehouse import Warehouse
 from tests import awkward_data
 
 
 @pytest.fixture(scope="session")
 def spark():
-    settings = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "8g"}
+    settings = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "8g", BUCKETS: "3"}
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("OFF")
     yield session

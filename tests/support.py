@@ -10,8 +10,13 @@ from datetime import UTC, datetime
 from pathlib import Path
 
 import duckdb
+import pyarrow as pa
+import pytest
+from pyspark.errors import StreamingQueryException
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from reelmart.runtime.files import Folder
+from reelmart.runtime.files import Draft, Folder
 from reelmart.schemas import INPUT_TABLES
 from reelmart.sources.lineage import Feed
 
@@ -45,6 +50,33 @@ def wait_until(condition, seconds: float = 120) -> None:
         time.sleep(0.2)
 
 
+def run_with_stops(job, most: int = 40) -> int:
+    """Stop a job after each folder that it commits and run it again; give the number of stops."""
+    publish_as = Draft.publish_as
+
+    def publish_and_stop(draft, name):
+        publish_as(draft, name)
+        raise InterruptedError("stopped for the test")
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(Draft, "publish_as", publish_and_stop)
+        for stops in range(most):
+            try:
+                job()
+                return stops
+            except (InterruptedError, StreamingQueryException) as error:
+                assert "stopped for the test" in str(error)
+    raise AssertionError("the job doesn't come to an end")
+
+
+def table_of(spark, rows: list[tuple], schema: str):
+    """A DataFrame of a single partition."""
+    declared = StructType.fromDDL(schema)
+    records = [dict(zip(declared.names, row, strict=True)) for row in rows]
+    table = pa.Table.from_pylist(records, to_arrow_schema(declared))
+    return spark.createDataFrame(table, declared).coalesce(1)
+
+
 def run_sql(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
     """The column names and rows of a DuckDB statement over the tables of a data folder."""
     with duckdb.connect() as database:

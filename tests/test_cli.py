@@ -1,3 +1,5 @@
+import json
+
 import pytest
 
 from reelmart.cli import API_KEY_VARIABLE, main
@@ -13,8 +15,8 @@ def adopt(root: str, data_dir: str, *tables: str) -> None:
 
 def test_an_adopted_star_can_be_ranked(spark, small_dir, tmp_path):
     root, output = str(tmp_path / "warehouse"), str(tmp_path / "ranking")
-    adopt(root, small_dir, "fact_revenues", "dim_movies", "dim_dates")
-    main(["rebuild-marts", root])
+    adopt(root, small_dir, "fact_revenues", "dim_movies")
+    main(["rebuild-marts", root, "--factors", "genre", "writer"])
     main(["rank", root, "writer", "--output", output])
     expected = [row for row in run_sql(small_dir, marts_sql.TOP_RANKINGS)[1] if row[0] == "writer"]
     assert_same_rows(rows_of(spark.read.parquet(output)), expected)
@@ -30,6 +32,20 @@ def test_a_limited_fetch_asks_for_the_start_of_the_queue(spark, small_dir, tmp_p
     assert asked == [(title,) for _, title in queue[:7]]
 
 
+def test_a_request_is_carried_through_the_outbox_to_landed_documents(spark, small_dir, tmp_path):
+    root = str(tmp_path / "warehouse")
+    adopt(root, small_dir, "raw_revenues_per_day")
+    places = f"--details={tmp_path}/drop", f"--recorded={small_dir}/lookup_responses.parquet"
+    main(["request-lookups", root, "--limit=20", "--faults-allowed=any"])
+    for _ in range(2):
+        main(["serve-lookups", root, *places])
+    warehouse = Warehouse(spark, root)
+    files = (json.loads(file.read_text()) for file in tmp_path.glob("drop/*/part-*"))
+    landed = sorted((document["APICallTitle"],) for documents in files for document in documents)
+    assert warehouse.lookup_log.read().count() == 20
+    assert landed and landed == rows_of(warehouse.details.read(), "title")
+
+
 def test_a_query_writes_its_whole_result(spark, small_dir, tmp_path):
     output = str(tmp_path / "actors")
     main(["query", "actors_revenues", small_dir, "--output", output])

@@ -25,8 +25,9 @@ from reelmart.queries import (
     star,
     star_sql,
 )
+from reelmart.queries.catalog import all_queries
 from reelmart.queries.trial import replay, trial_warehouse
-from reelmart.sources import tables
+from reelmart.runtime.session import BUCKETS
 from reelmart.sources.inputs import Inputs
 from reelmart.streaming.consumer import Consumer
 from reelmart.streaming.marts import mart_refresh, rebuild_marts
@@ -35,7 +36,7 @@ from reelmart.streaming.star import star_load
 from reelmart.streaming.subscriptions import Subscription
 from reelmart.warehouse import CHANGE_TABLES, STAR_TABLES, Warehouse
 from tests.awkward_data import write_tables
-from tests.support import assert_same_rows, rows_of, run_sql, wait_until
+from tests.support import assert_same_rows, rows_of, run_sql, session_settings, wait_until
 
 RUN_AT = datetime(2023, 7, 1)
 MART_COLUMNS = ("factor", "label", "total_revenue")
@@ -58,7 +59,7 @@ def assert_marts_match_star(warehouse: Warehouse) -> None:
     assert_same_rows(rows_of(warehouse.marts.read(), *MART_COLUMNS), rows_of(fresh, *MART_COLUMNS))
 
 
-def test_neither_batching_nor_loading_again_changes_the_star(spark, awkward_dir, monkeypatch):
+def test_neither_batching_nor_loading_again_changes_the_star(spark, awkward_dir):
     inputs = Inputs(spark, awkward_dir)
     at_once = trial_warehouse(inputs, *STAR_TABLES, *CHANGE_TABLES)
     star_load(at_once, clock=lambda: RUN_AT).catch_up()
@@ -70,12 +71,11 @@ def test_neither_batching_nor_loading_again_changes_the_star(spark, awkward_dir,
     assert by_natural_keys(at_once) == expected
     assert rows_of(at_once.facts.read(), "id") == fact_ids
 
-    monkeypatch.setattr(tables, "SMALL_TABLE_BYTES", 0)
     stepwise = trial_warehouse(inputs, *STAR_TABLES)
     history = {getattr(stepwise, name): inputs[name] for name in CHANGE_TABLES}
     load = star_load(stepwise, clock=lambda: RUN_AT)
     replay(history, "refreshed_at", load, mart_refresh(stepwise), periods=4)
-    assert len(stepwise.facts.tags()) == 4
+    assert len(stepwise.film_changes.tags()) == 4
     assert by_natural_keys(stepwise) == expected
     assert_marts_match_star(stepwise)
 
@@ -171,10 +171,10 @@ def test_results_hold_when_every_cached_block_is_lost(spark, awkward_dir, monkey
     ],
     ids=["gate", "daily totals", "lookups"],
 )
-def test_results_hold_when_tables_are_treated_as_large(spark, awkward_dir, monkeypatch, query, sql):
-    monkeypatch.setattr(tables, "SMALL_TABLE_BYTES", 0)
+def test_results_hold_when_tables_are_treated_as_large(spark, awkward_dir, query, sql):
     columns, expected = run_sql(awkward_dir, sql)
-    assert_same_rows(rows_of(query(spark, awkward_dir), *columns), expected)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", BUCKETS: "8"}):
+        assert_same_rows(rows_of(query(spark, awkward_dir), *columns), expected)
 
 
 def test_a_failed_subscriber_has_consumed_nothing(spark, awkward_dir):
@@ -185,3 +185,17 @@ def test_a_failed_subscriber_has_consumed_nothing(spark, awkward_dir):
     assert subscription.received.read().isEmpty()
     assert subscription.pull() and not subscription.pull()
     assert subscription.received.read().count() == inputs["revenue_changes"].count()
+
+
+@pytest.mark.parametrize(
+    "name, tables",
+    [
+        ("genre_revenues", []),
+        ("rank_top_factors", []),
+        ("stream_mart_refresh", ["dim_dates", "revenue_changes"]),
+    ],
+)
+def test_marts_open_only_the_tables_that_they_need(spark, awkward_dir, tmp_path, name, tables):
+    for table in ("fact_revenues", "dim_movies", *tables):
+        (tmp_path / f"{table}.parquet").symlink_to(f"{awkward_dir}/{table}.parquet")
+    assert not all_queries()[name](spark, str(tmp_path)).isEmpty()

@@ -106,7 +106,7 @@ def test_loaded_files_keep_their_json_value(spark, awkward_dir, remove_loaded):
     for name, response in rows_of(loaded, "source_name", "response"):
         assert json.loads(response) == json.loads(texts[name])
     root = Path(Folder(spark, loaded.inputFiles()[0]).absolute_path()).parents[3]
-    assert len(list(root.glob("inbox/**/*.json"))) == (0 if remove_loaded else len(texts))
+    assert len(list(root.glob("inbox/**/part-*"))) == (0 if remove_loaded else len(texts))
 
 
 def test_staged_documents_keep_their_json_value(spark, awkward_dir):
@@ -115,8 +115,7 @@ def test_staged_documents_keep_their_json_value(spark, awkward_dir):
     assert {t: json.loads(doc) for t, doc in staged} == {t: json.loads(doc) for t, doc in expected}
 
 
-def test_archives_replay_on_file_systems_that_are_not_mounted(spark, awkward_dir, monkeypatch):
-    monkeypatch.setattr(Folder, "is_mounted", lambda folder: False)
+def test_every_reject_of_a_replayed_archive_has_a_reason(spark, awkward_dir):
     rejected = landing.log_rejected_revenue_rows(spark, awkward_dir)
     expected = run_sql(awkward_dir, landing_sql.REJECTED_RECORDS)[1]
     assert_same_rows(rows_of(rejected.where("error <> ''").drop("error")), expected)

@@ -22,6 +22,11 @@ def target(spark):
     )
 
 
+def upserted(target, source, update_when=None):
+    stored = target.select("key", F.struct("id", "created_date", "value").alias("stored"))
+    return merge.upsert(source.join(stored, "key", "left"), ["key"], 4, NOW, F.lit(9), update_when)
+
+
 def test_insert_missing_adds_each_new_key_once(spark, target):
     source = spark.createDataFrame([("a",), ("d",), ("d",), ("D",), (None,)], "key string")
     new = as_dict(merge.insert_missing(target, source, ["key"], NOW), "key", "id")
@@ -33,8 +38,8 @@ def test_upsert_overwrites_all_matches_only_where_asked(spark, target):
         [("a", None, True), ("b", "new", False), ("d", "new", False)],
         "key string, value string, is_update boolean",
     )
-    written = merge.upsert(target, source, ["key"], NOW, F.col("is_update"), remember=["value"])
-    assert rows_of(written, "key", "value", "former_value", "created_date", "updated_date") == [
+    written = upserted(target, source, F.col("is_update"))
+    assert rows_of(written, "key", "value", "stored.value", "created_date", "updated_date") == [
         ("a", None, "old", THEN, NOW),
         ("a", None, "old", THEN, NOW),
         ("d", "new", None, NOW, NOW),
@@ -46,18 +51,19 @@ def test_upsert_overwrites_all_matches_only_where_asked(spark, target):
 def test_upsert_refuses_a_source_that_repeats_a_key(spark, target, key):
     source = spark.createDataFrame([(key, "x"), (key, "y")], "key string, value string")
     with pytest.raises(SparkRuntimeException, match="repeats a key"):
-        merge.upsert(target, source, ["key"], NOW).collect()
+        upserted(target, source).collect()
 
 
-def test_ids_are_unique_nearly_dense_and_independent_of_partitioning(spark):
-    rows = spark.range(50_000).selectExpr("id AS key", "bigint(NULL) AS id")
-    first, second = (
-        as_dict(merge.assign_ids(rows.repartition(n), ["key"], F.lit(100)), "key", "id")
-        for n in (1, 13)
-    )
+@pytest.mark.parametrize("by_upsert", [False, True])
+def test_ids_are_unique_nearly_dense_and_independent_of_partitioning(spark, target, by_upsert):
+    def numbered(rows):
+        return upserted(target, rows) if by_upsert else merge.assign_ids(rows, ["key"], F.lit(9))
+
+    rows = spark.range(50_000).selectExpr("string(id) AS key")
+    first, second = (as_dict(numbered(rows.repartition(n)), "key", "id") for n in (1, 13))
     assert first == second
     assert len(set(first.values())) == 50_000
-    assert 100 < min(first.values()) and max(first.values()) < 56_000
+    assert 9 < min(first.values()) and max(first.values()) < 56_000
 
 
 def test_the_last_update_decides_or_else_the_first_insert(spark):

@@ -5,16 +5,22 @@ from collections import Counter
 from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
+from reelmart.operators import centrality, components
 from reelmart.operators.keys import lookup_keys
-from reelmart.operators.merge import upsert
+from reelmart.operators.skew import join_in_lanes, salt_counts, with_group_summary
 from reelmart.plans.marts import build_marts
 from reelmart.plans.revenues import latest_revenues
 from reelmart.queries import marts
 from reelmart.queries.catalog import all_queries
-from reelmart.sources.inputs import read_inputs
+from reelmart.queries.trial import trial_warehouse
+from reelmart.runtime.scratch import materialize
+from reelmart.sources.inputs import Inputs, read_inputs
+from reelmart.streaming.star import StarBatch
+from reelmart.warehouse import STAR_TABLES
 from tests.awkward_data import write_tables
-from tests.support import session_settings
+from tests.support import as_dict, session_settings
 
 # Scales adaptive execution down, so that a few kilobytes count as a skewed partition.
 AS_IF_LARGE = {
@@ -67,14 +73,62 @@ def test_ranks_are_cut_before_the_shuffle(spark, small_dir, plan_of):
         assert re.search(r"Exchange.*\n.*WindowGroupLimit.*Partial", plan_of(frame))
 
 
-def test_an_upsert_splits_a_key_that_most_of_the_target_has(spark, hot_table, plan_of):
-    source = spark.range(-5, 50).toDF("key")
+def above_the_scan(plan: str, column: str) -> list[str]:
+    """The operators between the root of a plan and its only scan of a column, which is bucketed."""
+    lines = [line for line in plan.splitlines() if not line.startswith("==")]
+    (place,) = (n for n, line in enumerate(lines) if re.search(rf"FileScan \S+ \S*{column}#", line))
+    assert "Bucketed: true" in lines[place]
+    depth, parents = len(lines[place]), []
+    for line in reversed(lines[: place + 1]):
+        if (indent := len(line) - len(line.lstrip(" :+-"))) < depth:
+            depth, parents = indent, [*parents, line[indent:].split()[0]]
+    return parents[1:]
+
+
+@pytest.mark.parametrize("partitions", ["2", "3", "8"])
+def test_stored_facts_are_scanned_once_and_never_shuffled(spark, awkward_dir, plan_of, partitions):
+    inputs = Inputs(spark, awkward_dir)
+    warehouse, changes = trial_warehouse(inputs, *STAR_TABLES), inputs["revenue_changes"]
+    with session_settings(spark, {**AS_IF_LARGE, "spark.sql.shuffle.partitions": partitions}):
+        for tag in ("first", "second"):
+            batch = StarBatch(warehouse, tag, datetime(2024, 1, 1), revenue_changes=changes)
+            merged = batch.merged_facts(batch.settled_revenues().where("is_ready"))
+            steps = above_the_scan(plan_of(merged), "date_id")
+            assert "Exchange" not in steps and steps.index("ShuffledHashJoin") < steps.index("Sort")
+            warehouse.facts.write(tag, merged)
+        assert "Exchange" not in above_the_scan(plan_of(warehouse.facts.read()), "date_id")
+
+
+def test_only_hot_keys_are_copied_and_in_proportion(spark):
+    rows = spark.range(20_000).selectExpr("CASE WHEN id % 2 = 0 THEN -1 ELSE id % 200 END AS key")
+    counts = as_dict(rows.distinct().withColumn("salts", salt_counts(rows, "key")), "key", "salts")
+    assert counts.pop(-1) == 16 and set(counts.values()) == {1}
+
+
+def test_a_hub_is_joined_in_many_tasks(spark, hot_table):
+    lookup = spark.range(60_000).selectExpr("id AS key", "id AS value")
+    with session_settings(spark, {**AS_IF_LARGE, "spark.sql.adaptive.enabled": "false"}):
+        joined = join_in_lanes(hot_table, lookup, "key", spread_by="id")
+        counted = with_group_summary(hot_table, "key", "id", "true", value=F.min("key"))
+        for rows in (joined, counted):
+            tasks = rows.where("key = value").select(F.spark_partition_id()).collect()
+            assert len(tasks) == 60_000 and max(Counter(tasks).values()) < 0.4 * len(tasks)
+
+
+def test_the_graph_jobs_join_their_hubs_in_lanes(spark, monkeypatch, plan_of):
+    joins = []
+
+    def watched(rows, purpose):
+        joins.extend(re.findall(r"SortMergeJoin \[(.*?)\]", plan_of(rows)))
+        return materialize(rows, purpose)
+
+    monkeypatch.setattr(components, "materialize", watched)
+    monkeypatch.setattr(centrality, "materialize", watched)
+    spokes = spark.range(1, 50).selectExpr("0L AS a", "id AS b", "array(0L, id) AS cast")
     with session_settings(spark, AS_IF_LARGE):
-        written = upsert(hot_table, source, ["key"], datetime(2024, 1, 1))
-        tasks = written.selectExpr("id", "spark_partition_id() AS task")
-        sizes = Counter(row.task for row in tasks.collect())
-        assert "skew=true" in plan_of(tasks)
-    assert sizes.total() == 54_055 and max(sizes.values()) < 0.3 * sizes.total()
+        components.connected_components(spokes)
+        centrality.page_rank(centrality.memberships(spokes, "b", "cast"), iterations=1)
+    assert len(joins) >= 8 and sum("_lane" in keys for keys in joins) * 2 >= len(joins)
 
 
 def test_a_key_lookup_splits_a_hot_key(spark, hot_table, plan_of):

@@ -1,13 +1,10 @@
 from datetime import date
-from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
-from reelmart.operators import narrowing
-from reelmart.runtime.files import Folder
+from reelmart.runtime.files import Draft, Folder
 from reelmart.runtime.scratch import materialize
-from reelmart.sources import tables
 from reelmart.sources.tables import AppendTable, KeyedTable, SnapshotTable, write_together
 from reelmart.warehouse import Warehouse
 from tests.support import as_dict, rows_of
@@ -17,7 +14,7 @@ SCHEMA = "id bigint, day date, value string"
 
 @pytest.fixture
 def folder(spark, tmp_path):
-    return Folder(spark, str(tmp_path / "with space"))
+    return Folder(spark, str(tmp_path / "it's with space"))
 
 
 @pytest.fixture
@@ -31,10 +28,9 @@ def rows(spark):
 
 
 @pytest.fixture
-def keyed(folder, rows, monkeypatch):
-    monkeypatch.setattr(tables, "SMALL_TABLE_BYTES", 0)
+def keyed(folder, rows):
     rows("opening", 1, 2, 3, 9).write.parquet((folder / "opening").path)
-    table = KeyedTable(folder / "table", SCHEMA, ["id"], (folder / "opening").path, "day")
+    table = KeyedTable(folder / "table", SCHEMA, ["id"], opening=(folder / "opening").path)
     table.write("first", rows("first", 2, 4, 5))
     table.write("second", rows("second", 3, 4, 5), delete_when=F.col("id").isin(3, 5))
     return table
@@ -61,75 +57,59 @@ def test_nothing_is_committed_if_one_draft_fails(spark, folder, rows):
 
 
 def test_a_snapshot_replaces_the_one_before(folder, rows):
-    table = SnapshotTable(folder, SCHEMA, ["value"])
+    table = SnapshotTable(folder, SCHEMA)
     table.write("first", rows("a", 1, 2))
     table.write("second", rows("b", 3))
     assert as_dict(table.read(), "id", "value") == {3: "b"}
     assert as_dict(table.read(before="second"), "id", "value") == {1: "a", 2: "a"}
 
 
-def test_batches_overlay_the_base_and_survive_compaction(spark, keyed, rows):
+def test_batches_overlay_the_base_and_survive_compaction(keyed, rows):
     current = {1: "opening", 2: "first", 4: "second", 9: "opening"}
     earlier = {**current, 3: "opening", 4: "first", 5: "first"}
     for _ in range(2):
         assert as_dict(keyed.read(), "id", "value") == current
         assert as_dict(keyed.read(before="second"), "id", "value") == earlier
-        assert spark.range(1).select(keyed.last_id()).first()[0] == 9
+        assert (keyed.next_number(before="second"), keyed.next_number()) == (2, 3)
         keyed.compact(after_batches=1)
     keyed.write("second", rows("repeated", 1))
     keyed.write("third", rows("third", 3, 12))
     assert as_dict(keyed.read(), "id", "value") == {**current, 3: "third", 12: "third"}
-    assert spark.range(1).select(keyed.last_id()).first()[0] == 12
     assert not any("opening" in file or "first" in file for file in keyed.read().inputFiles())
 
 
 def test_a_batch_written_during_compaction_is_not_lost(keyed, rows, monkeypatch):
-    publish = Folder.publish
+    publish_as = Draft.publish_as
 
-    def publish_late(folder, name, writer):
-        keyed.write("a-latecomer", rows("late", 1))
-        return publish(folder, name, writer)
+    def publish_late(draft, name):
+        if name.endswith("compacted"):
+            keyed.write("a-latecomer", rows("late", 1))
+        return publish_as(draft, name)
 
-    monkeypatch.setattr(Folder, "publish", publish_late)
+    monkeypatch.setattr(Draft, "publish_as", publish_late)
     keyed.compact(after_batches=1)
-    assert keyed.tags() == ["first", "second", "compacted", "a-latecomer"]
+    assert keyed.tags() == ["compacted", "first", "second", "compacted", "a-latecomer"]
     assert as_dict(keyed.read(), "id", "value")[1] == "late"
 
 
-def test_compaction_is_due_for_many_or_heavy_batches(keyed, monkeypatch):
+def test_compaction_is_due_after_enough_batches(keyed):
     keyed.compact(after_batches=3)
-    assert "compacted" not in keyed.tags()
-    monkeypatch.setattr(tables, "HEAVY_BATCH_BYTES", 0)
-    keyed.compact(after_batches=3)
-    assert "compacted" in keyed.tags()
+    assert keyed.tags()[-1] == "second"
+    keyed.compact(after_batches=2)
+    assert keyed.tags()[-1] == "compacted"
 
 
-@pytest.mark.parametrize("broadcast_limit", [0, 100])
 @pytest.mark.parametrize("compacted", [False, True])
-def test_narrowing_gives_the_current_rows_of_the_keys(
-    keyed, rows, monkeypatch, broadcast_limit, compacted
-):
-    monkeypatch.setattr(narrowing, "MAX_BROADCAST_KEYS", broadcast_limit)
+def test_lookups_by_key_or_value_see_only_current_rows(spark, keyed, rows, compacted):
     if compacted:
         keyed.compact(after_batches=1)
-    found = keyed.narrowed_to(rows("", 2, 3, 5, 9, 11).select("id", "day"))
-    assert as_dict(found, "id", "value") == {2: "first", 9: "opening"}
-    assert keyed.narrowed_to(rows("").select("id", "day")).isEmpty()
-
-
-def test_narrowing_does_not_open_other_months(keyed, rows):
-    keyed.compact(after_batches=1)
-    (february,) = Path(keyed.folder.path).glob("*compacted*/month=2020-02-01/*.parquet")
-    february.write_text("made-up damage, which any read of this file would trip over")
-    assert rows_of(keyed.narrowed_to(rows("", 1, 4).select("id", "day")), "id") == [(1,), (4,)]
-
-
-def test_month_ranges_are_few_and_cover_all_months(spark):
-    months = [date(year, month, 1) for year in range(1950, 2030) for month in (1, 2, 7)]
-    days = spark.createDataFrame([(month.replace(day=28),) for month in months], "day date")
-    wanted = narrowing.in_months("day", months)
-    assert str(wanted).count("BETWEEN") == narrowing.MAX_MONTH_RANGES
-    assert days.where(wanted).count() == len(months)
+    wanted = rows("first", 2, 3, 5, 9, 11)
+    matched = keyed.match(wanted, ["value"], before=None)
+    absent = dict.fromkeys([3, 5, 11])
+    assert as_dict(matched, "id", "stored.value") == {2: "first", 9: "opening", **absent}
+    assert as_dict(keyed.having(wanted.select("id")), "id", "value") == {2: "first", 9: "opening"}
+    assert as_dict(keyed.having(wanted.select("value")), "id", "value") == {2: "first"}
+    assert all(table.isTemporary for table in spark.catalog.listTables())
 
 
 def test_scratch_tables_lie_in_the_checkpoint_folder(spark, rows):

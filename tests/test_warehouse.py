@@ -7,18 +7,15 @@ from dataclasses import replace
 from datetime import date, datetime
 
 import pytest
-from pyspark.errors import StreamingQueryException
 
 from reelmart.cli import main
 from reelmart.plans.marts import FACTORS, build_marts, rank_factor
 from reelmart.plans.runs import with_titles
 from reelmart.plans.star import with_distributor, with_reviewer
-from reelmart.runtime.files import Draft
-from reelmart.sources import tables
 from reelmart.streaming.cycle import WarehouseCycle
 from reelmart.streaming.marts import read_views, rebuild_marts
 from reelmart.warehouse import Warehouse
-from tests.support import Inbox, as_dict, rows_of, wait_until
+from tests.support import Inbox, as_dict, rows_of, run_with_stops, wait_until
 
 DAY_1, DAY_2 = datetime(2024, 1, 1), datetime(2024, 1, 2)
 
@@ -168,19 +165,18 @@ def assert_final_state(warehouse: Warehouse) -> None:
     assert by_factor(warehouse.marts.read()) == FINAL_MARTS
 
 
-@pytest.mark.parametrize("large_tables", [False, True])
-def test_two_deliveries_and_a_stale_file(spark, warehouse, scenario, monkeypatch, large_tables):
-    cycle = scenario.cycle
-    if large_tables:
-        monkeypatch.setattr(tables, "SMALL_TABLE_BYTES", 0)
-        cycle = replace(cycle, compact_after_batches=1)
-
+@pytest.mark.parametrize("compact_after_batches", [1, 100])
+def test_two_deliveries_and_a_stale_file(spark, warehouse, scenario, compact_after_batches):
+    cycle = replace(scenario.cycle, compact_after_batches=compact_after_batches)
     scenario.deliver_first()
     replace(cycle, clock=lambda: DAY_1).run()
     assert by_factor(read_views(spark)) == FIRST_MARTS
     assert rows_of(warehouse.parked_revenues.read(), "title") == [("Gamma",)]
     ids = as_dict(warehouse.movies.read(), "title", "id")
     rebuild_marts(warehouse, ["genre"])
+    warehouse.publish_views()
+    assert by_factor(read_views(spark)) == FIRST_MARTS
+    assert {name for name in FACTORS if len(warehouse.marts[name].tags()) > 1} == {"genre"}
 
     scenario.deliver_second()
     scenario.revenues.put_csv("0.csv", datetime(2023, 12, 31), "a,2020-03-06,Alpha,999,1,North")
@@ -190,29 +186,30 @@ def test_two_deliveries_and_a_stale_file(spark, warehouse, scenario, monkeypatch
     assert (alpha.id, alpha.created_date, alpha.updated_date) == (ids["Alpha"], DAY_1, DAY_2)
     assert (alpha.awards, alpha.dvd_release_date_id) == ("2 wins", None)
 
-    batches = warehouse.marts.tags(), warehouse.facts.tags()
+    batches = warehouse.marts["title"].tags(), warehouse.facts.tags()
     cycle.run()
-    assert (warehouse.marts.tags(), warehouse.facts.tags()) == batches
+    assert (warehouse.marts["title"].tags(), warehouse.facts.tags()) == batches
 
 
-def test_a_stop_after_every_single_commit_changes_nothing(warehouse, scenario, monkeypatch):
-    scenario.deliver_first()
+def test_the_newest_file_sets_a_fact_in_either_order_of_arrival(spark, scenario):
+    old, new, newest = (datetime(2024, month, 1) for month in (1, 2, 3))
+    documents = ({"APICallTitle": title, "Title": title} for title in "XYZ")
+    scenario.details.put_json("films.json", old, *documents)
+    scenario.revenues.put_csv("new.csv", new, "a,2020-03-06,X,100,1,N", "e,2020-03-06,Z,9,1,N")
+    scenario.revenues.put_csv("old.csv", old, "d,2020-03-06,Y,7,1,N", "f,2020-03-06,Z,100,1,N")
     scenario.cycle.run()
-    scenario.deliver_second()
-    publish_as = Draft.publish_as
+    scenario.revenues.put_csv("old-and-late.csv", old, "b,2020-03-06,X,7,1,N")
+    scenario.revenues.put_csv("new-and-late.csv", new, "c,2020-03-06,Y,100,1,N")
+    scenario.revenues.put_csv("retitled.csv", newest, "e,2020-03-06,Not Z,9,1,N")
+    scenario.cycle.run()
+    assert by_factor(read_views(spark))["title"] == dict.fromkeys("XYZ", 100)
 
-    def publish_and_stop(draft, name):
-        publish_as(draft, name)
-        raise InterruptedError("stopped for the test")
 
-    monkeypatch.setattr(Draft, "publish_as", publish_and_stop)
-    for stops in range(30):
-        try:
-            scenario.cycle.run()
-            break
-        except StreamingQueryException as error:
-            assert "stopped for the test" in str(error)
-    assert 10 < stops < 29
+def test_a_stop_after_every_single_commit_changes_nothing(warehouse, scenario):
+    scenario.deliver_first()
+    scenario.cycle.run()
+    scenario.deliver_second()
+    assert run_with_stops(scenario.cycle.run) > 20
     assert_final_state(warehouse)
 
 
