@@ -64,8 +64,9 @@ class Encoder:
 
     @cached_property
     def _quick(self) -> tiktoken.Encoding:
-        ranks = self._ranks.value
-        return tiktoken.Encoding("", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+        return tiktoken.Encoding(
+            "ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=self._ranks.value, special_tokens={}
+        )
 
     def _encode_segment(self, text: str) -> np.ndarray:
         if self._ranks.value and len(text) <= 2 * SEGMENT_CHARS:

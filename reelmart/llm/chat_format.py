@@ -51,9 +51,11 @@ def _render(turns: Column, trained_roles: Sequence[str]) -> Column:
 
 
 def format_turns(
-    chats: DataFrame, keep: Sequence[str] = ("conv_id",), trained_roles: Sequence[str] = TRAINED_ROLES
+    chats: DataFrame,
+    keep: Sequence[str] = ("conv_id",),
+    trained_roles: Sequence[str] = TRAINED_ROLES,
 ) -> DataFrame:
-    """For each row the columns to ``keep``, its ``turns`` as ``formatted`` text, and ``loss_spans``.
+    """Per row the columns to ``keep``, its ``turns`` as ``formatted`` text, and ``loss_spans``.
 
     There is a span for the text of each turn of a trained role, with its ``start`` from 0 and its
     ``length`` in code points. A null role or text is empty, no turns give an empty text, and null

@@ -27,7 +27,7 @@ def _turn(role: Column, text: Column) -> Column:
 
 @dataclass(frozen=True)
 class Turn:
-    """One turn of a fixed role. Its text is the field at ``path`` and, if filled, that at ``then``."""
+    """A turn of a fixed role, from the field at ``path`` and, if filled, that at ``then``."""
 
     role: str
     path: str
@@ -66,7 +66,8 @@ class Messages:
 
     def paths(self) -> list[str]:
         parts = [f"{self.text}[].{self.part}"] if self.part else []
-        return [f"{self.path}[]", *(f"{self.path}[].{name}" for name in (self.role, self.text, *parts))]
+        fields = (f"{self.path}[].{name}" for name in (self.role, self.text, *parts))
+        return [f"{self.path}[]", *fields]
 
     def turns(self, record: Column) -> Column:
         def turn(message: Column) -> Column:
@@ -121,7 +122,7 @@ LAYOUTS = (
 
 
 def field_paths(value: Column, depth: int, prefix: Column | None = None) -> Column:
-    """The paths of an object's fields, ``depth`` objects deep, like ``a.b``, ``c[]`` and ``c[].d``."""
+    """An object's field paths, ``depth`` objects deep, like ``a.b``, ``c[]`` and ``c[].d``."""
 
     def paths_of(entry: Column) -> Column:
         path = entry["key"] if prefix is None else F.concat(prefix, F.lit("."), entry["key"])

@@ -1,8 +1,9 @@
 """Finding benchmark items in training documents, also where they were edited or reworded.
 
-At each word of an item, the seed is the shortest n-gram that chance would rarely produce. Seeds join
-passages to items, and Smith-Waterman alignment of the words then scores each passage. Rarity follows
-from the corpus frequencies of a seed's words, not from its own, which every leaked copy would raise.
+At each word of an item, the seed is the shortest n-gram that chance would rarely produce. Seeds
+join passages to items, and Smith-Waterman alignment of the words then scores each passage. Rarity
+follows from the corpus frequencies of a seed's words, not from its own, which every leaked copy
+would raise.
 
 Only documents with a seed are stored and shuffled, and the benchmark may be of any size.
 """
@@ -122,7 +123,7 @@ def _seeded_documents(texts: DataFrame, seeds: DataFrame, rule: LeakRule) -> Dat
 
 
 def _passages(seeded: DataFrame, seeds: DataFrame, items: DataFrame) -> DataFrame:
-    """The words around each cluster of an item's seeds, with room for half an item of insertions."""
+    """The words around each cluster of an item's seeds, with half an item to spare each way."""
     hits = seeded.select("text_key", F.inline(F.arrays_zip("places", "seeds")))
     hits = join_in_lanes(hits.toDF("text_key", "place", "seed"), seeds, "seed", "text_key")
     hits = hits.withColumn("diagonal", F.col("place") - F.col("item_place"))
@@ -172,9 +173,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule(
     that share an id, null included, count as one document or item.
     """
     similarity = (F.col("score") / (MATCH * F.col("item_size"))).alias("similarity")
-    ranked = F.struct(-F.col("score"), "start", "end", "score", similarity)
-    best = _matches(docs, benchmark, rule).groupBy("doc_id", "item_id").agg(F.min(ranked).alias("best"))
-    return best.select("doc_id", "item_id", "best.score", "best.similarity", "best.start", "best.end")
+    ranked = F.struct((-F.col("score")).alias("loss"), "score", similarity, "start", "end")
+    pairs = _matches(docs, benchmark, rule).groupBy("doc_id", "item_id")
+    return pairs.agg(F.min(ranked).alias("best")).select("doc_id", "item_id", "best.*").drop("loss")
 
 
 def contamination_report(

@@ -131,9 +131,10 @@ class _Page:
     def end_of(self, region: Box, start: int) -> int:
         """An undeclared article ends at the first sparse box that follows all its own prose."""
         own = (place for place in range(start, region.end) if self.lines[place].box is region)
-        last = max((place for place in own if len(self.lines[place].text) > BYLINE_CHARS), default=start)
+        long = (place for place in own if len(self.lines[place].text) > BYLINE_CHARS)
+        last, enough = max(long, default=start), self._dense[start] + self.enough
         for box in self.boxes if region.tag != "article" else ():
-            is_after = box.start > last and self._dense[box.start] - self._dense[start] >= self.enough
+            is_after = box.start > last and self._dense[box.start] >= enough
             if box.parent is region and is_after and box.end - box.start > 2 and self.gain(box) < 0:
                 return box.start
         return region.end

@@ -26,6 +26,10 @@ def _is_card(text: str) -> bool:
     return 16 <= len(digits) <= 19 and luhn % 10 == 0
 
 
+def _is_phone(text: str) -> bool:
+    return 8 <= len(_digits(text)) <= 15
+
+
 def _is_identifier(token: str) -> bool:
     return not token.isalpha() and ("@" in token or len(_digits(token)) >= MIN_IDENTIFIER_DIGITS)
 
@@ -43,9 +47,7 @@ SEED_RULES = (
     SeedRule("email", regex.compile(_EMAIL), bool),
     SeedRule("ip", regex.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}"), _is_address),
     SeedRule("card", regex.compile(r"[0-9](?:[ -]?[0-9])++"), _is_card),
-    SeedRule(
-        "phone", regex.compile(r"\+[0-9][ ().0-9-]+[0-9]"), lambda text: 8 <= len(_digits(text)) <= 15
-    ),
+    SeedRule("phone", regex.compile(r"\+[0-9][ ().0-9-]+[0-9]"), _is_phone),
 )
 KINDS = tuple(rule.kind for rule in SEED_RULES)
 

@@ -42,7 +42,7 @@ class OrderMinHash:
 
     def sketch(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
         """Each text's number of shingles and its band keys, which are 0 if it has none."""
-        texts = [self.labelled_shingles(text) for text in np.split(words.hashes, words.bounds[1:-1])]
+        texts = [*map(self.labelled_shingles, np.split(words.hashes, words.bounds[1:-1]))]
         sizes = np.array([len(text) for text in texts])
         shingles, starts = np.concatenate(texts), (np.cumsum(sizes) - sizes)[sizes > 0]
         places = np.arange(len(shingles), dtype=np.uint64)
@@ -56,5 +56,6 @@ class OrderMinHash:
         in_text_order = np.minimum(np.sort(sample), len(shingles))
         chosen = np.append(shingles, np.uint64(0))[in_text_order].ravel()
         keys = np.zeros((len(sizes), self.bands), np.uint64)
-        keys[sizes > 0] = window_hashes(chosen, self.sampled)[:: self.sampled].reshape(-1, self.bands)
+        of_bands = window_hashes(chosen, self.sampled)[:: self.sampled]
+        keys[sizes > 0] = of_bands.reshape(-1, self.bands)
         return sizes, keys.view(np.int64)

@@ -81,9 +81,10 @@ def place_pieces(
     """
     pieces = materialize(pieces.drop("sequence_id", "offset"), "pieces")
     columns, shards = pieces.columns, max(1, math.ceil(pieces.count() / per_shard))
+    order = [(name, "ascending") for name in ["length", *columns]]
 
     def place(key: tuple[pa.Scalar, ...], shard: pa.Table) -> pa.Table:
-        shard = shard.select(columns).sort_by([(name, "ascending") for name in ["length", *columns]])
+        shard = shard.select(columns).sort_by(order)
         bins = complete_bins(shard["length"].to_pylist(), capacity, steps_per_piece * len(shard))
         lengths = np.concatenate(bins)
         numbers = np.repeat(np.arange(len(bins)), [len(items) for items in bins])
@@ -100,7 +101,7 @@ def place_pieces(
 
 
 def assemble_sequences(placed: DataFrame) -> DataFrame:
-    """One row per ``sequence_id``: its ``ids``, and the ``doc_ids`` and ``offsets`` of its pieces."""
+    """One row per ``sequence_id``: its ``ids``, and its pieces' ``doc_ids`` and ``offsets``."""
     parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("parts")
     ids = F.aggregate("parts.ids", F.lit(b""), lambda joined, piece: F.concat(joined, piece))
     return placed.groupBy("sequence_id").agg(parts).select(
@@ -112,6 +113,6 @@ def assemble_sequences(placed: DataFrame) -> DataFrame:
 
 
 def packing_plan(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACITY) -> DataFrame:
-    """Where each piece goes, with a checksum in place of its ids, so that no tokens are shuffled."""
+    """Where each piece goes, with a checksum in place of its ids, so no tokens are shuffled."""
     pieces = cut_pieces(docs, tokenizer_path, capacity)
     return place_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), capacity)

@@ -80,7 +80,8 @@ def _list_mentions(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch
                 value = text[start:end]
                 rows.append(row)
                 mentions.append((start, end, kind, value, None if is_refused else shape_of(value)))
-                sides += text[max(start - CONTEXT_CHARS, 0) : start], text[end : end + CONTEXT_CHARS]
+                sides.append(text[max(start - CONTEXT_CHARS, 0) : start])
+                sides.append(text[end : end + CONTEXT_CHARS])
         if rows:
             values = map(pa.array, [*zip(*mentions), _contexts(sides)], _MENTION_COLUMNS.values())
             columns = [chunk["text_key"].take(rows), *values]
@@ -103,9 +104,9 @@ def _graph(mentions: DataFrame, texts: DataFrame, settings: Bootstrap) -> DataFr
     specific = join_in_lanes(beside, counts, "key", "instance").where(
         F.col("uses") >= F.col("count") * settings.least_specificity
     )
-    shaped = mentions.where("shape IS NOT NULL").selectExpr("xxhash64(shape) AS pattern", "instance")
-    edges = (rows.select("pattern", "instance") for rows in (specific, supported(shaped.distinct())))
-    return DataFrame.union(*edges)
+    shaped = mentions.dropna(subset="shape").selectExpr("xxhash64(shape) AS pattern", "instance")
+    shaped = supported(shaped.distinct())
+    return specific.select("pattern", "instance").union(shaped.select("pattern", "instance"))
 
 
 def _score_patterns(edges: DataFrame, known: DataFrame, settings: Bootstrap) -> DataFrame:
@@ -122,13 +123,14 @@ def _score_patterns(edges: DataFrame, known: DataFrame, settings: Bootstrap) ->
 
 
 def _discover(edges: DataFrame, known: DataFrame, settings: Bootstrap) -> DataFrame:
-    """The unknown instances of trusted patterns, each with the kind that it is least likely not."""
+    """The unknown instances of trusted patterns, each with its likeliest kind."""
     patterns = _score_patterns(edges, known, settings).select("pattern", "kind", "confidence")
     doubt = F.sum(F.log(1 - F.least("confidence", F.lit(_MOST_TRUST))))
     votes = join_in_lanes(edges, patterns, "pattern", "instance").groupBy("instance", "kind")
     votes = votes.agg(F.round(1 - F.exp(doubt), 9).alias("confidence"))
     best = votes.groupBy("instance").agg(F.max(F.struct("confidence", "kind")).alias("best"))
-    return best.join(known, "instance", "left_anti").select("instance", "best.kind", "best.confidence")
+    unknown = best.join(known, "instance", "left_anti")
+    return unknown.select("instance", "best.kind", "best.confidence")
 
 
 def _spans(texts: DataFrame, settings: Bootstrap) -> DataFrame:
@@ -138,8 +140,9 @@ def _spans(texts: DataFrame, settings: Bootstrap) -> DataFrame:
     mentions = materialize(found.groupBy(found.columns).agg(F.count("*").alias("rows")), "mentions")
     edges = materialize(_graph(mentions, texts, settings), "patterns")
 
-    seeds = mentions.where("kind IS NOT NULL").withColumn("confidence", F.lit(1.0))
-    known = seeds.groupBy("instance").agg(F.min("kind").alias("kind"), F.lit(1.0).alias("confidence"))
+    certain = F.lit(1.0).alias("confidence")
+    seeds = mentions.where("kind IS NOT NULL").select("*", certain)
+    known = seeds.groupBy("instance").agg(F.min("kind").alias("kind"), certain)
     for _ in range(settings.iterations):
         new = materialize(_discover(edges, known, settings), "instances")
         if new.isEmpty():
@@ -153,7 +156,8 @@ def _spans(texts: DataFrame, settings: Bootstrap) -> DataFrame:
     )
     span = F.struct("kind", "start", "end", "is_seed", "confidence").alias("span")
     ordered = F.struct(F.array_position(F.lit(list(KINDS)), F.col("kind")), span)
-    return spans.groupBy("text_key").agg(F.sort_array(F.collect_list(ordered))["span"].alias("spans"))
+    listed = F.sort_array(F.collect_list(ordered))["span"]
+    return spans.groupBy("text_key").agg(listed.alias("spans"))
 
 
 def _with_spans(docs: DataFrame, carried: Column, settings: Bootstrap) -> DataFrame:

@@ -109,7 +109,7 @@ RULES = (
 
 @dataclass(frozen=True)
 class Outcome:
-    """Sampled documents on which the rules agree: each rule's verdict and its nanoseconds in all."""
+    """Sampled documents with the same verdicts: those, and each rule's nanoseconds in all."""
 
     documents: int
     rejects: Sequence[bool]

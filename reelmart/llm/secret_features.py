@@ -30,8 +30,8 @@ MAY_HAVE_CANDIDATE = r"[=:0-9_+/-]|eyJ|[A-Za-z][A-Z]"
 
 # How the access keys of some widely used services, web tokens and private keys are written.
 _KNOWN_FORMAT = (
-    r"^((AKIA|ASIA)[A-Z0-9]{16}$|gh[pousr]_\w{30}|github_pat_\w{20}|glpat-[\w-]{20}|xox[abprs]-.{10}"
-    r"|[sr]k_live_\w{16}|sk-[\w-]{20}|AIza[\w-]{35}|eyJ.*[.]|-----BEGIN )"
+    r"^((AKIA|ASIA)[A-Z0-9]{16}$|gh[pousr]_\w{30}|github_pat_\w{20}|glpat-[\w-]{20}"
+    r"|xox[abprs]-.{10}|[sr]k_live_\w{16}|sk-[\w-]{20}|AIza[\w-]{35}|eyJ.*[.]|-----BEGIN )"
 )
 _PLACEHOLDER = r"(?i)example|sample|dummy|changeme|placeholder|your|redacted|xxxx|00000000|^[$<{%*]"
 # Neighbouring words that speak for a secret, and against one.
@@ -41,7 +41,7 @@ _PUBLIC_WORD = (
     r"|(\b|_)(uu)?id|public.?key)\W*$"
 )
 _EXAMPLE_WORD = r"(?i)\b(example|sample|dummy|fake|placeholder)\b"
-_TEST_PATH = r"(?i)(\b|_)(tests?|specs?|examples?|samples?|fixtures?|docs?)(\b|_)|lock(\.json)?$|\.sum$"
+_TEST_PATH = r"(?i)(\b|_)(test|spec|example|sample|fixture|doc)s?(\b|_)|lock(\.json)?$|\.sum$"
 _CONFIG_PATH = r"(?i)\.env|config|settings|secrets?|credentials|\.(ya?ml|ini|toml|properties)$"
 
 
@@ -88,5 +88,6 @@ def feature_sql(dictionary: Sequence[str]) -> str:
 def common_words(docs: DataFrame, size: int = DICTIONARY_WORDS) -> list[str]:
     """The ``size`` words of three to twenty ASCII letters that most texts of the corpus have."""
     words = F.regexp_extract_all(F.lower("text"), F.lit(r"(?<!\S)[a-z]{3,20}+(?!\p{L})"), 0)
-    counts = docs.select(F.explode_outer(F.array_distinct(words)).alias("word")).groupBy("word").count()
+    listed = docs.select(F.explode_outer(F.array_distinct(words)).alias("word"))
+    counts = listed.groupBy("word").count()
     return [row.word for row in counts.dropna().orderBy(F.desc("count"), "word").take(size)]

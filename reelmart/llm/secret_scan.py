@@ -36,7 +36,7 @@ _FIELDS = ("value", "before", "after", "path")
 
 @dataclass(frozen=True)
 class SecretForest:
-    """The dictionary behind the features, and each tree as SQL that gives 0 or 1 for ``features``."""
+    """The dictionary behind the features, and each tree as SQL from ``features`` to 0 or 1."""
 
     dictionary: Sequence[str]
     trees: Sequence[str]
@@ -69,7 +69,8 @@ def fit_secret_forest(
     if not all(word.isalnum() for word in dictionary):
         raise ValueError("dictionary words must consist of letters and digits")
     finding = F.struct(*(F.coalesce(name, F.lit("")).alias(name) for name in _FIELDS))
-    rows = labelled.select(finding.alias("finding"), F.col("is_secret").cast("double").alias("label"))
+    label = F.col("is_secret").cast("double")
+    rows = labelled.select(finding.alias("finding"), label.alias("label"))
     sample = rows.dropna().orderBy(F.xxhash64("finding", "label")).limit(training_rows)
     features = array_to_vector(F.expr(feature_sql(dictionary))).alias("features")
     examples = materialize(sample.select(features, "label"), "findings")
@@ -110,11 +111,12 @@ def _scanned(docs: DataFrame, carried: Column, forest: SecretForest, path: str |
     values = F.regexp_extract_all(text, F.lit(CANDIDATE), 0).alias("values")
     cut = F.struct(F.split(text, CANDIDATE).alias("gaps"), values)
     parts = F.when(text.rlike(MAY_HAVE_CANDIDATE), F.array(let(cut, describe)))
-    return docs.select(carried, F.inline_outer(parts)).withColumn("scores", forest.scores("findings"))
+    found = docs.select(carried, F.inline_outer(parts))
+    return found.withColumn("scores", forest.scores("findings"))
 
 
 def scan_secrets(docs: DataFrame, forest: SecretForest, path: str | None = None) -> DataFrame:
-    """A row per candidate: ``doc_id``, ``start`` and ``end`` in code points, ``score``, ``is_secret``.
+    """Per candidate: ``doc_id``, ``start`` and ``end`` in code points, ``score``, ``is_secret``.
 
     The finding's own four fields follow, so that reviewed rows can train the next forest. ``path``
     names the column that says where a document comes from. Null and empty texts have no
@@ -125,7 +127,9 @@ def scan_secrets(docs: DataFrame, forest: SecretForest, path: str | None = None)
     lengths = F.transform("gaps", lambda gap: F.length(gap)).alias("gap")
     entries = F.arrays_zip("findings", "scores", lengths)
     rows = scanned.select("doc.*", F.posexplode_outer(entries).alias("number", "entry"))
-    rows = rows.selectExpr("doc_id", "key", "number", "entry.gap", "entry.scores AS score", "entry.findings.*")
+    rows = rows.selectExpr(
+        "doc_id", "key", "number", "entry.gap", "entry.scores AS score", "entry.findings.*"
+    )
     rows = rows.where("value IS NOT NULL").distinct()
     end = F.sum(F.col("gap") + F.length("value")).over(Window.partitionBy("key").orderBy("number"))
     return rows.select(

@@ -100,16 +100,18 @@ class LongestMatchCounter:
 
     def tally(self, run: str) -> tuple[int, int, int]:
         """The words, tokens and unknown words of a run of text without white space."""
-        counts = [*map(self.count, [run] if run.isascii() and run.isalnum() else _WORD.findall(run))]
+        words = [run] if run.isascii() and run.isalnum() else _WORD.findall(run)
+        counts = [*map(self.count, words)]
         unknown = counts.count(0)
         return len(counts), sum(counts) + unknown, unknown
 
 
 def count_tokens(docs: DataFrame, pieces: Iterable[str]) -> DataFrame:
-    """For each row its ``doc_id``, ``n_words``, ``n_tokens`` and ``n_unknown``; nothing is shuffled.
+    """For each row its ``doc_id``, ``n_words``, ``n_tokens`` and ``n_unknown``.
 
     Words are split at white space and punctuation and keep their case. A word that the pieces
     can't cover is one unknown token, but no word is too long. A null or empty text has no tokens.
+    Each row is counted alone, whether or not its id is null or repeated, and nothing is shuffled.
     """
     counter = LongestMatchCounter(pieces)
 

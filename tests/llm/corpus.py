@@ -20,14 +20,15 @@ def prose(seed: int, count: int = 100) -> str:
 def edited(text: str, seed: int, edits: int) -> str:
     """The text with some words replaced."""
     parts = text.split()
-    for place, word in zip(random.Random(seed).sample(range(len(parts)), edits), words(seed, edits)):
+    places = random.Random(seed).sample(range(len(parts)), edits)
+    for place, word in zip(places, words(seed, edits)):
         parts[place] = f"{word}z"
     return " ".join(parts)
 
 
 def documents(spark, texts, clashing: bool = False):
     """Documents numbered from 0, or with the ids that the texts are paired with."""
-    rows = [text if isinstance(text, tuple) else (number, text) for number, text in enumerate(texts)]
+    rows = [text if isinstance(text, tuple) else (n, text) for n, text in enumerate(texts)]
     docs = spark.createDataFrame(rows, DOCUMENTS).coalesce(2)
     return with_clashing_columns(docs) if clashing else docs
 

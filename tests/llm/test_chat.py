@@ -31,7 +31,9 @@ def test_every_layout_gives_the_same_turns(spark):
         "speakers": {
             "conversations": [{"from": "human", "value": "Hi"}, {"from": "gpt", "value": "Hello"}]
         },
-        "dialogue": {"dialogue": {"turns": [{"author": {"role": r}, "text": t} for r, t in EXCHANGE]}},
+        "dialogue": {
+            "dialogue": {"turns": [{"author": {"role": r}, "text": t} for r, t in EXCHANGE]}
+        },
         "completion": {"prompt": "Hi", "completion": "Hello"},
         "response": {"response": "Hello", "prompt": "Hi", "system": None},
         "question": {"question": "Hi", "answer": "Hello", "meta": {"prompt": ["unrelated"]}},
@@ -93,7 +95,7 @@ def test_hostile_and_long_turns_come_back_exactly(spark):
         for _ in range(400)
     ]
     chats += [EXCHANGE * 1000, [("assistant", "<" + "\\" * 500_000 + "turn")], chats[0]]
-    rows = spark.createDataFrame([(turns, turns) for turns in chats], f"given {TURNS}, turns {TURNS}")
+    rows = spark.createDataFrame(list(zip(chats, chats)), f"given {TURNS}, turns {TURNS}")
     text = F.col("formatted")
     read = format_turns(rows, keep=["given"]).select(
         "given", parse_turns(text), masked_texts(text, F.col("loss_spans"))

@@ -67,7 +67,7 @@ def test_odd_rows_are_judged_by_their_own_text(spark):
 def test_the_sample_corpus_leaks_exactly_where_an_item_stands_in_it(spark, small_dir):
     def spelled(table: str, key: str) -> dict:
         texts = as_dict(queries.read_table(spark, small_dir, table), key, "text")
-        return {number: "".join(filter(str.isalnum, text.lower())) for number, text in texts.items()}
+        return {n: "".join(filter(str.isalnum, text.lower())) for n, text in texts.items()}
 
     items, docs = spelled("benchmark", "item_id").values(), spelled("documents", "doc_id")
     expected = {doc_id: any(item in text for item in items) for doc_id, text in docs.items()}

@@ -20,6 +20,7 @@ LINKS = "<ul>" + "".join(f'<li><a href="/{n}">{prose(n, 2)}</a>' for n in range(
 CHATTER = "".join(f"<div><b>Reader {n}</b><p>{prose(n, 90)}</p></div>" for n in range(5))
 NOTICE = f"<p>{prose(7, 25)}</p>"
 FORM = f"<form><label>{prose(8, 20)}</label><input><button>Send</button></form>"
+SCRAPS = "<p> </p> <div> </div> <td> <li> <form> <h1> <article> <nav> <![ <a </ & > x".split()
 
 LAYOUTS = {
     "semantic": f"""<header>{NOTICE}</header><nav>{LINKS}</nav><main><article>{STORY}
@@ -29,16 +30,17 @@ LAYOUTS = {
         <div class="post">{STORY}<div class="ad-slot">{NOTICE}</div></div>
         <div class="user_comments">{CHATTER}</div><div id="sidebar">{NOTICE}</div></div>""",
     "misnamed wrapper": f'<div class="content-sidebar-wrap"><div>{STORY}</div>{LINKS}</div>',
-    "nameless": f"""<div><div>{LINKS}</div><div>{STORY}</div><div>{LINKS}<span>Est. 1999</span></div>
+    "nameless": f"""<div><div>{LINKS}</div><div>{STORY}</div><div>{LINKS}<i>Est. 1999</i></div>
         <div><b>All</b> <i>rights</i> reserved</div></div>""",
     "nameless with prose around": f"""<div>{NOTICE}<a href="#">Fine</a></div><div>{LINKS}</div>
         <div><div>{STORY}</div><div><h3>About</h3>{NOTICE}{LINKS}</div></div><div>{NOTICE}</div>""",
-    "nameless comments": f"<div>{LINKS}<div>{STORY}</div><div><h3>5 replies</h3>{CHATTER}</div></div>",
+    "nameless comments": f"{LINKS}<div>{STORY}</div><div><h3>5 replies</h3>{CHATTER}</div>",
+    "untitled comments": f"<h1>{BLOCKS[0]}</h1><div>{PARAGRAPHS}</div><div>{CHATTER}</div>",
     "comments as articles": f"<article>{STORY}</article><article><p>{prose(9, 400)}</p></article>",
     "table": f"<table><tr><td>{LINKS}<td>{STORY}<td>{LINKS}<tr><td>Imprint</table>",
     "all in a form": f"<form><div>{LINKS}</div><div>{STORY}</div></form>",
     "headline apart": f"<div>{LINKS}</div><h1>{BLOCKS[0]}</h1><div>{PARAGRAPHS}</div>{LINKS}",
-    "headline in a header": f"""<div class="header"><h1>Site</h1></div><div><div class="post-header">
+    "headline in a header": f"""<div id="header"><h1>Site</h1></div><div><div class="post-header">
         <h1>{BLOCKS[0]}</h1></div>{PARAGRAPHS}</div>""",
     "in sections": f"""{LINKS}<div><h1>{BLOCKS[0]}</h1>
         {"".join(f"<div><p>{block}</p></div>" for block in BLOCKS[1:])}</div>{LINKS}""",
@@ -54,7 +56,8 @@ def test_the_article_is_found_in_any_layout(layout):
 
 
 def test_references_white_space_and_inline_markup():
-    page = "<p> A&amp;B\n <b>bo</b>ld&nbsp;&#x1F3AC;<!-- no --><br>next <a href=x>link</a> too<p>&lt;p&gt;"
+    page = "<p> A&amp;B\n <b>bo</b>ld&nbsp;&#x1F3AC;<!-- no --><br>next <a href=x>link</a> too"
+    page += "<p>&lt;p&gt;"
     assert main_text(page) == "A&B bold 🎬\nnext link too\n<p>"
 
 
@@ -66,7 +69,7 @@ def test_smoothing_and_clustering():
 
 
 @settings(max_examples=300, deadline=None, database=None)
-@given(st.lists(st.sampled_from("<p> </p> <div> </div> <td> <li> <form> <h1> <nav> <![ <a </ & > x".split())))
+@given(st.lists(st.sampled_from(SCRAPS)))
 def test_broken_markup_never_fails(parts):
     assert all(main_text("".join(parts)).splitlines())
 
@@ -86,7 +89,8 @@ def test_sample_pages_give_their_articles(spark, small_dir):
 def test_odd_pages(spark):
     deep, long = "<div>" * 20_000 + "deep", f"<p>{prose(1, 10)}" * 20_000
     rows = [(1, None, None), (2, "u", ""), (3, "u", f"<nav>{LINKS}"), *[(4, "u", deep)] * 2]
-    pages = spark.createDataFrame([*rows, (None, "u", long)], "page_id long, url string, html string")
-    found = extract_main_text(with_clashing_columns(pages).selectExpr("*", "1 AS text", "2 AS n_chars"))
+    schema = "page_id long, url string, html string"
+    pages = with_clashing_columns(spark.createDataFrame([*rows, (None, "u", long)], schema))
+    found = extract_main_text(pages.selectExpr("*", "1 AS text", "2 AS n_chars"))
     lengths = [0, 0, 0, 4, 4, 20_000 * (len(prose(1, 10)) + 1) - 1]
-    assert [(len(text), n_chars) for *_, text, n_chars in rows_of(found)] == [*zip(lengths, lengths)]
+    assert [(len(text), n) for *_, text, n in rows_of(found)] == [*zip(lengths, lengths)]

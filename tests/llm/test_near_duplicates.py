@@ -106,7 +106,8 @@ def test_classes_equal_those_of_all_pairs_without_trying_all_pairs(spark, monkey
 def test_odd_rows_keep_one_of_each_class_and_all_their_columns(spark):
     long, halves = prose(1, 60_000), (prose(2), prose(3))
     rows = [(1, None), (2, ""), (3, "?!"), (4, "..."), (5, "Two words"), (6, "two, WORDS!")]
-    rows += [(7, long), (8, edited(long, 9, 500)), (9, " ".join(halves)), (10, " ".join(halves[::-1]))]
+    rows += [(7, long), (8, edited(long, 9, 500))]
+    rows += [(9, " ".join(halves)), (10, " ".join(halves[::-1]))]
     rows += [(11, prose(4))] * 2 + [(12, prose(5)), (12, prose(6)), (13, prose(6))]
     rows += [(None, prose(4))] * 2
     docs = documents(spark, rows, clashing=True)

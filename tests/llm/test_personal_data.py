@@ -66,7 +66,8 @@ def test_contexts_find_an_unseen_format_and_its_shape_finds_more(spark):
 
     seeded = [f"ring me on +44 20 7946 0{n:03}" for n in range(20)]
     unseen = [f"ring me on 020-7946-0{n:03}" for n in range(6)] + ["020-7946-0999"]
-    innocent = ["built on 2020-01-01", "order 123456", *["ticket +44 20 7946 0000"] * 30, "ticket 98765"]
+    innocent = ["built on 2020-01-01", "order 123456", "ticket 98765"]
+    innocent += ["ticket +44 20 7946 0000"] * 30
     texts = [within(n, phrase) for n, phrase in enumerate(seeded + unseen + innocent)]
     texts += ["on " * 200]
     learned = {

@@ -36,9 +36,11 @@ def test_each_stage_takes_effect_on_what_the_last_one_kept(spark, tmp_path, monk
     benchmark.write.parquet(str(tmp_path / "benchmark.parquet"))
 
     kept = {}
-    monkeypatch.setattr(
-        corpus_pipeline, "materialize", lambda rows, name: kept.setdefault(name, materialize(rows, name))
-    )
+
+    def noted(rows, name: str):
+        return kept.setdefault(name, materialize(rows, name))
+
+    monkeypatch.setattr(corpus_pipeline, "materialize", noted)
     plan = corpus_pipeline.run(spark, str(tmp_path))
     assert {name: {i for (i,) in rows_of(rows, "doc_id")} for name, rows in kept.items()} == {
         "quality_rules": {4, 5, 6, 7, 8, None},

@@ -78,7 +78,8 @@ def test_rules_are_ordered_by_rejections_per_cost_among_the_survivors():
         Outcome(10, [False, False, True, False], [100, 10, 200, 1]),
         Outcome(40, [False] * 4, [400, 40, 800, 4]),
     ]
-    assert order_rules(["twin", "cheap", "other", "idle"], outcomes) == "cheap other idle twin".split()
+    ordered = order_rules(["twin", "cheap", "other", "idle"], outcomes)
+    assert ordered == ["cheap", "other", "idle", "twin"]
 
 
 def test_of_two_rules_that_reject_alike_the_quicker_comes_first(spark):

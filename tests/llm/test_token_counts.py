@@ -45,7 +45,8 @@ def test_counts_equal_those_of_a_word_piece_tokenizer(spark, small_dir, tmp_path
 
 def test_odd_rows(spark):
     rows = [(1, None), (2, ""), (3, " \n"), (4, "ab,a 語a"), (4, "ab,a 語a"), (5, "a" + "b" * 10**6)]
-    counted = count_tokens(documents(spark, [*rows, (None, "ba")], clashing=True), [" a", "b", "bb"])
+    docs = documents(spark, [*rows, (None, "ba")], clashing=True)
+    counted = count_tokens(docs, [" a", "b", "bb"])
     assert rows_of(counted) == [
         *((doc_id, 0, 0, 0) for doc_id in (1, 2, 3)),
         *[(4, 5, 6, 2)] * 2,
