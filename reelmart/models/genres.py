@@ -14,13 +14,13 @@ from reelmart.runtime.caching import cached
 # All words are hashed into this many features, which bounds the model however many there are.
 WIDTH = 2**16
 # Most features are empty in most genres, so each may add only a small imaginary count.
-SMOOTHING = 0.05
+SMOOTHING = 0.01
 
 
 def predicted_genres(movies: DataFrame, train_before: date) -> DataFrame:
     """Learn main genres from the plots of films released before a day, and predict all others.
 
-    The model is multinomial naive Bayes over every word of a plot.
+    The model is complement naive Bayes over every word of a plot, which is fair to rare genres.
     """
     words = F.regexp_extract_all(F.lower("plot"), F.lit(r"[\p{L}\p{N}]+"), 0)
     films = movies.where(F.col("plot") != NOT_AVAILABLE).select(
@@ -36,7 +36,7 @@ def predicted_genres(movies: DataFrame, train_before: date) -> DataFrame:
         stages = [
             StringIndexer(inputCol="known_genre", outputCol="label"),
             HashingTF(inputCol="words", outputCol="features", numFeatures=WIDTH),
-            NaiveBayes(smoothing=SMOOTHING),
+            NaiveBayes(modelType="complement", smoothing=SMOOTHING),
         ]
         genres, counting, classifier = Pipeline(stages=stages).fit(training).stages
 
