@@ -38,7 +38,7 @@ def repair_star(star: Mapping[str, DataFrame], target: Folder, run_at: datetime)
     Repeated members are merged into the one with the lowest id, references follow them, and
     missing dates are added. Facts and scores without a film or reviewer, and all but the last
     updated of those that share a key, go to ``target/quarantine``. The result is audited before
-    this returns, and a new warehouse can adopt it. A stopped repair is finished by running it again.
+    this returns, and a new warehouse can adopt it. To finish a stopped repair, run it again.
     """
     spark = target.spark
 
@@ -57,5 +57,5 @@ def repair_star(star: Mapping[str, DataFrame], target: Folder, run_at: datetime)
     if broken := broken_keys(dict(zip(plans, written))).first():
         raise ValueError(f"the repaired star in {target.path} still breaks a key: {broken}")
     columns = "id AS row_id", "outcome", "survivor_id", "member_id"
-    outcomes = (rows.selectExpr(f"'{name}' AS table_name", *columns) for name, rows in judged.items())
-    return reduce(DataFrame.union, outcomes)
+    named = (rows.selectExpr(f"'{name}' AS table_name", *columns) for name, rows in judged.items())
+    return reduce(DataFrame.union, named)

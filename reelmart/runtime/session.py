@@ -74,6 +74,6 @@ def bucket_count(spark: SparkSession) -> int:
 
 
 def batch_limit(spark: SparkSession, bytes_per_core: int) -> dict[str, int]:
-    """The option that makes a file stream work a backlog off in batches that the cluster can hold."""
+    """The option that makes a file stream work a backlog off in batches of limited size."""
     default = bytes_per_core * spark.sparkContext.defaultParallelism
     return {"maxBytesPerTrigger": int(spark.conf.get(BATCH_BYTES, None) or default)}

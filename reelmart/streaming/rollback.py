@@ -58,7 +58,7 @@ def roll_back(warehouse: Warehouse, start: datetime, end: datetime, clock: Clock
 
 
 def rollback_outcomes(warehouse: Warehouse, start: datetime, end: datetime) -> DataFrame:
-    """Each record staged before a rollback as it is now, and whether it was kept, reverted or removed."""
+    """Each record staged before a rollback as it is now: kept, reverted or removed."""
     before = _image(warehouse.revenues.read(before=_tag(start, end)), "old", *RECORD_VALUES)
     images = before.join(_image(warehouse.revenues.read(), "new", *RECORD_VALUES), _KEY, "left")
     outcome = "CASE WHEN new IS NULL THEN 'removed' WHEN new = old THEN 'kept' ELSE 'reverted' END"

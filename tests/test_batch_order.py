@@ -31,13 +31,14 @@ from tests.support import (
 )
 
 DAY, EARLIER, LATER = date(2020, 3, 6), datetime(2022, 12, 10), datetime(2022, 12, 20)
-# Each sort of film gets the better of two rival rows once in the first batch and once in the second.
+# Each sort of film gets the better of two rivals once in the first batch and once in the second.
 TITLES = [f"{sort} {place}" for sort in ("known", "late", "later", "never") for place in (0, 1)]
 
 
 def revenue(title: str, is_better: bool) -> tuple:
     run, amount, modified = ("a", 100, LATER) if is_better else ("b", 7, EARLIER)
-    return f"{run} {title}", DAY, title, amount, 1, "N", LATER, run, modified, LATER, "INSERT", False
+    lineage = LATER, run, modified
+    return f"{run} {title}", DAY, title, amount, 1, "N", *lineage, LATER, "INSERT", False
 
 
 def document(title: str, rating: int = 5, at: datetime = LATER, is_update: bool = False) -> tuple:
@@ -46,7 +47,8 @@ def document(title: str, rating: int = 5, at: datetime = LATER, is_update: bool
 
 
 def deliver(warehouse, revenues: list[tuple] = (), documents: list[tuple] = ()) -> None:
-    for table, rows in [(warehouse.revenue_changes, revenues), (warehouse.detail_changes, documents)]:
+    tables = warehouse.revenue_changes, warehouse.detail_changes
+    for table, rows in zip(tables, (revenues, documents)):
         if rows:
             table.write(f"delivery-{len(table.tags())}", table_of(table.spark, rows, table.schema))
 
@@ -88,7 +90,8 @@ def test_held_scores_and_revenues_load_once_another_job_brings_their_film(wareho
     assert as_dict(movies, "title", "full_title") == {"A": "version 7", "B": "version 6"}
     assert as_dict(scores, "title", "score_percent") == {"A": 70, "B": 60}
     assert rows_of(warehouse.facts.read(), "revenue") == [(100,)]
-    assert warehouse.unmatched_scores.read().isEmpty() and warehouse.parked_revenues.read().isEmpty()
+    assert warehouse.unmatched_scores.read().isEmpty()
+    assert warehouse.parked_revenues.read().isEmpty()
 
 
 def test_a_batch_of_revenues_lists_no_table_twice_and_merges_no_films(warehouse, monkeypatch):
@@ -116,7 +119,8 @@ def test_a_backlog_is_worked_off_file_by_file_with_the_same_result(spark, awkwar
     assert len(warehouse.revenues.tags()) == 3
     staged = warehouse.revenues.read().drop("stg_created_date")
     assert_same_rows(rows_of(staged), run_sql(awkward_dir, staging_sql.REVENUES_WITH_VERSIONS)[1])
-    assert_same_rows(rows_of(totals.table.read()), run_sql(awkward_dir, staging_sql.DAILY_TOTALS)[1])
+    summed = totals.table.read()
+    assert_same_rows(rows_of(summed), run_sql(awkward_dir, staging_sql.DAILY_TOTALS)[1])
 
 
 def test_the_feed_monitor_counts_nothing_twice_after_a_stop(spark, warehouse):

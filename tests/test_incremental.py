@@ -50,8 +50,8 @@ def by_natural_keys(warehouse: Warehouse) -> list[list[str]]:
     others = warehouse.dates, warehouse.distributors, warehouse.reviewers, warehouse.parked_revenues
     contents = [movies, with_titles(facts, movies), with_titles(scores, movies)]
     contents += [table.read() for table in others]
-    ids = ("id", "movie_id", "distributor_id", "reviewer_id")
-    return [sorted(map(repr, rows.drop(*ids).collect())) for rows in contents]
+    bookkeeping = ("id", "movie_id", "distributor_id", "reviewer_id", "former_revenue")
+    return [sorted(map(repr, rows.drop(*bookkeeping).collect())) for rows in contents]
 
 
 def assert_marts_match_star(warehouse: Warehouse) -> None:

@@ -133,7 +133,10 @@ EXPECTED = {
         (3, day(8), 10, 2, "A", "R", "Drama", 7, "N", 80.0),
         (4, day(8), 50, 2, "B", "R", "Drama", 7, None, 92.5),
     ],
-    analytics.distributor_market_share: [(day(1), None, 2, 60, 0.6, 1), (day(1), "N", 1, 40, 0.4, 2)],
+    analytics.distributor_market_share: [
+        (day(1), None, 2, 60, 0.6, 1),
+        (day(1), "N", 1, 40, 0.4, 2),
+    ],
     analytics.weekly_box_office_chart: [
         (day(1), "A", 30, 1, None, None, 30),
         (day(8), "B", 50, 1, None, None, 50),
@@ -169,7 +172,8 @@ EXPECTED = {
         ("c", day(1), "Beta", 4, 1, "N", "jan", JAN, "kept"),
     ],
     star.repair_star_keys: [
-        *((name, n, "kept", n, None) for name in ("dim_dates", "dim_movies_reviewers") for n in (1, 2)),
+        *(("dim_dates", n, "kept", n, None) for n in (1, 2)),
+        *(("dim_movies_reviewers", n, "kept", n, None) for n in (1, 2)),
         ("dim_distributors", 1, "kept", 1, None),
         ("dim_distributors", 2, "duplicate", 1, None),
         *(("dim_reviews_results", n, "kept", n, 2 - n % 2) for n in (1, 2, 3, 4)),

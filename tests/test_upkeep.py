@@ -21,19 +21,21 @@ JAN, FEB, MAR = (datetime(2024, month, 1) for month in (1, 2, 3))
 
 def land(warehouse, loaded: datetime, *records: tuple[str, str, int]) -> None:
     raw, day = warehouse.raw_revenues, date(2020, 3, 6)
-    rows = [(run, day, title, amount, 1, "N", loaded, "f", loaded) for run, title, amount in records]
+    rows = [(run, day, *takings, 1, "N", loaded, "f", loaded) for run, *takings in records]
     raw.write(f"load-{len(raw.tags())}", table_of(raw.spark, rows, raw.schema))
 
 
 def test_a_rollback_happens_once_and_reaches_the_facts(spark, tmp_path):
     write_tables(tmp_path, {"dim_movies": [{"id": 1, "title": "X"}]})
-    warehouse = Warehouse.adopt(spark, tmp_path / "root", Inputs(spark, tmp_path).paths("dim_movies"))
+    films = Inputs(spark, tmp_path).paths("dim_movies")
+    warehouse = Warehouse.adopt(spark, tmp_path / "root", films)
     load = star_load(warehouse, "facts", over_staging=True)
 
     def facts() -> dict:
         revenue_staging(warehouse).catch_up()
         load.catch_up()
-        return as_dict(with_titles(warehouse.facts.read(), warehouse.movies.read()), "title", "revenue")
+        titled = with_titles(warehouse.facts.read(), warehouse.movies.read())
+        return as_dict(titled, "title", "revenue")
 
     land(warehouse, JAN, ("a", "X", 100))
     land(warehouse, FEB, ("a", "X", 7), ("b", "X", 8), ("c", "Unknown", 9))
@@ -65,7 +67,7 @@ def test_a_stopped_repair_loses_no_row_and_leaves_nothing_to_repair(spark, awkwa
 
     broken, first, second = star_in(awkward_dir), tmp_path / "first", tmp_path / "second"
     assert run_with_stops(lambda: repair_star(broken, Folder(spark, str(first)), MAR)) >= 3
-    kept, set_aside = (Inputs(spark, path)["fact_revenues"] for path in (first, first / "quarantine"))
+    kept, set_aside = (Inputs(spark, first / path)["fact_revenues"] for path in ("", "quarantine"))
     whole = ("id", "created_date", "movie_id", "date_id", "revenue")
     assert not set_aside.isEmpty()
     assert rows_of(kept.union(set_aside), *whole) == rows_of(broken["fact_revenues"], *whole)
