@@ -160,7 +160,7 @@ class StarBatch(ExitStack):
 
         Parking takes effect first, so a film that arrives between two attempts loses no row.
         """
-        warehouse, settled = self.warehouse, self.keep(self.settled_revenues(), eager=True)
+        warehouse, settled = self.warehouse, self.keep(self.settled_revenues())
         return draft_together(
             warehouse.spark,
             lambda: draft_parking(warehouse.parked_revenues, self.tag, settled),

@@ -1,6 +1,7 @@
 """The tables of a warehouse, and where they lie in its folder."""
 
 import json
+import threading
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
@@ -32,6 +33,7 @@ ADOPTABLE_TABLES = ("raw_revenues_per_day", *CHANGE_TABLES, *STAR_TABLES)
 # Each batch of a keyed table has its own range of ids, so no merge has to look for the greatest.
 IDS_PER_BATCH = 10**12
 
+_IDS = {"id", "movie_id", "distributor_id", "reviewer_id"}
 _OPENING_NOTE = "_opening_tables.json"
 
 
@@ -46,6 +48,7 @@ class Warehouse:
         self.database = database
         self.root = Folder(spark, str(root))
         self._opening = json.loads(self.root.read_note(_OPENING_NOTE) or "{}")
+        self._id_lock = threading.Lock()
         self.listings = Listings()
         log, keyed = self.append_table, self.keyed_table
 
@@ -112,33 +115,29 @@ class Warehouse:
         opening = opening or self._opening_of(place)
         return KeyedTable(self.root / place, schema, key, opening=opening, listings=self.listings)
 
+    def _star_tables(self) -> tuple[AppendTable | KeyedTable, ...]:
+        return self.dates, self.distributors, self.reviewers, self.movies, self.scores, self.facts
+
     def star(self) -> dict[str, DataFrame]:
         """The current rows of the six star tables, by name."""
-        tables = self.dates, self.distributors, self.reviewers, self.movies, self.scores, self.facts
-        return {name: table.read() for name, table in zip(STAR_TABLES, tables)}
+        return {name: table.read() for name, table in zip(STAR_TABLES, self._star_tables())}
 
     def last_id(self, table: AppendTable | KeyedTable, before: str) -> Column:
         """The id above which a batch numbers the new rows of a star table."""
-        adopted = self._last_adopted_id(table)
+        with self._id_lock:
+            adopted = self.root.remembered("_last-adopted-id", self._greatest_adopted_id)
         if isinstance(table, KeyedTable):
             return F.lit(adopted + (table.next_number(before) - 1) * IDS_PER_BATCH).cast("long")
         return F.greatest(last_id(table.read(before)), F.lit(adopted))
 
-    def _last_adopted_id(self, table: AppendTable | KeyedTable) -> int:
+    def _greatest_adopted_id(self) -> int:
         """Counting the ids that are only referred to, lest a new member get a stranger's facts."""
-        pointing_at = {
-            self.movies: ("movie_id", self.facts, self.scores),
-            self.distributors: ("distributor_id", self.facts),
-            self.reviewers: ("reviewer_id", self.scores),
-        }
-        reference, *children = pointing_at.get(table, [None])
-        places = [(table, "id"), *((child, reference) for child in children)]
-        ids = [owner.opening_rows().select(column) for owner, column in places if owner.opening]
-        if not ids:
-            return 0
-        return table.folder.remembered(
-            "_last-adopted-id", lambda: greatest_id(reduce(DataFrame.union, ids).toDF("id"))
-        )
+        ids = [
+            table.opening_rows().select(F.greatest(F.lit(0), *sorted(_IDS & set(table.columns))))
+            for table in self._star_tables()
+            if table.opening
+        ]
+        return greatest_id(reduce(DataFrame.union, ids).toDF("id")) if ids else 0
 
     def checkpoint(self, job: str) -> str:
         """Where a job keeps its read position."""
