@@ -84,7 +84,8 @@ def _rare_shingle_buckets(words: DataFrame, threshold: float, hasher: OrderMinHa
     """Buckets by the rarest shingles of each text, one of which any similar text shares.
 
     Where a shingle is the rarest that two texts share, they can match in no more than it and the
-    ``rest`` of commoner ones, which limits the reach.
+    ``rest`` of commoner ones, which limits the reach. Shingles that the very same texts share,
+    as the neighbours in a passage do, make only one bucket.
     """
 
     def list_shingles(batches: Batches) -> Iterator[pa.RecordBatch]:
@@ -95,10 +96,12 @@ def _rare_shingle_buckets(words: DataFrame, threshold: float, hasher: OrderMinHa
 
     lists = words.toDF("doc_id", "text").mapInArrow(list_shingles, "doc_id long, keys array<long>")
     sized = lists.withColumn("size", F.size("keys").cast("long"))
-    rows = sized.select(F.explode("keys").alias("key"), "doc_id", "size")
-    shared = with_group_summary(rows, "key", "doc_id", "texts > 1", texts=F.count("*"))
+    rows = sized.select(F.explode("keys").alias("shingle"), "doc_id", "size")
+    holders = {"texts": F.count("*"), "key": F.bit_xor(F.xxhash64("doc_id", "size"))}
+    shared = with_group_summary(rows, "shingle", "doc_id", "texts > 1", **holders)
+    shared = shared.groupBy("doc_id", "size", "texts", "key").count()
     commonest_first = Window.partitionBy("doc_id", "size").orderBy(F.desc("texts"), "key")
-    ranked = shared.withColumn("rest", F.row_number().over(commonest_first))
+    ranked = shared.withColumn("rest", F.sum("count").over(commonest_first))
     rest, size = F.col("rest") + TOLERANCE, F.col("size")
     reach = F.floor(rest * (1 + 1 / threshold) - size).alias("reach")
     return ranked.where(rest >= size * threshold).select("key", "doc_id", "size", reach)
@@ -153,7 +156,8 @@ def _unsettled(buckets: DataFrame) -> DataFrame:
         "rival_reach": F.max(F.when(F.col("is_rival"), reach)),
     }
     contested = with_group_summary(sides, "key", "doc_id", "rival_size IS NOT NULL", **of_rivals)
-    return contested.where("is_rival OR reach >= rival_size AND size <= rival_reach").select(columns)
+    reaches_a_rival = (reach >= F.col("rival_size")) & (size <= F.col("rival_reach"))
+    return contested.where(F.col("is_rival") | reaches_a_rival).select(columns)
 
 
 def _pivots(buckets: DataFrame, count: int) -> DataFrame:
