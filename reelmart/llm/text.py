@@ -11,6 +11,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# Unless the session says otherwise, Python gets so much text at a time.
+BATCH_BYTES = 2**23
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 # The arrays made from this much text still fit a processor's cache.
 CHUNK_BYTES = 2**17
 _ROW_BYTES = 64
@@ -25,6 +28,9 @@ def whole_text(column: str = "text") -> Column:
 
 
 def id_and_text(docs: DataFrame) -> DataFrame:
+    """The two columns that tasks read, which will reach them in small batches."""
+    settings = docs.sparkSession.conf
+    settings.set(_BATCH_SETTING, settings.get(_BATCH_SETTING, str(BATCH_BYTES)))
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), whole_text())
 
 
