@@ -37,6 +37,8 @@ THRESHOLD = 0.8
 PIVOT_GROWTH = 16
 MAX_PIVOTS_PER_PASS = 256
 
+_MEMBER = ("key", "doc_id", "size", "reach", "class_id")
+
 Batches = Iterable[pa.RecordBatch]
 
 
@@ -110,9 +112,8 @@ def _rare_shingle_buckets(words: DataFrame, threshold: float, hasher: OrderMinHa
 def _split_crowded(
     buckets: DataFrame, words: DataFrame, threshold: float, hasher: OrderMinHash
 ) -> DataFrame:
-    """Split the buckets that have more members than the next pass has pivots."""
-    counted = with_group_summary(buckets, "key", "doc_id", "true", members=F.count("*"))
-    counted = materialize(counted, "buckets")
+    """Split the buckets that have more ``members`` than the next pass has pivots."""
+    counted = materialize(buckets, "buckets")
     is_crowded = F.col("members") > PIVOT_GROWTH
     crowd = words.join(counted.where(is_crowded), "doc_id", "left_semi")
     split = materialize(_rare_shingle_buckets(crowd, threshold, hasher), "buckets")
@@ -141,8 +142,8 @@ def _words_of(texts: DataFrame, wanted: DataFrame) -> DataFrame:
 
 
 def _unsettled(buckets: DataFrame) -> DataFrame:
-    """The members that could be similar to one of another class in their bucket."""
-    columns, size, reach = buckets.columns, F.col("size"), F.col("reach")
+    """The rows that could be similar to one of another class, and their bucket's ``members``."""
+    size, reach = F.col("size"), F.col("reach")
     of_all = {
         "leader": F.max(F.struct("reach", "class_id")),
         "least_size": F.min(size),
@@ -150,14 +151,15 @@ def _unsettled(buckets: DataFrame) -> DataFrame:
     }
     mixed = with_group_summary(buckets, "key", "doc_id", "is_mixed", **of_all)
     hopeful = mixed.where("reach >= least_size AND size <= leader.reach")
-    sides = hopeful.selectExpr(*columns, "class_id <> leader.class_id AS is_rival")
+    sides = hopeful.selectExpr(*_MEMBER, "class_id <> leader.class_id AS is_rival")
     of_rivals = {
+        "members": F.count("*"),
         "rival_size": F.min(F.when(F.col("is_rival"), size)),
         "rival_reach": F.max(F.when(F.col("is_rival"), reach)),
     }
     contested = with_group_summary(sides, "key", "doc_id", "rival_size IS NOT NULL", **of_rivals)
     reaches_a_rival = (reach >= F.col("rival_size")) & (size <= F.col("rival_reach"))
-    return contested.where(F.col("is_rival") | reaches_a_rival).select(columns)
+    return contested.where(F.col("is_rival") | reaches_a_rival).select(*_MEMBER, "members")
 
 
 def _pivots(buckets: DataFrame, count: int) -> DataFrame:
@@ -170,7 +172,7 @@ def _pivots(buckets: DataFrame, count: int) -> DataFrame:
     in_bucket = Window.partitionBy("key").orderBy("turn", *best_first)
     turns = buckets.withColumn("turn", F.row_number().over(in_class)).where(f"turn <= {count}")
     places = turns.withColumn("place", F.row_number().over(in_bucket)).where(f"place <= {count}")
-    return places.select("key", "doc_id", "size", "reach", "class_id")
+    return places.select(*_MEMBER)
 
 
 def _pairs(buckets: DataFrame, pivots: DataFrame) -> DataFrame:
@@ -188,22 +190,24 @@ def _find_classes(docs: DataFrame, threshold: float, hasher: OrderMinHash) -> Da
         raise ValueError(f"the threshold must be above 0 and at most 1: {threshold}")
     texts = id_and_text(docs).where("doc_id IS NOT NULL")
     sketches = materialize(_sketches(texts, hasher), "sketches")
-    classes = materialize(_copies(sketches), "copies")
+    classes = merge_classes(materialize(_copies(sketches), "copies"))
     buckets = materialize(_shared_buckets(sketches, threshold), "buckets")
     words = materialize(_words_of(texts, buckets.select("doc_id")), "words")
 
-    def take_pivots(buckets: DataFrame, classes: DataFrame, count: int) -> tuple[DataFrame, ...]:
+    count = 1
+    while members := buckets.count():
         pivots = materialize(_pivots(buckets, count), "pivots")
-        pairs = materialize(_pairs(buckets, pivots), "pairs")
-        links = materialize(_links(pairs, words, threshold, hasher), "links")
+        links = materialize(_links(_pairs(buckets, pivots), words, threshold, hasher), "links")
+        if links.count():
+            classes = merge_classes(classes.union(links))
+        if pivots.count() == members:
+            break
         others = buckets.join(pivots, ["key", "doc_id", "size"], "left_anti")
-        return others, merge_classes(classes.union(links))
-
-    buckets, classes = take_pivots(buckets, classes, 1)
-    buckets = _split_crowded(_unsettled(with_class(buckets, classes)), words, threshold, hasher)
-    count = PIVOT_GROWTH
-    while (buckets := materialize(_unsettled(with_class(buckets, classes)), "buckets")).count():
-        buckets, classes = take_pivots(buckets, classes, count)
+        buckets = _unsettled(with_class(others, classes))
+        if count == 1:
+            split = _split_crowded(buckets, words, threshold, hasher)
+            buckets = _unsettled(with_class(split, classes))
+        buckets = materialize(buckets, "buckets")
         count = min(count * PIVOT_GROWTH, MAX_PIVOTS_PER_PASS)
     return classes
 
