@@ -64,7 +64,8 @@ def fit_secret_forest(
     """Learn from findings with ``value``, ``before``, ``after``, ``path`` and ``is_secret``.
 
     At most ``training_rows`` of them are used, chosen by their hashes. Null texts count as empty,
-    and rows without a label are left out. Without any, every candidate is taken for a secret.
+    and rows without a label are left out. If all labels agree, every candidate gets that label;
+    without any, it is taken for a secret.
     """
     if not all(word.isalnum() for word in dictionary):
         raise ValueError("dictionary words must consist of letters and digits")
@@ -74,8 +75,9 @@ def fit_secret_forest(
     sample = rows.dropna().orderBy(F.xxhash64("finding", "label")).limit(training_rows)
     features = array_to_vector(F.expr(feature_sql(dictionary))).alias("features")
     examples = materialize(sample.select(features, "label"), "findings")
-    if examples.isEmpty():
-        return SecretForest(dictionary, ["1"])
+    least, greatest = examples.agg(F.min("label"), F.max("label")).first()
+    if least == greatest:
+        return SecretForest(dictionary, ["0" if greatest == 0 else "1"])
     forest = RandomForestClassifier(
         numTrees=TREES, maxDepth=TREE_DEPTH, featureSubsetStrategy="0.5", seed=0
     ).fit(examples)
