@@ -16,7 +16,8 @@ from reelmart.llm.packing import packing_plan
 from reelmart.llm.quality import drop_low_quality, plan_cascade
 from reelmart.llm.queries import PACKING_VOCABULARY, read_table
 from reelmart.llm.secret_scan import REDACTION, redact_secrets, starter_forest
-from reelmart.runtime.scratch import materialize
+from reelmart.runtime.files import Folder
+from reelmart.runtime.scratch import scratch_folder
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,9 +56,17 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Put the folder's documents through all stages, each written as Parquet and read again."""
+def run(spark: SparkSession, sf_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Put the folder's documents through all stages, each written as Parquet and read again.
+
+    A stage's table appears under its name, complete or not at all. The tables lie in scratch
+    space, or stay in ``work_dir``, which then belongs to these documents: run again after a
+    failure, the pipeline goes on with the first stage that is missing there.
+    """
+    tables = Folder(spark, work_dir) if work_dir else scratch_folder(spark, "pipeline")
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+        if not (tables / name).exists():
+            tables.publish(name, stage(spark, docs, sf_dir).write.format("parquet"))
+        docs = spark.read.parquet((tables / name).path)
     return docs

@@ -1,13 +1,13 @@
 """The documents, the benchmark item and the token are made up for the tests."""
 
 import inspect
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from reelmart.llm import queries
-from reelmart.runtime.scratch import materialize
 from tests.llm.corpus import documents, edited, prose
 from tests.support import rows_of
 
@@ -23,7 +23,7 @@ JOBS = {
 } | {"pipeline": corpus_pipeline.run}
 
 
-def test_each_stage_takes_effect_on_what_the_last_one_kept(spark, tmp_path, monkeypatch):
+def test_each_stage_takes_effect_on_what_the_last_one_kept(spark, tmp_path):
     item, secret = prose(1, 30), "3f9a0c71be54d28e6a17c90b4fd2e8a35b7c1d60"
     rows = [(1, None), (2, ""), (3, "too short"), (4, prose(4, 300)), (4, prose(4, 300))]
     rows += [(5, edited(prose(4, 300), 5, 2)), (6, f"{prose(6)} {item}"), (7, prose(7, 30_000))]
@@ -35,13 +35,9 @@ def test_each_stage_takes_effect_on_what_the_last_one_kept(spark, tmp_path, monk
     benchmark = spark.createDataFrame([(1, item)], TABLES["benchmark"])
     benchmark.write.parquet(str(tmp_path / "benchmark.parquet"))
 
-    kept = {}
-
-    def noted(rows, name: str):
-        return kept.setdefault(name, materialize(rows, name))
-
-    monkeypatch.setattr(corpus_pipeline, "materialize", noted)
-    plan = corpus_pipeline.run(spark, str(tmp_path))
+    work = tmp_path / "work"
+    plan = corpus_pipeline.run(spark, str(tmp_path), str(work))
+    kept = {name: spark.read.parquet(str(work / name)) for name, _ in corpus_pipeline.STAGES}
     assert {name: {i for (i,) in rows_of(rows, "doc_id")} for name, rows in kept.items()} == {
         "quality_rules": {4, 5, 6, 7, 8, None},
         "near_dedup": {4, 6, 7, 8, None},
@@ -53,6 +49,25 @@ def test_each_stage_takes_effect_on_what_the_last_one_kept(spark, tmp_path, monk
     assert plan.groupBy("sequence_id").sum("length").agg(F.max("sum(length)")).first()[0] == 1024
 
 
+def test_a_run_that_failed_in_mid_write_goes_on_with_that_stage(spark, tmp_path, monkeypatch):
+    documents(spark, ["a", "b", "c"]).write.parquet(str(tmp_path / "documents.parquet"))
+    begun = []
+
+    def attempt(**conditions: str):
+        def stage(spark, docs, sf_dir, name: str):
+            begun.append(name)
+            return docs.where(conditions[name])
+
+        stages = [(name, partial(stage, name=name)) for name in conditions]
+        monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+        return corpus_pipeline.run(spark, str(tmp_path), str(tmp_path / "work"))
+
+    with pytest.raises(Exception, match="USER_RAISED_EXCEPTION"):
+        attempt(first="doc_id > 0", second="assert_true(doc_id < 2) IS NULL")
+    assert rows_of(attempt(first="doc_id > 0", second="doc_id < 2")) == [(1, "b")]
+    assert begun == ["first", "second", "second"]
+
+
 @pytest.fixture(scope="module")
 def empty_dir(spark, tmp_path_factory) -> str:
     folder = tmp_path_factory.mktemp("empty-corpus")
