@@ -117,6 +117,18 @@ def test_odd_rows_keep_one_of_each_class_and_all_their_columns(spark):
     assert rows_of(kept, "doc_id", "class_id") == [(doc_id, "own") for doc_id in expected]
 
 
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_a_repeated_id_keeps_its_least_text_with_or_without_broadcasts(ahead, broadcast_limit):
+    least, other = sorted([prose(1), prose(2)])
+    rows = [(1, other), (1, least), (1, least), (2, prose(3)), (3, prose(3)), (3, prose(4))]
+
+    def kept(spark, broadcast_limit: str) -> list:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
+        return rows_of(drop_near_duplicates(documents(spark, rows)))
+
+    assert ahead(kept) == [(1, least), (2, prose(3))]
+
+
 def test_links_that_span_tasks_are_merged(spark):
     dice = random.Random(0)
     links = [(n + 1, n) for n in range(20)] + [(dice.randrange(30, 90), n) for n in range(30, 70)]
