@@ -16,6 +16,7 @@ from reelmart.llm.bin_completion import complete_bins
 from reelmart.llm.byte_pairs import Encoder
 from reelmart.llm.text import chunks, id_and_text
 from reelmart.runtime.scratch import materialize
+from reelmart.runtime.session import shuffle_partitions
 
 CAPACITY = 1024
 END_ID = 2
@@ -96,7 +97,8 @@ def place_pieces(
 
     schema = f"{pieces.schema.toDDL()}, sequence_id long, offset long"
     # Left to itself, Spark would merge these small shards and search them one after another.
-    dealt = _deal(pieces, shards).repartition(2 * shards, "_shard")
+    tasks = min(2 * shards, shuffle_partitions(pieces.sparkSession))
+    dealt = _deal(pieces, shards).repartition(tasks, "_shard")
     return dealt.groupBy("_shard").applyInArrow(place, schema)
 
 

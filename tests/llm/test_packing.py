@@ -96,6 +96,18 @@ def test_documents_can_be_read_back_from_the_sequences(spark):
     assert max(map(len, sequences.values())) == 64 * 4 and len(sequences) <= 1.02 * total / 64
 
 
+def test_many_shards_share_the_tasks_and_are_packed_as_if_alone(spark):
+    def placed_by(tasks: int) -> list[tuple]:
+        session = spark.newSession()
+        session.conf.set("spark.sql.shuffle.partitions", tasks)
+        pieces = session.range(600).selectExpr("id AS doc_id", "id * id % 61 + 1 AS length")
+        placed = place_pieces(pieces, capacity=64, per_shard=20)
+        assert placed.rdd.getNumPartitions() == tasks
+        return rows_of(placed)
+
+    assert placed_by(2) == placed_by(5)
+
+
 def test_the_plan_of_odd_rows_has_every_row_with_its_checksum(spark):
     rows = [(1, "same"), (1, "same"), (None, "no id"), (2, None)]
     plan = packing_plan(documents(spark, rows, clashing=True), vocabulary_file(PACKING_VOCABULARY))
