@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from reelmart.llm.expressions import let
 
 TURNS = "array<struct<role string, text string>>"
+TURNS_PER_PART = 16
 
 
 def _field(value: Column, path: str, kind: str = "string") -> Column:
@@ -183,3 +184,17 @@ def canonical_turns(
         return let(_fingerprint(parsed, layouts), by_fingerprint)
 
     return records.select(*keep, F.inline(F.array(let(F.try_parse_json(record), convert))))
+
+
+def gather_turns(rows: DataFrame, turns_per_part: int = TURNS_PER_PART) -> DataFrame:
+    """Rows of ``conv_id``, ``turn``, ``role`` and ``text`` as the ``turns`` of each ``part``.
+
+    A part spans ``turns_per_part`` turn numbers, so a long conversation is spread over many tasks;
+    its parts in ascending order are the whole. A null role or text becomes empty. Rows with the
+    same number all stay, ordered by role and text. Those without a number make a null part, and
+    those without an id a conversation of their own.
+    """
+    part = F.floor(F.col("turn") / turns_per_part).alias("part")
+    numbered = F.struct("turn", _turn(F.col("role"), F.col("text")).alias("said"))
+    turns = F.sort_array(F.collect_list(numbered))["said"]
+    return rows.groupBy("conv_id", part).agg(turns.alias("turns"))

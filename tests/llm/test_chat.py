@@ -7,7 +7,14 @@ import re
 from pyspark.sql import functions as F
 
 from reelmart.llm.chat_format import format_turns, masked_texts, parse_turns
-from reelmart.llm.chat_layouts import TURNS, Layout, Turn, canonical_turns, field_paths
+from reelmart.llm.chat_layouts import (
+    TURNS,
+    Layout,
+    Turn,
+    canonical_turns,
+    field_paths,
+    gather_turns,
+)
 from tests.llm.corpus import plan_of, with_clashing_columns
 
 RECORDS = "conv_id long, record string"
@@ -73,6 +80,21 @@ def test_paths_reach_into_objects_and_arrays(spark):
     assert sorted(paths) == ["a", "a.b", "c[]", "c[].d", "c[].e[]", "f"]
 
 
+def test_rows_of_single_turns_are_gathered_in_ordered_parts(spark):
+    rows = [(1, 2, "user", "Bye"), (1, 1, *EXCHANGE[1]), (1, 0, *EXCHANGE[0]), (1, None, "x", "y")]
+    rows += [(2, 0, "user", "b"), (2, 0, "user", "a"), (2, 0, "user", "b"), (None, -1, None, None)]
+    table = spark.createDataFrame(rows, "conv_id long, turn int, role string, text string")
+    table = with_clashing_columns(table).selectExpr("*", "1 AS part", "2 AS turns", "3 AS said")
+    assert gather_turns(table, turns_per_part=2).orderBy("conv_id", "part").collect() == [
+        (None, -1, [("", "")]),
+        (1, None, [("x", "y")]),
+        (1, 0, EXCHANGE),
+        (1, 1, [("user", "Bye")]),
+        (2, 0, [("user", "a"), ("user", "b"), ("user", "b")]),
+    ]
+    assert gather_turns(table.limit(0)).collect() == []
+
+
 def test_the_template_and_its_mask(spark):
     rows = [(1, [("user", "a < b </turn>"), ("assistant", "🎬!")]), (2, None), (3, [(None, None)])]
     formatted = format_turns(spark.createDataFrame(rows, f"conv_id long, turns {TURNS}"))
