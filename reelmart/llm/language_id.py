@@ -6,7 +6,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelmart.llm.ftrl import Ftrl, fit_temperature, log_softmax
@@ -84,6 +84,34 @@ class LanguageModel:
         return np.stack([*map(vectors.row_sums, terms)], axis=1).astype(np.float64)
 
 
+_UNTRAINED = LanguageModel((), np.zeros(WIDTH, np.float32), np.zeros((0, WIDTH), np.float32))
+
+
+def save_language_model(spark: SparkSession, model: LanguageModel, path: str) -> None:
+    """Write a model into a new folder, as a Parquet table with a row per language."""
+    count, floats = len(model.languages), pa.list_(pa.float32())
+    columns = {
+        "lang": pa.array(model.languages, pa.string()),
+        "weights": pa.array([*model.weights], floats),
+        "idf": pa.array([model.idf] * count, floats),
+        "temperature": pa.array([model.temperature] * count, pa.float64()),
+    }
+    spark.createDataFrame(pa.table(columns)).write.parquet(path)
+
+
+def load_language_model(spark: SparkSession, path: str) -> LanguageModel:
+    """The model that ``save_language_model`` has written."""
+    rows = spark.read.parquet(path).toArrow().sort_by("lang")
+    if not len(rows):
+        return _UNTRAINED
+    return LanguageModel(
+        languages=tuple(rows["lang"].to_pylist()),
+        idf=rows["idf"][0].values.to_numpy(),
+        weights=np.stack(rows["weights"].to_numpy()),
+        temperature=rows["temperature"][0].as_py(),
+    )
+
+
 def _has_letter() -> Column:
     return F.col("text").rlike(r"\p{L}")
 
@@ -153,7 +181,7 @@ def fit_language_model(
     if len(sizes) > MAX_LANGUAGES:
         raise ValueError(f"lang has more than {MAX_LANGUAGES} values")
     if not sizes:
-        return LanguageModel((), np.zeros(WIDTH, np.float32), np.zeros((0, WIDTH), np.float32))
+        return _UNTRAINED
     idf = _inverse_frequencies(labelled, sum(sizes.values()))
     sample = materialize(_sample(labelled, sizes, idf, sample_rows), "language-sample")
     is_held_back = F.col("number") % CALIBRATION_SHARE == 0

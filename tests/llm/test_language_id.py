@@ -3,7 +3,13 @@ import pytest
 
 from reelmart.llm import queries
 from reelmart.llm.ftrl import Ftrl, fit_temperature, log_softmax
-from reelmart.llm.language_id import count_grams, fit_language_model, predict_languages
+from reelmart.llm.language_id import (
+    count_grams,
+    fit_language_model,
+    load_language_model,
+    predict_languages,
+    save_language_model,
+)
 from tests.llm.corpus import documents, with_clashing_columns
 from tests.support import rows_of
 
@@ -36,6 +42,18 @@ def test_without_labels_nothing_is_determined(spark):
     assert rows_of(predict_languages(documents(spark, ["words"]), model)) == [(0, "und", 0.0)]
 
 
+@pytest.mark.parametrize("texts_per_language", [0, 12])
+def test_a_stored_model_predicts_as_the_fitted_one(spark, tmp_path, texts_per_language):
+    phrases = {"en": "the other thing ", "de": "die andere sache "}
+    times = range(1, texts_per_language + 1)
+    training = [(phrase * n, lang) for lang, phrase in phrases.items() for n in times]
+    fitted = fit_language_model(spark.createDataFrame(training, LABELLED).coalesce(1))
+    save_language_model(spark, fitted, path := str(tmp_path / "model"))
+    docs = documents(spark, ["the sache", "andere", None])
+    stored = load_language_model(spark, path)
+    assert rows_of(predict_languages(docs, stored)) == rows_of(predict_languages(docs, fitted))
+
+
 def test_a_text_has_the_same_grams_alone_and_among_others():
     alone, among = count_grams(["ab ab c"]), count_grams(["xy", "", "AB, ab c", "z"])
     own = slice(*among.bounds[2:4])
