@@ -231,14 +231,16 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Keep one row of each class: that with the least id, and among those with the least text.
 
-    Rows without an id belong to no class and all stay. Only the rows of repeated ids are ranked;
-    the other texts are shuffled only if Spark finds the ids that go too many to broadcast.
+    A hash of the other columns settles what is still tied, so every run keeps the same row. Rows
+    without an id belong to no class and all stay. Only the rows of repeated ids are ranked; the
+    other texts are shuffled only if Spark finds the ids that go too many to broadcast.
     """
     duplicates = _find_classes(docs, threshold, hasher).select("doc_id")
     named = docs.where("doc_id IS NOT NULL").select("doc_id", F.struct("*").alias("row"))
     repeated = named.groupBy("doc_id").count().where("count > 1").select("doc_id")
     repeated = materialize(repeated.join(duplicates, "doc_id", "left_anti"), "repeated-ids")
     single = named.join(duplicates.union(repeated), "doc_id", "left_anti")
-    copy = F.row_number().over(Window.partitionBy("doc_id").orderBy("row.text"))
+    order = "row.text", F.xxhash64(F.to_json("row"))
+    copy = F.row_number().over(Window.partitionBy("doc_id").orderBy(*order))
     first = named.join(repeated, "doc_id", "left_semi").withColumn("copy", copy).where("copy = 1")
     return single.select("row.*").union(first.select("row.*")).union(docs.where("doc_id IS NULL"))

@@ -129,6 +129,14 @@ def test_a_repeated_id_keeps_its_least_text_with_or_without_broadcasts(ahead, br
     assert ahead(kept) == [(1, least), (2, prose(3))]
 
 
+def test_rows_that_tie_on_id_and_text_keep_the_same_one_in_any_order(spark):
+    rows = [(1, prose(1), {"crawl": crawl}) for crawl in ("spring", "autumn")]
+    schema = "doc_id long, text string, tags map<string, string>"
+    tables = (spark.createDataFrame(given, schema).coalesce(1) for given in (rows, rows[::-1]))
+    forwards, backwards = (drop_near_duplicates(docs).collect() for docs in tables)
+    assert forwards == backwards and len(forwards) == 1
+
+
 def test_links_that_span_tasks_are_merged(spark):
     dice = random.Random(0)
     links = [(n + 1, n) for n in range(20)] + [(dice.randrange(30, 90), n) for n in range(30, 70)]
