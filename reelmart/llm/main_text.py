@@ -5,8 +5,9 @@ page's lines are smoothed and split into a dense and a sparse cluster. Links, an
 markup declares to be menus, adverts, comments or the like, count as markup rather than as text.
 
 The dense lines select a whole container as the content region, so that an article keeps its short
-paragraphs. That is the nearest container around the headline that has enough of them or, on a page
-without a headline, the one that best holds the dense lines and keeps the sparse ones out.
+paragraphs. The article opens in the nearest container around the headline that has enough of them
+or, on a page without a headline, in the one that best holds the dense lines and keeps the sparse
+ones out. Unless the markup declares the article, the region then grows as far as its prose goes on.
 """
 
 import re
@@ -27,6 +28,10 @@ MAX_LINK_SHARE = 0.6
 ARTICLE_CHARS = 300
 # No more characters than the name and date above a comment have.
 BYLINE_CHARS = 50
+# No more lines than the smallest menu has.
+MENU_LINES = 3
+_PAGE_TAGS = {"", "body"}
+_CONTENT_TAGS = {"main", "section"}
 _THREAD_TITLE = re.compile(
     r"(\d+ |reader |user |leave an? )?"
     r"(comments?|repl(y|ies)|responses?|kommentare?|commentaires?|comentarios?)( \(\d+\))?:?",
@@ -88,12 +93,15 @@ class _Page:
         self.lines, self.boxes = lines, boxes
         self.is_frame = np.array([*map(_is_frame, lines)]) | _in_threads(lines, boxes)
         chars = np.array([len(line.text) for line in lines])
-        is_prose = ~self.is_frame & ~np.array([*map(_is_link_list, lines)])
+        is_link = np.array([*map(_is_link_list, lines)])
+        is_prose = ~self.is_frame & ~is_link
         prose = (chars - [line.link_chars for line in lines]) * is_prose
         ratios = np.log1p(prose / np.maximum([line.tags for line in lines], 1))
         is_dense = upper_cluster(smooth(ratios, sigma) * is_prose)
         self._dense = np.append(0, (prose * is_dense).cumsum())
         self._gains = np.append(0, np.where(is_dense, prose, -chars * ~self.is_frame).cumsum())
+        self._links = np.append(0, (is_link & ~self.is_frame).cumsum())
+        self._dense_places = np.flatnonzero(prose * is_dense)
         self.enough = max(1, min(ARTICLE_CHARS, self._dense[-1] / 3))
 
     def dense(self, box: Box, start: int = 0) -> int:
@@ -102,6 +110,47 @@ class _Page:
     def gain(self, box: Box) -> int:
         return self._gains[box.end] - self._gains[box.start]
 
+    def has_menu(self, start: int, end: int) -> bool:
+        return self._links[end] - self._links[start] >= MENU_LINES
+
+    def is_menu(self, box: Box) -> bool:
+        """Whether a box is mostly links, with no more prose than a title."""
+        links = self._links[box.end] - self._links[box.start]
+        return 2 * links > box.end - box.start and self.dense(box) <= BYLINE_CHARS
+
+    def is_layout(self, box: Box, start: int) -> bool:
+        """Whether a box holds the site's own parts too, beside the article from ``start`` on."""
+        is_wrapper = box.tag not in _CONTENT_TAGS and self.has_menu(box.start, start)
+        return box.tag in _PAGE_TAGS or is_wrapper
+
+    def goes_on(self, box: Box, start: int, place: int) -> bool:
+        """Whether the article that begins at ``start`` has more prose in a box from ``place`` on.
+
+        All dense prose counts but a blurb: a little of it, undeclared, in the layout or by a menu.
+        """
+        if self.dense(box, place) >= self.enough:
+            return True
+        first, last = np.searchsorted(self._dense_places, [place, box.end])
+        for part in {self.lines[line].box for line in self._dense_places[first:last]}:
+            is_by_menu = part is not box and self.has_menu(part.start, part.end)
+            is_aside = is_by_menu or self.is_layout(box, start)
+            if {box.tag, part.tag} & _CONTENT_TAGS or not is_aside:
+                return True
+        return False
+
+    def widened(self, region: Box, headline: int | None) -> Box:
+        """The outermost container that adds to the article which opens in ``region``."""
+        inner, start = region, headline or 0
+        while outer := inner.parent:
+            held = self.dense(inner, start)
+            if inner.tag == "main" and 2 * held >= self.dense(self.boxes[0], start):
+                break
+            adds_enough = self.dense(outer, start) - held >= self.enough
+            if adds_enough or headline is not None and self.goes_on(outer, start, inner.end):
+                region = outer
+            inner = outer
+        return region
+
     def headline(self) -> int | None:
         """The last main heading before the page's prose begins in earnest."""
         places = [place for place, line in enumerate(self.lines) if line.block == "h1"]
@@ -126,18 +175,33 @@ class _Page:
             overlaps = box.start < region.end and region.start < box.end
             if overlaps and 2 * self.dense(box) >= self.dense(region):
                 return box, box.start - (headline == box.start - 1)
+        if region.tag != "article":
+            region = self.widened(region, headline)
         return region, region.start if headline is None else headline
 
-    def end_of(self, region: Box, start: int) -> int:
-        """An undeclared article ends at the first sparse box that follows all its own prose."""
+    def places(self, region: Box, start: int) -> Iterator[int]:
+        """The region's lines from ``start`` on.
+
+        An undeclared article skips the menus that follow all its own prose. It ends at one of
+        them, or at a sparse box of the layout, only if it doesn't go on after that.
+        """
         own = (place for place in range(start, region.end) if self.lines[place].box is region)
         long = (place for place in own if len(self.lines[place].text) > BYLINE_CHARS)
         last, enough = max(long, default=start), self._dense[start] + self.enough
+        done, end = start, region.end
         for box in self.boxes if region.tag != "article" else ():
-            is_after = box.start > last and self._dense[box.start] >= enough
-            if box.parent is region and is_after and box.end - box.start > 2 and self.gain(box) < 0:
-                return box.start
-        return region.end
+            is_after = last < box.start < end and self._dense[box.start] >= enough
+            is_sparse = box.end - box.start >= MENU_LINES and self.gain(box) < 0
+            if not (is_after and is_sparse and box.parent.start <= start):
+                continue
+            is_menu = self.is_menu(box)
+            may_end = is_menu or self.is_layout(region, start)
+            if may_end and not self.goes_on(region, start, box.end if is_menu else box.start):
+                end = box.start
+            elif is_menu:
+                yield from range(done, box.start)
+                done = box.end
+        yield from range(done, end)
 
 
 def main_text(html: str, sigma: float = SMOOTHING_LINES) -> str:
@@ -151,12 +215,12 @@ def main_text(html: str, sigma: float = SMOOTHING_LINES) -> str:
         line = lines[place]
         if page.is_frame[place]:
             is_title = line.frame and line.frame.is_header and line.block == "h1"
-            return is_title and region.tag not in ("", "body")
+            return is_title and region.tag not in _PAGE_TAGS
         is_form = line.form and (line.form.start > region.start or line.form.end < region.end)
         is_menu = _is_link_list(line) and line.block != "p" and line.block not in HEADINGS
         return not (is_form or is_menu)
 
-    places = filter(belongs, range(start, page.end_of(region, start)))
+    places = filter(belongs, page.places(region, start))
     return "\n".join(lines[place].text for place in places)
 
 

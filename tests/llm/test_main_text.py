@@ -55,6 +55,42 @@ def test_the_article_is_found_in_any_layout(layout):
     assert main_text(f"<html>{head}<body>{LAYOUTS[layout]}").split("\n") == BLOCKS
 
 
+LEAD, BODY = prose(10, 65), [prose(n, 40) for n in range(100, 180)]
+OPENING = f"<h1>{BLOCKS[0]}</h1><div><p>{LEAD}</p></div>"
+ENTRIES = "".join(f'<p><a href="#{n}">{prose(n, 3)}</a></p>' for n in range(3))
+CONTENTS = f"<div><h2>Contents</h2>{ENTRIES}</div>"
+
+# Each layout of an article in parts, and the element around each later paragraph.
+PARTED = {
+    "sections": (f"<main><section>{OPENING}</section><section>%s</section></main>{NOTICE}", "div"),
+    "bare sections": (f"<section>{OPENING}</section>%s", "section"),
+    "wrapped opening": (f"{LINKS}<div><div><div>{OPENING}</div></div>%s</div>{NOTICE}", "div"),
+    "contents": (f"<div>{OPENING}{CONTENTS}%s<div>{LINKS}</div><div>Imprint</div></div>", "div"),
+    "contents in the opening": (f"<div><div>{OPENING}{CONTENTS}</div>%s</div>", "div"),
+    "comments": (f"<div><div>{OPENING}</div>%s<div>{CHATTER}</div><aside>{NOTICE}", "div"),
+}
+
+
+@pytest.mark.parametrize("paragraphs", [1, len(BODY)])
+@pytest.mark.parametrize("layout", PARTED)
+def test_an_article_in_parts_is_whole(layout, paragraphs):
+    (page, tag), body = PARTED[layout], BODY[:paragraphs]
+    parts = "".join(f"<{tag}><p>{text}</p></{tag}>" for text in body)
+    assert main_text(page % parts).split("\n") == [BLOCKS[0], LEAD, *body]
+
+
+def test_lists_of_short_lines_stay_in_an_article():
+    items = [str(n) for n in range(20)]
+    listed = f"<div><ul>{''.join(f'<li>{item}</li>' for item in items)}</ul></div>"
+    page = f"<div>{OPENING}{listed}<div><p>{' '.join(BODY)}</p></div>{listed}</div>"
+    assert main_text(page).split("\n") == [BLOCKS[0], LEAD, *items, " ".join(BODY), *items]
+
+
+def test_long_contents_do_not_part_an_article_without_a_headline():
+    page = f"<div><p>{LEAD}<p>{LEAD}</div><div>{LINKS * 20}</div><div><p>{'<p>'.join(BODY)}</div>"
+    assert main_text(page).split("\n") == [LEAD, LEAD, *BODY]
+
+
 def test_references_white_space_and_inline_markup():
     page = "<p> A&amp;B\n <b>bo</b>ld&nbsp;&#x1F3AC;<!-- no --><br>next <a href=x>link</a> too"
     page += "<p>&lt;p&gt;"
