@@ -54,8 +54,16 @@ KINDS = tuple(rule.kind for rule in SEED_RULES)
 # Every mention has one of these characters and lies within one line.
 TRIGGER = "[0-9@]"
 _TRIGGER = re.compile(TRIGGER)
-# Letters and digits joined by punctuation; groups of digits may be joined by a space too.
-_TOKEN = re.compile(r"@?\w++(?:(?:[-./:@]|(?<=[0-9]) (?=[0-9]))\w++)*+")
+_WORD = r"[\w\p{N}]++"
+_AREA_CODE = r"\([0-9]++\)[ -]?(?=[0-9])"
+_BRACKETED_SIGN = r" ?[\[({](?i:at|dot)[\])}] ?"
+_SPELLED_DOMAIN = rf" (?i:at) {_WORD}(?:-{_WORD})*+(?: (?i:dot) {_WORD})++"
+# Letters and digits joined by punctuation, which may be spelled out; groups of digits may be joined
+# by a space too.
+_TOKEN = regex.compile(
+    rf"(?:@|{_AREA_CODE})?{_WORD}(?:(?:[-./:@]|(?<=[0-9]) (?=[0-9])|{_BRACKETED_SIGN}){_WORD})*+"
+    rf"(?:{_SPELLED_DOMAIN})?"
+)
 
 
 class Mention(NamedTuple):
@@ -94,6 +102,16 @@ def find_mentions(text: str) -> Iterator[Mention]:
         start += len(line) + 1
 
 
+def other_tokens(text: str) -> Iterator[tuple[int, int]]:
+    """The start and end of every token that overlaps no mention, whatever its characters."""
+    mentions = sorted(found[:2] for found in find_mentions(text))
+    reached = [0, *accumulate((end for _, end in mentions), max)]
+    for token in _TOKEN.finditer(text):
+        start, end = token.span()
+        if reached[bisect_left(mentions, (end,))] <= start:
+            yield start, end
+
+
 def shape_of(value: str) -> str:
     """A value with each digit as 9 and each run of letters as a, so ``AB-12`` is ``a-99``."""
     return re.sub(r"[^\W\d_]+", "a", re.sub(r"\d", "9", value))

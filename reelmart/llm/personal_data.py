@@ -4,22 +4,26 @@ Emails, IP addresses, card numbers and phone numbers that pass strict rules are
 before and after them, and their shapes, are patterns. Patterns and instances then score each other
 in turn, as in Agichtein and Gravano, "Snowball: extracting relations from large plain-text
 collections" (2000): "call me on" is learned from international numbers and finds local ones,
-whose shape finds more of them elsewhere.
+whose shape finds more of them elsewhere. At last the trusted words are sought in all texts, and
+propose the tokens beside them that don't look like identifiers, such as spelled-out addresses.
 
 The graph has an edge per distinct pattern and instance, so copies of a document add no weight.
 """
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelmart.llm.mentions import KINDS, TRIGGER, find_mentions, shape_of
+from reelmart.llm.key_filter import KeyFilter
+from reelmart.llm.mentions import KINDS, TRIGGER, find_mentions, other_tokens, shape_of
 from reelmart.llm.text import chunks, hash_words, id_and_text, whole_text, window_hashes
-from reelmart.llm.word_counts import count_windows
+from reelmart.llm.word_counts import count_windows, find_windows
 from reelmart.operators.skew import join_in_lanes, with_group_summary
 from reelmart.runtime.scratch import materialize
 
@@ -39,6 +43,17 @@ _MENTION_COLUMNS = {
 }
 _MENTIONS = """text_key long, start long, end long, kind string, instance string, shape string,
     contexts array<struct<is_before boolean, key long>>"""
+_NEIGHBOUR_COLUMNS = {
+    "start": pa.int64(),
+    "end": pa.int64(),
+    "is_word": pa.bool_(),
+    "plain_key": pa.int64(),
+    "is_before": pa.bool_(),
+    "key": pa.int64(),
+}
+_NEIGHBOURS = """text_key long, start long, end long, is_word boolean, plain_key long,
+    is_before boolean, key long"""
+_PLAIN_WORD = regex.compile(r"[\p{L}\p{M}]++(?:[-./:][\p{L}\p{M}]++)*+")
 _SPANS = "array<struct<kind string, start long, end long, is_seed boolean, confidence double>>"
 
 
@@ -89,7 +104,10 @@ def _list_mentions(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 
 def _graph(mentions: DataFrame, texts: DataFrame, settings: Bootstrap) -> DataFrame:
-    """The distinct edges between an ``instance`` and a ``pattern`` that could ever be trusted."""
+    """The distinct edges between an ``instance`` and a ``pattern`` that could ever be trusted.
+
+    A pattern of words has their hash as its ``key``; a shape has none.
+    """
 
     def supported(edges: DataFrame, **summary: Column) -> DataFrame:
         having = f"instances >= {settings.least_instances}"
@@ -106,13 +124,15 @@ def _graph(mentions: DataFrame, texts: DataFrame, settings: Bootstrap) -> DataFr
     )
     shaped = mentions.dropna(subset="shape").selectExpr("xxhash64(shape) AS pattern", "instance")
     shaped = supported(shaped.distinct())
-    return specific.select("pattern", "instance").union(shaped.select("pattern", "instance"))
+    return specific.select("pattern", "instance", "key").unionByName(
+        shaped.select("pattern", "instance"), allowMissingColumns=True
+    )
 
 
 def _score_patterns(edges: DataFrame, known: DataFrame, settings: Bootstrap) -> DataFrame:
     """The patterns that are trusted for a ``kind``, with their ``confidence``."""
     labelled = join_in_lanes(edges, known, "instance", "pattern", "left")
-    kinds = labelled.groupBy("pattern", "kind").agg(
+    kinds = labelled.groupBy("pattern", "key", "kind").agg(
         F.count("*").alias("instances"),
         F.sum(F.coalesce("confidence", F.lit(settings.unknown_weight))).alias("weight"),
     )
@@ -122,15 +142,78 @@ def _score_patterns(edges: DataFrame, known: DataFrame, settings: Bootstrap) ->
     return scored.where(is_trusted & (F.col("instances") >= settings.least_instances))
 
 
-def _discover(edges: DataFrame, known: DataFrame, settings: Bootstrap) -> DataFrame:
-    """The unknown instances of trusted patterns, each with its likeliest kind."""
-    patterns = _score_patterns(edges, known, settings).select("pattern", "kind", "confidence")
+def _vote(edges: DataFrame, trusted: DataFrame) -> DataFrame:
+    """The instances of trusted patterns, each with its likeliest kind."""
+    patterns = trusted.select("pattern", "kind", "confidence")
     doubt = F.sum(F.log(1 - F.least("confidence", F.lit(_MOST_TRUST))))
     votes = join_in_lanes(edges, patterns, "pattern", "instance").groupBy("instance", "kind")
     votes = votes.agg(F.round(1 - F.exp(doubt), 9).alias("confidence"))
     best = votes.groupBy("instance").agg(F.max(F.struct("confidence", "kind")).alias("best"))
-    unknown = best.join(known, "instance", "left_anti")
-    return unknown.select("instance", "best.kind", "best.confidence")
+    return best.select("instance", "best.kind", "best.confidence")
+
+
+def _discover(edges: DataFrame, known: DataFrame, settings: Bootstrap) -> DataFrame:
+    """The unknown instances of trusted patterns, each with its likeliest kind."""
+    voted = _vote(edges, _score_patterns(edges, known, settings))
+    return voted.join(known, "instance", "left_anti")
+
+
+def _neighbours(text: str, wanted: KeyFilter) -> Iterator[tuple]:
+    """The ``_NEIGHBOUR_COLUMNS`` of each token that is no mention and stands beside wanted words.
+
+    A plain word or number has a ``plain_key``, by which it can be counted in the corpus.
+    """
+    tokens = [*other_tokens(text)]
+    cuts = [0, *(place for token in tokens for place in token), len(text)]
+    words = hash_words([text[start:end] for start, end in pairwise(cuts)])
+    firsts, lasts = words.bounds[1:-1:2], words.bounds[2::2]
+    keys = {size: window_hashes(words.hashes, size).view(np.int64) for size in CONTEXT_WORDS}
+    for size in CONTEXT_WORDS:
+        passed = wanted.passes(keys[size])
+        for is_before, places in (True, firsts - size), (False, lasts):
+            for index in np.flatnonzero(np.isin(places, passed)):
+                (start, end), length = tokens[index], lasts[index] - firsts[index]
+                is_word = bool(_PLAIN_WORD.fullmatch(text, start, end))
+                is_plain = (is_word or text[start:end].isdecimal()) and length in keys
+                plain_key = keys[length][firsts[index]] if is_plain else None
+                yield start, end, is_word, plain_key, is_before, keys[size][places[index]]
+
+
+def _tokens_beside(texts: DataFrame, contexts: DataFrame) -> DataFrame:
+    """Edges from the ``pattern`` of these contexts to each place beside them, as ``instance``."""
+    wanted = KeyFilter(contexts.select("key"))
+
+    def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in chunks(batches):
+            strings = chunk["text"].to_pylist()
+            hits = np.unique(find_windows(hash_words(strings), wanted, CONTEXT_WORDS)[0]).tolist()
+            if found := [(row, *one) for row in hits for one in _neighbours(strings[row], wanted)]:
+                rows, *fields = zip(*found)
+                values = map(pa.array, fields, _NEIGHBOUR_COLUMNS.values())
+                columns = [chunk["text_key"].take([*rows]), *values]
+                yield pa.record_batch(columns, names=["text_key", *_NEIGHBOUR_COLUMNS])
+
+    found = texts.mapInArrow(search, _NEIGHBOURS)
+    found = found.groupBy(found.columns).agg(F.count("*").alias("rows"))
+    place = F.struct("text_key", "start", "end", "is_word", "plain_key", "rows")
+    return found.select(F.xxhash64("is_before", "key").alias("pattern"), place.alias("instance"))
+
+
+def _proposed(texts: DataFrame, contexts: DataFrame, settings: Bootstrap) -> DataFrame:
+    """The spans that trusted contexts find among the tokens that are no mentions.
+
+    So that "call me on Monday" stays prose, a word is never a number, and a plain word or number
+    must stand beside the contexts in ``least_specificity`` of all its occurrences.
+    """
+    voted = _vote(materialize(_tokens_beside(texts, contexts), "neighbours"), contexts)
+    voted = voted.select("instance.*", "kind", "confidence").where("kind = 'email' OR NOT is_word")
+    voted = materialize(voted.withColumnRenamed("plain_key", "key"), "proposals")
+    uses = voted.groupBy("key").agg(F.sum("rows").alias("uses"))
+    counted = uses.join(count_windows(texts, uses.select("key"), CONTEXT_WORDS), "key")
+    is_specific = F.col("uses") >= F.col("count") * settings.least_specificity
+    judged = join_in_lanes(voted, counted, "key", "text_key", "left")
+    kept = judged.where(F.isnull("key") | is_specific)
+    return kept.select("text_key", "start", "end", "kind", "confidence")
 
 
 def _spans(texts: DataFrame, settings: Bootstrap) -> DataFrame:
@@ -151,6 +234,9 @@ def _spans(texts: DataFrame, settings: Bootstrap) -> DataFrame:
 
     others = mentions.where("kind IS NULL").select("text_key", "start", "end", "instance")
     learned = join_in_lanes(others, known, "instance", "text_key")
+    contexts = materialize(_score_patterns(edges.dropna(subset="key"), known, settings), "trusted")
+    if not contexts.isEmpty():
+        learned = learned.drop("instance").unionByName(_proposed(texts, contexts, settings))
     spans = seeds.withColumn("is_seed", F.lit(True)).unionByName(
         learned.withColumn("is_seed", F.lit(False)), allowMissingColumns=True
     )

@@ -79,6 +79,30 @@ def test_contexts_find_an_unseen_format_and_its_shape_finds_more(spark):
     assert learned == {(phrase.split()[-1], "phone") for phrase in unseen}
 
 
+def test_trusted_contexts_find_whole_tokens_whatever_their_digits(spark):
+    seeded = [f"ring me on +44 20 7946 0{n:03}" for n in range(20)]
+    seeded += [f"write to user{n}@mail.example" for n in range(20)]
+    seeded += [f"10.0.0.{n} was blocked" for n in range(20)]
+    unseen = [
+        ("write to {}", "jane [at] example [dot] com", "email"),
+        ("🎬 write to {}", "jane.doe at example dot com", "email"),
+        ("write to\n{}", "janedoe", "email"),
+        ("ring me on {}", "AB-123", "phone"),
+        ("ring me on {}", "(017) 555-7713", "phone"),
+        ("{} was blocked", "host-7", "ip"),
+    ]
+    innocent = ["ring me on Monday", "write to them", "ring me on 5 May", "5 of them " * 20]
+    phrases = seeded + [frame.format(value) for frame, value, _ in unseen] + innocent
+    texts = [f"{prose(n, 9)} {phrase} {prose(n + 1000, 9)}" for n, phrase in enumerate(phrases)]
+    learned = [
+        (texts[doc_id][span.start : span.end], span.kind)
+        for doc_id, spans in find_personal_data(documents(spark, [*enumerate(texts)] * 2)).collect()
+        for span in spans
+        if not span.is_seed
+    ]
+    assert sorted(learned) == sorted([(value, kind) for _, value, kind in unseen] * 2)
+
+
 def test_odd_rows_are_masked_by_their_own_text(spark):
     long = f"{'a' * 300_000} {'1' * 300_000} x "
     masks = {
