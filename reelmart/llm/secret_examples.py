@@ -15,6 +15,8 @@ _WORDS = """account builder client default factory handler manager message numbe
     response server service session source status stream string system update value""".split()
 _SECRET_NAMES = "api_key token secret password passwd pwd access_token client_secret AUTH".split()
 _PUBLIC_NAMES = "sha256 md5 hash checksum commit revision etag id request_id public_key".split()
+_PASSWORD_LEADS = ["password=", "PWD=", 'passwd="', 'pwd: "', 'password = "', 'password": "']
+_KEYWORDS = "None null nil true False yes no off str String int None) str) { [] ... -".split()
 _PATHS = ["", "", "", "web", "src/app.py", "config/prod.yaml", ".env", "notes.txt", "tests/a.py"]
 _TEST_PATHS = ["tests/test_api.py", "docs/setup.md", "examples/run.sh", "package-lock.json"]
 
@@ -78,12 +80,27 @@ def _cases(dice: _Dice) -> list[tuple[bool, str, str]]:
     )
     name = either(words(3, 5, "_"), words(3, 5, "-"), words(3, 5, "/"), words(2, 5, case="initcap"))
     shouted = either(words(2, 4, case="upper"), words(2, 4, "_", "upper"))
+    short_word = f"left({either(words(1, 1), words(1, 1, case='initcap'))}, 7)"
+    short_password = either(
+        f"{random(_ALPHANUMERIC, 1, 2)} || {random(digits, 1)} || "
+        f"{random(_ALPHANUMERIC + '!#$@_', 1, 4)}",
+        f"left({short_word}, 6) || {random(digits, 1)}",
+        f"left({short_word}, 4) || {random(digits, 2, 3)}",
+        random(digits, 4, 7),
+    )
+    short_literal = either(short_word, random(_ALPHANUMERIC, 1, 7))
+    short_placeholder = f"{dice.one_of(['$', '<', '%', '{'])} || left({short_word}, 6)"
+    unquoted_name = f"{dice.one_of(_SECRET_NAMES)} || {dice.one_of([': ', ' = '])}"
     return [
         (True, service_key, "''"),
         (True, service_key, either(secret_name, other_name, public_name)),
         (True, hexadecimal, secret_name),
         (True, either(opaque, uuid), either(secret_name, "'Bearer '")),
         (True, password, either(secret_name, f"'https://' || {words(1, 1)} || ':'")),
+        (True, short_password, secret_name),
+        (True, short_literal, dice.one_of(_PASSWORD_LEADS)),
+        (False, either(dice.one_of(_KEYWORDS), short_placeholder), secret_name),
+        (False, either(short_word, short_word, random(digits, 1, 2)), unquoted_name),
         (False, either(hexadecimal, uuid, opaque), public_name),
         (False, either(hexadecimal, uuid), unnamed),
         (False, either(random(digits, 8, 24), random(digits + ".-:", 8, 24)), unnamed),

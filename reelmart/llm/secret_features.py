@@ -14,15 +14,20 @@ CONTEXT_CHARS = 40
 
 _TOKEN = "[A-Za-z0-9_+/-]"
 _NO_PLAIN_WORD = rf"(?![A-Za-z][a-z]*+(?!{_TOKEN}))"
+_VALUE = r"[^\s\"',;:=]"
+_PASSWORD_NAME = "pass(?:word|wd|phrase)?|pwd"
+_SECRET_NAME = rf"key|token|secret|{_PASSWORD_NAME}|auth\w{{0,{CONTEXT_CHARS}}}|bearer|credentials?"
 CANDIDATE = "|".join(
     [
         r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----[^-]*+(?:-----END [A-Z ]{0,20}PRIVATE KEY-----)?",
         # A web token, or any long run of letters and digits.
         rf"(?<!{_TOKEN})(?:eyJ[\w-]{{8,}}+\.[\w-]{{8,}}+\.[\w-]{{8,}}+"
         rf"|(?={_TOKEN}{{16}}){_NO_PLAIN_WORD}{_TOKEN}++(?:==?+(?![\"']?\w))?)",
-        # A password in an address, or an assigned value.
+        # A password in an address, or an assigned value: of any length after a secret's name.
         r"(?<=[=:\"' ])(?:(?<=:)(?<=://[^\s:/@]{1,40}:)[^\s@/]{4,80}+(?=@)"
-        r"|(?<=[=:][\"' ]?|[=:] [\"'])(?!//)[^\s\"',;:=]{8,}+)",
+        r"|(?<=[=:][\"' ]?|[=:] [\"'])(?!//)"
+        rf"(?:{_VALUE}{{8,}}+|(?={_VALUE})(?<=(?i:{_SECRET_NAME})\W{{1,{CONTEXT_CHARS}}})"
+        rf"{_VALUE}++))",
     ]
 )
 # Only a text with a match of this much cheaper pattern can have a candidate.
@@ -34,8 +39,12 @@ _KNOWN_FORMAT = (
     r"|xox[abprs]-.{10}|[sr]k_live_\w{16}|sk-[\w-]{20}|AIza[\w-]{35}|eyJ.*[.]|-----BEGIN )"
 )
 _PLACEHOLDER = r"(?i)example|sample|dummy|changeme|placeholder|your|redacted|xxxx|00000000|^[$<{%*]"
+# Constants and types of programs and settings, or mere punctuation.
+_KEYWORD = r"(?i)^(none|null|nil|true|false|yes|no|on|off|str|string|bytes|int|bool)?\W*$"
 # Neighbouring words that speak for a secret, and against one.
-_SECRET_WORD = r"(?i)(key|token|secret|pass(word|wd|phrase)?|pwd|auth\w*|bearer|credentials?)\W*$"
+_SECRET_WORD = rf"(?i)({_SECRET_NAME})\W*$"
+# Where even a plain word is a password, as it can't be prose.
+_PASSWORD_LITERAL = rf"(?i)({_PASSWORD_NAME})(=|\W*[\x22\x27])$"
 _PUBLIC_WORD = (
     r"(?i)(sha\d*|md5|hash|digest|checksum|commit|revision|etag|integrity|version"
     r"|(\b|_)(uu)?id|public.?key)\W*$"
@@ -75,9 +84,11 @@ def feature_sql(dictionary: Sequence[str]) -> str:
         _coverage(dictionary),
         _has("value", _KNOWN_FORMAT),
         _has("value", _PLACEHOLDER),
+        _has("value", _KEYWORD),
         _has("path", _TEST_PATH),
         _has("path", _CONFIG_PATH),
         _has("before", _SECRET_WORD),
+        _has("before", _PASSWORD_LITERAL),
         _has("before", _PUBLIC_WORD),
         _has("before", r"://[^\s/]+:$"),
         f"{_has('before', _EXAMPLE_WORD)} + {_has('after', _EXAMPLE_WORD)}",
