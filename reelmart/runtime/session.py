@@ -21,6 +21,9 @@ LOCAL_DEFAULTS = {
     ),
 }
 
+# Otherwise the shuffle files of every micro-batch stay until the JVM happens to collect garbage.
+STREAM_DEFAULTS = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 MIN_LISTING_TASKS = 8
 
 # The library's own settings: the most input of one micro-batch, and the buckets of a new table.
@@ -37,6 +40,11 @@ def configure(spark: SparkSession) -> SparkSession:
         **(LOCAL_DEFAULTS if spark.sparkContext.master.startswith("local") else {}),
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(listing_tasks),
     }
+    return set_defaults(spark, defaults)
+
+
+def set_defaults(spark: SparkSession, defaults: dict[str, str]) -> SparkSession:
+    """Apply those of the settings that the session has no value of its own for."""
     for key, value in defaults.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
@@ -73,7 +81,7 @@ def bucket_count(spark: SparkSession) -> int:
     return int(spark.conf.get(BUCKETS, None) or shuffle_partitions(spark))
 
 
-def batch_limit(spark: SparkSession, bytes_per_core: int) -> dict[str, int]:
+def batch_limit(spark: SparkSession, bytes_per_task: int, tasks: int = 1) -> dict[str, int]:
     """The option that makes a file stream work a backlog off in batches of limited size."""
-    default = bytes_per_core * spark.sparkContext.defaultParallelism
+    default = bytes_per_task * max(tasks, spark.sparkContext.defaultParallelism)
     return {"maxBytesPerTrigger": int(spark.conf.get(BATCH_BYTES, None) or default)}

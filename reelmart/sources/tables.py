@@ -22,8 +22,8 @@ from reelmart.runtime.files import ANY_FILE_AGE, Draft, Folder, Listings
 from reelmart.runtime.session import batch_limit, bucket_count
 from reelmart.sources.buckets import Bucketing
 
-# A backlog is worked off in batches of so much Parquet per core: about two million revenue rows.
-BATCH_BYTES_PER_CORE = 16 * 2**20
+# A backlog is worked off in batches of so much Parquet per task: about two million revenue rows.
+BATCH_BYTES_PER_TASK = 16 * 2**20
 COMPACT_AFTER_BATCHES = 50
 
 _BATCH = "batch"
@@ -91,8 +91,8 @@ class _BatchFolders:
     def _paths(self, batches: Sequence[str]) -> list[str]:
         return [(self.folder / batch).path for batch in batches]
 
-    def _stream_reader(self, bounded: bool = True) -> DataStreamReader:
-        limit = batch_limit(self.spark, BATCH_BYTES_PER_CORE) if bounded else {}
+    def _stream_reader(self, bounded: bool = True, tasks: int = 1) -> DataStreamReader:
+        limit = batch_limit(self.spark, BATCH_BYTES_PER_TASK, tasks) if bounded else {}
         reader = self.spark.readStream.schema(self.schema)
         return reader.options(recursiveFileLookup=True, maxFileAge=ANY_FILE_AGE, **limit)
 
@@ -150,9 +150,14 @@ class AppendTable(_BatchFolders):
     def read(self, before: str | None = None) -> DataFrame:
         return self.opening_rows().unionByName(self.scan(*self._paths(self._batches(before))))
 
-    def stream(self, bounded: bool = True) -> DataFrame:
-        """The rows in micro-batches of limited size, or else all unread ones in a single batch."""
-        reader = self._stream_reader(bounded)
+    def stream(self, bounded: bool = True, into: Sequence["KeyedTable"] = ()) -> DataFrame:
+        """The rows in micro-batches of limited size, or else all unread ones in a single batch.
+
+        Every batch costs a pass over the tables that it is merged ``into``, so it takes as many
+        rows as all their buckets can hold.
+        """
+        buckets = min((table.bucketing.count for table in into), default=1)
+        reader = self._stream_reader(bounded, buckets)
         rows = reader.parquet(self.folder.make().path)
         if not self.opening:
             return rows

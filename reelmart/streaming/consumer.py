@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from reelmart.runtime.callbacks import callback_closer
+from reelmart.runtime.session import STREAM_DEFAULTS, set_defaults
 from reelmart.warehouse import Warehouse
 
 _FEED = "_feed"
@@ -30,6 +31,7 @@ class Consumer:
 
     def _writer(self, handle: Callable[[DataFrame, str], None]) -> DataStreamWriter:
         def handle_numbered(batch: DataFrame, number: int) -> None:
+            set_defaults(batch.sparkSession, STREAM_DEFAULTS)
             with self.warehouse.listings.during_batch():
                 handle(batch, f"{self.name}-{number}")
 

@@ -15,11 +15,11 @@ from pyspark.sql import functions as F
 from reelmart.functions.times import Clock, moment, utc_now
 from reelmart.operators.changes import INSERT
 from reelmart.operators.keys import lookup_keys, member_ids
-from reelmart.operators.latest import latest_per_key
 from reelmart.operators.merge import insert_missing, overrules, upsert
+from reelmart.operators.sieve import may_match
 from reelmart.plans import star
 from reelmart.plans.films import changed_films, film_offences, storable_films
-from reelmart.plans.revenues import FACT_KEY, FACT_ORDER, fact_candidates
+from reelmart.plans.revenues import FACT_KEY, FACT_VERSION, fact_candidates
 from reelmart.runtime.caching import cached
 from reelmart.sources.tables import AppendTable, Commit, KeyedTable, draft_together, write_together
 from reelmart.streaming.consumer import Consumer, Feeds
@@ -66,14 +66,21 @@ class StarBatch(ExitStack):
 
         Adopted changes never went through staging. They count where no staged record does.
         """
-        touched = self.keep(changes.select(*FACT_KEY).distinct(), eager=True)
-        staged = self.warehouse.revenues.having(touched).withColumns(
+        warehouse, touched = self.warehouse, changes.select(*FACT_KEY)
+        # The calendar bounds this broadcast.
+        days = F.broadcast(touched.select("revenue_date").distinct())
+        staged = warehouse.revenues.having(days).withColumns(
             {"refreshed_at": moment(self.run_at), "is_staged": F.lit(True)}
         )
-        adopted = fact_candidates(self.warehouse.revenue_changes.opening_rows())
-        for others in (adopted.join(touched, list(FACT_KEY), "left_semi"), touched):
-            staged = staged.unionByName(others, allowMissingColumns=True)
-        return self.keep(latest_per_key(staged, FACT_KEY, ["is_staged", *FACT_ORDER]), eager=True)
+        adopted = fact_candidates(warehouse.revenue_changes.opening_rows())
+        records = staged.unionByName(adopted, allowMissingColumns=True).dropna(subset=FACT_KEY)
+        version = F.struct("is_staged", *FACT_VERSION).alias("version")
+        rivals = may_match(records, touched).select(*FACT_KEY, version)
+        contests = touched.unionByName(rivals, allowMissingColumns=True).groupBy(*FACT_KEY).agg(
+            F.max("version").alias("winner"), F.max(F.isnull("version")).alias("is_touched")
+        )
+        winners = contests.where("is_touched").select(*FACT_KEY, "winner.*").drop("is_staged")
+        return self.keep(warehouse.parked_revenues.bucketing.deal(winners), eager=True)
 
     def _add_members(self, dimension: AppendTable, members: DataFrame) -> Commit:
         stored = dimension.read(before=self.tag)
@@ -259,8 +266,9 @@ def star_load(
     if part not in LOADS:
         raise ValueError(f"unknown part {part!r}; choose from {', '.join(LOADS)}")
     load, names = LOADS[part]
+    revenue_targets = warehouse.facts, warehouse.parked_revenues
     streams = {
-        _REVENUES: warehouse.revenue_changes.stream,
+        _REVENUES: lambda: warehouse.revenue_changes.stream(into=revenue_targets),
         _DETAILS: warehouse.detail_changes.stream,
         _TITLES: lambda: warehouse.movies.stream_of("load_*").select("title"),
     }
