@@ -96,6 +96,14 @@ def film_labels(
     return movies.select(F.col("id").alias("movie_id"), labels.alias("labels"))
 
 
+def with_labels(totals: DataFrame, labels: DataFrame) -> DataFrame:
+    """Each film's totals with its ``film_labels``.
+
+    Labels are many times the size of their Parquet files, by which Spark would broadcast them.
+    """
+    return totals.join(labels.hint("merge"), "movie_id")
+
+
 def label_shares(ledger: DataFrame, sign: int = 1) -> DataFrame:
     """What films with totals and ``labels`` add to each label, or take from it with sign -1."""
     return ledger.where("fact_rows > 0").selectExpr(
@@ -120,7 +128,7 @@ def build_marts(
     factors: Sequence[str] = ALL_FACTORS,
 ) -> DataFrame:
     """The marts of the given factors, from one pass over the facts."""
-    ledger = film_totals(facts).join(film_labels(movies, dates, factors), "movie_id")
+    ledger = with_labels(film_totals(facts), film_labels(movies, dates, factors))
     return sum_shares(label_shares(ledger))
 
 
