@@ -5,7 +5,10 @@ import re
 import pytest
 
 from reelmart.plans.marts import ALL_FACTORS, build_marts
-from reelmart.sources.inputs import read_inputs
+from reelmart.queries.trial import trial_warehouse
+from reelmart.sources.inputs import Inputs, read_inputs
+from reelmart.streaming.marts import open_marts
+from reelmart.warehouse import STAR_TABLES
 
 
 def film_joins(frame, capsys) -> list[str]:
@@ -17,3 +20,10 @@ def film_joins(frame, capsys) -> list[str]:
 def test_a_build_does_not_broadcast_the_films(spark, awkward_dir, capsys, factors):
     star = read_inputs(spark, awkward_dir, "fact_revenues", "dim_movies", "dim_dates")
     assert film_joins(build_marts(*star, factors), capsys) == ["SortMergeJoin"]
+
+
+def test_the_ledger_does_not_broadcast_the_films(spark, awkward_dir, capsys, monkeypatch):
+    warehouse, entries = trial_warehouse(Inputs(spark, awkward_dir), *STAR_TABLES), []
+    monkeypatch.setattr(warehouse.film_ledger, "write", lambda tag, rows: entries.append(rows))
+    open_marts(warehouse)
+    assert film_joins(*entries, capsys) == ["SortMergeJoin"]
