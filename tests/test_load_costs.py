@@ -10,7 +10,7 @@ from reelmart.sources import tables
 from reelmart.streaming.consumer import Consumer
 from reelmart.streaming.staging import revenue_staging
 from reelmart.streaming.star import StarBatch, star_load
-from tests.support import as_dict, rows_of, session_settings, table_of, wait_until
+from tests.support import as_dict, rows_of, run_with_stops, session_settings, table_of, wait_until
 
 DAY, JAN, FEB = date(2020, 3, 6), datetime(2024, 1, 1), datetime(2024, 2, 1)
 AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": "-1", BUCKETS: "8"}
@@ -75,3 +75,15 @@ def test_a_written_batch_leaves_no_shuffle_files(warehouse):
     land(warehouse, JAN, ("a", "X", 1), ("b", "X", 2))
     Consumer(warehouse, "counts", warehouse.raw_revenues.stream(), count).catch_up()
     assert rows_of(counts.read()) == [("X", 2)]
+
+
+def test_staging_caches_nothing_and_emits_each_change_once(spark, warehouse, monkeypatch):
+    kept = []
+    monkeypatch.setattr(type(spark.range(0)), "persist", lambda rows: kept.append(rows))
+    for loaded, revenue in ((JAN, 1), (FEB, 2), (JAN, 3)):
+        land(warehouse, loaded, ("a", "X", revenue))
+        assert run_with_stops(revenue_staging(warehouse).catch_up) == 2
+    assert not kept
+    assert rows_of(warehouse.revenues.read(), "revenue", "versions_seen") == [(2, 3)]
+    emitted = rows_of(warehouse.revenue_changes.read(), "revenue", "change_action", "is_update")
+    assert emitted == [(1, "DELETE", True), (1, "INSERT", False), (2, "INSERT", True)]
