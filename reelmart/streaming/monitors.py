@@ -40,7 +40,7 @@ class DailyTotals:
 
     def consumer(self) -> Consumer:
         """Follow the revenue changes: a deleted image takes back what it once added."""
-        signed = self.warehouse.revenue_changes.stream().select(
+        signed = self.warehouse.revenue_changes.stream(into=[self.table]).select(
             *self.table.key, "revenue", "theaters", change_sign().alias("sign")
         )
         return Consumer(self.warehouse, "daily_totals", signed, self._add)

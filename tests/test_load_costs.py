@@ -8,6 +8,7 @@ from reelmart.operators import sieve
 from reelmart.runtime.session import BUCKETS
 from reelmart.sources import tables
 from reelmart.streaming.consumer import Consumer
+from reelmart.streaming.monitors import DailyTotals
 from reelmart.streaming.staging import revenue_staging
 from reelmart.streaming.star import StarBatch, star_load
 from tests.support import as_dict, rows_of, run_with_stops, session_settings, table_of, wait_until
@@ -87,3 +88,11 @@ def test_staging_caches_nothing_and_emits_each_change_once(spark, warehouse, mon
     assert rows_of(warehouse.revenues.read(), "revenue", "versions_seen") == [(2, 3)]
     emitted = rows_of(warehouse.revenue_changes.read(), "revenue", "change_action", "is_update")
     assert emitted == [(1, "DELETE", True), (1, "INSERT", False), (2, "INSERT", True)]
+
+
+def test_daily_totals_take_as_much_as_their_buckets_hold(spark, warehouse, monkeypatch):
+    totals = DailyTotals(warehouse)
+    with backlog_in_many_buckets(spark, warehouse, monkeypatch):
+        totals.consumer().catch_up()
+    assert len(totals.table.tags()) == 1
+    assert rows_of(totals.table.read()) == [(DAY, "N", 2, 2, 2)]
