@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from reelmart.functions.times import Clock, moment, utc_now
 from reelmart.operators.changes import best_arrivals
+from reelmart.operators.sieve import may_match
 from reelmart.plans.revenues import RECORD_KEY, RECORD_ORDER, RECORD_VALUES
 from reelmart.streaming.staging import (
     is_withdrawn,
@@ -45,8 +46,9 @@ def roll_back(warehouse: Warehouse, start: datetime, end: datetime, clock: Clock
     is_new = loaded_during(start, end) & ~is_withdrawn(warehouse, before=tag)
     warehouse.withdrawn_revenues.write(tag, raw.where(is_new))
 
-    keys = warehouse.withdrawn_revenues.written_by(tag).select(*_KEY).distinct()
-    remaining = raw.where(~is_withdrawn(warehouse)).join(keys, _KEY, "left_semi")
+    withdrawn = warehouse.withdrawn_revenues.written_by(tag).select(*_KEY)
+    keys = withdrawn.distinct()
+    remaining = may_match(raw.where(~is_withdrawn(warehouse)), withdrawn)
     best = keys.join(best_arrivals(remaining, _KEY, RECORD_ORDER), _KEY, "left")
     staging.write(tag, best.select("*", "new.*"), delete_when=F.isnull("new"))
 

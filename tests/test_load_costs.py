@@ -9,6 +9,7 @@ from reelmart.runtime.session import BUCKETS
 from reelmart.sources import tables
 from reelmart.streaming.consumer import Consumer
 from reelmart.streaming.monitors import DailyTotals
+from reelmart.streaming.rollback import roll_back
 from reelmart.streaming.staging import revenue_staging
 from reelmart.streaming.star import StarBatch, star_load
 from tests.support import as_dict, rows_of, run_with_stops, session_settings, table_of, wait_until
@@ -96,3 +97,22 @@ def test_daily_totals_take_as_much_as_their_buckets_hold(spark, warehouse, monke
         totals.consumer().catch_up()
     assert len(totals.table.tags()) == 1
     assert rows_of(totals.table.read()) == [(DAY, "N", 2, 2, 2)]
+
+
+def test_a_rollback_sifts_the_raw_rows_before_it_shuffles(spark, warehouse, monkeypatch, capsys):
+    write = warehouse.revenues.write
+
+    def explained(tag, rows, **options):
+        rows.explain()
+        write(tag, rows, **options)
+
+    monkeypatch.setattr(sieve, "CELLS", 1)
+    monkeypatch.setattr(warehouse.revenues, "write", explained)
+    land(warehouse, JAN, *((f"run {n}", "X", n) for n in range(300)))
+    land(warehouse, FEB, ("run 7", "X", -1), ("new", "X", -1))
+    with session_settings(spark, AS_IF_LARGE):
+        roll_back(warehouse, FEB, datetime(2024, 3, 1))
+    assert re.findall(r"(\w+Join) .*LeftSemi", capsys.readouterr().out) == ["BroadcastHashJoin"]
+    staging = warehouse.revenues
+    assert rows_of(staging.written_by(staging.tags()[-1]), "id") == [("run 7",)]
+    assert as_dict(staging.read(), "id", "revenue") == {f"run {n}": n for n in range(300)}
