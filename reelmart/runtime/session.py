@@ -21,6 +21,10 @@ LOCAL_DEFAULTS = {
     ),
 }
 
+# Revenue rows are twenty times larger in memory than in Parquet, and a task sorts all that it
+# scans to find their latest versions. A split of this size has about a million of them.
+WAREHOUSE_DEFAULTS = {"spark.sql.files.maxPartitionBytes": "8m"}
+
 # Otherwise the shuffle files of every micro-batch stay until the JVM happens to collect garbage.
 STREAM_DEFAULTS = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
@@ -43,6 +47,11 @@ def configure(spark: SparkSession) -> SparkSession:
     return set_defaults(spark, defaults)
 
 
+def configure_warehouse(spark: SparkSession) -> SparkSession:
+    """``configure`` a session that scans revenue tables."""
+    return set_defaults(configure(spark), WAREHOUSE_DEFAULTS)
+
+
 def set_defaults(spark: SparkSession, defaults: dict[str, str]) -> SparkSession:
     """Apply those of the settings that the session has no value of its own for."""
     for key, value in defaults.items():

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelmart.runtime.session import configure
+from reelmart.runtime.session import configure_warehouse
 from reelmart.schemas import INPUT_TABLES
 
 
@@ -10,7 +10,7 @@ class Inputs:
     """A folder with one ``<table>.parquet`` file or directory per input table."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.spark = configure(spark)
+        self.spark = configure_warehouse(spark)
         self.folder = str(folder).rstrip("/")
 
     def path(self, table: str) -> str:

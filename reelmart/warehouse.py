@@ -15,7 +15,7 @@ from reelmart.plans.marts import ALL_FACTORS, Factor, factor_named
 from reelmart.plans.revenues import FACT_KEY, RECORD_KEY
 from reelmart.plans.reviews import SCORE_KEY
 from reelmart.runtime.files import Folder, Listings
-from reelmart.runtime.session import configure
+from reelmart.runtime.session import configure_warehouse
 from reelmart.sources.mart_tables import MartTables
 from reelmart.sources.tables import AppendTable, KeyedTable, SnapshotTable
 
@@ -44,7 +44,7 @@ class Warehouse:
     """
 
     def __init__(self, spark: SparkSession, root: str, database: str | None = None):
-        self.spark = configure(spark)
+        self.spark = configure_warehouse(spark)
         self.database = database
         self.root = Folder(spark, str(root))
         self._opening = json.loads(self.root.read_note(_OPENING_NOTE) or "{}")
