@@ -3,7 +3,10 @@
 import pytest
 from pyspark.sql import functions as F
 
+from reelmart.plans.revenues import latest_revenues
+from reelmart.queries import quality
 from reelmart.sources.inputs import Inputs
+from tests.support import rows_of
 
 ROWS = 400_000
 
@@ -40,3 +43,13 @@ def test_raw_revenues_are_scanned_in_small_splits(one_core, bulky_dir):
 def test_a_split_size_that_the_user_has_set_is_kept(one_core, bulky_dir):
     one_core.conf.set("spark.sql.files.maxPartitionBytes", "1g")
     assert largest_task(Inputs(one_core, bulky_dir)["raw_revenues_per_day"]) == ROWS
+
+
+def test_outliers_are_sought_in_small_splits(one_core, bulky_dir, monkeypatch):
+    def watched(raw):
+        assert largest_task(raw) < ROWS / 3
+        return latest_revenues(raw)
+
+    monkeypatch.setattr(quality, "latest_revenues", watched)
+    flagged = quality.flag_revenue_outliers(one_core, bulky_dir)
+    assert rows_of(flagged, "id", "revenue", "direction") == [("0", 5000, "high")]
