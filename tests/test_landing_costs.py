@@ -15,7 +15,7 @@ def test_many_small_files_land_as_few(spark, warehouse, tmp_path):
     for n in range(3 * most):
         revenues.put_csv(f"{n}.csv", JAN, f"run {n},2020-03-06,X,{n},1,N", "broken")
         details.put_json(f"{n}.json", JAN, {"APICallTitle": f"film {n}"})
-    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "512k"}):
+    with session_settings(spark, {"spark.sql.files.openCostInBytes": "8m"}):
         revenue_landing(warehouse, revenues.feed).catch_up()
         detail_landing(warehouse, details.feed).catch_up()
     for table in (warehouse.raw_revenues, warehouse.raw_details):
