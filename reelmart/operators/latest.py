@@ -1,10 +1,14 @@
 """Latest-wins deduplication."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# Sorting so many revenue rows takes about a hundred megabytes.
+ROWS_PER_SHARE = 400_000
+
 
 def latest_per_key(
     rows: DataFrame, keys: Sequence[str], order_by: Sequence[str | Column]
@@ -19,6 +23,29 @@ def latest_per_key(
     return ranked.where("_recency = 1").drop("_recency")
 
 
+def latest_in_shares(
+    rows: DataFrame, keys: Sequence[str], order_by: Sequence[str | Column], together: str
+) -> DataFrame:
+    """``latest_per_key`` for a whole table: more rows make more tasks, not larger ones.
+
+    The rows are counted at once, so they should be cheap to read. Shares are dealt by the key
+    column ``together``, and a later window over that column needs no shuffle of its own. A value
+    with more rows than a share is reduced to its latest rows before it is dealt.
+    """
+    shares = math.ceil(rows.count() / ROWS_PER_SHARE)
+    if shares > 1:
+        digest = F.xxhash64(together)
+        # There are fewer of these than shares.
+        crowded = rows.groupBy(digest).count().where(F.col("count") > ROWS_PER_SHARE).collect()
+        if crowded:
+            is_crowded = digest.isin([value for value, _ in crowded])
+            thinned = latest_per_key(rows.where(is_crowded), keys, order_by)
+            rows = rows.where(~is_crowded).unionByName(thinned)
+        cores = rows.sparkSession.sparkContext.defaultParallelism
+        rows = rows.repartition(max(shares, cores), together)
+    return latest_per_key(rows, keys, order_by)
+
+
 def version(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> Column:
     """A row's non-key columns as a struct that compares by ``order_by``, for ``max`` to pick."""
     rest = [column for column in rows.columns if column not in (*keys, *order_by)]

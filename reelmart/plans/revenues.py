@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from reelmart.operators.changes import live_changes
-from reelmart.operators.latest import latest_per_key
+from reelmart.operators.latest import latest_in_shares
 from reelmart.operators.validation import Rule
 
 # The six fields of a revenue file, by position.
@@ -33,7 +33,7 @@ FACT_VERSION = (*FACT_ORDER, "revenue", "theaters", "distributor")
 
 def latest_revenues(raw: DataFrame) -> DataFrame:
     """The latest version of every record, with its lineage."""
-    return latest_per_key(raw, RECORD_KEY, (*RECORD_ORDER, "stg_created_date"))
+    return latest_in_shares(raw, RECORD_KEY, (*RECORD_ORDER, "stg_created_date"), together="id")
 
 
 def fact_candidates(revenue_changes: DataFrame) -> DataFrame:

@@ -1,5 +1,7 @@
 """A task's share of the raw revenues doesn't grow with them. The rows are made up for the tests."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -32,6 +34,12 @@ def one_core(spark):
     return session
 
 
+@pytest.fixture
+def small_shares(monkeypatch) -> int:
+    monkeypatch.setattr("reelmart.operators.latest.ROWS_PER_SHARE", ROWS // 40, raising=False)
+    return ROWS // 40
+
+
 def largest_task(rows) -> int:
     return rows.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
 
@@ -53,3 +61,27 @@ def test_outliers_are_sought_in_small_splits(one_core, bulky_dir, monkeypatch):
     monkeypatch.setattr(quality, "latest_revenues", watched)
     flagged = quality.flag_revenue_outliers(one_core, bulky_dir)
     assert rows_of(flagged, "id", "revenue", "direction") == [("0", 5000, "high")]
+
+
+def test_more_revenues_are_sorted_by_more_tasks(spark, bulky_dir, small_shares):
+    latest = latest_revenues(Inputs(spark, bulky_dir)["raw_revenues_per_day"])
+    assert latest.count() == ROWS and largest_task(latest) < 2 * small_shares
+
+
+def test_outliers_are_sought_within_the_shares(spark, bulky_dir, small_shares, capsys):
+    flagged = quality.flag_revenue_outliers(spark, bulky_dir)
+    flagged.explain()
+    assert capsys.readouterr().out.count("Exchange") == 1
+    assert rows_of(flagged, "id", "revenue", "direction") == [("0", 5000, "high")]
+
+
+@pytest.mark.parametrize("run", ["flood", None])
+def test_a_run_with_more_rows_than_a_share_is_thinned(spark, bulky_dir, small_shares, capsys, run):
+    raw = Inputs(spark, bulky_dir)["raw_revenues_per_day"]
+    number = F.col("id").cast("int")
+    versions = {"id": F.when(number < 3000, run).otherwise(F.col("id")), "source_name": number}
+    latest = latest_revenues(raw.withColumns(versions))
+    latest.explain()
+    assert re.search(r"Exchange.*\n.*WindowGroupLimit.*Partial", capsys.readouterr().out)
+    assert latest.count() == 1001 * 100
+    assert rows_of(latest.where(F.col("id").eqNullSafe(run)), "source_name") == [(2999,)] * 100
