@@ -2,11 +2,26 @@
 
 from datetime import datetime
 
+import pytest
+
+from reelmart.runtime.files import Draft, Folder
 from reelmart.runtime.session import shuffle_partitions
+from reelmart.sources import json_drop
+from reelmart.sources.replay import FileReplay
+from reelmart.streaming.cycle import WarehouseCycle
 from reelmart.streaming.landing import detail_landing, revenue_landing
-from tests.support import Inbox, rows_of, session_settings
+from tests.support import Inbox, rows_of, session_settings, table_of
 
 JAN = datetime(2024, 1, 1)
+ARCHIVE = (
+    "source_name string, source_modified_date timestamp_ntz, arrived_at timestamp_ntz, "
+    "file_text string"
+)
+
+
+def replay_of(spark, path, texts: dict[str, str | None]) -> FileReplay:
+    archive = table_of(spark, [(name, JAN, JAN, text) for name, text in texts.items()], ARCHIVE)
+    return FileReplay(archive, Folder(spark, str(path)))
 
 
 def test_many_small_files_land_as_few(spark, warehouse, tmp_path):
@@ -21,3 +36,46 @@ def test_many_small_files_land_as_few(spark, warehouse, tmp_path):
     for table in (warehouse.raw_revenues, warehouse.raw_details):
         assert table.read().count() == 3 * most and len(table.read().inputFiles()) <= most
     assert rows_of(warehouse.rejected_revenues.read(), "row_number") == [(2,)] * 3 * most
+
+
+@pytest.mark.parametrize("split", ["8m", "16MB", "134217728"])
+def test_many_arrivals_are_logged_and_landed_as_few(spark, warehouse, tmp_path, monkeypatch, split):
+    most = max(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
+    revenues, details = Inbox(spark, tmp_path / "revenues"), Inbox(spark, tmp_path / "details")
+    for n in range(3 * most):
+        details.put_json(f"{n}.json", JAN, {"APICallTitle": f"film {n}"})
+
+    def only_land(cycle):
+        detail_landing(warehouse, cycle.detail_feed).catch_up()
+
+    monkeypatch.setattr(WarehouseCycle, "run", only_land)
+    sizes = {"spark.sql.files.openCostInBytes": split, "spark.sql.files.maxPartitionBytes": split}
+    with session_settings(spark, sizes):
+        WarehouseCycle(warehouse, revenues.feed, details.feed).on_arrivals().catch_up()
+    for table in (warehouse.arrivals, warehouse.raw_details):
+        assert table.read().count() == 3 * most and len(table.read().inputFiles()) <= most
+
+
+def test_a_replay_makes_no_folder_per_file(spark, tmp_path):
+    replay_of(spark, tmp_path, {f"{n}.json": f"[{n}]" for n in range(100)}).deliver("all")
+    entries = list((tmp_path / "all").rglob("*"))
+    assert sum(entry.is_dir() for entry in entries) <= shuffle_partitions(spark)
+    assert sum(entry.is_file() for entry in entries) == 100
+
+
+@pytest.mark.parametrize("is_mounted", [True, False])
+def test_replayed_files_keep_text_and_lineage(spark, tmp_path, monkeypatch, is_mounted):
+    monkeypatch.setattr(Folder, "is_mounted", lambda folder: is_mounted)
+    texts = {"../up": "a\r\nb", "é +%.csv": "Cinéma\n", "empty": "", "null": None}
+    replay = replay_of(spark, tmp_path / "in box+é", texts)
+    replay.deliver("all")
+    files = replay.feed.with_lineage(json_drop.read_files(replay.feed), datetime(2025, 1, 1))
+    found = rows_of(files, "source_name", "source_modified_date", "stg_created_date", "file_text")
+    assert found == sorted((name, JAN, JAN, (text or "") + "\n") for name, text in texts.items())
+
+
+def test_a_replay_refuses_a_folder_that_the_executors_lack(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(Draft, "absolute_path", lambda draft: str(tmp_path / "unshared"))
+    with pytest.raises(Exception, match="must share the folder"):
+        replay_of(spark, tmp_path, {"a.json": "[]"}).deliver("all")
+    assert not (tmp_path / "all").exists() and not (tmp_path / "unshared").exists()
